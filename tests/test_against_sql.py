@@ -1,0 +1,32 @@
+"""Every query that has a plain SQL statement returns exactly what that statement does."""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+import pytest
+
+from dinertrail.analysis import queries as analysis_queries
+from dinertrail.operators import queries as operator_queries
+from dinertrail.plain_sql import plain_sql
+from dinertrail.plans import queries as job_queries
+from tests.support import assert_matches_sql, connect
+
+STATED = {
+    path.stem: getattr(module, path.stem)
+    for module in (operator_queries, job_queries, analysis_queries)
+    for path in sorted(Path(module.__file__).parent.glob("sql/*.sql"))
+    if hasattr(module, path.stem)
+}
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_realistic_tables(spark, data_root, name):
+    data_dir = f"{data_root}/sf0.01"
+    assert_matches_sql(STATED[name](spark, data_dir), connect(data_dir), plain_sql(name))
+
+
+@pytest.mark.usefixtures("split_small_groups")
+@pytest.mark.parametrize("name", STATED)
+def test_on_messy_tables_with_split_groups(spark, messy_dir, name):
+    assert_matches_sql(STATED[name](spark, messy_dir), connect(messy_dir), plain_sql(name))
