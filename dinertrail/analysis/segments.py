@@ -48,14 +48,18 @@ def fit_segments(visitors: DataFrame, segments: int = 4, starts: int = 3, seed:
     """
     spark = visitors.sparkSession
     scaling = [F.array(*[moment(F.log1p(name)) for name in MEASURES]) for moment in (F.avg, F.stddev_pop)]
-    count, means, deviations = visitors.agg(F.count("*"), *scaling).first()
-    if not count:
-        return constant_table(spark, [], _MODEL_SCHEMA)
-    points = visitors.select(array_to_vector(F.array(*_point(means, deviations))).alias("features"))
-    fits = side_by_side(spark, lambda start: KMeans(k=segments, seed=seed + start, **_STOP).fit(points), range(starts))
-    best = min(fits, key=lambda model: model.summary.trainingCost)
-    centres = sorted((centre.tolist() for centre in best.clusterCenters()), key=sum)
-    return constant_table(spark, [(index, centre, means, deviations) for index, centre in enumerate(centres)], _MODEL_SCHEMA)
+    means, deviations = visitors.agg(*scaling).first()
+    points = visitors.select(F.array(*_point(means, deviations)).alias("features"))
+
+    # With no more distinct points than segments, each point is a centre.
+    centres = [point for (point,) in points.distinct().take(segments + 1)]
+    if len(centres) > segments:
+        vectors = points.withColumn("features", array_to_vector(F.col("features")))
+        fits = side_by_side(spark, lambda n: KMeans(k=segments, seed=seed + n, **_STOP).fit(vectors), range(starts))
+        best = min(fits, key=lambda model: model.summary.trainingCost)
+        centres = [centre.tolist() for centre in best.clusterCenters()]
+    rows = [(segment, centre, means, deviations) for segment, centre in enumerate(sorted(centres, key=sum))]
+    return constant_table(spark, rows, _MODEL_SCHEMA)
 
 
 def assign_segments(visitors: DataFrame, model: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from dinertrail.functions.pages import funnel_page, is_scan
 from dinertrail.functions.times import timeline_order
 from dinertrail.operators.ordering import SLICE, with_row_number, with_slices
 from dinertrail.operators.skew import keep_groups_with
+from dinertrail.schemas import ENRICHED_EVENT
 
 Modifier = Callable[[DataFrame], DataFrame]
 
@@ -55,6 +56,17 @@ def apply_modifiers(events: DataFrame, modifiers: Iterable[Modifier]) -> DataFra
     return functools.reduce(lambda changed, modifier: modifier(changed), modifiers, events)
 
 
+def with_row_ids(loaded: DataFrame) -> DataFrame:
+    """Give the rows of ``Warehouse.read(with_load_id=True)`` the ``row_id`` that the analyses need: their load order."""
+    position = next(name for name in ("row_id", "event_seq", "row_no") if name in loaded.columns)
+    origin = [F.col(name) for name in ("load_id", "source_file", position) if name in loaded.columns]
+    # The hash settles the order among the rows that one event became, so that numbering again gives the same ids.
+    order = [*origin, F.xxhash64(*ENRICHED_EVENT.names)]
+    return with_row_number(with_slices(loaded, order), [], order, "_number").select(
+        F.col("_number").alias("row_id"), *ENRICHED_EVENT.names
+    )
+
+
 def known_diners(events: DataFrame) -> DataFrame:
     """The events whose order says what kind of diner placed it."""
     return events.where(F.isnotnull("member_type"))
@@ -75,6 +87,7 @@ def clean_in_time_slices(events: DataFrame) -> DataFrame:
 
 def clean_timelines(events: DataFrame) -> DataFrame:
     """``clean`` with ``event_no``, which numbers each visitor's events from 1 in time order."""
-    numbered = with_row_number(clean_in_time_slices(events), [VISITOR], timeline_order("row_id"), "event_no")
+    sliced = clean_in_time_slices(events.drop("event_no"))
+    numbered = with_row_number(sliced, [VISITOR], timeline_order("row_id"), "event_no")
     others = [name for name in numbered.columns if name not in ("row_id", "event_no", SLICE)]
     return numbered.select("row_id", "event_no", *others)

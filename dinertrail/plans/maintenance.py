@@ -35,12 +35,14 @@ def quarantine_events(raw: DataFrame, folder: str) -> tuple[DataFrame, DataFrame
 def write_discovered_table(raw: DataFrame, folder: str) -> DataFrame:
     """Store the events with a column for every parameter found, and describe the stored table's columns."""
     wide, columns = flatten_discovered(raw)
-    filled = filled_counts(publish(wide, folder)).select(F.posexplode("filled").alias("index", "filled_rows"))
     described = constant_table(
         raw.sparkSession,
         [(number, *column) for number, column in enumerate(columns, 1)],
         "column_no int, column_name string, param_key string, slot string",
     )
+    if not columns:
+        return described.withColumn("filled_rows", F.lit(0).cast("bigint"))
+    filled = filled_counts(publish(wide, folder)).select(F.posexplode("filled").alias("index", "filled_rows"))
     return described.join(filled, F.col("column_no") == F.col("index") + 1).drop("index")
 
 

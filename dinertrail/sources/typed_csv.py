@@ -12,8 +12,7 @@ from dinertrail.storage.scratch import unique_name
 _DIALECT = {
     "header": True,
     "escape": '"',
-    # With a fixed separator, line breaks inside quotes are left as they are.
-    "lineSep": "\n",
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -32,16 +31,21 @@ def export_csv(rows: DataFrame, folder: str) -> str:
     A sorted frame gives files that are sorted, and in order by name.
     """
     exports, pending = Folder(rows.sparkSession, folder), unique_name("_pending")
-    rows.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE).csv(exports.child(pending))
+    writer = rows.write.options(**_DIALECT, lineSep="\n", emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE)
+    writer.csv(exports.child(pending))
     earlier = [name.removeprefix(_EXPORT_PREFIX) for name in exports.names() if name.startswith(_EXPORT_PREFIX)]
     name = _EXPORT_PREFIX + numbered(max((int(number) for number in earlier if number.isdigit()), default=-1) + 1)
     exports.rename(pending, name)
     return exports.child(name)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, line_ending: str | None = "\n") -> DataFrame:
     """Read CSV files under a declared schema. Ids stay text, and an empty cell is null.
 
     Reading fails on a file whose header differs from the schema and on a cell that does not fit its type.
+
+    Args:
+        line_ending: What ends a record. None detects it per file, but then line breaks inside quotes may change.
     """
-    return spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(path, schema)
+    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    return reader.csv(path, schema, lineSep=line_ending)

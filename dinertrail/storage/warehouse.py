@@ -84,9 +84,12 @@ class Warehouse:
         """Append all of ``events`` or none. Returns False, adding nothing, if this load was stored before."""
         self.create(events.schema)
         is_new = not self.loads.has(load_id)
+        # Should this call be cut short, the next one brings the catalog up to date with the files.
+        self._in_catalog = False
         if is_new:
             self.loads.commit(events.withColumn(EVENT_DATE, utc_date("datetime")), load_id, attachments)
         self._add_partitions(load_id)
+        self._in_catalog = True
         return is_new
 
     def _add_partitions(self, load_id: str) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from dinertrail.config import DEFAULT_SITE, Site
@@ -17,10 +19,10 @@ class Ingest(StreamJob):
     """Appends a stream of raw events, in which the rows of one ``source_file`` arrive together, to the warehouse.
 
     The warehouse's own ledger says what is loaded. So an export is not stored twice even if it is delivered again,
-    or if the checkpoint is lost.
+    or if the checkpoint is lost. ``lookups`` is called for every batch, so a long run sees new order extracts.
     """
 
-    def __init__(self, folder: str, warehouse: Warehouse, lookups: Lookups, site: Site = DEFAULT_SITE):
+    def __init__(self, folder: str, warehouse: Warehouse, lookups: Callable[[], Lookups], site: Site = DEFAULT_SITE):
         super().__init__(warehouse.spark, folder)
         self._warehouse, self._lookups, self._site = warehouse, lookups, site
 
@@ -34,7 +36,7 @@ class Ingest(StreamJob):
         if self._warehouse.exists() and new.isEmpty():
             return
         audience = stitch_flat_events(flat, self._site, PER_EXPORT).where("in_audience")
-        ledger.append(self._lookups.enrich(materialize(ledger.rows_of(new, audience)), PER_EXPORT), new)
+        ledger.append(self._lookups().enrich(materialize(ledger.rows_of(new, audience)), PER_EXPORT), new)
 
     def read(self) -> DataFrame:
         return self._warehouse.read()

@@ -24,6 +24,15 @@ def messy_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("messy"), messy_tables())
 
 
+@pytest.fixture(params=["realistic", "messy"])
+def data_dir(request, data_root, messy_dir) -> str:
+    """Runs a test on realistic tables, and again on messy ones with every group split."""
+    if request.param == "realistic":
+        return f"{data_root}/sf0.01"
+    request.getfixturevalue("split_small_groups")
+    return messy_dir
+
+
 @pytest.fixture
 def split_small_groups(monkeypatch):
     """Salt and slice groups of a few rows, so that small inputs take the paths meant for huge groups."""

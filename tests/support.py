@@ -11,6 +11,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from dinertrail.plain_sql import plain_sql
 from dinertrail.schemas import TABLES
 from dinertrail.session import build_session
 
@@ -63,7 +64,7 @@ def _sort_key(row: Sequence) -> tuple:
 
 def _same(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-8, abs_tol=1e-12)
+        return math.isclose(left, right, rel_tol=1e-8, abs_tol=1e-12) or (math.isnan(left) and math.isnan(right))
     return left == right
 
 
@@ -75,7 +76,17 @@ def assert_rows(actual: DataFrame, expected: Iterable[Sequence]) -> None:
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
+def sql_records(data_dir: str, name: str) -> list[dict]:
+    return records(connect(data_dir).sql(plain_sql(name)).to_arrow_table())
+
+
 def assert_matches_sql(actual: DataFrame, connection: duckdb.DuckDBPyConnection, statement: str) -> None:
     expected = connection.sql(statement).to_arrow_table()
     assert actual.columns == expected.column_names, f"{actual.columns} != {expected.column_names}"
     assert_rows(actual, tuples(expected))
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The same rows, followed by a task that fails, as when an executor is lost for good in the middle of a write."""
+    doomed = rows.sparkSession.range(1).where("assert_true(id < 0, 'made-up failure') IS NULL").drop("id")
+    return rows.unionByName(doomed, allowMissingColumns=True)

@@ -21,12 +21,5 @@ STATED = {
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_realistic_tables(spark, data_root, name):
-    data_dir = f"{data_root}/sf0.01"
+def test_query_matches_its_statement(spark, data_dir, name):
     assert_matches_sql(STATED[name](spark, data_dir), connect(data_dir), plain_sql(name))
-
-
-@pytest.mark.usefixtures("split_small_groups")
-@pytest.mark.parametrize("name", STATED)
-def test_on_messy_tables_with_split_groups(spark, messy_dir, name):
-    assert_matches_sql(STATED[name](spark, messy_dir), connect(messy_dir), plain_sql(name))
