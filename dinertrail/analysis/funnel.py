@@ -14,9 +14,10 @@ from dinertrail.functions.clicks import merged_label
 from dinertrail.functions.pages import funnel_step, is_scan
 from dinertrail.functions.times import MICROS_PER_SECOND, timeline_order
 from dinertrail.operators.cleaning import clean, known_diners
-from dinertrail.operators.ordering import SLICE, with_slices
+from dinertrail.operators.ordering import SLICE, SortedGroups
 from dinertrail.operators.ranking import exact_quantiles, top_rows
 from dinertrail.operators.reshape import constant_table, stack
+from dinertrail.operators.skew import look_up
 from dinertrail.storage.scratch import materialize
 
 FUNNEL_LINES = (*FUNNEL_STEPS, *FUNNEL_OUTCOMES)
@@ -27,32 +28,45 @@ def _step_no(names: tuple[str, ...]) -> Column:
     return F.zeroifnull(F.array_position(F.lit(list(names)), funnel_step())).cast("int")
 
 
-def visitor_progress(events: DataFrame, position: str = "row_id") -> DataFrame:
-    """What the funnel needs to know of each visitor. Progress over separate sets of events can be merged.
-
-    ``reached`` has a bit for each funnel line that the visitor has as a step. ``ending`` describes the last event.
-    """
-    at_payment = funnel_step().eqNullSafe(PAYMENT_PAGE)
+def _event_progress(position: str, outcome: Column) -> list[Column]:
+    """``reached`` has a bit for each funnel line that occurs as a step. ``ending`` describes the last event."""
+    at_payment = funnel_step().eqNullSafe(PAYMENT_PAGE).alias("at_payment")
     time, tie_break = timeline_order(position)
-    return merge_progress(
-        known_diners(events)
-        .where(F.isnotnull(VISITOR))
-        .select(
-            VISITOR,
-            is_scan().alias("scanned"),
-            F.call_function("shiftleft", F.lit(1), _step_no(FUNNEL_LINES)).alias("reached"),
-            F.struct(time.alias("time"), tie_break, "session_status", at_payment.alias("at_payment")).alias("ending"),
-        )
-    )
+    return [
+        is_scan().alias("scanned"),
+        F.call_function("shiftleft", F.lit(1), _step_no(FUNNEL_LINES)).alias("reached"),
+        F.struct(time.alias("time"), tie_break, outcome.alias("session_status"), at_payment).alias("ending"),
+    ]
 
 
-def merge_progress(progress: DataFrame) -> DataFrame:
+def merge_progress(progress: DataFrame, *also_by: str) -> DataFrame:
     """Reduce rows of progress to one per visitor."""
-    return progress.groupBy(VISITOR).agg(
+    return progress.groupBy(VISITOR, *also_by).agg(
         F.bool_or("scanned").alias("scanned"), F.bit_or("reached").alias("reached"), F.max("ending").alias("ending")
     )
 
 
+def visitor_progress(events: DataFrame) -> DataFrame:
+    """What the funnel needs to know of each visitor. Progress over separate sets of events can be merged."""
+    diners = known_diners(events).where(F.isnotnull(VISITOR))
+    return merge_progress(diners.select(VISITOR, *_event_progress("row_id", F.col("session_status"))))
+
+
+def audience_progress(audience: DataFrame, orders: DataFrame, sessions: DataFrame) -> DataFrame:
+    """``visitor_progress`` of events that have not been enriched, without joining each of them to its order.
+
+    The events are first reduced to one row per visitor and order. Among an order's listings, any known diner admits
+    the row, and the greatest status is its outcome.
+    """
+    order_id, not_yet_known = F.col("order_id_filled"), F.lit(None).cast("string")
+    events = audience.where(order_id.isNotNull())
+    steps = events.select(VISITOR, order_id.alias("order_id"), *_event_progress("event_seq", not_yet_known))
+    statuses = sessions.groupBy("order_id").agg(F.max("session_status").alias("outcome"))
+    outcomes = known_diners(orders).select("order_id").distinct().join(statuses, "order_id", "left")
+    listed = look_up(materialize(merge_progress(steps, "order_id")), outcomes, ["order_id"], [VISITOR], "inner")
+    return merge_progress(listed.withColumn("ending", F.col("ending").withField("session_status", F.col("outcome"))))
+
+
 def _outcome() -> Column:
     """An order's outcome counts for a visitor only if they stopped on a payment page."""
     return F.when(F.col("ending.at_payment"), F.lower("ending.session_status"))
@@ -67,9 +81,9 @@ def count_lines(progress: DataFrame) -> DataFrame:
     return progress.where("scanned").agg(*counts).unpivot([], None, "process", "counts")
 
 
-def funnel_lines(events: DataFrame, position: str = "row_id") -> DataFrame:
+def funnel_lines(events: DataFrame) -> DataFrame:
     """The six funnel lines. Visitors count for every step they have, in whatever order they got there."""
-    return count_lines(visitor_progress(events, position))
+    return count_lines(visitor_progress(events))
 
 
 def funnel_report(events: DataFrame) -> DataFrame:
@@ -155,7 +169,7 @@ def step_times(events: DataFrame) -> DataFrame:
         )
         .where(F.isnotnull(VISITOR) & (step_no > 0))
     )
-    rows = with_slices(rows, [time, step_no, F.col("row_id")])
+    rows = SortedGroups(rows, [VISITOR], [time, step_no, F.col("row_id")]).sliced(rows)
     in_slice = Window.partitionBy(VISITOR, SLICE)
 
     def candidate(awaited: int, step: int) -> Column:

@@ -1,17 +1,18 @@
-"""The routes that diners take. Every function takes the result of ``clean_in_time_slices``."""
+"""The routes that diners take. Every function takes the stored table and applies the cleaning rules itself."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dinertrail.analysis.engagement import decided, labelled_clicks
-from dinertrail.analysis.outcomes import last_loaded, outcome_counts
+from dinertrail.analysis.engagement import decided
+from dinertrail.analysis.outcomes import outcome_counts
 from dinertrail.config import FUNNEL_STEPS, SUCCESS, VISITOR
-from dinertrail.functions.pages import funnel_step
+from dinertrail.functions.pages import funnel_step, is_scan
 from dinertrail.functions.times import timeline_order
 from dinertrail.operators.absorption import DENSE_STATES, win_probabilities
-from dinertrail.operators.ordering import SLICE, successive_pairs
+from dinertrail.operators.cleaning import clean, known_diners, visitor_timelines
+from dinertrail.operators.ordering import SLICE, Fold, SortedGroups, following, group_max, row_number
 from dinertrail.operators.ranking import top_rows
 from dinertrail.operators.skew import salted_join, summarise
 from dinertrail.storage.scratch import materialize
@@ -20,14 +21,18 @@ from dinertrail.storage.scratch import materialize
 # another, journeys sort the same way as digits and spelled out.
 JOURNEY_STEPS = sorted((*FUNNEL_STEPS, "auth"))
 
+# A route is gathered in pieces of at most this many steps.
+STEPS_PER_PIECE = 10_000
 
-def page_flow(sliced: DataFrame) -> DataFrame:
+
+def page_flow(events: DataFrame) -> DataFrame:
     """Count the moves from each step to a different one. A null ``to_step`` is the visitor leaving."""
-    steps = sliced.withColumn("step", funnel_step()).where(F.isnotnull("step"))
+    steps = known_diners(events).withColumn("from_step", funnel_step()).dropna(subset=[VISITOR, "from_step"])
     moves = materialize(
-        successive_pairs(steps, [VISITOR], timeline_order("row_id"), "step")
-        .where("NOT source <=> target")
-        .groupBy(F.col("source").alias("from_step"), F.col("target").alias("to_step"))
+        visitor_timelines(events)
+        .with_folds(steps, to_step=following(F.col("from_step")), scanned=group_max(is_scan()))
+        .where("scanned AND NOT from_step <=> to_step")
+        .groupBy("from_step", "to_step")
         .agg(F.count("*").alias("moves"), F.count_distinct(VISITOR).alias("visitors"))
     )
     totals = summarise(moves, ["from_step"], all_moves=F.sum("moves"))
@@ -35,53 +40,76 @@ def page_flow(sliced: DataFrame) -> DataFrame:
     return shared.withColumn("share", F.col("moves") / F.col("all_moves")).drop("all_moves")
 
 
-def _route(order: list[Column], digits: Column) -> Column:
-    """An aggregate that joins pieces of a route in order and merges runs of one step."""
-    pieces = F.collect_list(F.when(digits != "", F.struct(*order, digits.alias("digits"))))
-    return F.regexp_replace(F.array_join(F.sort_array(pieces)["digits"], ""), r"(.)(?=\1)", "")
+class OrderSequences:
+    """Each order's non-null values of one expression, such as its click labels, in time order."""
 
+    def __init__(self, events: DataFrame, item: Column):
+        def items(rows: DataFrame) -> DataFrame:
+            columns = rows.select("order_id", "row_id", "datetime", "session_status", item.alias("item"))
+            return columns.where(F.isnotnull("order_id"))
 
-def top_journeys(sliced: DataFrame, count: int = 50) -> DataFrame:
-    """The most common routes of orders through the funnel's pages, with how those orders ended.
+        self._rows = items(clean(events))
+        # Rows without an item may still decide their order's outcome, so they stay, behind all others.
+        order = [F.isnull("item"), *timeline_order("row_id")]
+        self.groups = SortedGroups(items(known_diners(events)), ["order_id"], order)
 
-    Events are gathered only per order and time slice. What meets in one row is the route itself, a byte per step.
-    """
+    def rows(self, **folds: Fold) -> DataFrame:
+        """The orders' cleaned rows with their ``item``, the folds, and their order's outcome as ``session_status``."""
+        last_loaded = group_max(F.struct("row_id", "session_status"))
+        folded = self.groups.with_folds(self.groups.sliced(self._rows), last_loaded=last_loaded, **folds)
+        return folded.withColumn("session_status", F.col("last_loaded.session_status")).drop("last_loaded")
+
+
+def top_journeys(events: DataFrame, count: int = 50) -> DataFrame:
+    """The most common routes of orders through the funnel's pages, with how those orders ended."""
     digits = F.create_map(*[F.lit(part) for index, step in enumerate(JOURNEY_STEPS) for part in (step, str(index))])
-    routes = (
-        sliced.where(F.isnotnull("order_id"))
-        .groupBy("order_id", SLICE)
-        .agg(
-            _route(timeline_order("row_id"), digits[funnel_step()]).alias("route"),
-            last_loaded("session_status").alias("session_status"),
-            F.max("row_id").alias("row_id"),
-        )
-        .groupBy("order_id")
-        .agg(_route([F.col(SLICE)], F.col("route")).alias("route"), last_loaded("session_status").alias("session_status"))
-        .where("route != ''")
-        .groupBy("route")
-        .agg(*outcome_counts())
+    steps = OrderSequences(events, digits[funnel_step()])
+    pieces = (
+        steps.rows(place=row_number(), next_item=following(F.col("item")))
+        .where("NOT item <=> next_item")
+        .groupBy("order_id", "session_status", SLICE, F.floor(F.col("place") / STEPS_PER_PIECE).alias("piece_no"))
+        .agg(_in_sequence("item").alias("piece"), F.min("place").alias("place"))
     )
+    if steps.groups.has_large:
+        pieces = _without_outranked(materialize(pieces), steps.groups.is_large, count)
     names = F.transform(F.split("route", ""), lambda digit: F.lit(JOURNEY_STEPS)[digit.cast("int")])
-    return top_rows(routes, [-F.col("orders"), F.col("route")], count, "journey_rank").select(
+    return top_rows(_count_routes(pieces), [-F.col("orders"), F.col("route")], count, "journey_rank").select(
         F.array_join(names, ">").alias("journey"), "journey_rank", "orders", "succeeded", "failed"
     )
 
 
-def decided_order_clicks(sliced: DataFrame) -> DataFrame:
-    """The labelled clicks of orders that failed or succeeded, each with its order's outcome as ``succeeded``."""
-    orders = decided(summarise(sliced, ["order_id"], session_status=last_loaded("session_status")))
-    outcomes = orders.withColumn("succeeded", F.col("session_status") == SUCCESS).drop("session_status")
-    clicks = labelled_clicks(sliced).select("order_id", "row_id", "datetime", "label", SLICE)
-    return salted_join(clicks, outcomes, ["order_id"], ["row_id"], "inner")
+def _in_sequence(text: str) -> Column:
+    """An aggregate that joins a text column in the order of ``place``."""
+    return F.array_join(F.sort_array(F.collect_list(F.struct("place", text)))[text], "")
+
+
+def _count_routes(pieces: DataFrame) -> DataFrame:
+    routes = pieces.groupBy("order_id", "session_status").agg(_in_sequence("piece").alias("route"))
+    return routes.groupBy("route").agg(*outcome_counts())
+
+
+def _without_outranked(pieces: DataFrame, is_large: Column, count: int) -> DataFrame:
+    """Avoid assembling the route of a huge order where that provably cannot change the ranking.
+
+    A route longer than all ordinary ones is shared by large orders only. It cannot rank if ``count`` ordinary routes
+    each have more orders than there are large ones. Large orders number at most ``ordering.MAX_SLICES``.
+    """
+    large = pieces.where(is_large).groupBy("order_id").agg(F.sum(F.length("piece")).alias("steps"))
+    more_common = F.count_if(F.col("orders") > large.count())
+    ahead, longest = _count_routes(pieces.where(~is_large)).agg(more_common, F.max(F.length("route"))).first()
+    if ahead < count:
+        return pieces
+    return pieces.join(F.broadcast(large.where(F.col("steps") > longest)), "order_id", "left_anti")
 
 
-def click_success_probability(sliced: DataFrame, dense_states: int = DENSE_STATES) -> DataFrame:
+def click_success_probability(events: DataFrame, dense_states: int = DENSE_STATES) -> DataFrame:
     """For each label, the chance of a successful order if diners keep moving from click to click as they do now."""
-    pairs = successive_pairs(decided_order_clicks(sliced), ["order_id", "succeeded"], timeline_order("row_id"), "label")
+    clicks = decided(OrderSequences(events, F.col("css_path_labeled")).rows(target=following(F.col("item"))))
+    ends_well = F.isnull("target") & (F.col("session_status") == SUCCESS)
     moves = materialize(
-        pairs.groupBy("source", "target").agg(
-            F.count("*").alias("weight"), F.count_if(F.isnull("target") & F.col("succeeded")).alias("wins")
-        )
+        clicks.where(F.isnotnull("item"))
+        .groupBy(F.col("item").alias("source"), "target")
+        .agg(F.count("*").alias("weight"), F.count_if(ends_well).alias("wins"))
     )
     labels = moves.groupBy("source").agg(F.sum("weight").alias("moves"))
     return labels.join(win_probabilities(moves, dense_states), "source").toDF("label", "moves", "success_probability")

@@ -21,7 +21,7 @@ from dinertrail.analysis import (
 )
 from dinertrail.analysis.profile import Profile, column_kinds
 from dinertrail.config import VISITOR
-from dinertrail.operators.cleaning import clean, clean_in_time_slices
+from dinertrail.operators.cleaning import clean
 from dinertrail.schemas import ENRICHED_EVENT
 from dinertrail.sources.tables import read_table
 
@@ -46,10 +46,6 @@ def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean(_events(spark, data_dir))
 
 
-def _sliced(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_in_time_slices(_events(spark, data_dir))
-
-
 def _transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return significance.transition_observations(_cleaned(spark, data_dir))
 
@@ -146,22 +142,22 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moves from each page to the next, and the exits."""
-    return journeys.page_flow(_sliced(spark, data_dir))
+    return journeys.page_flow(_events(spark, data_dir))
 
 
 def top_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 most common routes of orders, and how they end."""
-    return journeys.top_journeys(_sliced(spark, data_dir))
+    return journeys.top_journeys(_events(spark, data_dir))
 
 
 def click_success_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of a successful order after each clicked element."""
-    return journeys.click_success_probability(_sliced(spark, data_dir))
+    return journeys.click_success_probability(_events(spark, data_dir))
 
 
 def frequent_click_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The click patterns found in at least 5% of failed orders."""
-    return sequences.frequent_click_sequences(_sliced(spark, data_dir))
+    return sequences.frequent_click_sequences(_events(spark, data_dir))
 
 
 def scrolling_failure_model(spark: SparkSession, data_dir: str) -> DataFrame:

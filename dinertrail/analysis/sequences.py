@@ -9,17 +9,16 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dinertrail.analysis.journeys import decided_order_clicks
-from dinertrail.analysis.outcomes import per_order
-from dinertrail.config import FAILED
-from dinertrail.functions.times import timeline_order
-from dinertrail.operators.ordering import SLICE, within_slice
+from dinertrail.analysis.engagement import decided
+from dinertrail.analysis.journeys import OrderSequences
+from dinertrail.config import SUCCESS
+from dinertrail.operators.ordering import row_number
 from dinertrail.operators.reshape import stack
 from dinertrail.operators.skew import GROUP_ROWS, keep_groups_in, salted_join
 from dinertrail.storage.scratch import materialize
 
 
-def frequent_click_sequences(sliced: DataFrame, min_share: float = 0.05) -> DataFrame:
+def frequent_click_sequences(events: DataFrame, min_share: float = 0.05) -> DataFrame:
     """The patterns of two or three labels, gaps allowed, that at least ``min_share`` of failed orders contain.
 
     As in PrefixSpan (Pei et al., ICDE 2001), only frequent patterns are extended, and only by frequent labels. An
@@ -28,9 +27,16 @@ def frequent_click_sequences(sliced: DataFrame, min_share: float = 0.05) -> Data
     sequence, and clicks are never paired with each other.
 
     Args:
-        sliced: The result of ``clean_in_time_slices``.
+        events: The stored table, not yet cleaned.
     """
-    failed_orders = per_order(sliced).where(F.col("session_status") == FAILED).count()
+    rows = decided(OrderSequences(events, F.col("css_path_labeled")).rows(place=row_number()))
+    succeeded = (F.col("session_status") == SUCCESS).alias("succeeded")
+    # An order without clicks keeps one row, since it counts towards the share.
+    sequences = materialize(
+        rows.where("item IS NOT NULL OR place = 1").select("order_id", succeeded, F.col("item").alias("label"), "place")
+    )
+    clicks = sequences.where(F.isnotnull("label"))
+    failed_orders = sequences.where("place = 1 AND NOT succeeded").count()
     needed = max(1, math.ceil(Fraction(str(min_share)) * failed_orders))
 
     def frequent(matches: DataFrame, pattern: Sequence[str]) -> DataFrame:
@@ -41,10 +47,6 @@ def frequent_click_sequences(sliced: DataFrame, min_share: float = 0.05) -> Data
             .where(F.col("failed_orders") >= needed)
         )
 
-    in_slice = F.row_number().over(within_slice(["order_id"], timeline_order("row_id")))
-    place = F.shiftleft(F.col(SLICE).cast("bigint"), 32) + in_slice
-    clicks = materialize(decided_order_clicks(sliced).select("order_id", "succeeded", "label", place.alias("place")))
-
     spans = clicks.groupBy("order_id", "succeeded", "label").agg(
         F.min("place").alias("first"), F.max("place").alias("last"), F.count("*").alias("clicks")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dinertrail.analysis.engagement import decided, in_cohort, labelled_clicks, transition_clicks
 from dinertrail.config import FAILED, SUCCESS
 from dinertrail.functions.distributions import student_two_sided
-from dinertrail.operators.ordering import with_row_number, with_running_min, with_running_sum, with_slices
+from dinertrail.operators.ordering import SortedGroups, row_number, running_min, running_sum
 from dinertrail.operators.reshape import stack
 from dinertrail.storage.scratch import materialize
 
@@ -95,10 +95,10 @@ def with_q_values(tests: DataFrame, key: str) -> DataFrame:
     """Add the Benjamini-Hochberg adjustment of ``p_value``: the least ``p * tests / rank`` at or above each p."""
     tests = materialize(tests)
     total = tests.count()
-    largest_first = [-F.col("p_value"), F.col(key)]
-    numbered = with_row_number(with_slices(tests, largest_first), [], largest_first, "from_top")
+    largest_first = SortedGroups(tests, [], [-F.col("p_value"), F.col(key)])
+    numbered = largest_first.with_folds(tests, from_top=row_number())
     scaled = F.col("p_value") * total / (total + 1 - F.col("from_top"))
-    return with_running_min(numbered, [], largest_first, "q_value", scaled).select(*tests.columns, "q_value")
+    return largest_first.with_folds(numbered, q_value=running_min(scaled)).drop("from_top")
 
 
 def label_ttests(cleaned: DataFrame, alpha: float = ALPHA) -> DataFrame:
@@ -124,10 +124,10 @@ def rank_sum_test(observations: DataFrame) -> DataFrame:
             F.count_if(F.col("session_status") == SUCCESS).alias("success"),
         )
     )
-    order = [F.col("engagement_msec")]
+    ascending = SortedGroups(counts, [], [F.col("engagement_msec")])
     failed, success = F.col("failed").cast("double"), F.col("success").cast("double")
     tied = failed + success
-    sums = with_running_sum(with_slices(counts, order), [], order, "success_up_to", F.col("success")).agg(
+    sums = ascending.with_folds(counts, success_up_to=running_sum(F.col("success"))).agg(
         F.zeroifnull(F.sum("failed")).alias("n_failed"),
         F.zeroifnull(F.sum("success")).alias("n_success"),
         F.sum(failed * (F.col("success_up_to") - success / 2)).alias("u"),

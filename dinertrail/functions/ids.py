@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+import functools
+import operator
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from dinertrail.schemas import EVENT
 
 
+def has_key(keys: Sequence[str]) -> Column:
+    """Whether none of the key columns is null."""
+    return functools.reduce(operator.and_, [F.isnotnull(key) for key in keys])
+
+
 def plain_id(text: Column | str) -> Column:
     """Turn ``7.0`` into ``7`` and leave all other text alone."""
     return F.regexp_replace(text, r"\A([0-9]+)\.0\z", "$1")

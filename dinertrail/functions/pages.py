@@ -13,9 +13,13 @@ def is_on_site(address: Column, site: Site) -> Column:
     return F.coalesce(address.rlike(site.host_pattern), F.lit(False))
 
 
-def page_name(address: Column, site: Site) -> Column:
-    """What follows the domain, query included, unless one of the site's aliases renames it."""
-    rest = F.substring_index(address, site.domain_marker, -1)
+def after_domain(address: Column, site: Site) -> Column:
+    """What follows the domain, query included; the whole address if the domain is not in it."""
+    return F.substring_index(address, site.domain_marker, -1)
+
+
+def page_name(rest: Column, site: Site) -> Column:
+    """The result of ``after_domain``, unless one of the site's aliases renames it."""
     return F.coalesce(*[F.when(rest.contains(text), name) for text, name in site.page_aliases], rest)
 
 

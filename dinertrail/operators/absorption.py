@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dinertrail.operators.skew import salted_join, summarise
+from dinertrail.operators.skew import look_up, salted_join, summarise
 from dinertrail.storage.scratch import materialize
 
 # A system of this many states is a matrix of 32 MB, which one task solves in under a second.
@@ -57,8 +57,7 @@ def win_probabilities(moves: DataFrame, dense_states: int = DENSE_STATES) -> Dat
 
 def _attach(moves: DataFrame, end: str, facts: DataFrame, how: str = "left") -> DataFrame:
     """Join per-state ``facts`` to one end of the moves. A busy state is at the end of very many."""
-    summary = summarise(moves, [end]).join(facts.withColumnRenamed("source", end), end)
-    return salted_join(moves, summary, [end], ["source", "target"], how)
+    return look_up(moves, facts.withColumnRenamed("source", end), [end], ["source", "target"], how)
 
 
 def _combined(moves: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from dinertrail.config import VISITOR
 from dinertrail.functions.clicks import merged_label
 from dinertrail.functions.pages import funnel_page, is_scan
 from dinertrail.functions.times import timeline_order
-from dinertrail.operators.ordering import SLICE, with_row_number, with_slices
+from dinertrail.operators.ordering import SortedGroups, group_max, row_number
 from dinertrail.operators.skew import keep_groups_with
 from dinertrail.schemas import ENRICHED_EVENT
 
@@ -62,9 +62,8 @@ def with_row_ids(loaded: DataFrame) -> DataFrame:
     origin = [F.col(name) for name in ("load_id", "source_file", position) if name in loaded.columns]
     # The hash settles the order among the rows that one event became, so that numbering again gives the same ids.
     order = [*origin, F.xxhash64(*ENRICHED_EVENT.names)]
-    return with_row_number(with_slices(loaded, order), [], order, "_number").select(
-        F.col("_number").alias("row_id"), *ENRICHED_EVENT.names
-    )
+    numbered = SortedGroups(loaded, [], order).with_folds(loaded, number=row_number())
+    return numbered.select(F.col("number").alias("row_id"), *ENRICHED_EVENT.names)
 
 
 def known_diners(events: DataFrame) -> DataFrame:
@@ -80,14 +79,14 @@ def clean(events: DataFrame, modifiers: Iterable[Modifier] = STANDARD_MODIFIERS,
     return apply_modifiers(kept, modifiers)
 
 
-def clean_in_time_slices(events: DataFrame) -> DataFrame:
-    """``clean`` with the ``slice_no`` that operations along ``timeline_order("row_id")`` need."""
-    return with_slices(clean(events), timeline_order("row_id"), like=events)
+def visitor_timelines(events: DataFrame) -> SortedGroups:
+    """The stored events of known diners, grouped by visitor and put in time order."""
+    return SortedGroups(known_diners(events).where(F.isnotnull(VISITOR)), [VISITOR], timeline_order("row_id"))
 
 
 def clean_timelines(events: DataFrame) -> DataFrame:
-    """``clean`` with ``event_no``, which numbers each visitor's events from 1 in time order."""
-    sliced = clean_in_time_slices(events.drop("event_no"))
-    numbered = with_row_number(sliced, [VISITOR], timeline_order("row_id"), "event_no")
-    others = [name for name in numbered.columns if name not in ("row_id", "event_no", SLICE)]
-    return numbered.select("row_id", "event_no", *others)
+    """``clean`` with ``event_no``, which numbers each visitor's events from 1 in time order. One shuffle does both."""
+    candidates = known_diners(events).where(F.isnotnull(VISITOR))
+    numbered = visitor_timelines(events).with_folds(candidates, event_no=row_number(), scanned=group_max(is_scan()))
+    others = [name for name in events.columns if name not in ("row_id", "event_no")]
+    return apply_modifiers(numbered.where("scanned").select("row_id", "event_no", *others), STANDARD_MODIFIERS)

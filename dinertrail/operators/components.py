@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dinertrail.operators.skew import salted_join, summarise
+from dinertrail.operators.skew import look_up
 from dinertrail.storage.scratch import materialize
 
 # Once no more edges than this are left, one task finishes them faster than further sweeps would.
@@ -49,8 +49,7 @@ def _choose_targets(edges: DataFrame, seed: int) -> DataFrame:
 
 def _rename(rows: DataFrame, column: str, targets: DataFrame, spread_by: str) -> DataFrame:
     """Replace the vertices in ``column`` that have a target. A hub may fill most of the column."""
-    new_names = summarise(rows, [column]).join(targets.toDF(column, "_new"), column)
-    joined = salted_join(rows, new_names, [column], [spread_by])
+    joined = look_up(rows, targets.toDF(column, "_new"), [column], [spread_by])
     return joined.withColumn(column, F.coalesce("_new", column)).drop("_new")
 
 

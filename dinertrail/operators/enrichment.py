@@ -8,12 +8,28 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dinertrail.config import VISITOR
-from dinertrail.functions.clicks import css_path
+from dinertrail.functions.clicks import SELECTOR_PIECES, css_path
 from dinertrail.functions.ids import plain_id
 from dinertrail.operators.labelling import ClickRule, label_clicks
 from dinertrail.operators.skew import salted_join, summarise
 from dinertrail.schemas import ENRICHED_EVENT, ORDER_LISTING, SESSION_LISTING
 
+# What this stage reads of the audience.
+AUDIENCE_COLUMNS = (
+    "event_seq",
+    "source_file",
+    "datetime",
+    "event_name",
+    VISITOR,
+    "page_location",
+    "page_referrer",
+    "uri",
+    "ga_session_number",
+    "engagement_time_msec",
+    "order_id_filled",
+    *SELECTOR_PIECES,
+)
+
 
 def total_engagement() -> Column:
     """The sum of ``engagement_time_msec``; 0 if no row has one."""

@@ -71,7 +71,8 @@ def flatten_params(raw: DataFrame, params: Sequence[Param] = DECLARED_PARAMS) ->
 def classify_pages(flat: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Add ``on_site`` and the page name ``uri``, both read from ``page_location``."""
     address = F.col("page_location")
-    return computed_once(flat, {"on_site": pages.is_on_site(address, site), "uri": pages.page_name(address, site)})
+    columns = {"on_site": pages.is_on_site(address, site), "uri": pages.page_name(F.col("_rest"), site)}
+    return computed_once(flat.withColumn("_rest", pages.after_domain(address, site)), columns).drop("_rest")
 
 
 def with_param_map(raw: DataFrame) -> DataFrame:

@@ -1,128 +1,184 @@
-"""Order-dependent operations for groups of any size.
+"""Window operations for groups of any size.
 
-``with_slices`` cuts a sort order into ranges that hold about equal shares of all rows. An operation then runs in
-two levels: a window inside each (group, slice), which is at most one share, and a window over each group's
-per-slice summaries, of which there is at most one per slice. So no task ever sees a whole group, even if all of
-its rows carry the same time.
+A window sorts each group in one task. That suits nearly all groups, but not a visitor id or an order that holds a
+large share of all rows. ``SortedGroups`` finds those in a sample and cuts their sort order into slices, each of which
+is sorted by itself, even if all of its rows carry the same time. What a slice must know about the rest of its group
+is aggregated beforehand and reaches it as one extra row. So the rows are shuffled once and never joined, and where
+no group is large, the plan is that of a plain window.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import collections
+import json
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import WindowSpec
 
+from dinertrail.operators.reshape import stack
+
 SLICE = "slice_no"
 
-MIN_ROWS_PER_SLICE = 2_000
+# In a table of fewer rows, no group is large enough to repay a second pass.
+MIN_ROWS_TO_SLICE = 250_000
+MIN_ROWS_PER_SLICE = 25_000
+
+# Bounds the sample, the list of cuts, and the slices of one group.
 MAX_SLICES = 16_384
-_SLICES_PER_PARTITION = 8
+
+SLICES_PER_PARTITION = 8
 _SAMPLES_PER_SLICE = 20
 
+Frame = tuple[int, int]
+EARLIER = (Window.unboundedPreceding, -1)
+SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
-def with_slices(rows: DataFrame, order: Sequence[Column], like: DataFrame | None = None) -> DataFrame:
-    """Add ``slice_no``, which never decreases along ``order``.
+_IS_EXTRA = "_is_extra"
 
-    The cuts come from a small sample, taken now. They affect only how evenly work is spread, never a result.
 
-    Args:
-        order: Ascending sort keys, numbers or text, that together are unique or nearly so.
-        like: A frame to sample in place of ``rows``: one with similar sort keys that is cheaper to compute.
+class Fold(NamedTuple):
+    """A window function of ``value``, in the three steps that let it run slice by slice. Each takes a column's name.
+
+    Attributes:
+        summarise: Aggregates the values of one slice. It is also given the rows' position in the order.
+        carry: Over a window of a group's summaries, gives the value of each slice's extra row.
+        finish: Over a window of a slice's rows, the extra one first, gives the result.
     """
-    position = F.struct(*[key.alias(f"k{index}") for index, key in enumerate(order)])
-    cuts, count = _sample_cuts((rows if like is None else like).select(position.alias("position")))
-    sliced = rows.withColumn(SLICE, F.lit(0))
-    if not count:
-        return sliced
-    # A binary search for the number of cuts at or before the row, unrolled so that it stays in generated code.
-    sliced = sliced.withColumn("_position", position)
-    found, own = F.col(SLICE), F.col("_position")
-    for bit in reversed(range(count.bit_length())):
-        probe = found + 2**bit
-        sliced = sliced.withColumn(SLICE, F.when(F.try_element_at(cuts, probe) <= own, probe).otherwise(found))
-    return sliced.drop("_position")
-
-
-def _sample_cuts(positions: DataFrame) -> tuple[Column | None, int]:
-    """Evenly spaced positions, as a constant array, and their number. The sample's size is bounded."""
-    partitions = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    total = positions.count()
-    slices = min(total // MIN_ROWS_PER_SLICE, partitions * _SLICES_PER_PARTITION, MAX_SLICES)
-    if slices < 2:
-        return None, 0
-    step = min(_SAMPLES_PER_SLICE, total // slices)
-    ordered = F.sort_array(F.collect_list("position"))
-    cuts = positions.sample(fraction=slices * step / total, seed=0).agg(
-        F.filter(ordered, lambda _, index: index % step == step - 1).alias("cuts")
+
+    value: Column
+    summarise: Callable[[str, Column], Column]
+    carry: Callable[[str, WindowSpec], Column]
+    finish: Callable[[str, WindowSpec], Column]
+
+
+def _aggregated(value: Column, aggregate: Callable[[str], Column], of_slices: Frame, of_rows: Frame) -> Fold:
+    return Fold(
+        value,
+        summarise=lambda name, _: aggregate(name),
+        carry=lambda name, slices: aggregate(name).over(slices.rowsBetween(*of_slices)),
+        finish=lambda name, rows: aggregate(name).over(rows.rowsBetween(*of_rows)),
     )
-    text, count = cuts.select(F.to_json("cuts"), F.size("cuts")).first()
-    return F.from_json(F.lit(text), cuts.schema["cuts"].dataType), count
 
 
-def within_slice(keys: Sequence[str], order: Sequence[Column]) -> WindowSpec:
-    """The rows of one group and slice, in order."""
-    return Window.partitionBy(*keys, SLICE).orderBy(*order)
+def running_sum(value: Column) -> Fold:
+    """The sum of ``value`` up to and including each row."""
+    return _aggregated(value, F.sum, EARLIER, SO_FAR)
+
+
+def running_min(value: Column) -> Fold:
+    """The least ``value`` up to and including each row."""
+    return _aggregated(value, F.min, EARLIER, SO_FAR)
+
+
+def row_number() -> Fold:
+    """Each row's place in its group, as a bigint from 1."""
+    return running_sum(F.lit(1))
+
+
+def group_max(value: Column) -> Fold:
+    """The greatest ``value`` in the whole group. For a condition, that is whether any row meets it."""
+    return _aggregated(value, F.max, WHOLE, WHOLE)
+
+
+def following(value: Column) -> Fold:
+    """The ``value`` of the group's next row, and null on its last."""
+
+    def finish(name: str, rows: WindowSpec) -> Column:
+        ends_slice = F.lead(_IS_EXTRA).over(rows).isNull()
+        opens_next_slice = F.first(F.when(F.col(_IS_EXTRA), F.col(name))).over(rows.rowsBetween(*SO_FAR))
+        return F.when(ends_slice, opens_next_slice).otherwise(F.lead(name).over(rows))
+
+    return Fold(value, summarise=F.min_by, carry=lambda name, slices: F.lead(name).over(slices), finish=finish)
 
 
 def across_slices(keys: Sequence[str]) -> WindowSpec:
-    """The per-slice summaries of one group, in order."""
+    """A window over the per-slice summaries of one group, in order."""
     return Window.partitionBy(*keys).orderBy(SLICE)
 
 
-def _with_running(
-    sliced: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column],
-    name: str,
-    value: Column,
-    aggregate: Callable[[Column | str], Column],
-    combine: Callable[[Column, Column], Column],
-) -> DataFrame:
-    earlier_slices = across_slices(keys).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.groupBy(*keys, SLICE)
-        .agg(aggregate(value).alias("_carried"))
-        .withColumn("_carried", aggregate("_carried").over(earlier_slices))
-    )
-    so_far = aggregate(value).over(within_slice(keys, order).rowsBetween(Window.unboundedPreceding, 0))
-    return sliced.join(carried, [*keys, SLICE]).select(*sliced.columns, combine(so_far, F.col("_carried")).alias(name))
-
-
-def with_running_sum(
-    sliced: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str, value: Column
-) -> DataFrame:
-    """Add the sum of the non-null ``value`` over the group's rows up to and including each row."""
-    return _with_running(sliced, keys, order, name, value, F.sum, lambda own, carried: own + F.zeroifnull(carried))
-
-
-def with_running_min(
-    sliced: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str, value: Column
-) -> DataFrame:
-    """Add the least ``value`` among the group's rows up to and including each row."""
-    return _with_running(sliced, keys, order, name, value, F.min, F.least)
-
-
-def with_row_number(sliced: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
-    """Number each group's rows from 1, as a bigint. Without keys, the whole frame is one group."""
-    return with_running_sum(sliced, keys, order, name, F.lit(1))
-
-
-def successive_pairs(sliced: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str) -> DataFrame:
-    """For every row: its keys, its ``value`` as ``source``, and the next row's as ``target``, null at the end."""
-    sort_keys = [f"_k{index}" for index in range(len(order))]
-    # Both levels read this one shuffle.
-    rows = sliced.select(
-        *keys, SLICE, F.col(value).alias("source"), *[key.alias(name) for key, name in zip(order, sort_keys)]
-    ).repartition(*keys, SLICE)
-    inner = rows.select(
-        *keys, "source", F.lead(F.struct("source")).over(within_slice(keys, sort_keys)).alias("next")
-    ).where(F.isnotnull("next"))
-    position = F.struct(*sort_keys)
-    ends = rows.groupBy(*keys, SLICE).agg(
-        F.min_by("source", position).alias("opening"), F.max_by("source", position).alias("source")
-    )
-    return inner.select(*keys, "source", F.col("next.source").alias("target")).unionByName(
-        ends.select(*keys, "source", F.lead("opening").over(across_slices(keys)).alias("target"))
-    )
+class SortedGroups:
+    """The groups of a table, the order within them, and the places where the large ones are cut.
+
+    The cuts affect only how evenly work is spread, never a result. So they may be applied to any frame with these
+    columns, such as a filtered version of ``rows`` that would be costly to sample.
+
+    Args:
+        rows: Counted and sampled right away. Pass a stored table or something as cheap.
+        keys: The columns that make a group. Without any, the whole table is one.
+        order: Ascending sort keys (numbers, text or booleans) that together are unique or nearly so.
+
+    Attributes:
+        has_large: Whether any group is cut.
+        is_large: Whether a row belongs to a group that is cut.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column]):
+        self.keys, self.order = list(keys), list(order)
+        group = F.xxhash64(*keys) if keys else F.lit(0)
+        position = F.struct(group.alias("group"), *[key.alias(f"k{index}") for index, key in enumerate(order)])
+        positions = rows.select(position.alias("position"))
+        cuts = _cuts_in_large_groups(positions)
+        self.has_large = bool(cuts)
+        self.is_large = group.isin(sorted({cut["group"] for cut in cuts})) if keys else F.lit(True)
+        constant = F.from_json(F.lit(json.dumps(cuts)), T.ArrayType(positions.schema["position"].dataType))
+        self._slice = F.when(self.is_large, _count_up_to(position, constant, len(cuts))).otherwise(0)
+
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """Add ``slice_no``, which never decreases along a group's order."""
+        return rows.withColumn(SLICE, self._slice)
+
+    def with_folds(self, rows: DataFrame, **folds: Fold) -> DataFrame:
+        """Add a column for each fold, all in one shuffle."""
+        values = {name: fold.value for name, fold in folds.items()}
+        own = self.sliced(rows).withColumns({**values, _IS_EXTRA: F.lit(False)})
+        extended = stack([own, self._extra_rows(own, folds)]) if self.has_large else own
+        in_slice = Window.partitionBy(*self.keys, SLICE).orderBy(F.desc(_IS_EXTRA), *self.order)
+        return (
+            extended.withColumns({name: fold.finish(name, in_slice) for name, fold in folds.items()})
+            .where(~F.col(_IS_EXTRA))
+            .select(*dict.fromkeys([*rows.columns, *folds]))
+        )
+
+    def _extra_rows(self, own: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
+        position, slices = F.struct(*self.order), across_slices(self.keys)
+        return (
+            own.where(self.is_large)
+            .groupBy(*self.keys, SLICE)
+            .agg(*[fold.summarise(name, position).alias(name) for name, fold in folds.items()])
+            .withColumns({name: fold.carry(name, slices) for name, fold in folds.items()})
+            .withColumn(_IS_EXTRA, F.lit(True))
+        )
+
+
+def _cuts_in_large_groups(positions: DataFrame) -> list[dict]:
+    """Space cuts evenly over all rows, and keep those of the groups that get more than one."""
+    total = positions.count()
+    partitions = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = min(total // MIN_ROWS_PER_SLICE, partitions * SLICES_PER_PARTITION, MAX_SLICES)
+    if total < MIN_ROWS_TO_SLICE or slices < 2:
+        return []
+    step = min(_SAMPLES_PER_SLICE, total // slices)
+    evenly_spaced = F.filter(F.sort_array(F.collect_list("position")), lambda _, index: index % step == step - 1)
+    (text,) = positions.sample(fraction=slices * step / total, seed=0).agg(F.to_json(evenly_spaced)).first()
+    cuts = json.loads(text)
+    per_group = collections.Counter(cut["group"] for cut in cuts)
+    return [cut for cut in cuts if per_group[cut["group"]] > 1]
+
+
+def _count_up_to(value: Column, ascending: Column, length: int) -> Column:
+    """How many elements of a sorted array are at most ``value``, by binary search."""
+    strides = F.lit([2**bit for bit in reversed(range(length.bit_length()))]).cast("array<int>")
+
+    def search(own: Column) -> Column:
+        def advance(found: Column, stride: Column) -> Column:
+            return F.when(F.try_element_at(ascending, found + stride) <= own, found + stride).otherwise(found)
+
+        return F.aggregate(strides, F.lit(0), advance)
+
+    # As a lambda's argument, the value is computed once instead of at every step.
+    return F.transform(F.array(value), search)[0]

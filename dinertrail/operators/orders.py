@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinertrail.operators.reshape import stack
-from dinertrail.operators.skew import salted_join, summarise
+from dinertrail.operators.skew import look_up
 from dinertrail.schemas import ORDER_LISTING, SESSION_LISTING
 
 _STATUS_VALUES = ORDER_LISTING.names[1:]
@@ -46,7 +46,7 @@ def current_orders(orders: DataFrame, sessions: DataFrame, known: DataFrame | No
 def with_current_outcomes(events: DataFrame, sessions: DataFrame) -> DataFrame:
     """Give each event the outcome and table size of its order's latest session listing, and flag it if ``changed``."""
     current = sessions.groupBy("order_id").agg(_latest("snapshot_date", _SESSION_VALUES).alias("current"))
-    joined = salted_join(events, summarise(events, ["order_id"]).join(current, "order_id"), ["order_id"], ["row_id"])
+    joined = look_up(events, current, ["order_id"], ["row_id"])
     updated = {
         name: F.when(F.isnull("current"), F.col(name)).otherwise(F.col(f"current.{name}")) for name in _SESSION_VALUES
     }

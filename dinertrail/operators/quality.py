@@ -10,7 +10,7 @@ from dinertrail.functions.ids import event_fingerprint
 from dinertrail.functions.times import utc_date
 from dinertrail.operators.flatten import declared, flatten_params
 from dinertrail.operators.reshape import stack
-from dinertrail.operators.stitching import PER_EXPORT, STITCHING_PARAMS, stitch_flat_events
+from dinertrail.operators.stitching import PER_EXPORT, STITCHING_PARAMS, stitch_flat_events, stitch_raw_events
 from dinertrail.storage.scratch import materialize
 
 
@@ -72,19 +72,16 @@ def audit_order_keys(raw: DataFrame, orders: DataFrame, sessions: DataFrame) ->
 
 def export_scope_differences(raw: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """The events whose order id or place in the audience changes when each export is loaded by itself."""
-    flat = materialize(flatten_params(raw, STITCHING_PARAMS).drop("event_params"))
-
-    def run(name: str, scope: tuple[str, ...]) -> DataFrame:
-        return stitch_flat_events(flat, site, scope).select(
-            "event_seq",
-            "source_file",
-            F.col("order_id_filled").alias(f"{name}_order_id"),
-            F.col("in_audience").alias(f"{name}_kept"),
-        )
-
+    inputs = ["event_seq", "source_file", "datetime", "event_name", VISITOR, "user_id", "device_category"]
+    whole = stitch_raw_events(raw, site, params=STITCHING_PARAMS).select(
+        *inputs,
+        *[param.column for param in STITCHING_PARAMS],
+        F.col("order_id_filled").alias("whole_order_id"),
+        F.col("in_audience").alias("whole_kept"),
+    )
     return (
-        run("whole", ())
-        .join(run("file", PER_EXPORT).drop("source_file"), "event_seq")
-        .where("NOT (whole_order_id <=> file_order_id AND whole_kept = file_kept)")
+        stitch_flat_events(materialize(whole), site, PER_EXPORT)
+        .withColumnsRenamed({"order_id_filled": "file_order_id", "in_audience": "file_kept"})
+        .where("on_site AND NOT (whole_order_id <=> file_order_id AND whole_kept = file_kept)")
         .select("event_seq", "source_file", "whole_order_id", "file_order_id", "whole_kept", "file_kept")
     )

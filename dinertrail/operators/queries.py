@@ -15,10 +15,6 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_events")
 
 
-def _with_address(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flatten.flatten_params(_raw(spark, data_dir), flatten.declared("page_location"))
-
-
 def _rules(spark: SparkSession, data_dir: str) -> list[labelling.ClickRule]:
     return labelling.read_rules(read_table(spark, data_dir, "click_rules"))
 
@@ -44,13 +40,14 @@ def discover_params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_uri(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each event is on the ordering site, its page, and that page's name in the funnel."""
-    classified = flatten.classify_pages(_with_address(spark, data_dir))
+    flat = flatten.flatten_params(_raw(spark, data_dir), flatten.declared("page_location"))
+    classified = flatten.classify_pages(flat)
     return classified.select("event_seq", "on_site", "uri", funnel_page(F.col("uri")).alias("funnel_uri"))
 
 
 def stitch_user_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with its visitor's account and sign-in flag."""
-    stitched = stitching.stitch_user_id(_with_address(spark, data_dir))
+    stitched = stitching.stitch_user_id(_raw(spark, data_dir))
     return stitched.select("event_seq", VISITOR, "user_id", "was_filled", "visit_login_page")
 
 
@@ -72,7 +69,8 @@ def unlabelled_click_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_engagement_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """The engagement of each listed order, counting every event once."""
-    audience = stitching.prepare_audience(_raw(spark, data_dir))
+    params = [*stitching.STITCHING_PARAMS, *flatten.declared("engagement_time_msec")]
+    audience = stitching.prepare_audience(_raw(spark, data_dir), params=params)
     return enrichment.order_engagement(audience, read_table(spark, data_dir, "order_status"))
 
 

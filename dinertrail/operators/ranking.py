@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dinertrail.operators.ordering import SLICE, with_row_number, with_running_sum, with_slices
+from dinertrail.operators.ordering import SortedGroups, row_number, running_sum
 from dinertrail.storage.scratch import materialize
 
 
@@ -36,7 +36,8 @@ def top_rows_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Col
 
 def ranked(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """All rows, numbered from 1 by the ascending sort keys ``order``."""
-    return with_row_number(with_slices(materialize(rows), order), [], order, name).drop(SLICE)
+    stored = materialize(rows)
+    return SortedGroups(stored, [], order).with_folds(stored, **{name: row_number()})
 
 
 def exact_quantiles(counts: DataFrame, key: str, value: str, probabilities: Mapping[str, float]) -> DataFrame:
@@ -46,8 +47,8 @@ def exact_quantiles(counts: DataFrame, key: str, value: str, probabilities: Mapp
         counts: A stored table with the ``frequency`` of each non-null ``value`` under each ``key``.
         key: A column with a fixed, small set of values, such as column names or funnel steps.
     """
-    order = [F.col(value)]
-    cumulative = with_running_sum(with_slices(counts, order), [key], order, "rows_up_to", F.col("frequency"))
+    ascending = SortedGroups(counts, [key], [F.col(value)])
+    cumulative = ascending.with_folds(counts, rows_up_to=running_sum(F.col("frequency")))
     totals = counts.groupBy(key).agg(F.sum("frequency").alias("total"))
 
     def quantile(probability: float) -> Column:

@@ -7,13 +7,13 @@ takes the result back to the rows while spreading the large groups over many tas
 
 from __future__ import annotations
 
-import functools
-import operator
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dinertrail.functions.ids import has_key
+
 GROUP_ROWS = "group_rows"
 
 ROWS_PER_SALT = 10_000
@@ -27,7 +27,7 @@ MAX_SALTED_GROUPS = 10_000
 def summarise(rows: DataFrame, keys: Sequence[str], **facts: Column) -> DataFrame:
     """One row per group with no null key: the aggregates ``facts``, and the group's size as ``group_rows``."""
     aggregates = [fact.alias(name) for name, fact in facts.items()]
-    return rows.where(_has_key(keys)).groupBy(*keys).agg(F.count("*").alias(GROUP_ROWS), *aggregates)
+    return rows.where(has_key(keys)).groupBy(*keys).agg(F.count("*").alias(GROUP_ROWS), *aggregates)
 
 
 def salted_join(
@@ -57,7 +57,7 @@ def salted_join(
         .drop(GROUP_ROWS)
     )
     # Rows with a null key match nothing, so they may go anywhere.
-    own_salts = F.when(_has_key(keys), F.coalesce("_salts", F.lit(1))).otherwise(MAX_SALTS)
+    own_salts = F.when(has_key(keys), F.coalesce("_salts", F.lit(1))).otherwise(MAX_SALTS)
     salted_rows = (
         rows.join(F.broadcast(large_groups), list(keys), "left")
         .withColumn("_salt", F.pmod(F.xxhash64(*spread_by), own_salts))
@@ -73,14 +73,16 @@ def keep_groups_with(rows: DataFrame, keys: Sequence[str], condition: Column, sp
     The join lists the groups to drop, since most groups are expected to pass and the list is then short.
     """
     groups = summarise(rows, keys, passes=F.bool_or(F.coalesce(condition, F.lit(False))))
-    return salted_join(rows.where(_has_key(keys)), groups.where("NOT passes"), keys, spread_by, "left_anti")
+    return salted_join(rows.where(has_key(keys)), groups.where("NOT passes"), keys, spread_by, "left_anti")
 
 
-def keep_groups_in(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-    """All rows whose key occurs in ``wanted``."""
-    groups = summarise(rows, keys).join(wanted.select(*keys).distinct(), list(keys))
-    return salted_join(rows, groups, keys, spread_by, "left_semi")
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """``salted_join`` for any ``table`` with at most one row per key."""
+    return salted_join(rows, summarise(rows, keys).join(table, list(keys)), keys, spread_by, how)
 
 
-def _has_key(keys: Sequence[str]) -> Column:
-    return functools.reduce(operator.and_, [F.isnotnull(key) for key in keys])
+def keep_groups_in(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """All rows whose key occurs in ``wanted``."""
+    return look_up(rows, wanted.select(*keys).distinct(), keys, spread_by, "left_semi")

@@ -1,7 +1,9 @@
 """Stage one of the load: spread what a few events know over the rest of their visitor and session.
 
-The tracker learns a diner's account only after sign-in and attaches the order id only now and then. Every
-function here takes a ``scope``: columns, such as ``source_file``, whose groups are stitched each by itself.
+The tracker learns a diner's account only after sign-in and attaches the order id only now and then. One shuffle by
+visitor and one sort serve all of the filling. A visitor id that many phones share is cut into slices of time; see
+``ordering``. Every function here takes a ``scope``: columns, such as ``source_file``, whose groups are stitched each
+by itself.
 """
 
 from __future__ import annotations
@@ -12,11 +14,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dinertrail.config import DEFAULT_SITE, VISITOR, Site
+from dinertrail.functions.ids import has_key
 from dinertrail.functions.times import timeline_order
 from dinertrail.operators.audience import is_diner_click, is_diner_device
-from dinertrail.operators.flatten import classify_pages, declared, flatten_params, with_datetime
-from dinertrail.operators.ordering import SLICE, across_slices, with_slices, within_slice
-from dinertrail.operators.skew import salted_join, summarise
+from dinertrail.operators.flatten import DECLARED_PARAMS, Param, classify_pages, declared, flatten_params, with_datetime
+from dinertrail.operators.ordering import EARLIER, SLICE, SO_FAR, WHOLE, SortedGroups, across_slices, group_max
+from dinertrail.operators.reshape import stack
 from dinertrail.schemas import EVENT, require_columns
 from dinertrail.storage.scratch import materialize
 
@@ -44,130 +47,177 @@ PREPARED_COLUMNS = (
     *(f"click_{piece}" for piece in range(1, 6)),
 )
 
+# What the slices of a large visitor hand over to each other. These columns are null on events.
+_HANDED_OVER = {"opening_order": "bigint", "ever_signed_in": "boolean", "ever_qualified": "boolean"}
 
-def _is_login_page(site: Site) -> Column:
-    return F.col("page_location").contains(site.login_marker)
 
+def prepare_events(raw: DataFrame, site: Site = DEFAULT_SITE, scope: Sequence[str] = ()) -> DataFrame:
+    """Flatten raw events, stitch user ids over all of them, keep the site's pages and fill order ids over those."""
+    return as_prepared(stitch_raw_events(raw, site, scope).where("on_site"))
 
-def _identity_facts(site: Site) -> dict[str, Column]:
-    return {"account": F.max("user_id"), "signed_in": F.bool_or(_is_login_page(site))}
 
+def prepare_audience(
+    raw: DataFrame, site: Site = DEFAULT_SITE, scope: Sequence[str] = (), params: Sequence[Param] = DECLARED_PARAMS
+) -> DataFrame:
+    """The rows of ``select_audience(prepare_events(raw))``, without the second stage's shuffle."""
+    return as_prepared(stitch_raw_events(raw, site, scope, params).where("in_audience"))
 
-def _apply_identity(events: DataFrame, site: Site) -> DataFrame:
-    """Use the visitor's facts, which are null on rows without a visitor."""
-    return events.withColumns(
-        {
-            "was_filled": F.isnull("user_id") & F.isnotnull("account"),
-            "user_id": F.coalesce("user_id", "account"),
-            "visit_login_page": F.when(F.col("signed_in") | _is_login_page(site), True),
-        }
-    ).drop("account", "signed_in")
 
+def as_prepared(stitched: DataFrame) -> DataFrame:
+    """Give stitched events the columns of stage one, as far as their parameters were flattened."""
+    events = _with_identity(stitched)
+    return events.select(*[name for name in PREPARED_COLUMNS if name in events.columns])
 
-def stitch_user_id(flat: DataFrame, site: Site = DEFAULT_SITE, scope: Sequence[str] = ()) -> DataFrame:
-    """Fill a missing ``user_id`` with the visitor's greatest, and add ``was_filled`` and ``visit_login_page``."""
-    visitor = [*scope, VISITOR]
-    facts = summarise(flat, visitor, **_identity_facts(site))
-    return _apply_identity(salted_join(flat, facts, visitor, ["event_seq"]), site)
 
+def stitch_raw_events(
+    raw: DataFrame, site: Site = DEFAULT_SITE, scope: Sequence[str] = (), params: Sequence[Param] = DECLARED_PARAMS
+) -> DataFrame:
+    """Flatten ``params``, which must include ``STITCHING_PARAMS``, and add the columns of ``stitch_flat_events``."""
+    require_columns(raw, ["event_seq", "source_file", *EVENT.names], "the raw event table")
+    visitors = _timelines(with_datetime(raw), [VISITOR, *scope])
+    handovers = _handovers(flatten_params(raw, STITCHING_PARAMS), visitors, site) if visitors.has_large else []
+    return _stitch(flatten_params(raw, params), visitors, site, handovers)
 
-def _order_bounds(order_id: Column) -> list[Column]:
-    """Aggregates for the first and the last order id in one slice of a session."""
-    position = F.when(order_id.isNotNull(), F.struct(*timeline_order("event_seq")))
-    return [F.min_by(order_id, position).alias("first_order"), F.max_by(order_id, position).alias("last_order")]
 
+def stitch_flat_events(flat: DataFrame, site: Site = DEFAULT_SITE, scope: Sequence[str] = ()) -> DataFrame:
+    """Add to a stored table of flat events what their visitor and session know. No row is dropped or changed.
 
-def _opening_order(session: Sequence[str]) -> Column:
-    """The order id with which a slice starts: the last of the slices before it, or else the session's first."""
-    slices = across_slices(session)
-    return F.coalesce(
-        F.last("last_order", ignorenulls=True).over(slices.rowsBetween(Window.unboundedPreceding, -1)),
-        F.first("first_order", ignorenulls=True).over(
-            slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        ),
-    )
+    The new columns are ``on_site``, ``uri``, ``order_id_filled``, the visitor's ``account`` and ``signed_in``, and
+    ``in_audience``, which marks the rows that stage two keeps.
+    """
+    visitors = _timelines(flat, [VISITOR, *scope])
+    return _stitch(flat, visitors, site, _handovers(flat, visitors, site) if visitors.has_large else [])
 
 
-def _filled_order(session: Sequence[str]) -> Column:
-    so_far = within_slice(session, timeline_order("event_seq")).rowsBetween(Window.unboundedPreceding, 0)
-    carried = F.coalesce(F.last("current_order_id", ignorenulls=True).over(so_far), "opening_order")
-    return F.when(F.isnotnull(VISITOR) & F.isnotnull("ga_session_id"), carried).otherwise(F.col("current_order_id"))
+def stitch_user_id(raw: DataFrame, site: Site = DEFAULT_SITE, scope: Sequence[str] = ()) -> DataFrame:
+    """Fill a missing ``user_id`` with the visitor's greatest, and add ``was_filled`` and ``visit_login_page``."""
+    own = {"account": F.col("user_id"), "signed_in": _is_login_page(site)}
+    pooled = SortedGroups(raw, [VISITOR, *scope], [F.col("event_seq")]).with_folds(
+        flatten_params(raw, declared("page_location")), **{name: group_max(value) for name, value in own.items()}
+    )
+    stitched = pooled.withColumns(
+        {name: F.when(F.isnull(VISITOR), value).otherwise(F.col(name)) for name, value in own.items()}
+    )
+    flagged = stitched.withColumn("was_filled", F.isnull("user_id") & F.isnotnull("account"))
+    return _with_identity(flagged).drop(*own)
 
 
 def fill_order_ids(flat: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Add ``order_id_filled``: the event's own order id, else the session's latest before it, else its first."""
-    session = [*scope, VISITOR, "ga_session_id"]
-    sliced = with_slices(flat, timeline_order("event_seq"))
-    openings = (
-        sliced.groupBy(*session, SLICE)
-        .agg(*_order_bounds(F.col("current_order_id")))
-        .select(*session, SLICE, _opening_order(session).alias("opening_order"))
-    )
-    joined = sliced.join(openings, [*session, SLICE], "left")
-    return joined.select(*flat.columns, _filled_order(session).alias("order_id_filled"))
+    """Add ``order_id_filled``: the event's own order id, else the session's latest before it, else its first.
 
+    Unlike stage one, this takes order ids from events on any host. ``flat`` should be a stored table.
+    """
+    visitor, own_id = [VISITOR, *scope], F.col("current_order_id")
+    sessions = _timelines(flat, [*visitor, "ga_session_id"])
+    rows = _sliced(flat, sessions).withColumn("opening_order", F.lit(None).cast("bigint"))
+    if sessions.has_large:
+        rows = stack([rows, _session_slices(rows.where(sessions.is_large), visitor, own_id).dropna()])
+    filled = rows.withColumn("order_id_filled", _filled_order(visitor, own_id))
+    return filled.where(F.isnull("opening_order")).drop(SLICE, "opening_order")
 
-def _with_session_key(flat: DataFrame, site: Site) -> DataFrame:
-    """Events without a session id need their visitor's facts too, so they get a key that can be joined."""
-    return classify_pages(flat, site).withColumns(
-        {"session_key": F.zeroifnull("ga_session_id"), "in_session": F.isnotnull("ga_session_id")}
-    )
 
+def _is_login_page(site: Site) -> Column:
+    return F.col("page_location").contains(site.login_marker)
 
-def _stitch(events: DataFrame, essentials: DataFrame, site: Site, scope: Sequence[str]) -> DataFrame:
-    """Stitch flat, sliced events. ``essentials`` are the same events, needing only ``STITCHING_PARAMS``.
 
-    Everything that crosses rows is first worked out on a digest with one row per slice of a session. The events
-    themselves are then shuffled only once, for a join and a window that share their keys.
-    """
-    visitor = [VISITOR, *scope]
-    session = [*visitor, "session_key", "in_session"]
-    diner_click = F.col("on_site") & is_diner_click(site)
-    digest = materialize(
-        _with_session_key(essentials, site)
-        .groupBy(*session, SLICE)
-        .agg(
-            *[fact.alias(name) for name, fact in _identity_facts(site).items()],
-            *_order_bounds(F.when(F.col("on_site") & F.col("in_session"), F.col("current_order_id"))),
-            F.bool_or(diner_click).alias("clicked"),
-            F.bool_or(diner_click & F.isnotnull("current_order_id")).alias("clicked_own_order"),
-        )
-        .withColumn("opening_order", _opening_order(session))
-        .drop("first_order", "last_order")
+def _with_identity(stitched: DataFrame) -> DataFrame:
+    return stitched.withColumns(
+        {"user_id": F.coalesce("user_id", "account"), "visit_login_page": F.when(F.col("signed_in"), True)}
     )
-    clicked_with_order = F.col("clicked_own_order") | (F.col("clicked") & F.isnotnull("opening_order"))
-    visitors = summarise(
-        digest,
-        visitor,
-        is_diner=F.bool_or(clicked_with_order) | (F.bool_or("clicked") & F.max("account").isNotNull()),
-        account=F.max("account"),
-        signed_in=F.bool_or("signed_in"),
-    )
-    context = salted_join(digest.select(*session, SLICE, "opening_order"), visitors, visitor, ["session_key", SLICE])
 
-    joined = _with_session_key(events, site).where("on_site").join(context, [*session, SLICE], "left")
-    stitched = _apply_identity(joined, site).withColumn("order_id_filled", _filled_order(session))
-    in_audience = (F.col("is_diner") & is_diner_device(site)).eqNullSafe(True).alias("in_audience")
-    return stitched.select(*[name for name in PREPARED_COLUMNS if name in stitched.columns], in_audience)
 
+def _timelines(events: DataFrame, keys: Sequence[str]) -> SortedGroups:
+    return SortedGroups(events.where(has_key(keys)), keys, timeline_order("event_seq"))
 
-def stitch_flat_events(flat: DataFrame, site: Site = DEFAULT_SITE, scope: Sequence[str] = ()) -> DataFrame:
-    """``prepare_events`` for a stored table of flat events, with ``in_audience`` on the rows that stage two keeps."""
-    sliced = with_slices(flat, timeline_order("event_seq"))
-    return _stitch(sliced, sliced, site, scope)
 
+def _sliced(events: DataFrame, groups: SortedGroups) -> DataFrame:
+    """An event that belongs to no group is a slice of its own, so it keeps its own values and may go to any task."""
+    own_slice = F.when(has_key(groups.keys), F.col(SLICE)).otherwise(F.col("event_seq"))
+    return groups.sliced(events).withColumn(SLICE, own_slice)
 
-def _stitch_raw_events(raw: DataFrame, site: Site, scope: Sequence[str]) -> DataFrame:
-    require_columns(raw, ["event_seq", "source_file", *EVENT.names], "the raw event table")
-    sliced = with_slices(with_datetime(raw), timeline_order("event_seq"))
-    return _stitch(flatten_params(sliced), flatten_params(sliced, STITCHING_PARAMS), site, scope)
 
+def _on_site_order() -> Column:
+    return F.when(F.col("on_site"), F.col("current_order_id"))
 
-def prepare_events(raw: DataFrame, site: Site = DEFAULT_SITE, scope: Sequence[str] = ()) -> DataFrame:
-    """Flatten raw events, stitch user ids over all of them, keep the site's pages and fill order ids over those."""
-    return _stitch_raw_events(raw, site, scope).drop("in_audience")
 
+def _filled_order(visitor: Sequence[str], order_id: Column) -> Column:
+    """Within one slice of a session. A row that hands over an ``opening_order`` comes before the events."""
+    known = F.coalesce("opening_order", order_id)
+    timeline = Window.partitionBy(*visitor, SLICE, "ga_session_id").orderBy(
+        F.isnull("opening_order"), *timeline_order("event_seq")
+    )
+    latest = F.last(known, ignorenulls=True).over(timeline.rowsBetween(*SO_FAR))
+    first = F.first(known, ignorenulls=True).over(timeline.rowsBetween(*WHOLE))
+    return F.when(F.isnull("ga_session_id"), order_id).otherwise(F.coalesce(latest, first))
+
+
+def _stitch(flat: DataFrame, visitors: SortedGroups, site: Site, handovers: Sequence[DataFrame]) -> DataFrame:
+    events = _sliced(flat, visitors).withColumns({name: F.lit(None).cast(kind) for name, kind in _HANDED_OVER.items()})
+    rows = classify_pages(stack([events, *handovers]).repartition(*visitors.keys, SLICE), site)
+    in_slice = Window.partitionBy(*visitors.keys, SLICE)
+    clicked = F.col("on_site") & is_diner_click(site)
+    facts = {
+        "account": F.col("user_id"),
+        "signed_in": _is_login_page(site) | F.col("ever_signed_in"),
+        "clicked": clicked,
+        "qualified": (clicked & F.isnotnull("order_id_filled")) | F.col("ever_qualified"),
+    }
+    return (
+        rows.withColumn("order_id_filled", _filled_order(visitors.keys, _on_site_order()))
+        .withColumns({name: F.max(value).over(in_slice) for name, value in facts.items()})
+        .withColumn("in_audience", (F.col("on_site") & is_diner_device(site) & _is_diner()).eqNullSafe(True))
+        .where(F.isnotnull("event_seq"))
+        .drop(SLICE, "clicked", "qualified", *_HANDED_OVER)
+    )
 
-def prepare_audience(raw: DataFrame, site: Site = DEFAULT_SITE, scope: Sequence[str] = ()) -> DataFrame:
-    """The rows of ``select_audience(prepare_events(raw))``, without the second stage's shuffle."""
-    return _stitch_raw_events(raw, site, scope).where("in_audience").drop("in_audience")
+
+def _is_diner() -> Column:
+    """An account is spread over all of a visitor's clicks, so with one, any click qualifies."""
+    return F.isnotnull(VISITOR) & (F.col("qualified") | (F.col("clicked") & F.isnotnull("account")))
+
+
+def _session_slices(sliced: DataFrame, visitor: Sequence[str], order_id: Column, *facts: Column) -> DataFrame:
+    """Per slice of a session, its ``opening_order``: the last id of the slices before it, else the session's first."""
+    session = [*visitor, "ga_session_id"]
+    position = F.when(F.isnotnull("ga_session_id") & order_id.isNotNull(), F.struct(*timeline_order("event_seq")))
+    opening = F.coalesce(
+        F.last("last_order", ignorenulls=True).over(across_slices(session).rowsBetween(*EARLIER)),
+        F.first("first_order", ignorenulls=True).over(across_slices(session).rowsBetween(*WHOLE)),
+    )
+    return (
+        sliced.groupBy(*session, SLICE)
+        .agg(F.min_by(order_id, position).alias("first_order"), F.max_by(order_id, position).alias("last_order"), *facts)
+        .withColumn("opening_order", opening)
+        .drop("first_order", "last_order")
+    )
+
+
+def _handovers(flat: DataFrame, visitors: SortedGroups, site: Site) -> list[DataFrame]:
+    """Rows without an ``event_seq`` that tell each slice of a large visitor what the other slices know."""
+    clicked = F.col("on_site") & is_diner_click(site)
+    sessions = materialize(
+        _session_slices(
+            visitors.sliced(classify_pages(flat.where(has_key(visitors.keys) & visitors.is_large), site)),
+            visitors.keys,
+            _on_site_order(),
+            F.max("user_id").alias("account"),
+            F.max(_is_login_page(site)).alias("signed_in"),
+            F.max(clicked).alias("clicked"),
+            F.max(clicked & F.isnotnull("current_order_id")).alias("qualified"),
+        )
+    )
+    facts = ("account", "signed_in", "clicked", "qualified")
+    whole_visitor = (
+        sessions.withColumn("qualified", F.col("qualified") | (F.col("clicked") & F.isnotnull("opening_order")))
+        .groupBy(*visitors.keys, SLICE)
+        .agg(*[F.max(name).alias(name) for name in facts])
+        .withColumns({name: F.max(name).over(Window.partitionBy(*visitors.keys)) for name in facts})
+        .select(
+            *visitors.keys,
+            SLICE,
+            F.col("account").alias("user_id"),
+            F.col("signed_in").alias("ever_signed_in"),
+            _is_diner().alias("ever_qualified"),
+        )
+    )
+    return [sessions.drop(*facts).where(F.isnotnull("opening_order")), whole_visitor]

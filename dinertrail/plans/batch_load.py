@@ -7,11 +7,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dinertrail.analysis.funnel import funnel_lines
-from dinertrail.config import DEFAULT_SITE, VISITOR, Site
-from dinertrail.operators.enrichment import attach_orders, enrich_events
+from dinertrail.analysis.funnel import audience_progress, count_lines
+from dinertrail.config import DEFAULT_SITE, Site
+from dinertrail.operators.enrichment import AUDIENCE_COLUMNS, enrich_events
 from dinertrail.operators.labelling import ClickRule, read_rules
-from dinertrail.operators.stitching import prepare_audience
+from dinertrail.operators.stitching import STITCHING_PARAMS, prepare_audience
 from dinertrail.schemas import ORDER_LISTING, SESSION_LISTING, require_columns
 from dinertrail.sources.tables import read_table
 from dinertrail.storage.scratch import intermediates_released, materialize
@@ -44,7 +44,7 @@ class Lookups:
 
 def transform(raw: DataFrame, lookups: Lookups, site: Site = DEFAULT_SITE, scope: Sequence[str] = ()) -> DataFrame:
     """Turn raw events into warehouse rows. With ``scope=PER_EXPORT``, each export is transformed by itself."""
-    return lookups.enrich(materialize(prepare_audience(raw, site, scope)), scope)
+    return lookups.enrich(materialize(prepare_audience(raw, site, scope).select(*AUDIENCE_COLUMNS)), scope)
 
 
 def load_all(raw: DataFrame, lookups: Lookups, warehouse: Warehouse, site: Site = DEFAULT_SITE) -> None:
@@ -63,7 +63,5 @@ def load_all(raw: DataFrame, lookups: Lookups, warehouse: Warehouse, site: Site
 
 
 def raw_to_funnel(raw: DataFrame, orders: DataFrame, sessions: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """The six funnel lines straight from raw events. Only the columns that the funnel needs are carried along."""
-    needed = ("event_seq", "datetime", "event_name", VISITOR, "uri", "engagement_time_msec", "order_id_filled")
-    audience = materialize(prepare_audience(raw, site).select(*needed))
-    return funnel_lines(attach_orders(audience, orders, sessions), position="event_seq")
+    """The six funnel lines straight from raw events. Only the parameters that the funnel needs are read."""
+    return count_lines(audience_progress(prepare_audience(raw, site, params=STITCHING_PARAMS), orders, sessions))

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from dinertrail.config import DEFAULT_SITE, Site
+from dinertrail.operators.enrichment import AUDIENCE_COLUMNS
 from dinertrail.operators.flatten import flatten_params
 from dinertrail.operators.stitching import PER_EXPORT, stitch_flat_events
 from dinertrail.plans.batch_load import Lookups
@@ -35,8 +36,8 @@ class Ingest(StreamJob):
         new = ledger.not_loaded(flat.select("source_file").distinct())
         if self._warehouse.exists() and new.isEmpty():
             return
-        audience = stitch_flat_events(flat, self._site, PER_EXPORT).where("in_audience")
-        ledger.append(self._lookups().enrich(materialize(ledger.rows_of(new, audience)), PER_EXPORT), new)
+        audience = stitch_flat_events(flat, self._site, PER_EXPORT).where("in_audience").select(*AUDIENCE_COLUMNS)
+        ledger.append(self._lookups().enrich(ledger.rows_of(new, materialize(audience)), PER_EXPORT), new)
 
     def read(self) -> DataFrame:
         return self._warehouse.read()

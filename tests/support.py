@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from dinertrail.plain_sql import plain_sql
-from dinertrail.schemas import TABLES
 from dinertrail.session import build_session
 
 
@@ -32,8 +31,8 @@ def start_spark(folder: Path) -> SparkSession:
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for name in TABLES:
-        connection.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.sql(f"CREATE VIEW {path.stem} AS FROM '{path}'")
     return connection
 
 

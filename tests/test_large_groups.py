@@ -7,7 +7,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from dinertrail.analysis.journeys import top_journeys
 from dinertrail.operators import ordering, ranking, skew
+from dinertrail.operators.stitching import stitch_flat_events
+from tests.builders import stored_event, stored_events
 from tests.support import assert_rows, tuples
 
 ORDER = ["time", "id"]
@@ -62,24 +65,58 @@ def test_salted_join_spreads_large_and_missing_keys(shuffling_session):
 
 
 def test_slices_spread_a_group_whose_times_all_tie(shuffling_session, order):
-    sliced = ordering.with_slices(lopsided(shuffling_session, 600_000).dropna(), order)
-    assert largest_task_share(ordering.with_row_number(sliced, ["key"], order, "n").where("n > 0")) < 0.08
-
-
-@pytest.mark.parametrize(
-    ("running", "aggregate"), [(ordering.with_running_sum, F.sum), (ordering.with_running_min, F.min)]
-)
-def test_running_aggregates_equal_a_window(rows, order, running, aggregate):
-    rows = rows.dropna()
-    found = running(ordering.with_slices(rows, order), ["key"], order, "so_far", F.col("value"))
-    expected = rows.withColumn("so_far", aggregate("value").over(Window.partitionBy("key").orderBy(*ORDER)))
-    assert found.select(ordering.SLICE).distinct().count() > 30
-    assert_rows(found.drop(ordering.SLICE), tuples(expected))
-
-
-def test_successive_pairs_equal_lead(rows, order):
-    found = ordering.successive_pairs(ordering.with_slices(rows, order), ["key"], order, "value")
-    assert_rows(found, tuples(rows.select("key", "value", F.lead("value").over(Window.partitionBy("key").orderBy(*ORDER)))))
+    rows = lopsided(shuffling_session, 3_000_000).dropna()
+    numbered = ordering.SortedGroups(rows, ["key"], order).with_folds(rows, n=ordering.row_number())
+    assert largest_task_share(numbered.where("n > 0")) < 0.08
+
+
+def test_only_large_groups_are_sliced(spark, order):
+    rows = lopsided(spark, 600_000).dropna()
+    sliced = ordering.SortedGroups(rows, ["key"], order).sliced(rows)
+    assert_rows(sliced.where(F.col(ordering.SLICE) > 0).select("key").distinct(), [("large",)])
+    assert not ordering.SortedGroups(rows.where("key != 'large'"), ["key"], order).has_large
+
+
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_folds_equal_plain_window_functions(rows, order, keys):
+    value, timeline = F.when(F.col("id") % 5 > 0, F.col("value")), Window.partitionBy(*keys).orderBy(*ORDER)
+    cases = {
+        "total": (ordering.running_sum(value), F.sum(value).over(timeline)),
+        "least": (ordering.running_min(value), F.min(value).over(timeline)),
+        "place": (ordering.row_number(), F.row_number().over(timeline)),
+        "greatest": (ordering.group_max(value), F.max(value).over(Window.partitionBy(*keys))),
+        "next": (ordering.following(value), F.lead(value).over(timeline)),
+    }
+    groups = ordering.SortedGroups(rows, keys, order)
+    assert groups.sliced(rows).select(ordering.SLICE).distinct().count() > 30
+    found = groups.with_folds(rows, **{name: fold for name, (fold, _) in cases.items()})
+    assert_rows(found, tuples(rows.withColumns({name: plain for name, (_, plain) in cases.items()})))
+
+
+def test_stitching_spreads_one_huge_session_and_events_without_a_visitor(shuffling_session):
+    flat = lopsided(shuffling_session, 3_000_000).selectExpr(
+        "id AS event_seq",
+        "timestamp_seconds(time) AS datetime",
+        "key AS user_pseudo_id",
+        "'Click' AS event_name",
+        "string(NULL) AS user_id",
+        "'mobile' AS device_category",
+        "'sg.example' AS page_location",
+        "1L AS ga_session_id",
+        "if(id = 1500000, 7L, NULL) AS current_order_id",
+    )
+    per_task = stitch_flat_events(flat).groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if("in_audience"))
+    _, sizes, kept = zip(*per_task.collect())
+    assert max(sizes) / sum(sizes) < 0.08 and sum(kept) == 1_000_000
+
+
+@pytest.mark.usefixtures("split_small_groups")
+@pytest.mark.parametrize("count", [2, 3])
+def test_the_route_of_a_huge_order_is_listed_whenever_it_ranks(spark, count):
+    routes = [["menus"]] * 300 + [["tab"]] * 200 + [["menus", "tab"] * 150, ["tab"] * 100]
+    rows = [stored_event(uri=page, order_id=order) for order, pages in enumerate(routes) for page in pages]
+    found = top_journeys(stored_events(spark, stored_event("session_start"), *rows), count)
+    assert_rows(found.select("journey", "orders"), [("menus", 300), ("tab", 201), (">".join(routes[-2]), 1)][:count])
 
 
 def test_ranked_orders_text_by_code_point(spark, split_small_groups):
