@@ -7,11 +7,12 @@ values within each, is exactly resampling with replacement, and it lets every bl
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinertrail.analysis.engagement import decided, in_cohort, transition_clicks
@@ -23,31 +24,14 @@ _MATRIX_CELLS = 1_000_000
 
 
 def bootstrap_gaps(
-    cleaned: DataFrame,
-    resamples: int = 1_000,
-    confidence: float = 0.95,
-    min_values: int = 10,
-    seed: int = 0,
-    blocks: int = 16,
+    cleaned: DataFrame, resamples: int = 1_000, confidence: float = 0.95, min_values: int = 10, seed: int = 0
 ) -> DataFrame:
     """Per transition button: the failed mean minus the successful one, and a percentile interval around it.
 
     Buttons with fewer than ``min_values`` timed clicks in either cohort are left out. The result depends only on
-    the clicks, ``seed`` and ``blocks``.
+    the clicks and ``seed``.
     """
-    value = F.col("engagement_time_msec")
-    dealt = materialize(
-        decided(transition_clicks(cleaned))
-        .where(value.isNotNull())
-        .groupBy(*_COHORT, value.cast("double").alias("value"))
-        .agg(F.count("*").alias("clicks"))
-        .groupBy(*_COHORT, F.pmod(F.xxhash64("value"), F.lit(blocks)).alias("block"))
-        .agg(
-            F.sort_array(F.collect_list(F.struct("value", "clicks"))).alias("counts"),
-            F.sum("clicks").alias("clicks"),
-            F.sum(F.col("value") * F.col("clicks")).alias("total"),
-        )
-    )
+    dealt = _deal_into_blocks(decided(transition_clicks(cleaned)))
     cohorts = dealt.groupBy(*_COHORT).agg(F.sort_array(F.collect_list(F.struct("block", "clicks"))).alias("blocks"))
     tasks = dealt.join(cohorts, _COHORT).select(
         *_COHORT,
@@ -66,7 +50,7 @@ def bootstrap_gaps(
             kept = batch.select([*_COHORT, "clicks", "total"])
             yield kept.append_column("totals", pa.array(totals, pa.list_(pa.float64())))
 
-    def gap(total: str):
+    def gap(total: str) -> Column:
         failed, success = (
             F.try_divide(F.sum(in_cohort(status, total)), F.sum(in_cohort(status, "clicks")))
             for status in (FAILED, SUCCESS)
@@ -92,6 +76,24 @@ def bootstrap_gaps(
     )
 
 
+def _deal_into_blocks(clicks: DataFrame) -> DataFrame:
+    """The number of blocks and the values in each both grow only with the square root of the distinct values."""
+    value = F.col("engagement_time_msec")
+    counts = materialize(
+        clicks.where(value.isNotNull())
+        .groupBy(*_COHORT, value.cast("double").alias("value"))
+        .agg(F.count("*").alias("clicks"))
+    )
+    blocks = 1 + math.isqrt(counts.count()) // 32
+    return materialize(
+        counts.groupBy(*_COHORT, F.pmod(F.xxhash64("value"), F.lit(blocks)).alias("block")).agg(
+            F.sort_array(F.collect_list(F.struct("value", "clicks"))).alias("counts"),
+            F.sum("clicks").alias("clicks"),
+            F.sum(F.col("value") * F.col("clicks")).alias("total"),
+        )
+    )
+
+
 def _resampled_totals(task: dict, resamples: int) -> np.ndarray:
     """One block's contribution to its cohort's total, in each resample."""
     cohort_seed = task["seed"] % 2**64

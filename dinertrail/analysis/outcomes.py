@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dinertrail.analysis.engagement import decided
 from dinertrail.config import FAILED, SUCCESS, VISITOR
 from dinertrail.functions.ids import plain_id
+from dinertrail.functions.times import timeline_order
 from dinertrail.operators.enrichment import total_engagement
 from dinertrail.operators.ranking import ranked
+from dinertrail.storage.scratch import materialize
 
 SEGMENT_COLUMNS = ("member_type", "login_status", "customer_count", "store_id")
 
@@ -58,6 +61,14 @@ def outcomes_by_segment(cleaned: DataFrame) -> DataFrame:
     return compare_segments(orders, {name: F.col(name) for name in SEGMENT_COLUMNS})
 
 
+def abandonment_points(cleaned: DataFrame) -> DataFrame:
+    """The decided orders by the last element that was clicked in them; null stands for orders without a click."""
+    label = F.col("css_path_labeled")
+    last_label = F.max_by(label, F.when(label.isNotNull(), F.struct(*timeline_order("row_id"))))
+    points = materialize(decided(per_order(cleaned, last_label=last_label)).groupBy("last_label").agg(*outcome_counts()))
+    return points.withColumn("share_of_failures", F.try_divide("failed", points.agg(F.sum("failed")).scalar()))
+
+
 def visitors_by_status(cleaned: DataFrame) -> DataFrame:
     """The distinct visitors under each session status, ranked. A visitor can count under several."""
     statuses = (

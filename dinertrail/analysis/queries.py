@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dinertrail.analysis import (
+    alerts,
     associations,
     bootstrap,
     customers,
@@ -100,6 +101,11 @@ def transition_ttest_full(spark: SparkSession, data_dir: str) -> DataFrame:
     return significance.ttest(_transitions(spark, data_dir))
 
 
+def transition_ttest_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same comparison with orders, not clicks, as the independent units."""
+    return significance.ttest_by_order(_cleaned(spark, data_dir))
+
+
 def transition_rank_sum_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same comparison by ranks, which extreme times cannot sway."""
     return significance.rank_sum_test(_transitions(spark, data_dir))
@@ -125,6 +131,16 @@ def outcomes_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.outcomes_by_segment(_cleaned(spark, data_dir))
 
 
+def abandonment_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last elements clicked in orders, and their shares of all failures."""
+    return outcomes.abandonment_points(_cleaned(spark, data_dir))
+
+
+def store_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every store's daily failures, tested against its previous four weeks."""
+    return alerts.store_failure_alerts(_cleaned(spark, data_dir))
+
+
 def recurring_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers, with those marked who came back under another visitor id."""
     return customers.recurring_customers(_cleaned(spark, data_dir))

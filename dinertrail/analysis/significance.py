@@ -91,11 +91,50 @@ def ttest(observations: DataFrame, alpha: float = ALPHA) -> DataFrame:
     )
 
 
-def with_q_values(tests: DataFrame, key: str) -> DataFrame:
+def ttest_by_order(cleaned: DataFrame, alpha: float = ALPHA) -> DataFrame:
+    """The test of transition clicks with a standard error that allows for clicks of one order being alike, as one row.
+
+    ``ttest`` takes every click as independent evidence, which overstates significance if some diners are simply
+    slow. This is the cluster-robust test of Liang and Zeger (Biometrika 73, 1986) over the clicks that have an order.
+    """
+    names = {"failed": FAILED, "success": SUCCESS}
+    values = {name: in_cohort(status, F.zeroifnull("engagement_time_msec")) for name, status in names.items()}
+    orders = materialize(
+        decided(transition_clicks(cleaned))
+        .where(F.isnotnull("order_id"))
+        .groupBy("order_id")
+        .agg(
+            *[F.count(value).alias(f"n_{name}") for name, value in values.items()],
+            *[F.zeroifnull(F.sum(value.cast("double"))).alias(f"sum_{name}") for name, value in values.items()],
+        )
+    )
+    totals = orders.agg(F.struct(*[F.sum(name).alias(name) for name in orders.columns[1:]])).scalar()
+
+    def mean(name: str) -> Column:
+        return F.try_divide(f"all.sum_{name}", f"all.n_{name}")
+
+    def pull_on_mean(name: str) -> Column:
+        return F.try_divide(F.col(f"sum_{name}") - F.col(f"n_{name}") * mean(name), f"all.n_{name}")
+
+    squares = F.sum((pull_on_mean("failed") - pull_on_mean("success")) ** 2)
+    return (
+        orders.withColumn("all", totals)
+        .agg(
+            F.count("*").alias("orders"),
+            F.max(mean("failed") - mean("success")).alias("gap_msec"),
+            F.sqrt(squares * F.try_divide(F.count("*"), F.count("*") - 1)).alias("std_error"),
+        )
+        .withColumn("t_stat", F.try_divide("gap_msec", "std_error"))
+        .withColumn("p_value", _reported(student_two_sided(F.col("t_stat"), F.col("orders") - 1)))
+        .withColumn("reject_null", F.col("p_value") < alpha)
+    )
+
+
+def with_q_values(tests: DataFrame, *keys: str) -> DataFrame:
     """Add the Benjamini-Hochberg adjustment of ``p_value``: the least ``p * tests / rank`` at or above each p."""
     tests = materialize(tests)
     total = tests.count()
-    largest_first = SortedGroups(tests, [], [-F.col("p_value"), F.col(key)])
+    largest_first = SortedGroups(tests, [], [-F.col("p_value"), *[F.col(key).cast("string") for key in keys]])
     numbered = largest_first.with_folds(tests, from_top=row_number())
     scaled = F.col("p_value") * total / (total + 1 - F.col("from_top"))
     return largest_first.with_folds(numbered, q_value=running_min(scaled)).drop("from_top")

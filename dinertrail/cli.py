@@ -11,10 +11,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from dinertrail.analysis import queries as analysis_queries
-from dinertrail.config import DEFAULT_SITE, Site
+from dinertrail.config import DEFAULT_SITE, SCROLLING_LABEL, Site
 from dinertrail.operators import queries as operator_queries
 from dinertrail.operators.cleaning import with_row_ids
-from dinertrail.operators.labelling import ClickRule, read_rules
+from dinertrail.operators.labelling import ClickRule, default_rules, read_rules
 from dinertrail.plans import batch_load, bucket_load, maintenance, studies
 from dinertrail.plans import queries as job_queries
 from dinertrail.plans.batch_load import Lookups
@@ -24,8 +24,8 @@ from dinertrail.session import build_session
 from dinertrail.sources.bucket import INBOX, Bucket
 from dinertrail.sources.inferred import EvolvingTable
 from dinertrail.sources.tables import read_table
-from dinertrail.sources.typed_csv import read_csv
-from dinertrail.storage.loads import publish
+from dinertrail.sources.typed_csv import import_enriched_csv, read_csv
+from dinertrail.storage.loads import VersionedTable, publish
 from dinertrail.storage.warehouse import Warehouse
 from dinertrail.streaming.dedupe import DistinctEvents
 from dinertrail.streaming.funnel import LiveFunnel
@@ -55,9 +55,9 @@ _STREAMS = {
 _OPTIONS = {
     "query": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of: %(choices)s"},
     "job": {"choices": sorted(_STREAMS)},
-    "--data": {"required": True, "help": "folder of the input tables, each as NAME.parquet"},
+    "--data": {"required": True, "help": "folder of the input tables"},
     "--bucket": {"required": True, "help": "folder with the inbox of exports and the order extracts"},
-    "--rules": {"required": True, "help": "click rules, as Parquet or as a .csv file"},
+    "--rules": {"help": "click rules, as Parquet or as a .csv file, in place of those that ship with the package"},
     "--warehouse": {"required": True, "help": "folder that holds the datasets"},
     "--dataset": {"default": "ordering"},
     "--table": {"default": "events"},
@@ -68,6 +68,10 @@ _OPTIONS = {
     },
     "--name-pattern": {"default": bucket_load.EXPORT_NAME_PATTERN, "help": "how the name of an export starts"},
     "--csv": {"required": True, "help": "CSV file or folder of enriched events"},
+    "--time-zone": {"default": "UTC", "help": "zone of the times that name none"},
+    "--seed": {"type": int, "default": 0, "help": "seed of the sample for the t-test"},
+    "--length": {"type": int, "default": 20, "help": "how many elements to list"},
+    "--label": {"default": SCROLLING_LABEL, "help": "the element whose rank is wanted"},
     "--out": {"required": True, "help": "folder for the job's results"},
     "--inbox": {"required": True, "nargs": "+", "help": "folder in which Parquet files arrive, one per input"},
     "--every": {"help": "keep running at this interval, such as '5 minutes', instead of stopping when caught up"},
@@ -91,16 +95,29 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.dataset, args.table)
 
 
-def _rules(spark: SparkSession, path: str) -> list[ClickRule]:
+def _events(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return read_table(spark, args.data, "warehouse_events")
+
+
+def _under_repair(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, VersionedTable]:
+    """Repairs build on each other: only the first one into a folder starts from the data folder's events."""
+    table = VersionedTable(spark, args.out)
+    return table.read() if table.exists() else _events(spark, args), table
+
+
+def _rules(spark: SparkSession, path: str | None) -> list[ClickRule]:
+    if path is None:
+        return default_rules()
     if path.endswith(".csv"):
-        return read_rules(read_csv(spark, path, CLICK_RULES, line_ending=None).fillna(""))
+        return read_rules(read_csv(spark, path, CLICK_RULES, lineSep=None, comment="#").fillna(""))
     return read_rules(spark.read.parquet(path))
 
 
 @_command("--bucket", "--rules", *_TARGET, "--site")
 def load_inbox(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the exports in a bucket's inbox and archive them."""
-    return bucket_load.load_inbox(Bucket(spark, args.bucket), _warehouse(spark, args), _rules(spark, args.rules), args.site)
+    bucket, rules = Bucket(spark, args.bucket), _rules(spark, args.rules)
+    return bucket_load.load_inbox(bucket, _warehouse(spark, args), rules, args.site)
 
 
 @_command("--bucket", "--rules", *_TARGET, "--name-pattern", "--site")
@@ -113,8 +130,8 @@ def load_backup(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 @_command("--data", *_TARGET, "--site")
 def load_all(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Backfill the warehouse from a table of raw events, stitching sessions across exports."""
-    warehouse = _warehouse(spark, args)
-    batch_load.load_all(read_table(spark, args.data, "raw_events"), Lookups.read(spark, args.data), warehouse, args.site)
+    raw, warehouse = read_table(spark, args.data, "raw_events"), _warehouse(spark, args)
+    batch_load.load_all(raw, Lookups.read(spark, args.data), warehouse, args.site)
     return maintenance.daily_totals(warehouse)
 
 
@@ -150,22 +167,82 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job(spark, args.out).start(*streams, every=args.every).awaitTermination()
 
 
+@_command("--data", "--out")
+def validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Divide the raw events into valid and quarantined ones."""
+    _, quarantined = maintenance.quarantine_events(read_table(spark, args.data, "raw_events"), args.out)
+    return quarantined.groupBy("reasons").count()
+
+
+@_command("--data", "--out")
+def merge_orders(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge order and session extracts into a table with one current row per order."""
+    orders, sessions = (read_table(spark, args.data, name) for name in ("order_status", "order_sessions"))
+    return maintenance.OrderBook(spark, args.out).merge(orders, sessions)
+
+
+@_command("--data", "--out")
+def repair_outcomes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Give stored events the latest outcome of their order."""
+    events, table = _under_repair(spark, args)
+    merged = maintenance.merge_late_outcomes(events, read_table(spark, args.data, "order_sessions"), table)
+    return merged.groupBy("changed").count()
+
+
+@_command("--data", "--out")
+def repair_copies(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Remove the copies that retried loads and twice-listed orders left among stored events."""
+    return maintenance.remove_copies(*_under_repair(spark, args)).groupBy("copies").count()
+
+
+@_command("--data", "--out", "--rules")
+def repair_labels(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Label stored clicks by the current rules."""
+    events, table = _under_repair(spark, args)
+    return maintenance.relabel(events, _rules(spark, args.rules), table)
+
+
 @_command(*_TARGET, "--data")
 def snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write the warehouse into a data folder as the table that the analyses read."""
-    with_row_ids(_warehouse(spark, args).read(with_load_id=True)).write.parquet(f"{args.data}/warehouse_events.parquet")
+    """Store the warehouse in a data folder, as the next version of the table that the analyses read."""
+    publish(with_row_ids(_warehouse(spark, args).read(with_load_id=True)), f"{args.data}/warehouse_events")
 
 
-@_command("--csv", "--data")
+@_command("--csv", "--data", "--time-zone")
 def import_csv(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write a CSV export of enriched events into a data folder as the table that the analyses read."""
-    read_csv(spark, args.csv, WAREHOUSE_EVENTS).write.parquet(f"{args.data}/warehouse_events.parquet")
+    """Store a CSV of enriched events in a data folder, as the next version of the table that the analyses read."""
+    publish(import_enriched_csv(spark, args.csv, args.time_zone), f"{args.data}/warehouse_events")
 
 
 @_command("--data", "--out")
+def export_clean(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Export the cleaned events as CSV, in timeline order."""
+    studies.export_clean_events(_events(spark, args), args.out)
+
+
+@_command("--data", "--out", "--seed")
 def transition_study(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write the study of page-transition buttons to a report folder."""
-    return studies.transition_button_study(read_table(spark, args.data, "warehouse_events"), args.out)
+    return studies.transition_button_study(_events(spark, args), args.out, args.seed)
+
+
+@_command("--data", "--out", "--length", "--label")
+def scrolling_study(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store the ranking of elements by mean engagement."""
+    ranking = studies.scrolling_time_study(_events(spark, args), args.length, args.label)
+    return publish(ranking, args.out).orderBy("cohort", "label_rank")
+
+
+@_command("--data", "--out")
+def failure_study(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write a model of order failure, its scores and its quality to a new report folder."""
+    return studies.failure_prediction_study(_events(spark, args), args.out)
+
+
+@_command("--data", "--out")
+def refresh_dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Replace the table behind the dashboard."""
+    return studies.refresh_dashboard(_events(spark, args), args.out).where("grain = 'all'")
 
 
 @_command("query", "--data", "--out")
@@ -179,7 +256,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="dinertrail")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command, options in _COMMANDS.items():
-        subparser = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__)
+        name = command.__name__.replace("_", "-")
+        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         for option in options:
             subparser.add_argument(option, **_OPTIONS[option])

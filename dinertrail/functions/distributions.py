@@ -23,6 +23,11 @@ def normal_two_sided(z: Column) -> Column:
     return F.when(z.isNotNull(), _special("Erf", "erfc", F.abs(z) / math.sqrt(2)))
 
 
+def binomial_upper_tail(hits: Column, trials: Column, chance: Column) -> Column:
+    """The chance of ``hits`` or more in independent ``trials``."""
+    return F.when(hits == 0, 1.0).otherwise(_special("Beta", "regularizedBeta", chance, hits, trials - hits + 1))
+
+
 def student_two_sided(t: Column, freedom: Column) -> Column:
     """The chance that a Student variable with ``freedom`` degrees of freedom lies farther from zero than ``t``."""
     exact = _special("Beta", "regularizedBeta", freedom / (freedom + t * t), freedom / 2, F.lit(0.5))

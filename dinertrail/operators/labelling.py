@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import csv
 import json
 from collections.abc import Iterable, Sequence
+from importlib import resources
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -50,6 +52,13 @@ def read_rules(table: DataFrame) -> list[ClickRule]:
     return [ClickRule(*row) for row in rows]
 
 
+def default_rules() -> list[ClickRule]:
+    """The rules that ship with the package, in ``click_rules.csv``."""
+    lines = resources.files("dinertrail").joinpath("click_rules.csv").read_text(encoding="utf-8").splitlines()
+    rows = csv.DictReader(line for line in lines if not line.startswith("#"))
+    return [ClickRule(**{**row, "rule_id": int(row["rule_id"])}) for row in rows]
+
+
 def _with_scopes(rows: DataFrame) -> DataFrame:
     return rows.withColumns(
         {"_tail": F.substring_index("css_path", ">", -1), "_element_id": F.substring_index("css_path", "div#", -1)}

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dinertrail.config import DEFAULT_SITE, VISITOR, Site
 from dinertrail.functions.ids import event_fingerprint
 from dinertrail.functions.times import utc_date
+from dinertrail.operators.audience import is_diner_device
 from dinertrail.operators.flatten import declared, flatten_params
 from dinertrail.operators.reshape import stack
+from dinertrail.operators.skew import look_up
 from dinertrail.operators.stitching import PER_EXPORT, STITCHING_PARAMS, stitch_flat_events, stitch_raw_events
 from dinertrail.storage.scratch import materialize
 
@@ -70,6 +72,30 @@ def audit_order_keys(raw: DataFrame, orders: DataFrame, sessions: DataFrame) ->
     return counts.withColumns({"fan_out": fan_out, "problem": problem}).where(F.isnotnull("problem"))
 
 
+def load_losses(raw: DataFrame, orders: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """Each export's events by ``fate``: the first rule that keeps them from the analyses, or else ``usable``."""
+    fate_in_load = (
+        F.when(~F.col("on_site"), "off_site")
+        .when(F.isnull(VISITOR), "no_visitor")
+        .when(~is_diner_device(site).eqNullSafe(True), "other_device")
+        .when(~F.col("in_audience"), "not_a_diner")
+        .when(F.isnull("order_id_filled"), "no_order_id")
+    )
+    counts = materialize(
+        stitch_raw_events(raw, site, params=STITCHING_PARAMS)
+        .groupBy("source_file", fate_in_load.alias("fate"), F.col("order_id_filled").alias("order_id"))
+        .agg(F.count("*").alias("events"))
+    )
+    listed = orders.groupBy("order_id").agg(F.bool_or(F.isnotnull("member_type")).alias("is_known"))
+    fate_in_join = F.when(F.isnull("is_known"), "unlisted_order").when(~F.col("is_known"), "unknown_membership")
+    return (
+        look_up(counts, listed, ["order_id"], ["source_file"])
+        .groupBy("source_file", F.coalesce("fate", fate_in_join, F.lit("usable")).alias("fate"))
+        .agg(F.sum("events").alias("events"))
+        .withColumn("share", F.col("events") / F.sum("events").over(Window.partitionBy("source_file")))
+    )
+
+
 def export_scope_differences(raw: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """The events whose order id or place in the audience changes when each export is loaded by itself."""
     inputs = ["event_seq", "source_file", "datetime", "event_name", VISITOR, "user_id", "device_category"]

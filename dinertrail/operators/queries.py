@@ -90,6 +90,11 @@ def order_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.audit_order_keys(*tables)
 
 
+def load_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each export's events every rule of the load keeps from the analyses."""
+    return quality.load_losses(_raw(spark, data_dir), read_table(spark, data_dir, "order_status"))
+
+
 def export_scope_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that loading export by export gets wrong."""
     return quality.export_scope_differences(_raw(spark, data_dir))

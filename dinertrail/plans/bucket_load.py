@@ -70,7 +70,7 @@ def load_backup(
 
 
 def _read_exports(files: DataFrame) -> Exports:
-    exports = Exports(files.withColumn("sha256", F.sha2("content", 256)))
+    exports = Exports(files)
     for path, error in exports.unreadable().take(_LOGGED_ERRORS):
         _log.warning("cannot read %s: %s; the load's report lists every such file", path, error)
     return exports

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dinertrail.config import VISITOR
 from dinertrail.functions.clicks import is_click
-from dinertrail.functions.times import MICROS_PER_DAY, utc_date
+from dinertrail.functions.times import utc_date
 from dinertrail.operators.enrichment import total_engagement
 from dinertrail.operators.flatten import filled_counts, flatten_discovered
 from dinertrail.operators.labelling import ClickRule, label_clicks
@@ -83,19 +82,10 @@ def relabel(events: DataFrame, rules: Iterable[ClickRule], table: VersionedTable
     return changes.where("NOT old_label <=> new_label")
 
 
-def monthly_loads(events: DataFrame) -> dict[str, DataFrame]:
-    """Divide a backlog of events into one load per UTC month, and one for those without a time, by load id."""
-    months = events.select(F.trunc(utc_date("datetime"), "month")).dropna().distinct().collect()
-
-    def in_month(first_day: datetime.date) -> Column:
-        start, end = (
-            F.timestamp_micros(F.unix_date(F.add_months(F.lit(first_day), later)).cast("bigint") * MICROS_PER_DAY)
-            for later in (0, 1)
-        )
-        return (F.col("datetime") >= start) & (F.col("datetime") < end)
-
-    loads = {f"month-{first_day.isoformat()[:7]}": events.where(in_month(first_day)) for (first_day,) in sorted(months)}
-    return loads | {"month-unknown": events.where(F.isnull("datetime"))}
+def monthly_load_id() -> Column:
+    """For ``Warehouse.append_each``: one load per UTC month, and one for the events without a time."""
+    day = utc_date("datetime")
+    return F.when(day.isNull(), "month-unknown").otherwise(F.format_string("month-%04d-%02d", F.year(day), F.month(day)))
 
 
 def daily_totals(warehouse: Warehouse) -> DataFrame:

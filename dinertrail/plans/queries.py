@@ -126,10 +126,9 @@ def relabel_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals of a new warehouse table, filled month by month with the last load submitted twice."""
-    warehouse = Warehouse.fresh(spark)
-    loads = list(maintenance.monthly_loads(_events(spark, data_dir)).items())
-    for load_id, events in [*loads, loads[-1]]:
-        warehouse.append(events, load_id)
+    warehouse, events, month = Warehouse.fresh(spark), _events(spark, data_dir), maintenance.monthly_load_id()
+    if added := warehouse.append_each(events, month):
+        warehouse.append(events.where(month == added[-1]), added[-1])
     return maintenance.daily_totals(warehouse)
 
 

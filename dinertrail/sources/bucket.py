@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import posixpath
 import re
@@ -12,7 +13,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from dinertrail.operators.reshape import constant_table
+from dinertrail.operators.reshape import constant_table, stack
+from dinertrail.sources.large_files import PIECE_BYTES, by_size, read_each, task_file_system
 from dinertrail.storage.files import Folder
 
 INBOX = "json_data/"
@@ -27,13 +29,6 @@ _HIDDEN = r"(^|/)[._]|\._COPYING_(/|$)"
 _CHECKSUM_FILE = r"\..*\.crc"
 
 
-def task_file_system(path: str) -> tuple[fs.FileSystem, str]:
-    """Open a qualified Hadoop path from Python code in a task. Returns the file system and the path within it."""
-    if path.startswith("file:"):
-        return fs.LocalFileSystem(), path.removeprefix("file:")
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
-
-
 class Bucket:
     """A folder tree whose files are known by ``object_path``, their path relative to its root."""
 
@@ -52,7 +47,13 @@ class Bucket:
         return [posixpath.join(parent, name) for name in folder.names(parent) if name.startswith(start)]
 
     def files(self, prefixes: Sequence[str], ending: str = "") -> DataFrame:
-        """Every file, at any depth, whose path has one of the prefixes and the ending, with its ``content``."""
+        """Every file, at any depth, whose path has one of the prefixes and the ending.
+
+        A file is read only if its ``content`` is used, and after any filter on ``size_bytes``.
+        """
+        return self._files(prefixes, ending).withColumn("bucket_root", F.lit(self.root))
+
+    def _files(self, prefixes: Sequence[str], ending: str) -> DataFrame:
         found = {entry for prefix in prefixes for entry in self._entries(prefix)}
         entries = sorted(entry for entry in found if not any(entry.startswith(f"{other}/") for other in found))
         if not entries:
@@ -91,12 +92,16 @@ class Bucket:
     def manifest(self, prefixes: Sequence[str]) -> DataFrame:
         """What lies under the prefixes: each file's path, prefix, name, size and SHA-256."""
         path = F.col("object_path")
-        return self.files(prefixes).select(
+        small, large = by_size(self.files(prefixes))
+        hashed = [small.withColumn("sha256", F.sha2("content", 256))]
+        if large is not None:
+            hashed.append(read_each(large, "sha256 string", _hash_in_pieces))
+        return stack(hashed).select(
             path,
             F.coalesce(*[F.when(path.startswith(prefix), prefix) for prefix in prefixes]).alias("path_prefix"),
             F.substring_index(path, "/", -1).alias("file_name"),
             "size_bytes",
-            F.sha2("content", 256).alias("sha256"),
+            "sha256",
         )
 
     def archive(self, files: DataFrame) -> None:
@@ -118,6 +123,13 @@ class Bucket:
         files.select("object_path", "size_bytes", "modified_sec").foreachPartition(move)
 
 
+def _hash_in_pieces(stream: pa.NativeFile, _: dict) -> Iterator[dict]:
+    digest = hashlib.sha256()
+    while piece := stream.read(PIECE_BYTES):
+        digest.update(piece)
+    yield {"sha256": digest.hexdigest()}
+
+
 def _modified_sec(info: fs.FileInfo) -> int:
     return info.mtime_ns // 10**9
 

@@ -1,0 +1,98 @@
+"""Cutting a large export into small documents, between two of its rows, without any task reading all of it.
+
+Whether a bracket is structure or part of a string depends on everything before it. So every stretch of the file
+first reports how it changes the nesting, for both states that it could start in. Running totals then give each
+stretch its true state, from which it finds the first row that starts in it. This is the two-pass method of Ge and
+others, "Speculative distributed CSV data parsing for big data analytics" (SIGMOD 2019), applied to JSON.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from dinertrail.operators.ordering import EARLIER
+from dinertrail.sources import large_files
+
+# A piece that is longer, because no row starts in it, is not read. Its file is reported as unreadable.
+MAX_PIECE_BYTES = 512 * 2**20
+
+# How far before a list its key is looked for.
+_KEY_REACH = 1024
+
+
+def find_pieces(files: DataFrame) -> DataFrame:
+    """For each file, adjacent byte ranges from ``start`` to ``end``. All but the first start with a row of ``data``."""
+    size, length = F.col("size_bytes"), large_files.PIECE_BYTES
+    stretches = files.withColumn("start", F.explode(F.sequence(F.lit(0), size - 1, F.lit(length))))
+    stretches = stretches.withColumn("end", F.least(F.col("start") + length, size))
+    measured = large_files.read_each(stretches, "quotes bigint, if_unquoted bigint, if_quoted bigint", _measure)
+
+    in_file = Window.partitionBy("object_path").orderBy("start")
+    earlier = in_file.rowsBetween(*EARLIER)
+    change = F.when(F.col("quoted"), F.col("if_quoted")).otherwise(F.col("if_unquoted"))
+    placed = measured.withColumn("quoted", F.zeroifnull(F.sum("quotes").over(earlier)) % 2 == 1)
+    placed = placed.withColumn("depth", F.zeroifnull(F.sum(change).over(earlier)))
+
+    return (
+        large_files.read_each(placed, "cut bigint, in_data_at_cut boolean, in_data_at_end boolean", _find_cut)
+        .withColumn("in_data", F.coalesce("in_data_at_cut", F.last("in_data_at_end", ignorenulls=True).over(earlier)))
+        .where("start = 0 OR (cut IS NOT NULL AND in_data)")
+        .withColumn("start", F.when(F.col("start") == 0, 0).otherwise(F.col("cut")))
+        .select(*files.columns, "start", F.coalesce(F.lead("start").over(in_file), size).alias("end"))
+    )
+
+
+def read_pieces(pieces: DataFrame) -> DataFrame:
+    """Add each piece's ``content``, completed to a document. All but a file's last get an empty row at their end."""
+    return large_files.read_each(pieces, "content binary", _as_document)
+
+
+def _as_document(stream: pa.NativeFile, piece: dict) -> Iterator[dict]:
+    start, end = piece["start"], piece["end"]
+    opening = b'{"data":[' if start else b""
+    closing = b"[]]}" if end < piece["size_bytes"] else b""
+    fits = end - start <= MAX_PIECE_BYTES
+    yield {"content": opening + stream.read_at(end - start, start) + closing if fits else None}
+
+
+def _structure(stream: pa.NativeFile, stretch: dict) -> tuple[np.ndarray, np.ndarray]:
+    """Per byte: whether an odd number of the stretch's quotes has passed, and 1 or -1 if it opens or closes a level."""
+    start, backslashes = stretch["start"], 0
+    while backslashes < start and stream.read_at(1, start - backslashes - 1) == b"\\":
+        backslashes += 1
+    lead = backslashes % 2
+    without_escapes = re.sub(rb"(?s)\\.", b"__", stream.read_at(stretch["end"] - start + lead, start - lead))
+    codes = np.frombuffer(without_escapes, np.uint8)[lead:]
+    steps = np.zeros(256, np.int8)
+    steps[list(b"[{")], steps[list(b"]}")] = 1, -1
+    return np.logical_xor.accumulate(codes == ord('"')), steps[codes]
+
+
+def _measure(stream: pa.NativeFile, stretch: dict) -> Iterator[dict]:
+    flipped, steps = _structure(stream, stretch)
+    yield {"quotes": int(flipped[-1]), "if_unquoted": int(steps[~flipped].sum()), "if_quoted": int(steps[flipped].sum())}
+
+
+def _find_cut(stream: pa.NativeFile, stretch: dict) -> Iterator[dict]:
+    """The first value that opens at a row's depth. Whether that is in ``data`` is null if earlier stretches decide."""
+    flipped, steps = _structure(stream, stretch)
+    (brackets,) = np.nonzero(steps * (flipped == stretch["quoted"]))
+    depths = stretch["depth"] + np.cumsum(steps[brackets])
+    lists, rows = (stretch["start"] + brackets[(steps[brackets] == 1) & (depths == depth)] for depth in (2, 3))
+
+    def in_data(offset: int) -> bool | None:
+        opened = lists[lists < offset]
+        if not opened.size:
+            return None
+        end = int(opened[-1]) + 1
+        reach = min(end, _KEY_REACH)
+        return bool(re.search(rb'(?<!\\)"data"\s*:\s*\[\Z', stream.read_at(reach, end - reach)))
+
+    cut = {"cut": int(rows[0]), "in_data_at_cut": in_data(rows[0])} if rows.size else {}
+    yield {**cut, "in_data_at_end": in_data(stretch["end"])}

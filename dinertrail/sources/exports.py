@@ -1,16 +1,19 @@
 """Event exports: JSON documents shaped as ``{"columns": [names], "data": [[cells], ...]}``.
 
-One document cannot be split, so reading is parallel across files.
+Small documents are parsed whole, many to a task. Large ones are first cut into pieces; see ``export_pieces``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dinertrail.functions.documents import file_text, is_sound, strict_json
-from dinertrail.operators.reshape import computed_once
+from dinertrail.operators.ordering import EARLIER
+from dinertrail.operators.reshape import computed_once, stack
 from dinertrail.schemas import EVENT
+from dinertrail.sources.export_pieces import find_pieces, read_pieces
+from dinertrail.sources.large_files import by_size
 from dinertrail.storage.scratch import materialize
 
 # The first and the last microsecond of the years 1 to 9999.
@@ -21,19 +24,81 @@ _TIME_TEXT = r"\A-?([0-9]+|[0-9]\.[0-9]+E[0-9]+)\z"
 
 
 def parse_exports(files: DataFrame, cell_type: str = "string") -> DataFrame:
-    """Replace each file's ``content`` with its ``columns`` and ``data``, or with the ``error`` that prevents that."""
-    shape = f"struct<columns: array<string>, data: array<array<{cell_type}>>>"
-    parsed = F.col("parsed")
-    columns, data = parsed["document"]["columns"], parsed["document"]["data"]
+    """Replace each file's ``content`` with its ``columns`` and ``data``, or with the ``error`` that prevents that.
+
+    A large file gives several rows, each with a part of ``data``. ``sha256`` and ``rows_read`` describe the whole file.
+    """
+    small, large = by_size(files)
+    parsed = stack([_whole(small, cell_type), *([] if large is None else [_in_pieces(large, cell_type)])])
     error = (
         F.when(F.col("size_bytes") == 0, "the file is empty")
-        .when(parsed["complete"].isNull(), "the file is not one complete JSON document")
-        .when(columns.isNull(), "the document has no list 'columns'")
-        .when(~is_sound(parsed) | data.isNull() | F.exists(data, F.isnull), "the document has no list of rows 'data'")
+        .when(F.isnull("sha256"), "too much of the file lies outside the rows of 'data'")
+        .when(~F.col("complete"), "the file is not one complete JSON document")
+        .when(F.isnull("columns"), "the document has no list 'columns'")
+        .when(~F.col("has_rows"), "the document has no list of rows 'data'")
+    )
+    unless_broken = {name: F.when(F.isnull("error"), F.col(name)) for name in ("columns", "data", "rows_read")}
+    return parsed.withColumn("error", error).withColumns(unless_broken).drop("complete", "has_rows", "bucket_root")
+
+
+def one_row_each(parsed: DataFrame) -> DataFrame:
+    """Turn ``data`` into ``row_no`` and ``cells``. One row per file, even a file without rows, ``opens_file``."""
+    position = F.col("position")
+    return (
+        parsed.select("*", F.posexplode_outer("data").alias("position", "cells"))
+        .withColumn("row_no", F.col("first_row") + position)
+        .withColumn("opens_file", F.col("opens_file") & (F.zeroifnull(position) == 0))
+        .drop("data", "first_row", "position")
+    )
+
+
+def _with_document(files: DataFrame, cell_type: str) -> DataFrame:
+    shape = f"struct<columns: array<string>, data: array<array<{cell_type}>>>"
+    return computed_once(files, {"parsed": strict_json(file_text(), shape)})
+
+
+def _findings() -> dict[str, Column]:
+    parsed, data = F.col("parsed"), F.col("parsed.document.data")
+    return {
+        "sha256": F.sha2("content", 256),
+        "complete": parsed["complete"].isNotNull(),
+        "has_rows": is_sound(parsed) & data.isNotNull() & ~F.exists(data, F.isnull),
+        "columns": parsed["document"]["columns"],
+        "rows_read": F.array_size(data).cast("bigint"),
+    }
+
+
+def _whole(files: DataFrame, cell_type: str) -> DataFrame:
+    rows = {"data": F.col("parsed.document.data"), "first_row": F.lit(0).cast("bigint"), "opens_file": F.lit(True)}
+    return _with_document(files, cell_type).withColumns(_findings() | rows).drop("content", "parsed")
+
+
+def _in_pieces(files: DataFrame, cell_type: str) -> DataFrame:
+    """The pieces are parsed twice. The first time shows whether all of a file is sound, and where rows are numbered from."""
+    closing_rows = (F.col("end") < F.col("size_bytes")).cast("int")
+    outline = materialize(
+        _with_document(read_pieces(find_pieces(files)), cell_type)
+        .withColumns(_findings())
+        .withColumn("rows_read", F.greatest(F.col("rows_read") - closing_rows, F.lit(0)))
+        .drop("content", "parsed")
+    )
+    digests = F.sort_array(F.collect_list(F.struct("start", "sha256")))["sha256"]
+    per_file = outline.groupBy("object_path").agg(
+        F.when(F.count("sha256") == F.count("*"), F.sha2(F.array_join(digests, ""), 256)).alias("sha256"),
+        F.bool_and("complete").alias("complete"),
+        F.bool_and("has_rows").alias("has_rows"),
+        F.max_by("columns", F.when(F.isnotnull("columns"), F.col("start"))).alias("columns"),
+        F.sum("rows_read").alias("rows_read"),
+    )
+    earlier = Window.partitionBy("object_path").orderBy("start").rowsBetween(*EARLIER)
+    first_row = F.zeroifnull(F.sum("rows_read").over(earlier)).alias("first_row")
+    pieces = outline.select(*files.columns, "start", "end", first_row, F.col("rows_read").alias("own_rows"))
+    return (
+        _with_document(read_pieces(pieces.join(per_file, "object_path")), cell_type)
+        .withColumn("data", F.slice("parsed.document.data", 1, F.col("own_rows").cast("int")))
+        .withColumn("opens_file", F.col("start") == 0)
+        .drop("content", "parsed", "start", "end", "own_rows")
     )
-    checked = computed_once(files, {"parsed": strict_json(file_text(), shape)}).drop("content").withColumn("error", error)
-    readable = F.isnull("error")
-    return checked.withColumns({"columns": F.when(readable, columns), "data": F.when(readable, data)}).drop("parsed")
 
 
 def _epoch_micros(cell: Column) -> Column:
@@ -49,30 +114,26 @@ def _typed(name: str, cell: Column) -> Column:
 
 
 class Exports:
-    """A set of export files, read and parsed exactly once.
+    """A set of export files, parsed and stored so that using the events does not read the files again.
 
     Attributes:
         events: The raw events of the readable files. ``source_file`` is the file's path and ``event_seq`` the
             event's position in it. A column that a file lacks is null, as is a cell that a short row lacks.
-        files: One row per file with all the given columns but ``content``, its ``rows_read``, and an ``error`` if
-            it is unreadable.
+        files: One row per file, with its ``sha256``, its ``rows_read``, and an ``error`` if it is unreadable.
     """
 
     def __init__(self, files: DataFrame):
-        described = [name for name in files.columns if name != "content"]
-        positions = [F.array_position("columns", name).cast("int").alias(name) for name in EVENT.names]
-        rows_read = F.zeroifnull(F.array_size("data")).cast("bigint").alias("rows_read")
-        rows = (
-            parse_exports(files)
-            .select(*described, "error", rows_read, *positions, "data")
-            .select("*", F.posexplode_outer("data").alias("event_seq", "cells"))
-            .withColumns({name: _typed(name, F.get("cells", F.col(name) - 1)) for name in EVENT.names})
+        # Each column first holds its position among the file's cells, and then the typed cell.
+        positions = {name: F.array_position("columns", name).cast("int") for name in EVENT.names}
+        rows = one_row_each(parse_exports(files).withColumns(positions).drop("columns"))
+        cells = {name: _typed(name, F.get("cells", F.col(name) - 1)) for name in EVENT.names}
+        stored = materialize(rows.withColumns(cells).drop("cells"))
+        self.events = stored.where(F.isnotnull("row_no")).select(
+            F.col("row_no").alias("event_seq"), F.col("object_path").alias("source_file"), *EVENT.names
         )
-        stored = materialize(rows.drop("data", "cells"))
-        self.events = stored.where(F.isnotnull("event_seq")).select(
-            F.col("event_seq").cast("bigint"), F.col("object_path").alias("source_file"), *EVENT.names
+        self.files = stored.where("opens_file").select(
+            "object_path", "size_bytes", "modified_sec", "sha256", F.zeroifnull("rows_read").alias("rows_read"), "error"
         )
-        self.files = stored.where("event_seq IS NULL OR event_seq = 0").select(*described, "rows_read", "error")
 
     def readable(self) -> DataFrame:
         """The rows of ``files`` without an error."""

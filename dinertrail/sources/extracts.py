@@ -5,14 +5,17 @@ Every reader takes files from ``Bucket.files`` and returns the same shape, with
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinertrail.functions.documents import file_text, is_sound, strict_json
 from dinertrail.functions.ids import plain_id, whole_number
 from dinertrail.operators.reshape import computed_once, stack
+from dinertrail.sources import large_files
 from dinertrail.sources.bucket import ORDER_FOLDER, SESSION_FOLDER, Bucket
 
 # Our column names, and the headers under which the order database exports them.
@@ -33,6 +36,9 @@ NULL_CELLS = ("", "NA", "N/A", "NULL", "NaN")
 # A cell of RFC 4180, quoted or not. The quantifiers never give back, so matching takes linear time.
 _CELL = r'(?:"[^"]*+")*+[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+'
 
+# The same cells up to a line feed, provided that no quote is still open.
+_WHOLE_RECORD = rb'(?:(?:"[^"]*+")*+(?!")[^,\n]*+(?:,|(?=\n)))++\n'
+
 
 def _typed(cells: DataFrame) -> DataFrame:
     return cells.select("object_path", *HEADERS).withColumns(
@@ -52,12 +58,28 @@ def _split_record(record: Column) -> Column:
     return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),")), unquoted)
 
 
+def _csv_pieces(stream: pa.NativeFile, _: dict) -> Iterator[dict]:
+    """A large file as small ones that each start with its header."""
+    header, pending = b"", b""
+    while block := stream.read(large_files.PIECE_BYTES):
+        pending += block
+        if not header and (found := re.match(rb"(?:\xef\xbb\xbf)?+(?:\r?\n)*+" + _WHOLE_RECORD, pending)):
+            header, pending = pending[: found.end()], pending[found.end() :]
+        if header and (end := re.match(rb"(?:%s)*+" % _WHOLE_RECORD, pending).end()):
+            yield {"content": header + pending[:end]}
+            pending = pending[end:]
+    yield {"content": header + pending}
+
+
 def csv_extracts(files: DataFrame, null_cells: Sequence[str] = NULL_CELLS) -> DataFrame:
     """The records of CSV files, each file read by its own header.
 
     Spark's CSV source lines files up by position, and one scan per distinct header would mean thousands of scans.
     Splitting the text with native functions handles any mix of headers in one.
     """
+    files, large = large_files.by_size(files)
+    if large is not None:
+        files = stack([files, large_files.read_each(large, "content binary", _csv_pieces).hint("rebalance")])
     lines = F.regexp_extract_all(F.concat(file_text(), F.lit("\n")), F.lit(rf"({_CELL}(?:,{_CELL})*+)\r?\n"))
     split = computed_once(files, {"records": F.array_remove(lines, "")})
     positions = [F.array_position("header", header).cast("int").alias(name) for name, header in HEADERS.items()]

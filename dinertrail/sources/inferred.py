@@ -13,7 +13,8 @@ from pyspark.sql import types as T
 from dinertrail.functions.ids import whole_number
 from dinertrail.operators.flatten import MAX_DISCOVERED_COLUMNS, distinct_names
 from dinertrail.operators.reshape import spread, stack
-from dinertrail.sources.exports import parse_exports
+from dinertrail.operators.skew import keep_groups_in
+from dinertrail.sources.exports import one_row_each, parse_exports
 from dinertrail.storage.loads import LOAD_ID, LoadFolder
 from dinertrail.storage.scratch import materialize
 
@@ -122,16 +123,13 @@ class EvolvingTable:
 
     def load(self, files: DataFrame) -> None:
         """Append the rows of the exports that the table has not seen before."""
-        files = files.withColumn("sha256", F.sha2("content", 256))
+        parsed = materialize(one_row_each(parse_exports(files, "variant")))
+        ledger = parsed.where("opens_file").select("object_path", "sha256", "error")
         if (seen := self.files()) is not None:
-            files = files.join(seen, ["object_path", "sha256"], "left_anti")
-        parsed = materialize(
-            parse_exports(files, "variant").select(
-                "object_path", "sha256", "error", "columns", F.posexplode_outer("data").alias("row_no", "cells")
-            )
-        )
-        if seen is not None and parsed.isEmpty():
-            return
+            ledger = ledger.join(seen, ["object_path", "sha256"], "left_anti")
+            if ledger.isEmpty():
+                return
+            parsed = keep_groups_in(parsed, ledger, ["object_path"], ["row_no"])
         rows = parsed.where(F.isnotnull("row_no"))
         types = detect_types(rows)
         names = self._column_names(list(types))
@@ -141,8 +139,7 @@ class EvolvingTable:
             .alias(names[header], metadata={_HEADER: header})
             for header, kind in types.items()
         ]
-        ledger = parsed.where("row_no IS NULL OR row_no = 0").select("object_path", "sha256", "error")
-        typed = rows.select(F.col("object_path").alias("source_file"), F.col("row_no").cast("bigint"), *cells)
+        typed = rows.select(F.col("object_path").alias("source_file"), "row_no", *cells)
         self._loads.commit(typed, self._loads.next_id(), {_LEDGER: ledger})
 
     def _column_names(self, headers: list[str]) -> dict[str, str]:

@@ -1,14 +1,16 @@
-"""The input tables of a data folder, each stored as ``<name>.parquet``."""
+"""The input tables of a data folder: plain Parquet in ``<name>.parquet``, or a versioned table in ``<name>``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dinertrail.schemas import TABLES, require_columns
+from dinertrail.storage.loads import VersionedTable
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the declared columns of a table, and fail if the files lack one."""
-    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """Read the declared columns of a table, and fail if the files lack one. A versioned table takes precedence."""
+    versioned = VersionedTable(spark, f"{data_dir}/{name}")
+    table = versioned.read() if versioned.exists() else spark.read.parquet(f"{data_dir}/{name}.parquet")
     require_columns(table, TABLES[name].names, f"table {name}")
     return table.select(*TABLES[name].names)

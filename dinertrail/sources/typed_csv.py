@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dinertrail.functions.ids import whole_number
+from dinertrail.schemas import ENRICHED_EVENT
 from dinertrail.storage.files import Folder
 from dinertrail.storage.loads import numbered
 from dinertrail.storage.scratch import unique_name
@@ -39,13 +42,29 @@ def export_csv(rows: DataFrame, folder: str) -> str:
     return exports.child(name)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, line_ending: str | None = "\n") -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, **options: str | bool | None) -> DataFrame:
     """Read CSV files under a declared schema. Ids stay text, and an empty cell is null.
 
     Reading fails on a file whose header differs from the schema and on a cell that does not fit its type.
 
     Args:
-        line_ending: What ends a record. None detects it per file, but then line breaks inside quotes may change.
+        options: Changes to the reader's options, for files not written by ``export_csv``. ``lineSep=None`` detects
+            the line ending of each file, but then line breaks inside quotes may change.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return reader.csv(path, schema, lineSep=line_ending)
+    strict = {"multiLine": True, "lineSep": "\n", "enforceSchema": False, "mode": "FAILFAST"}
+    chosen = {name: value for name, value in (_DIALECT | strict | options).items() if value is not None}
+    return spark.read.options(**chosen).csv(path, schema)
+
+
+def import_enriched_csv(spark: SparkSession, path: str, time_zone: str = "UTC") -> DataFrame:
+    """Read enriched events that another tool exported, and give them a ``row_id`` in the order of each file.
+
+    The columns are taken by position, whatever the header calls them. Whole numbers may be written as ``7.0``, and
+    times without a zone are those of ``time_zone``.
+    """
+    numbers = [field.name for field in ENRICHED_EVENT if field.dataType == T.LongType()]
+    fields = [T.StructField(field.name, T.StringType()) if field.name in numbers else field for field in ENRICHED_EVENT]
+    lenient = {"lineSep": None, "enforceSchema": True, "timestampFormat": None, "timeZone": time_zone}
+    rows = read_csv(spark, path, T.StructType(fields), **lenient)
+    typed = rows.withColumns({name: whole_number(name) for name in numbers})
+    return typed.select(F.monotonically_increasing_id().alias("row_id"), "*")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,7 +47,7 @@ class Folder:
         if self.has(new_name) or not self._fs.rename(self._entry(name), self._entry(new_name)):
             raise FileExistsError(f"cannot rename {self.child(name)} to {new_name}")
         # If another writer takes the name in between, Hadoop moves the entry inside that writer's folder.
-        if self.has(f"{new_name}/{name}"):
+        if self.has(f"{new_name}/{posixpath.basename(name)}"):
             raise FileExistsError(f"another writer created {self.child(new_name)} first")
 
     def write_text(self, name: str, text: str) -> None:

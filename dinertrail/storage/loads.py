@@ -28,6 +28,11 @@ def numbered(number: int) -> str:
     return f"{number:010d}"
 
 
+def _check_id(load_id: str) -> None:
+    if not re.fullmatch(r"[A-Za-z0-9_.-]+", load_id):
+        raise ValueError(f"a load id may hold only letters, digits, '_', '.' and '-', unlike {load_id!r}")
+
+
 class LoadFolder:
     """A folder of named, immutable loads.
 
@@ -43,8 +48,11 @@ class LoadFolder:
 
     def load_ids(self) -> list[str]:
         """The ids of the complete loads, sorted."""
+        return self._load_ids_in("")
+
+    def _load_ids_in(self, subfolder: str) -> list[str]:
         prefix = f"{LOAD_ID}="
-        return [name.removeprefix(prefix) for name in self.folder.names() if name.startswith(prefix)]
+        return [name.removeprefix(prefix) for name in self.folder.names(subfolder) if name.startswith(prefix)]
 
     def has(self, load_id: str) -> bool:
         """Whether this load is complete."""
@@ -56,14 +64,30 @@ class LoadFolder:
 
     def commit(self, rows: DataFrame, load_id: str, attachments: Mapping[str, DataFrame] | None = None) -> None:
         """Store a new load. ``attachments`` are side tables that become visible in the same instant."""
-        if not re.fullmatch(r"[A-Za-z0-9_.-]+", load_id):
-            raise ValueError(f"a load id may hold only letters, digits, '_', '.' and '-', unlike {load_id!r}")
-        pending = unique_name("_pending")
-        arranged = rows.hint("rebalance", *self.partition_by) if self._rebalance else rows
-        arranged.write.parquet(self.folder.child(pending), partitionBy=self.partition_by)
+        _check_id(load_id)
+        pending = self._write_hidden(rows, self.partition_by)
         for name, table in (attachments or {}).items():
             table.write.parquet(self.folder.child(f"{pending}/{_ATTACHMENTS}/{name}"))
-        self.folder.write_text(f"{pending}/{_SCHEMA_FILE}", rows.schema.json())
+        self._reveal(pending, rows.schema, load_id)
+
+    def commit_each(self, rows: DataFrame) -> list[str]:
+        """Store several loads, told apart by a ``load_id`` column, in one pass. Returns the ids that were new."""
+        new = rows.where(~F.col(LOAD_ID).isin(self.load_ids()))
+        pending = self._write_hidden(new, [LOAD_ID, *self.partition_by])
+        load_ids = self._load_ids_in(pending)
+        for load_id in load_ids:
+            _check_id(load_id)
+            self._reveal(f"{pending}/{LOAD_ID}={load_id}", rows.drop(LOAD_ID).schema, load_id)
+        return load_ids
+
+    def _write_hidden(self, rows: DataFrame, partition_by: list[str]) -> str:
+        pending = unique_name("_pending")
+        arranged = rows.hint("rebalance", *partition_by) if self._rebalance else rows
+        arranged.write.parquet(self.folder.child(pending), partitionBy=partition_by)
+        return pending
+
+    def _reveal(self, pending: str, schema: T.StructType, load_id: str) -> None:
+        self.folder.write_text(f"{pending}/{_SCHEMA_FILE}", schema.json())
         self.folder.rename(pending, f"{LOAD_ID}={load_id}")
 
     def schema(self, load_id: str) -> T.StructType:

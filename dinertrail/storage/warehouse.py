@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -92,6 +92,16 @@ class Warehouse:
         self._in_catalog = True
         return is_new
 
+    def append_each(self, events: DataFrame, load_id: Column) -> list[str]:
+        """Append a backlog as separate loads, reading it once. Returns the ids of the loads that were not yet stored."""
+        self.create(events.schema)
+        self._in_catalog = False
+        added = self.loads.commit_each(events.withColumns({EVENT_DATE: utc_date("datetime"), LOAD_ID: load_id}))
+        for name in added:
+            self._add_partitions(name)
+        self._in_catalog = True
+        return added
+
     def _add_partitions(self, load_id: str) -> None:
         days = [name.partition("=")[2] for name in self.loads.partitions(load_id)]
         values = ["NULL" if day == _NULL_PARTITION else _quoted(day) for day in days]

@@ -9,7 +9,6 @@ from dinertrail.functions.ids import event_fingerprint
 from dinertrail.functions.times import utc_date, week_start
 from dinertrail.schemas import EVENT
 from dinertrail.storage.loads import LoadFolder, numbered
-from dinertrail.storage.scratch import materialize
 from dinertrail.streaming.runner import StreamJob, in_partitions_of
 
 
@@ -22,19 +21,19 @@ class DistinctEvents(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._table = LoadFolder(spark, f"{folder}/events", ["week"])
+        self._table = LoadFolder(spark, f"{folder}/events", ["week"], rebalance=False)
 
     def changes(self, raw: DataFrame) -> DataFrame:
         week = week_start(utc_date(F.timestamp_micros("event_timestamp")))
-        return raw.select(*EVENT.names, event_fingerprint().alias("fingerprint"), week.alias("week"))
+        return raw.select(*EVENT.names, week.alias("week"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self._table.has(numbered(batch_id)):
             return
-        new = batch.dropDuplicates(["fingerprint"])
+        # Each task drops its own copies before the shuffle, and the join below reuses that shuffle.
+        new = batch.withColumn("fingerprint", event_fingerprint()).dropDuplicates(["fingerprint"])
         if earlier := self._table.load_ids():
-            new = materialize(new)
-            new = new.join(in_partitions_of(new, self._table.read(earlier), "week"), "fingerprint", "left_anti")
+            new = new.join(in_partitions_of(batch, self._table.read(earlier), "week"), "fingerprint", "left_anti")
         self._table.commit(new, numbered(batch_id))
 
     def read(self) -> DataFrame:

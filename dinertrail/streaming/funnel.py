@@ -31,13 +31,11 @@ class LiveFunnel(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self._visitors.has_batch(batch_id):
             return
-        progress, carried = visitor_progress(batch), []
+        progress, carried = materialize(visitor_progress(batch)), []
         if self._visitors.exists():
-            touched = self._visitors.history().join(batch.select(VISITOR).distinct(), VISITOR, "left_semi")
-            before = materialize(self._visitors.latest(touched))
+            before = materialize(self._visitors.latest(self._visitors.history().join(progress, VISITOR, "left_semi")))
             progress = merge_progress(stack([before, progress]))
             carried = [self.read(), count_lines(before).withColumn("counts", -F.col("counts"))]
-        progress = materialize(progress)
         # The funnel goes first, because working it out needs the visitors as they were before the batch.
         if not self._funnels.has(numbered(batch_id)):
             lines = stack([count_lines(progress), *carried]).groupBy("process").agg(F.sum("counts").alias("counts"))

@@ -6,11 +6,12 @@ import pytest
 
 from dinertrail.cli import QUERIES, main
 from dinertrail.operators.labelling import ClickRule
+from dinertrail.sources.tables import read_table
 from dinertrail.storage.loads import VersionedTable
 from dinertrail.storage.scratch import unique_name
 from dinertrail.streaming.visits import Visits
 from tests.bucket_files import EXTRACTS, export, write_files
-from tests.builders import RULES, raw_event, raw_events, write_tables
+from tests.builders import RULES, at, raw_event, raw_events, write_tables
 from tests.support import assert_rows
 
 
@@ -27,6 +28,20 @@ def test_from_a_bucket_to_an_analysis(spark, tmp_path):
     assert_rows(VersionedTable(spark, str(tmp_path / "out")).read(), [(RULES[0].click_label, 1, 1, 40.0, None)])
 
 
+def test_an_imported_csv_is_repaired_step_by_step(spark, tmp_path):
+    line = '2024-01-01 08:00:01.250,Click,12.10,"a,b",,40.0,7.0,c,PAID,guest,Failed,2,search||a,1,search,Diner,3.0,80,old'
+    (tmp_path / "events.csv").write_text("\r\n".join([",".join(f"Column {n}" for n in range(19)), line, line]))
+    data = ["--data", str(tmp_path)]
+    main(["import-csv", "--csv", str(tmp_path / "events.csv"), "--time-zone", "Asia/Singapore", *data])
+    for repair in ("repair-copies", "repair-labels"):
+        main([repair, *data, "--out", str(tmp_path / "warehouse_events")])
+    events = read_table(spark, str(tmp_path), "warehouse_events")
+    assert_rows(
+        events.select("row_id", "datetime", "user_pseudo_id", "order_id", "store_id", "css_path_labeled"),
+        [(0, at(1.25), "12.10", 7, "3.0", "diner-search-all")],
+    )
+
+
 def test_a_stream_stops_when_it_has_caught_up(spark, tmp_path):
     raw_events(spark, raw_event(), raw_event(second=9_000)).write.parquet(str(tmp_path / "inbox"))
     main(["stream", "visits", "--inbox", str(tmp_path / "inbox"), "--out", str(tmp_path / "job")])
@@ -52,6 +67,7 @@ ROWS_WITHOUT_INPUT = {
     "exploratory_report": 3 + 2 * 19,
     "transition_button_study": 1,
     "transition_rank_sum_test": 1,
+    "transition_ttest_by_order": 1,
     "transition_ttest_full": 1,
     "transition_ttest_sampled": 1,
 }

@@ -114,6 +114,15 @@ def test_the_lowest_matching_rule_wins_among_hundreds(spark):
     assert column(labelling.label_clicks(events, []), "css_path_labeled", "row_id") == [*paths, None]
 
 
+def test_each_default_rule_but_one_wins_for_its_own_element(spark):
+    rules = labelling.default_rules()
+    elements = {rule.rule_id: rule.element_text for rule in rules} | {31: "w-full bg-[#FFF] mt-4 py-8 px-6"}
+    clicks = [stored_event(css_path=f"{rule.page_text}||div#{elements[rule.rule_id]}") for rule in rules]
+    coverage = labelling.rule_coverage(stored_events(spark, *clicks), rules)
+    assert len(rules) == 56
+    assert_rows(coverage.where("verdict != 'live'").select("rule_id", "verdict"), [(41, "shadowed")])
+
+
 def test_a_scan_without_membership_does_not_admit_its_visitor(spark):
     events = stored_events(
         spark,

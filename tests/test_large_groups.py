@@ -36,16 +36,6 @@ def order(spark):
     return [F.col(name) for name in ORDER]
 
 
-@pytest.fixture
-def shuffling_session(spark):
-    """A session that neither broadcasts by itself nor merges partitions, as on large data."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    session.conf.set("spark.sql.shuffle.partitions", "32")
-    return session
-
-
 def largest_task_share(rows) -> float:
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)

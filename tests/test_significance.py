@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+import re
 import statistics
 
 import numpy as np
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dinertrail.analysis import queries, significance
+from dinertrail.analysis.alerts import store_failure_alerts
 from dinertrail.analysis.bootstrap import bootstrap_gaps
 from dinertrail.functions.distributions import student_two_sided
 from dinertrail.operators.reshape import constant_table
@@ -53,6 +55,54 @@ def test_ttest_on_all_transition_clicks(spark, data_dir):
     assert_rows(queries.transition_ttest_full(spark, data_dir), [expected_test(sql_records(data_dir, "transition_clicks"))])
 
 
+def test_ttest_by_order_equals_a_regression_with_clustered_errors(spark, data_dir):
+    order_of = {row["row_id"]: row["order_id"] for row in sql_records(data_dir, "cleaned_events")}
+    clicks = [
+        (order_of[row["row_id"]], row["session_status"] == "Failed", row["engagement_msec"])
+        for row in sql_records(data_dir, "transition_clicks")
+        if row["session_status"] in ("Failed", "Success") and order_of[row["row_id"]] is not None
+    ]
+    orders, failed, times = map(np.array, zip(*clicks))
+    inputs = np.column_stack([np.ones(len(clicks)), failed])
+    bread = np.linalg.inv(inputs.T @ inputs)
+    estimate = bread @ inputs.T @ times
+    scores = np.array([inputs[orders == order].T @ (times - inputs @ estimate)[orders == order] for order in set(orders)])
+    count = len(scores)
+    error = math.sqrt(count / (count - 1) * (bread @ scores.T @ scores @ bread)[1, 1])
+    p = reported(brute_force.student_tails(estimate[1] / error, count - 1))
+    expected = (count, float(estimate[1]), error, float(estimate[1] / error), p, p < 0.05)
+    assert_rows(queries.transition_ttest_by_order(spark, data_dir), [expected])
+
+
+def test_store_days_are_tested_against_their_previous_four_weeks(spark, data_root):
+    orders = []
+    for rows in brute_force.grouped(sql_records(f"{data_root}/sf0.01", "cleaned_events"), "order_id").values():
+        store, times = max(rows, key=lambda row: row["row_id"])["store_id"], {row["datetime"] for row in rows} - {None}
+        if rows[0]["outcome"] in ("Failed", "Success") and store is not None and times:
+            orders.append((re.sub(r"^(\d+)\.0$", r"\1", store), min(times).date(), rows[0]["outcome"] == "Failed"))
+    expected = []
+    for (store, day), today in brute_force.grouped(orders, lambda order: order[:2]).items():
+        past = [failed for other, earlier, failed in orders if other == store and 0 < (day - earlier).days <= 28]
+        n, failed, rate = len(today), sum(order[2] for order in today), (sum(past) + 0.5) / (len(past) + 1)
+        p = sum(math.comb(n, k) * rate**k * (1 - rate) ** (n - k) for k in range(failed, n + 1))
+        if len(past) >= 20:
+            expected.append((store, day, n, failed, len(past), rate, p))
+    assert expected
+    assert_rows(queries.store_failure_alerts(spark, f"{data_root}/sf0.01").drop("q_value", "alert"), expected)
+
+
+def test_only_the_store_with_an_outage_raises_an_alert(spark):
+    usual = [(store, day, "Success" if n else "Failed") for store in ("1", "2") for day in range(4) for n in range(10)]
+    odd = [(None, 4, "Failed"), ("1", 4, "Pending"), ("2.0", 4, "Failed")] * 8
+    rows = [
+        stored_event(second=day * 86_400, status=status, order_id=order, store_id=store)
+        for order, (store, day, status) in enumerate(usual + odd)
+    ]
+    events = stored_events(spark, *rows, stored_event(second=None, status="Failed", order_id=-1, store_id="1"))
+    tested = store_failure_alerts(events).select("store_id", F.day("order_date"), "alert")
+    assert_rows(tested, [*[(store, day, False) for store in ("1", "2") for day in (3, 4)], ("2", 5, True)])
+
+
 def test_sampled_ttest_uses_the_published_sample(spark, data_root):
     sample = records(queries.sample_per_cohort(spark, f"{data_root}/sf0.1"))
     *figures, _, rejected = expected_test(sample)

@@ -10,6 +10,7 @@ import pytest
 from dinertrail.operators.reshape import constant_table
 from dinertrail.plans.studies import export_clean_events
 from dinertrail.schemas import WAREHOUSE_EVENTS
+from dinertrail.sources import export_pieces, large_files
 from dinertrail.sources.bucket import INBOX, ORDER_FOLDER, SESSION_FOLDER, Bucket
 from dinertrail.sources.exports import Exports
 from dinertrail.sources.extracts import read_extracts
@@ -17,8 +18,8 @@ from dinertrail.sources.inferred import EvolvingTable
 from dinertrail.sources.tables import read_table
 from dinertrail.sources.typed_csv import export_csv, read_csv
 from tests import brute_force
-from tests.bucket_files import ALL_FILES, EXTRACTS, READABLE_EXPORTS, UNREADABLE_EXPORTS, write_files
-from tests.builders import arrow_table, stored_event, stored_events
+from tests.bucket_files import ALL_FILES, EXTRACTS, READABLE_EXPORTS, UNREADABLE_EXPORTS, export, write_files
+from tests.builders import arrow_table, raw_event, stored_event, stored_events
 from tests.support import assert_rows, tuples
 
 
@@ -27,6 +28,14 @@ def bucket(spark, tmp_path_factory):
     return Bucket(spark, write_files(tmp_path_factory.mktemp("sources") / "a bucket [1]", ALL_FILES))
 
 
+@pytest.fixture(params=["whole", "in pieces"])
+def either_way(request, monkeypatch):
+    """Runs a test on small files, and again with the same files read as large ones are."""
+    if request.param == "in pieces":
+        monkeypatch.setattr(large_files, "PIECE_BYTES", 17)
+
+
+@pytest.mark.usefixtures("either_way")
 def test_manifest_lists_every_file_even_if_empty_or_hidden(bucket):
     prefixes = [INBOX, ORDER_FOLDER, SESSION_FOLDER, "absent/"]
     expected = [
@@ -39,6 +48,7 @@ def test_manifest_lists_every_file_even_if_empty_or_hidden(bucket):
     assert bucket.manifest(["absent/"]).isEmpty()
 
 
+@pytest.mark.usefixtures("either_way")
 def test_exports_give_typed_events_or_an_error(bucket):
     exports = Exports(bucket.files([INBOX]))
     expected = [event for path, body in READABLE_EXPORTS.items() for event in brute_force.export_events(path, body)]
@@ -47,12 +57,33 @@ def test_exports_give_typed_events_or_an_error(bucket):
     assert_rows(exports.readable().select("object_path"), zip(READABLE_EXPORTS))
 
 
+def test_a_large_export_is_cut_only_between_its_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(large_files, "PIECE_BYTES", 101)
+    monkeypatch.setattr(export_pieces, "MAX_PIECE_BYTES", 20_000)
+    pick = random.Random(0)
+    # Made-up text that looks like the structure around it.
+    decoys = ["],[", '"', "\\", '\\"', "]]}", "[[", '"data":[', "메"]
+    events = [raw_event("".join(pick.choices(decoys, k=pick.randrange(90)))) for _ in range(150)]
+    document = {"before": [[n] for n in range(99)], **json.loads(export(*events)), "after": {"data": [[0]] * 99}}
+    bodies = [json.dumps(document, indent=indent, ensure_ascii=False) for indent in (None, 1)]
+    sound = {f"json_data/{number}.json": body for number, body in enumerate(bodies)}
+    broken = {"json_data/no comma.json": bodies[0].replace("}], [", "}] [", 70), "json_data/no rows.json": "x" * 30_000}
+    files = Bucket(spark, write_files(tmp_path, sound | broken)).files([INBOX])
+
+    exports = Exports(files)
+    expected = [event for path, body in sound.items() for event in brute_force.export_events(path, body)]
+    assert_rows(exports.events, tuples(arrow_table(expected, exports.events.schema)))
+    assert_rows(exports.files.select("object_path", "rows_read"), [(path, 150 * (path in sound)) for path in sound | broken])
+    assert export_pieces.find_pieces(files.where("object_path LIKE '%0.json'").drop("content")).count() > 140
+
+
 def test_a_time_written_as_a_float_and_a_byte_order_mark_are_accepted(spark, tmp_path):
     body = '\N{ZERO WIDTH NO-BREAK SPACE}{"columns": ["event_timestamp"], "data": [[1704067207179575.0]]}'
     exports = Exports(Bucket(spark, write_files(tmp_path, {"json_data/a.json": body})).files([INBOX]))
     assert_rows(exports.events.select("event_timestamp"), [(1704067207179575,)])
 
 
+@pytest.mark.usefixtures("either_way")
 def test_extracts_are_stacked_by_header(bucket):
     expected = [tuple(row.values()) for path, body in EXTRACTS.items() for row in brute_force.extract_rows(path, body)]
     assert len(expected) == 15

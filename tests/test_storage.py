@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dinertrail.operators.cleaning import with_row_ids
+from dinertrail.plans.maintenance import monthly_load_id
 from dinertrail.storage.loads import KeyedTable, LoadFolder, VersionedTable
 from dinertrail.storage.scratch import intermediates_released, materialize, shared_folder, unique_name
 from dinertrail.storage.warehouse import ExportLedger, Warehouse
@@ -65,6 +66,15 @@ def test_warehouse_appends_each_load_once_and_recovers_its_catalog_entry(spark,
     assert Warehouse(spark, str(tmp_path / "it's here"), dataset).append(events, "third")
 
 
+def test_a_backlog_is_stored_as_separate_loads_and_only_where_missing(spark):
+    warehouse = Warehouse.fresh(spark)
+    events = stored_events(spark, *[stored_event(second=second) for second in (-0.5, 0, 0, None)])
+    assert warehouse.append_each(events.where("row_id = 0"), monthly_load_id()) == ["month-2023-12"]
+    assert warehouse.append_each(events, monthly_load_id()) == ["month-2024-01", "month-unknown"]
+    assert warehouse.append_each(events, monthly_load_id()) == [] and not warehouse.append(events, "month-unknown")
+    assert_rows(warehouse.read().drop("event_date"), tuples(events))
+
+
 def test_warehouse_refuses_other_columns_and_a_foreign_table(spark, tmp_path):
     dataset, events = unique_name("test"), stored_events(spark, stored_event())
     Warehouse(spark, str(tmp_path), dataset).append(events, "first")
