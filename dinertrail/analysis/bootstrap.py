@@ -65,8 +65,8 @@ def bootstrap_gaps(
         .mapInArrow(resample, "label string, session_status string, clicks bigint, total double, totals array<double>")
         .select(*_COHORT, "clicks", "total", F.posexplode("totals").alias("resample", "resampled_total"))
         .groupBy("label", "resample")
-        .agg(gap("total").alias("observed"), gap("resampled_total").alias("gap"), smaller_cohort.alias("smaller_cohort"))
-        .where(F.col("smaller_cohort") >= min_values)
+        .agg(gap("total").alias("observed"), gap("resampled_total").alias("gap"), smaller_cohort.alias("values"))
+        .where(F.col("values") >= min_values)
         .groupBy("label")
         .agg(
             F.min("observed").alias("gap_msec"),

@@ -65,7 +65,8 @@ def abandonment_points(cleaned: DataFrame) -> DataFrame:
     """The decided orders by the last element that was clicked in them; null stands for orders without a click."""
     label = F.col("css_path_labeled")
     last_label = F.max_by(label, F.when(label.isNotNull(), F.struct(*timeline_order("row_id"))))
-    points = materialize(decided(per_order(cleaned, last_label=last_label)).groupBy("last_label").agg(*outcome_counts()))
+    orders = decided(per_order(cleaned, last_label=last_label))
+    points = materialize(orders.groupBy("last_label").agg(*outcome_counts()))
     return points.withColumn("share_of_failures", F.try_divide("failed", points.agg(F.sum("failed")).scalar()))
 
 

@@ -43,7 +43,9 @@ def frequent_click_sequences(events: DataFrame, min_share: float = 0.05) -> Data
         """From one row per order and pattern to the frequent patterns."""
         return (
             matches.groupBy(*pattern)
-            .agg(F.count_if(~F.col("succeeded")).alias("failed_orders"), F.count_if("succeeded").alias("success_orders"))
+            .agg(
+                F.count_if(~F.col("succeeded")).alias("failed_orders"), F.count_if("succeeded").alias("success_orders")
+            )
             .where(F.col("failed_orders") >= needed)
         )
 

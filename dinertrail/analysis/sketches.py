@@ -67,7 +67,7 @@ def engagement_quantiles(cleaned: DataFrame) -> DataFrame:
 
 
 def quick_profile(rows: DataFrame) -> DataFrame:
-    """Per column: exact filled and missing counts, and estimates of the distinct values and, for numbers, the median."""
+    """Per column: exact filled and missing counts, estimated distinct values and, for numbers, median."""
     columns = [
         F.struct(
             F.lit(name).alias("column_name"),

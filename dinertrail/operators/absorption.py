@@ -87,7 +87,8 @@ def _independent_states(moves: DataFrame, seed: int) -> DataFrame:
         .where(F.col("cost") <= MAX_NEW_MOVES)
         .select("source", F.struct("cost", F.xxhash64(F.lit(seed), "source").alias("hash"), "source").alias("turn"))
     )
-    between_rare = _attach(_attach(moves, "source", rare, "inner"), "target", rare.toDF("source", "other_turn"), "inner")
+    from_rare = _attach(moves, "source", rare, "inner")
+    between_rare = _attach(from_rare, "target", rare.toDF("source", "other_turn"), "inner")
     waiting = between_rare.select(F.greatest("turn", "other_turn")["source"].alias("source")).distinct()
     return rare.select("source").join(waiting, "source", "left_anti")
 

@@ -57,7 +57,7 @@ def apply_modifiers(events: DataFrame, modifiers: Iterable[Modifier]) -> DataFra
 
 
 def with_row_ids(loaded: DataFrame) -> DataFrame:
-    """Give the rows of ``Warehouse.read(with_load_id=True)`` the ``row_id`` that the analyses need: their load order."""
+    """Number the rows of ``Warehouse.read(with_load_id=True)`` in load order, as the analyses' ``row_id``."""
     position = next(name for name in ("row_id", "event_seq", "row_no") if name in loaded.columns)
     origin = [F.col(name) for name in ("load_id", "source_file", position) if name in loaded.columns]
     # The hash settles the order among the rows that one event became, so that numbering again gives the same ids.
@@ -71,7 +71,9 @@ def known_diners(events: DataFrame) -> DataFrame:
     return events.where(F.isnotnull("member_type"))
 
 
-def clean(events: DataFrame, modifiers: Iterable[Modifier] = STANDARD_MODIFIERS, require_scan: bool = True) -> DataFrame:
+def clean(
+    events: DataFrame, modifiers: Iterable[Modifier] = STANDARD_MODIFIERS, require_scan: bool = True
+) -> DataFrame:
     """Keep the events of known diners whose visitor scanned a QR code among those events, then modify them."""
     kept = known_diners(events)
     if require_scan:

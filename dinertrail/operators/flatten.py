@@ -134,7 +134,8 @@ def distinct_names(names: Iterable[str]) -> list[str]:
 def filled_counts(rows: DataFrame) -> DataFrame:
     """One row whose array ``filled`` counts the non-null values of each column, whatever the columns are called."""
     positional = rows.toDF(*[f"c{index}" for index in range(len(rows.columns))])
-    return positional.agg(F.array(*[F.count(name) for name in positional.columns]).cast("array<bigint>").alias("filled"))
+    counts = F.array(*[F.count(name) for name in positional.columns])
+    return positional.agg(counts.cast("array<bigint>").alias("filled"))
 
 
 def non_empty_columns(rows: DataFrame) -> list[str]:

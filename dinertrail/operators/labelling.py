@@ -90,15 +90,16 @@ def label_clicks(events: DataFrame, rules: Iterable[ClickRule]) -> DataFrame:
             step = step.when(_matches(rule), index)
         matched = computed_once(matched, {"_next": step}).drop("_winner").withColumnRenamed("_next", "_winner")
     rule = F.get(_rule_array(ordered), "_winner")
-    return matched.withColumns(
-        {"rule_id": rule["rule_id"], "css_path_labeled": F.when(is_click(), F.coalesce(rule["click_label"], "css_path"))}
-    ).drop("_winner", "_tail", "_element_id")
+    label = F.when(is_click(), F.coalesce(rule["click_label"], "css_path"))
+    labelled = matched.withColumns({"rule_id": rule["rule_id"], "css_path_labeled": label})
+    return labelled.drop("_winner", "_tail", "_element_id")
 
 
 def raw_clicks(raw: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """The clicks among raw events, from any host and device, each with its ``css_path``."""
     flat = flatten_params(raw.where(is_click()), declared("page_location", *SELECTOR_PIECES))
-    return classify_pages(flat, site).select("event_seq", "datetime", "event_name", VISITOR, css_path().alias("css_path"))
+    clicks = classify_pages(flat, site).withColumn("css_path", css_path())
+    return clicks.select("event_seq", "datetime", "event_name", VISITOR, "css_path")
 
 
 def rule_coverage(clicks: DataFrame, rules: Iterable[ClickRule]) -> DataFrame:

@@ -49,17 +49,14 @@ def export_health(raw: DataFrame) -> DataFrame:
         .groupBy("source_file")
         .agg(F.count("*").alias("first_deliveries"))
     )
-    repeated = F.col("row_count") - F.zeroifnull("first_deliveries")
-    return exports.join(first_deliveries, "source_file", "left").select(*exports.columns, repeated.alias("repeated_rows"))
+    repeated = (F.col("row_count") - F.zeroifnull("first_deliveries")).alias("repeated_rows")
+    return exports.join(first_deliveries, "source_file", "left").select(*exports.columns, repeated)
 
 
 def audit_order_keys(raw: DataFrame, orders: DataFrame, sessions: DataFrame) -> DataFrame:
     """The order ids that the load's joins would leave unmatched, multiply, or leave without an outcome."""
-    tables = {
-        "status_rows": orders,
-        "session_rows": sessions,
-        "event_rows": flatten_params(raw, declared("current_order_id")).withColumnRenamed("current_order_id", "order_id"),
-    }
+    events = flatten_params(raw, declared("current_order_id")).withColumnRenamed("current_order_id", "order_id")
+    tables = {"status_rows": orders, "session_rows": sessions, "event_rows": events}
     counts = (
         stack(table.select("order_id", F.lit(True).alias(name)) for name, table in tables.items())
         .where(F.isnotnull("order_id"))

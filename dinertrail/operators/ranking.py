@@ -24,7 +24,9 @@ def top_rows(rows: DataFrame, order: Sequence[Column], count: int, name: str) ->
     )
 
 
-def top_rows_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, name: str) -> DataFrame:
+def top_rows_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, name: str
+) -> DataFrame:
     """Each group's first ``count`` rows, numbered from 1.
 
     Spark applies a limit of up to ``spark.sql.optimizer.windowGroupLimitThreshold`` before the shuffle, so each

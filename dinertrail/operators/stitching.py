@@ -186,7 +186,9 @@ def _session_slices(sliced: DataFrame, visitor: Sequence[str], order_id: Column,
     )
     return (
         sliced.groupBy(*session, SLICE)
-        .agg(F.min_by(order_id, position).alias("first_order"), F.max_by(order_id, position).alias("last_order"), *facts)
+        .agg(
+            F.min_by(order_id, position).alias("first_order"), F.max_by(order_id, position).alias("last_order"), *facts
+        )
         .withColumn("opening_order", opening)
         .drop("first_order", "last_order")
     )

@@ -32,7 +32,9 @@ _LOGGED_ERRORS = 20
 _log = logging.getLogger(__name__)
 
 
-def load_inbox(bucket: Bucket, warehouse: Warehouse, rules: Sequence[ClickRule], site: Site = DEFAULT_SITE) -> DataFrame:
+def load_inbox(
+    bucket: Bucket, warehouse: Warehouse, rules: Sequence[ClickRule], site: Site = DEFAULT_SITE
+) -> DataFrame:
     """The main load: store every readable export, then move it to the archive. Unreadable ones stay in the inbox.
 
     Returns one row per export with its ``status`` (``loaded`` or ``failed``), its ``error`` and its row counts.
@@ -100,4 +102,5 @@ def _report(exports: Exports, stored: DataFrame) -> DataFrame:
         total_engagement().alias("engagement_msec"),
     )
     status = F.when(F.isnull("error"), "loaded").otherwise("failed").alias("status")
-    return exports.files.select("object_path", status, "error", "rows_read").join(contents, "object_path", "left").fillna(0)
+    files = exports.files.select("object_path", status, "error", "rows_read")
+    return files.join(contents, "object_path", "left").fillna(0)

@@ -28,7 +28,8 @@ def quarantine_events(raw: DataFrame, folder: str) -> tuple[DataFrame, DataFrame
     verdict = F.when(F.isnull("reasons"), "valid").otherwise("quarantine")
     table = VersionedTable(raw.sparkSession, folder, ["verdict"], rebalance=False)
     stored = table.replace(with_fault_reasons(raw).withColumn("verdict", verdict))
-    return stored.where("verdict = 'valid'").select(*raw.columns), stored.where("verdict = 'quarantine'").drop("verdict")
+    valid, quarantined = stored.where("verdict = 'valid'"), stored.where("verdict = 'quarantine'")
+    return valid.select(*raw.columns), quarantined.drop("verdict")
 
 
 def write_discovered_table(raw: DataFrame, folder: str) -> DataFrame:
@@ -46,7 +47,7 @@ def write_discovered_table(raw: DataFrame, folder: str) -> DataFrame:
 
 
 class OrderBook:
-    """The current state of every order, in ``folder/current``, and the listings that name none, in ``folder/unkeyed``."""
+    """Every order's current state, in ``folder/current``, and the listings without an id, in ``folder/unkeyed``."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.current = VersionedTable(spark, f"{folder}/current")
@@ -64,12 +65,12 @@ class OrderBook:
 
 
 def merge_late_outcomes(events: DataFrame, sessions: DataFrame, table: VersionedTable) -> DataFrame:
-    """Store ``events``, usually ``table.read()``, with every order's latest outcome. Returns them, flagged if ``changed``."""
+    """Store ``events`` with every order's latest outcome. Returns them, flagged if ``changed``."""
     return table.replace(with_current_outcomes(events, sessions), notes=["changed"])
 
 
 def remove_copies(events: DataFrame, table: VersionedTable) -> DataFrame:
-    """Store one of each set of rows that differ only in ``row_id``. Returns them, each with its number of ``copies``."""
+    """Store one of each set of rows that differ only in ``row_id``. Returns them with their ``copies``."""
     return table.replace(collapse_copies(events), notes=["copies"])
 
 
@@ -85,7 +86,8 @@ def relabel(events: DataFrame, rules: Iterable[ClickRule], table: VersionedTable
 def monthly_load_id() -> Column:
     """For ``Warehouse.append_each``: one load per UTC month, and one for the events without a time."""
     day = utc_date("datetime")
-    return F.when(day.isNull(), "month-unknown").otherwise(F.format_string("month-%04d-%02d", F.year(day), F.month(day)))
+    month = F.format_string("month-%04d-%02d", F.year(day), F.month(day))
+    return F.when(day.isNull(), "month-unknown").otherwise(month)
 
 
 def daily_totals(warehouse: Warehouse) -> DataFrame:

@@ -22,7 +22,7 @@ _log = logging.getLogger(__name__)
 
 
 class StagedLoad:
-    """One run of the load over one set of inputs. Its results lie in ``folder/<stage>``; new inputs need a new folder."""
+    """One run of the load. Its results lie in ``folder/<stage>``, so new inputs need a new folder."""
 
     def __init__(self, spark: SparkSession, folder: str, site: Site = DEFAULT_SITE, scope: Sequence[str] = PER_EXPORT):
         self._site, self._scope = site, scope

@@ -47,8 +47,12 @@ def transition_button_study(events: DataFrame, report_folder: str, seed: int = 0
         "recurring_customers": lambda: recurring_customers(cleaned),
         "profile_columns": lambda: Profile(cleaned.select(*ENRICHED_EVENT.names)).summary(),
     }
+
+    def store(name: str) -> DataFrame:
+        return publish(analyses[name](), f"{report_folder}/{name}")
+
     _export_timelines(cleaned, f"{report_folder}/clean_events")
-    stored = side_by_side(events.sparkSession, lambda name: publish(analyses[name](), f"{report_folder}/{name}"), analyses)
+    stored = side_by_side(events.sparkSession, store, analyses)
     return publish(_headline(cleaned, dict(zip(analyses, stored))), f"{report_folder}/headline")
 
 
@@ -93,7 +97,8 @@ def funnel_reach_study(events: DataFrame, folder: str) -> DataFrame:
 
 def failure_prediction_study(events: DataFrame, report_folder: str) -> DataFrame:
     """Score every decided order. The model and its quality on the held-out orders go to a new report folder."""
-    scores = publish(failure_prediction.predict_failures(clean(events), f"{report_folder}/model"), f"{report_folder}/scores")
+    predicted = failure_prediction.predict_failures(clean(events), f"{report_folder}/model")
+    scores = publish(predicted, f"{report_folder}/scores")
     publish(failure_prediction.held_out_quality(scores), f"{report_folder}/held_out_quality")
     return scores
 

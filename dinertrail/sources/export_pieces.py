@@ -76,7 +76,11 @@ def _structure(stream: pa.NativeFile, stretch: dict) -> tuple[np.ndarray, np.nda
 
 def _measure(stream: pa.NativeFile, stretch: dict) -> Iterator[dict]:
     flipped, steps = _structure(stream, stretch)
-    yield {"quotes": int(flipped[-1]), "if_unquoted": int(steps[~flipped].sum()), "if_quoted": int(steps[flipped].sum())}
+    yield {
+        "quotes": int(flipped[-1]),
+        "if_unquoted": int(steps[~flipped].sum()),
+        "if_quoted": int(steps[flipped].sum()),
+    }
 
 
 def _find_cut(stream: pa.NativeFile, stretch: dict) -> Iterator[dict]:

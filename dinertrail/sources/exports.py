@@ -74,7 +74,7 @@ def _whole(files: DataFrame, cell_type: str) -> DataFrame:
 
 
 def _in_pieces(files: DataFrame, cell_type: str) -> DataFrame:
-    """The pieces are parsed twice. The first time shows whether all of a file is sound, and where rows are numbered from."""
+    """The pieces are parsed twice. The first time counts their rows and shows whether all of a file is sound."""
     closing_rows = (F.col("end") < F.col("size_bytes")).cast("int")
     outline = materialize(
         _with_document(read_pieces(find_pieces(files)), cell_type)

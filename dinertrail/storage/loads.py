@@ -104,7 +104,7 @@ class LoadFolder:
             raise FileNotFoundError(f"nothing has been stored in {self.folder.path}")
         schema = self.schema(load_ids[-1]).add(LOAD_ID, "string")
         paths = [self.folder.child(f"{LOAD_ID}={load_id}") for load_id in load_ids]
-        return self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths).to(schema.toNullable())
+        return self.spark.read.schema(schema).load(paths, "parquet", basePath=self.folder.path).to(schema.toNullable())
 
     def read_attachments(self, name: str, schema: str, load_ids: Sequence[str]) -> DataFrame | None:
         """The side tables of this name that were stored with any of the loads, or None if there are none."""
@@ -165,7 +165,7 @@ class KeyedTable:
         partition_by: Sequence[str] = (),
         compact_every: int = 50,
     ):
-        self._batches = LoadFolder(spark, path, partition_by)
+        self._batches = LoadFolder(spark, path, partition_by, rebalance=False)
         self._keys = list(keys)
         self._compact_every = compact_every
 

@@ -54,8 +54,8 @@ class Warehouse:
         columns = T.StructType([field for field in schema if field.name != EVENT_DATE]).toNullable()
         if not self._in_catalog:
             self._enter_in_catalog(columns)
-        stored = {(field.name, field.dataType) for field in self.spark.table(self.name).drop(LOAD_ID, EVENT_DATE).schema}
-        differing = sorted({name for name, _ in stored ^ {(field.name, field.dataType) for field in columns}})
+        stored = set(self.spark.table(self.name).drop(LOAD_ID, EVENT_DATE).dtypes)
+        differing = sorted({name for name, _ in stored ^ {(f.name, f.dataType.simpleString()) for f in columns}})
         if differing:
             raise ValueError(f"the rows differ from table {self.name} in the column(s): {', '.join(differing)}")
 
@@ -93,7 +93,7 @@ class Warehouse:
         return is_new
 
     def append_each(self, events: DataFrame, load_id: Column) -> list[str]:
-        """Append a backlog as separate loads, reading it once. Returns the ids of the loads that were not yet stored."""
+        """Append a backlog as separate loads, reading it once. Returns the ids of those that were new."""
         self.create(events.schema)
         self._in_catalog = False
         added = self.loads.commit_each(events.withColumns({EVENT_DATE: utc_date("datetime"), LOAD_ID: load_id}))
@@ -139,7 +139,7 @@ class ExportLedger:
         return exports.join(self._entries, identity, "left_anti")
 
     def rows_of(self, new_exports: DataFrame, events: DataFrame) -> DataFrame:
-        """The events that come from ``new_exports``, a result of ``not_loaded``. On a first load that is all of them."""
+        """The events of ``new_exports``, a result of ``not_loaded``. On a first load that is all of them."""
         return events if self._entries is None else keep_groups_in(events, new_exports, ["source_file"], ["event_seq"])
 
     def append(self, events: DataFrame, exports: DataFrame) -> DataFrame:

@@ -21,7 +21,8 @@ def arriving_files(
     spark: SparkSession, folder: str, schema: T.StructType, file_format: str = "parquet", files_per_batch: int = 10_000
 ) -> DataFrame:
     """The files that appear in ``folder``, at any depth, as a stream with a declared schema."""
-    return spark.readStream.load(folder, file_format, schema, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    return reader.load(folder, file_format, schema)
 
 
 def in_partitions_of(batch: DataFrame, stored: DataFrame, column: str) -> DataFrame:

@@ -67,7 +67,10 @@ class OrderOutcomes(_RunningTotals):
 
     def changes(self, raw: DataFrame, sessions: DataFrame) -> DataFrame:
         events = flatten_params(raw, declared("current_order_id", "engagement_time_msec")).select(
-            F.col("current_order_id").alias("order_id"), F.lit(True).alias("is_event"), "engagement_time_msec", "datetime"
+            F.col("current_order_id").alias("order_id"),
+            F.lit(True).alias("is_event"),
+            "engagement_time_msec",
+            "datetime",
         )
         listings = sessions.select("order_id", F.struct("snapshot_date", "session_status").alias("listing"))
         return (

@@ -57,7 +57,8 @@ class Visits(StreamJob):
         """The stored visits that the pieces might touch. The time range lets Parquet skip older batches."""
         earliest, latest = pieces.agg(F.min("started") - self._gap, F.max("ended") + self._gap).first()
         history = self._table.history().where((F.col("ended") >= F.lit(earliest)) & (F.col("started") <= F.lit(latest)))
-        return self._table.latest(history.join(pieces.select(VISITOR).distinct(), VISITOR, "left_semi")).where("events > 0")
+        touched = history.join(pieces.select(VISITOR).distinct(), VISITOR, "left_semi")
+        return self._table.latest(touched).where("events > 0")
 
     def _merged(self, pieces: DataFrame) -> DataFrame:
         """The visits that have a new piece, and closing rows for the stored visits that they swallow."""

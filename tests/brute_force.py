@@ -32,7 +32,9 @@ def student_tails(t: float, freedom: int) -> float:
     """Both tails of Student's density, integrated numerically after substituting t = sqrt(freedom) * tan(angle)."""
     angles = np.linspace(math.atan(abs(t) / math.sqrt(freedom)), math.pi / 2, 40_001)
     heights = np.cos(angles) ** (freedom - 1)
-    area = (heights[0] + heights[-1] + 4 * heights[1:-1:2].sum() + 2 * heights[2:-1:2].sum()) * (angles[1] - angles[0]) / 3
+    area = (
+        (heights[0] + heights[-1] + 4 * heights[1:-1:2].sum() + 2 * heights[2:-1:2].sum()) * (angles[1] - angles[0]) / 3
+    )
     return float(2 * area * math.exp(math.lgamma((freedom + 1) / 2) - math.lgamma(freedom / 2)) / math.sqrt(math.pi))
 
 
@@ -141,4 +143,7 @@ def extract_rows(path: str, body: str) -> list[dict]:
         text = text[:-2] if re.fullmatch(r"[0-9]+\.0", text) else text
         return text if name == "store_id" else int(text) if re.fullmatch("-?[0-9]+", text) else None
 
-    return [{"object_path": path, **{name: typed(name, row.get(header)) for name, header in HEADERS.items()}} for row in rows]
+    return [
+        {"object_path": path, **{name: typed(name, row.get(header)) for name, header in HEADERS.items()}}
+        for row in rows
+    ]

@@ -26,7 +26,17 @@ READABLE_EXPORTS = {
     "json_data/times.json": json.dumps(
         {
             "columns": ["event_timestamp", "event_name"],
-            "data": [["1704067207179575", "a", "surplus"], [-1], ["n/a"], [1.5], ["12.0"], [10**18], [10**30], [True], []],
+            "data": [
+                ["1704067207179575", "a", "surplus"],
+                [-1],
+                ["n/a"],
+                [1.5],
+                ["12.0"],
+                [10**18],
+                [10**30],
+                [True],
+                [],
+            ],
         },
         indent=1,
     ),
@@ -44,16 +54,22 @@ UNREADABLE_EXPORTS = {
 }
 
 EXTRACTS = {
-    "csv_data/query_order/a.csv": "orderId,Diner or member,storeId\n1.0,Diner,7.0\n\n3, padded ,NA\n4\nx,N/A,7.00,surplus",
+    "csv_data/query_order/a.csv": (
+        "orderId,Diner or member,storeId\n1.0,Diner,7.0\n\n3, padded ,NA\n4\nx,N/A,7.00,surplus"
+    ),
     "csv_data/query_order/b.csv": '\r\nnote,"Status",orderId\r\n"a,\r\n""b""","say ""hi"",\nok",5\r\nback\\,5" wide,-6\r\n,"",\r\n',
     "csv_data/query_order/long.csv": 'login,orderId\n"' + 'x,""\n' * 20_000 + '",8\n',
     "csv_data/query_order/empty.csv": "",
-    "csv_data/query_order/records.json": '[{"orderId": 2.0, "storeId": 30020000.0, "login": "NA", "x": [1]}, {"Status": ""}, {}]',
+    "csv_data/query_order/records.json": (
+        '[{"orderId": 2.0, "storeId": 30020000.0, "login": "NA", "x": [1]}, {"Status": ""}, {}]'
+    ),
     "csv_data/query_order/broken.json": '[{"orderId": 1}',
     "csv_data/query_order/mixed.json": '[{"orderId": 1}, 2]',
     "csv_data/session_user/a.csv": "sessionStatus,orderId,unique_customerId_count\nSuccess,1,2.0\n",
     "csv_data/session_user/header only.csv": "orderId,sessionStatus\n",
-    "csv_data/session_user/columns.json": ' {"orderId": {"0": 3002000062.0, "1": "2"}, "sessionStatus": {"1": "Failed", "0": null}, "x": {"7": 1}}',
+    "csv_data/session_user/columns.json": (
+        ' {"orderId": {"0": 3002000062.0, "1": "2"}, "sessionStatus": {"1": "Failed", "0": null}, "x": {"7": 1}}'
+    ),
     "csv_data/session_user/one record.json": '{"orderId": 1}',
 }
 

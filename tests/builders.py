@@ -64,7 +64,9 @@ def raw_event(name="Click", visitor="v", second=0, page="menus", session=1, orde
     }
 
 
-def stored_event(name="Click", visitor="v", second=0, uri="menus", label=None, status=None, msec=None, **fields) -> dict:
+def stored_event(
+    name="Click", visitor="v", second=0, uri="menus", label=None, status=None, msec=None, **fields
+) -> dict:
     return {
         "datetime": None if second is None else START + datetime.timedelta(seconds=second),
         "event_name": name,
@@ -129,7 +131,17 @@ def messy_tables(seed: int = 0, events: int = 900) -> dict[str, list[dict]]:
         return one(None, 60, 60, pick.randrange(8) * 1800, *[pick.randrange(40 * 86_400) + 0.5] * 4)
 
     def page():
-        rare = one("", "?r=1", "payments/receipt?id=1", "auth", "auth/callback", "stores/7", "Menus", "success", "session_start")
+        rare = one(
+            "",
+            "?r=1",
+            "payments/receipt?id=1",
+            "auth",
+            "auth/callback",
+            "stores/7",
+            "Menus",
+            "success",
+            "session_start",
+        )
         return one("menus", "menus", "tab", "payments", rare, one(None, "menus?token=1", "x.example.com/tab", "메뉴"))
 
     def selector():
@@ -153,12 +165,21 @@ def messy_tables(seed: int = 0, events: int = 900) -> dict[str, list[dict]]:
     def raw():
         address = page()
         params = [
-            param("page_location", address and one(SITE, SITE, "https://sg.example.com/", "https://admin.example.com/") + address),
+            param(
+                "page_location",
+                address and one(SITE, SITE, "https://sg.example.com/", "https://admin.example.com/") + address,
+            ),
             param("ga_session_id", number(pick.randrange(3))),
             param("ga_session_number", number(1)),
             param("engagement_time_msec", number(pick.randrange(-50, 5000))),
             param("Click_1", selector()),
-            one(param("Click_2", one("body>", 5)), param("page_referrer", ""), param(None, 1), None, param("Click_1", None)),
+            one(
+                param("Click_2", one("body>", 5)),
+                param("page_referrer", ""),
+                param(None, 1),
+                None,
+                param("Click_1", None),
+            ),
         ]
         if pick.random() < 0.25 and (order_id := order()) is not None:
             params.append(param("myCurrentOrderId", number(order_id)))
@@ -203,14 +224,21 @@ def messy_tables(seed: int = 0, events: int = 900) -> dict[str, list[dict]]:
         return pick.sample(rows, len(rows))
 
     def listing():
-        return {"order_id": one(None, 2**53 + 1, *[pick.randrange(130)] * 40), "snapshot_date": one(DAY, DAY.replace(day=8))}
+        return {
+            "order_id": one(None, 2**53 + 1, *[pick.randrange(130)] * 40),
+            "snapshot_date": one(DAY, DAY.replace(day=8)),
+        }
 
     return {
         "raw_events": [
-            {**row, "source_file": one("big one", f"export {pick.randrange(4)}")} for row in with_copies([raw() for _ in range(events)])
+            {**row, "source_file": one("big one", f"export {pick.randrange(4)}")} for row in with_copies(
+                [raw() for _ in range(events)]
+            )
         ],
         "warehouse_events": with_copies([stored() for _ in range(events)]),
-        "order_status": with_copies([{**listing(), **segment(), "login": one("guest", "mail", None)} for _ in range(150)]),
+        "order_status": with_copies(
+            [{**listing(), **segment(), "login": one("guest", "mail", None)} for _ in range(150)]
+        ),
         "order_sessions": with_copies(
             [{**listing(), "session_status": status(), "customer_count": one(1, 2, None)} for _ in range(150)]
         ),

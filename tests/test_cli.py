@@ -29,7 +29,9 @@ def test_from_a_bucket_to_an_analysis(spark, tmp_path):
 
 
 def test_an_imported_csv_is_repaired_step_by_step(spark, tmp_path):
-    line = '2024-01-01 08:00:01.250,Click,12.10,"a,b",,40.0,7.0,c,PAID,guest,Failed,2,search||a,1,search,Diner,3.0,80,old'
+    line = (
+        '2024-01-01 08:00:01.250,Click,12.10,"a,b",,40.0,7.0,c,PAID,guest,Failed,2,search||a,1,search,Diner,3.0,80,old'
+    )
     (tmp_path / "events.csv").write_text("\r\n".join([",".join(f"Column {n}" for n in range(19)), line, line]))
     data = ["--data", str(tmp_path)]
     main(["import-csv", "--csv", str(tmp_path / "events.csv"), "--time-zone", "Asia/Singapore", *data])

@@ -13,7 +13,16 @@ from dinertrail.plans.batch_load import Lookups, transform
 from dinertrail.plans.maintenance import write_discovered_table
 from dinertrail.sources.tables import read_table
 from dinertrail.storage.loads import VersionedTable
-from tests.builders import RULES, order_listings, param, raw_event, raw_events, session_listings, stored_event, stored_events
+from tests.builders import (
+    RULES,
+    order_listings,
+    param,
+    raw_event,
+    raw_events,
+    session_listings,
+    stored_event,
+    stored_events,
+)
 from tests.support import assert_rows, column, tuples
 
 
@@ -28,12 +37,21 @@ def test_numbers_are_taken_from_whichever_slot_holds_a_whole_one(spark):
         *[(value, None) for value in ("1.00", "+1", " 1", "1\n", "1e3", "", 2.0**63, float("inf"), float("nan"), None)],
     ]
     rows = [raw_event(event_params=[param("ga_session_id", 99), param("ga_session_id", value)]) for value, _ in cases]
-    assert column(flatten.flatten_params(raw_events(spark, *rows)), "ga_session_id", "event_seq") == [n for _, n in cases]
+    assert column(flatten.flatten_params(raw_events(spark, *rows)), "ga_session_id", "event_seq") == [
+        n for _, n in cases
+    ]
 
 
 def test_discovered_columns_are_ordered_numbered_and_typed(spark, tmp_path):
     first = [param("x", 1), param("x", "last"), param("promo.code", "A"), param("X_1", 1), param("never", None), None]
-    second = [param("x", 2), param("promo.rate", 0.1), param("Device", "d"), param("table no", 4), param("a`b", 1), param(".z", 1)]
+    second = [
+        param("x", 2),
+        param("promo.rate", 0.1),
+        param("Device", "d"),
+        param("table no", 4),
+        param("a`b", 1),
+        param(".z", 1),
+    ]
     raw = raw_events(spark, raw_event(event_params=first), raw_event(None, event_params=second))
     described = sorted(tuples(write_discovered_table(raw, str(tmp_path))))
     own = ["event_seq", "source_file", "export_date", "event_timestamp", "event_name", "user_pseudo_id", "device"]
@@ -54,7 +72,13 @@ def test_discovered_columns_are_ordered_numbered_and_typed(spark, tmp_path):
 
 def test_gaps_take_the_greatest_user_id_not_the_nearest(spark):
     rows = [raw_event(second=n, user_id=user) for n, user in enumerate([None, "u9", None, "u10", None])]
-    assert column(stitching.prepare_events(raw_events(spark, *rows)), "user_id", "event_seq") == ["u9", "u9", "u9", "u10", "u9"]
+    assert column(stitching.prepare_events(raw_events(spark, *rows)), "user_id", "event_seq") == [
+        "u9",
+        "u9",
+        "u9",
+        "u10",
+        "u9",
+    ]
 
 
 @pytest.mark.usefixtures("split_small_groups")
@@ -65,7 +89,9 @@ def test_order_ids_carry_forward_then_back_to_the_start(spark):
 
 def test_an_off_site_event_lends_its_account_but_not_its_order(spark):
     raw = raw_events(spark, raw_event(page="https://id.example.org/callback", user_id="u", order=5), raw_event())
-    assert_rows(stitching.prepare_events(raw).select("user_id", "visit_login_page", "order_id_filled"), [("u", True, None)])
+    assert_rows(
+        stitching.prepare_events(raw).select("user_id", "visit_login_page", "order_id_filled"), [("u", True, None)]
+    )
 
 
 def test_a_desktop_click_qualifies_mobile_events_but_a_staff_click_does_not(spark):
@@ -90,7 +116,8 @@ def test_fused_stages_equal_separate_ones(spark, messy_dir, scope):
 
 def test_another_site_is_only_a_matter_of_settings(spark):
     site = Site.from_json(
-        '{"domain_marker": "eat.test/", "host_pattern": "eat", "page_aliases": [["cart", "tab"]], "devices": ["tablet"]}'
+        '{"domain_marker": "eat.test/", "host_pattern": "eat",'
+        ' "page_aliases": [["cart", "tab"]], "devices": ["tablet"]}'
     )
     tablet = {"order": 1, "device": {"category": "tablet"}}
     raw = raw_events(spark, raw_event(page="https://eat.test/cart?x=1", **tablet), raw_event(**tablet))
@@ -108,7 +135,9 @@ def test_the_lowest_matching_rule_wins_among_hundreds(spark):
     rules = [labelling.ClickRule(n, "starts", "", "tail", "starts", f"item{400 - n}", f"label {n}") for n in range(400)]
     rules.append(labelling.ClickRule(-1, "unknown test", "", "path", "contains", "", "never"))
     paths = ["p||a>item399", "p||a>item12", "p||item1>a", None]
-    events = stored_events(spark, *[stored_event(css_path=path) for path in paths], stored_event("scroll", css_path=paths[0]))
+    events = stored_events(
+        spark, *[stored_event(css_path=path) for path in paths], stored_event("scroll", css_path=paths[0])
+    )
     labels = column(labelling.label_clicks(events, reversed(rules)), "css_path_labeled", "row_id")
     assert labels == ["label 1", "label 388", "p||item1>a", None, None]
     assert column(labelling.label_clicks(events, []), "css_path_labeled", "row_id") == [*paths, None]
@@ -144,14 +173,21 @@ def test_modifiers_run_in_order_and_row_functions_lose_nothing(spark, messy_dir)
     append = cleaning.per_row(lambda row: {**row, "uri": "?"}, lambda row: {**row, "uri": row["uri"] + "x"})
     changed = cleaning.apply_modifiers(events, [append, cleaning.merge_payment_pages])
     assert_rows(changed, tuples(events.withColumn("uri", F.lit("payment/approval"))))
-    assert_rows(cleaning.apply_modifiers(events, [cleaning.merge_payment_pages, append]).select("uri").distinct(), [("?x",)])
+    assert_rows(
+        cleaning.apply_modifiers(events, [cleaning.merge_payment_pages, append]).select("uri").distinct(), [("?x",)]
+    )
 
 
 def test_an_outcome_counts_only_for_a_visitor_who_stops_at_payment(spark):
     def visit(visitor, *pages):
         scan = stored_event("session_start", visitor)
-        return [scan, *[stored_event("page_view", visitor, n, page, status="Failed") for n, page in enumerate(pages, 1)]]
+        return [
+            scan,
+            *[stored_event("page_view", visitor, n, page, status="Failed") for n, page in enumerate(pages, 1)],
+        ]
 
-    events = stored_events(spark, *visit("a", "payments", "customer-receipt"), *visit("b", "?code=1"), *visit("z", "menus"))
+    events = stored_events(
+        spark, *visit("a", "payments", "customer-receipt"), *visit("b", "?code=1"), *visit("z", "menus")
+    )
     expected = {"session_start": 3, "menus": 1, "tab": 0, "payment/approval": 2, "success": 0, "failed": 1}
     assert_rows(funnel.funnel_lines(events), expected.items())

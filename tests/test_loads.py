@@ -14,7 +14,15 @@ from dinertrail.sources.exports import Exports
 from dinertrail.sources.tables import read_table
 from dinertrail.storage.loads import VersionedTable
 from dinertrail.storage.warehouse import Warehouse
-from tests.bucket_files import ALL_FILES, OTHER_FILES, READABLE_EXPORTS, UNREADABLE_EXPORTS, export, files_under, write_files
+from tests.bucket_files import (
+    ALL_FILES,
+    OTHER_FILES,
+    READABLE_EXPORTS,
+    UNREADABLE_EXPORTS,
+    export,
+    files_under,
+    write_files,
+)
 from tests.builders import RULES, order_listings, raw_event, raw_events, session_listings, stored_event, stored_events
 from tests.support import assert_rows, failing, records, sql_records, tuples
 
@@ -39,7 +47,11 @@ def test_inbox_load_stores_and_archives_each_readable_export_once(spark, tmp_pat
     assert_rows(
         warehouse.read().select("source_file", "row_no", "order_id", "session_status", "engagement_msec_total"),
         [
-            *[(f"json_data/{folder}site events 1.json", row, 1, "Success", 15) for folder in ("", "resent/") for row in (0, 1)],
+            *[
+                (f"json_data/{folder}site events 1.json", row, 1, "Success", 15)
+                for folder in ("", "resent/")
+                for row in (0, 1)
+            ],
             ("json_data/site events [2] 100%.json.gz", 0, 2, "Failed", 0),
             ("json_data/_hidden/.site events.json", 0, None, None, None),
             ("json_data/late.json", 0, None, None, None),
@@ -129,7 +141,9 @@ def test_order_book_ignores_arrival_order_and_repeats(spark, messy_dir, tmp_path
     orders, sessions = (read_table(spark, messy_dir, name) for name in ("order_status", "order_sessions"))
     book = maintenance.OrderBook(spark, str(tmp_path))
     for order_day, session_day in [(8, 1), (1, 8), (1, 1)]:
-        book.merge(orders.where(f"day(snapshot_date) = {order_day}"), sessions.where(f"day(snapshot_date) = {session_day}"))
+        book.merge(
+            orders.where(f"day(snapshot_date) = {order_day}"), sessions.where(f"day(snapshot_date) = {session_day}")
+        )
     assert_rows(book.current.read(), [tuple(row.values()) for row in sql_records(messy_dir, "upsert_order_snapshots")])
     unkeyed = sum(table.where("order_id IS NULL").distinct().count() for table in (orders, sessions))
     assert book.unkeyed.read().count() == unkeyed > 0
@@ -140,7 +154,9 @@ def test_repairs_keep_the_tables_shape_and_find_nothing_the_second_time(spark, m
     table = VersionedTable(spark, str(tmp_path))
     assert not maintenance.merge_late_outcomes(events, sessions, table).where("changed").isEmpty()
     assert maintenance.merge_late_outcomes(table.read(), sessions, table).where("changed").isEmpty()
-    assert_rows(table.read().drop("session_status", "customer_count"), tuples(events.drop("session_status", "customer_count")))
+    assert_rows(
+        table.read().drop("session_status", "customer_count"), tuples(events.drop("session_status", "customer_count"))
+    )
     assert not maintenance.remove_copies(table.read(), table).where("copies > 1").isEmpty()
     assert maintenance.remove_copies(table.read(), table).where("copies > 1").isEmpty()
     assert table.read().dtypes == events.dtypes
@@ -154,8 +170,17 @@ def test_relabelling_touches_only_clicks(spark, tmp_path):
 
 
 def test_transition_study_writes_its_tables_and_agrees_with_them(spark, data_dir, tmp_path):
-    (headline,) = tuples(studies.transition_button_study(read_table(spark, data_dir, "warehouse_events"), str(tmp_path)))
-    names = ("funnel_counts", "funnel_report", "visitors_by_status", "transition_engagement_gap", "profile_columns", "recurring_customers")
+    (headline,) = tuples(
+        studies.transition_button_study(read_table(spark, data_dir, "warehouse_events"), str(tmp_path))
+    )
+    names = (
+        "funnel_counts",
+        "funnel_report",
+        "visitors_by_status",
+        "transition_engagement_gap",
+        "profile_columns",
+        "recurring_customers",
+    )
     tables = {name: sql_records(data_dir, name) for name in names}
     for name, rows in tables.items():
         assert_rows(VersionedTable(spark, str(tmp_path / name)).read(), [tuple(row.values()) for row in rows])

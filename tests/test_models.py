@@ -80,7 +80,9 @@ def test_prediction_with_one_outcome_or_nothing_to_learn_from(spark, tmp_path, s
 def test_model_inputs_ignore_later_pages(spark):
     on_menu = [stored_event(label=SCROLLING_LABEL, msec=900, order_id=order) for order in (1, 2)]
     later = stored_event(second=60, uri="tab", label=SCROLLING_LABEL, msec=5000, order_id=2, order_status="PAID")
-    assert failure_prediction.order_inputs(stored_events(spark, *on_menu, later)).drop("order_id").distinct().count() == 1
+    assert (
+        failure_prediction.order_inputs(stored_events(spark, *on_menu, later)).drop("order_id").distinct().count() == 1
+    )
 
 
 def test_segments_are_tight_and_reusable(spark, data_dir, tmp_path):

@@ -56,14 +56,22 @@ def test_funnel_reach_is_estimated_closely(spark, data_dir):
     for row in sql_records(data_dir, "cleaned_events"):
         if row["datetime"] and row["step"] in FUNNEL_STEPS:
             day = row["datetime"].date()
-            for period in {"day": day, "week": day - datetime.timedelta(day.weekday()), "month": day.replace(day=1)}.items():
+            for period in {
+                "day": day,
+                "week": day - datetime.timedelta(day.weekday()),
+                "month": day.replace(day=1),
+            }.items():
                 visitors[*period, row["step"]].append(row["user_pseudo_id"])
     found = {row[:3]: row[3:] for row in tuples(approx_funnel_reach(spark, data_dir))}
     assert found == {key: (len(ids), pytest.approx(len(set(ids)), rel=0.03)) for key, ids in visitors.items()}
 
 
 def test_engagement_quantiles_hold_their_ranks(spark, data_dir):
-    timed = [row for row in sql_records(data_dir, "cleaned_events") if None not in (row["label"], row["engagement_time_msec"])]
+    timed = [
+        row
+        for row in sql_records(data_dir, "cleaned_events")
+        if None not in (row["label"], row["engagement_time_msec"])
+    ]
     groups = brute_force.grouped(timed, lambda row: (row["label"], row["session_status"]))
     found = {row[:2]: row[2:] for row in tuples(queries.approx_engagement_quantiles(spark, data_dir))}
     assert set(found) == {key for key in groups if key[1] in ("Failed", "Success")}
@@ -79,7 +87,11 @@ def test_quick_profile(spark, data_dir):
     assert len(found) == 19
     for name, filled, missing, distinct, median in found:
         values = [row[name] for row in events if row[name] is not None]
-        assert (filled, missing, distinct) == (len(values), len(events) - len(values), pytest.approx(len(set(values)), rel=0.03))
+        assert (filled, missing, distinct) == (
+            len(values),
+            len(events) - len(values),
+            pytest.approx(len(set(values)), rel=0.03),
+        )
         if values and isinstance(values[0], int):
             assert_near_rank(values, median, 0.5, 0.002)
         else:
@@ -94,14 +106,18 @@ def test_sketches_stay_accurate_once_they_are_full(spark):
 
     visitor = "CASE WHEN id % 500 = 0 THEN '' WHEN id % 1001 = 1 THEN 'light' WHEN id % 3 = 1 THEN 'shared' ELSE string(id) END"
     heavy = sketches.heavy_visitors(spark.range(count, numPartitions=16).selectExpr(f"{visitor} AS user_pseudo_id"))
-    assert {name: events / count for name, events, _ in tuples(heavy)} == pytest.approx({"": 0.002, "shared": 0.3323}, abs=0.0005)
+    assert {name: events / count for name, events, _ in tuples(heavy)} == pytest.approx(
+        {"": 0.002, "shared": 0.3323}, abs=0.0005
+    )
 
 
 def test_heavy_visitors(spark, data_dir):
     ids = read_table(spark, data_dir, "raw_events").select("user_pseudo_id").dropna()
     counts = collections.Counter(visitor for (visitor,) in tuples(ids))
     found = tuples(queries.approx_heavy_visitors(spark, data_dir))
-    assert {row[0] for row in found} >= {visitor for visitor, events in counts.items() if events >= 0.002 * counts.total()}
+    assert {row[0] for row in found} >= {
+        visitor for visitor, events in counts.items() if events >= 0.002 * counts.total()
+    }
     for visitor, events, total in found:
         assert total == counts.total() and counts[visitor] >= 0.001 * total >= abs(events - counts[visitor])
 
@@ -139,12 +155,20 @@ def test_exploratory_report_suits_each_role(spark):
 def test_every_chart_adds_up_to_all_orders_or_events(spark, data_dir):
     events = sql_records(data_dir, "cleaned_events")
     totals = {"orders": len({row["order_id"] for row in events} - {None}), "events": len(events)}
-    sums = queries.client_chart_tables(spark, data_dir).where("measure IN ('orders', 'events')").groupBy("chart", "measure").sum()
+    sums = queries.client_chart_tables(spark, data_dir).where("measure IN ('orders', 'events')").groupBy(
+        "chart", "measure"
+    ).sum()
     assert [total == totals[measure] for _, measure, total in tuples(sums)] == [True] * 12
 
 
 def test_charts_place_an_order_by_local_time_and_behaviour(spark):
-    order = {"order_id": 1, "status": "Success", "ga_session_number": "2.0", "customer_count": 4, "login_status": "guest"}
+    order = {
+        "order_id": 1,
+        "status": "Success",
+        "ga_session_number": "2.0",
+        "customer_count": 4,
+        "login_status": "guest",
+    }
     events = stored_events(
         spark,
         stored_event("session_start", second=-3600, **order),
@@ -152,7 +176,8 @@ def test_charts_place_an_order_by_local_time_and_behaviour(spark):
         stored_event(second=-3450, uri="tab", label="diner-pay-own_share", **order),
         stored_event(second=-3400, uri="payments", label="diner-pay-btn-from_payments", **order),
     )
-    assert dict(tuples(chart_tables(events, "Asia/Singapore").where("measure = 'orders'").select("chart", "category"))) == {
+    bars = chart_tables(events, "Asia/Singapore").where("measure = 'orders'")
+    assert dict(tuples(bars.select("chart", "category"))) == {
         "orders_by_day": "2024-01-01",
         "orders_by_weekday": "Mon",
         "orders_by_hour": "07",

@@ -52,7 +52,9 @@ def test_p_value_stays_accurate_for_huge_cohorts(spark, freedom):
 
 
 def test_ttest_on_all_transition_clicks(spark, data_dir):
-    assert_rows(queries.transition_ttest_full(spark, data_dir), [expected_test(sql_records(data_dir, "transition_clicks"))])
+    assert_rows(
+        queries.transition_ttest_full(spark, data_dir), [expected_test(sql_records(data_dir, "transition_clicks"))]
+    )
 
 
 def test_ttest_by_order_equals_a_regression_with_clustered_errors(spark, data_dir):
@@ -66,7 +68,9 @@ def test_ttest_by_order_equals_a_regression_with_clustered_errors(spark, data_di
     inputs = np.column_stack([np.ones(len(clicks)), failed])
     bread = np.linalg.inv(inputs.T @ inputs)
     estimate = bread @ inputs.T @ times
-    scores = np.array([inputs[orders == order].T @ (times - inputs @ estimate)[orders == order] for order in set(orders)])
+    scores = np.array(
+        [inputs[orders == order].T @ (times - inputs @ estimate)[orders == order] for order in set(orders)]
+    )
     count = len(scores)
     error = math.sqrt(count / (count - 1) * (bread @ scores.T @ scores @ bread)[1, 1])
     p = reported(brute_force.student_tails(estimate[1] / error, count - 1))
@@ -111,7 +115,9 @@ def test_sampled_ttest_uses_the_published_sample(spark, data_root):
 
 
 def test_small_cohorts_are_sampled_whole(spark, messy_dir):
-    clicks = [row for row in sql_records(messy_dir, "transition_clicks") if row["session_status"] in ("Failed", "Success")]
+    clicks = [
+        row for row in sql_records(messy_dir, "transition_clicks") if row["session_status"] in ("Failed", "Success")
+    ]
     sample = queries.sample_per_cohort(spark, messy_dir)
     assert_rows(sample, [tuple(row[name] for name in sample.columns) for row in clicks])
 
@@ -168,8 +174,17 @@ def test_bootstrap_interval_agrees_with_plain_resampling(spark, data_dir):
 
 
 def test_bootstrap_is_repeatable_and_skips_small_cohorts(spark):
-    sizes = {("btn_to_a", "Failed"): 10, ("btn_to_a", "Success"): 30, ("btn_to_b", "Failed"): 9, ("btn_to_b", "Success"): 30}
-    rows = [stored_event(label=label, status=status, msec=n * n) for (label, status), size in sizes.items() for n in range(size)]
+    sizes = {
+        ("btn_to_a", "Failed"): 10,
+        ("btn_to_a", "Success"): 30,
+        ("btn_to_b", "Failed"): 9,
+        ("btn_to_b", "Success"): 30,
+    }
+    rows = [
+        stored_event(label=label, status=status, msec=n * n)
+        for (label, status), size in sizes.items()
+        for n in range(size)
+    ]
     events = stored_events(spark, *rows, *[stored_event(label="btn_to_c", status="Failed", msec=1)] * 20)
     result = tuples(bootstrap_gaps(events))
     assert [row[0] for row in result] == ["btn_to_a"]

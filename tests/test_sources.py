@@ -73,7 +73,9 @@ def test_a_large_export_is_cut_only_between_its_rows(spark, tmp_path, monkeypatc
     exports = Exports(files)
     expected = [event for path, body in sound.items() for event in brute_force.export_events(path, body)]
     assert_rows(exports.events, tuples(arrow_table(expected, exports.events.schema)))
-    assert_rows(exports.files.select("object_path", "rows_read"), [(path, 150 * (path in sound)) for path in sound | broken])
+    assert_rows(
+        exports.files.select("object_path", "rows_read"), [(path, 150 * (path in sound)) for path in sound | broken]
+    )
     assert export_pieces.find_pieces(files.where("object_path LIKE '%0.json'").drop("content")).count() > 140
 
 
@@ -110,8 +112,14 @@ def test_csv_with_another_header_is_refused(spark, tmp_path, columns):
 def test_cleaned_csv_is_in_timeline_order_and_never_overwritten(spark, messy_dir, tmp_path):
     cleaned = export_clean_events(read_table(spark, messy_dir, "warehouse_events"), str(tmp_path))
     parts = sorted(tmp_path.glob("*/*.csv"))
-    order = [(row.user_pseudo_id, row.event_no) for part in parts for row in read_csv(spark, str(part), cleaned.schema).collect()]
-    assert order == [(visitor or None, n) for visitor, n in sorted(tuples(cleaned.select("user_pseudo_id", "event_no")))]
+    order = [
+        (row.user_pseudo_id, row.event_no)
+        for part in parts
+        for row in read_csv(spark, str(part), cleaned.schema).collect()
+    ]
+    assert order == [
+        (visitor or None, n) for visitor, n in sorted(tuples(cleaned.select("user_pseudo_id", "event_no")))
+    ]
     assert Path(export_csv(cleaned, str(tmp_path))) > parts[0].parent and parts[0].exists()
 
 
@@ -125,7 +133,9 @@ def test_an_undeclared_table_gains_columns_and_widens_types(spark, tmp_path):
         "data": [[{"cell": [3, 14]}, 0.5, True, "noon", "plain", [{"k": 1}]]],
     }
     files = {"one/a.json": json.dumps(first), "one/broken.json": "{", "two/b.json": json.dumps(second)}
-    bucket, table = Bucket(spark, write_files(tmp_path / "bucket", files)), EvolvingTable(spark, str(tmp_path / "table"))
+    bucket, table = Bucket(spark, write_files(tmp_path / "bucket", files)), EvolvingTable(
+        spark, str(tmp_path / "table")
+    )
     table.load(bucket.files(["one/"]))
     assert "later" not in table.schema().names
     for _ in range(2):

@@ -51,7 +51,9 @@ def test_keyed_table_ignores_replays_and_compacts(spark, tmp_path):
 
 def test_warehouse_appends_each_load_once_and_recovers_its_catalog_entry(spark, tmp_path):
     dataset = unique_name("test")
-    events = stored_events(spark, stored_event(visitor="12.10"), stored_event(visitor="12.10"), stored_event(second=None))
+    events = stored_events(
+        spark, stored_event(visitor="12.10"), stored_event(visitor="12.10"), stored_event(second=None)
+    )
     warehouse = Warehouse(spark, str(tmp_path / "it's here"), dataset)
     with pytest.raises(Exception, match="made-up failure"):
         warehouse.append(failing(events), "first")
@@ -62,7 +64,11 @@ def test_warehouse_appends_each_load_once_and_recovers_its_catalog_entry(spark,
     reopened = Warehouse(spark, str(tmp_path / "it's here"), dataset)
     assert_rows(reopened.read().groupBy("event_date", "user_pseudo_id").count(), [(DAY, "12.10", 4), (None, "v", 2)])
     assert reopened.read().where("event_date IS NULL").count() == 2
-    assert column(with_row_ids(reopened.read(with_load_id=True)), "user_pseudo_id", "row_id") == ["12.10", "12.10", "v"] * 2
+    assert column(with_row_ids(reopened.read(with_load_id=True)), "user_pseudo_id", "row_id") == [
+        "12.10",
+        "12.10",
+        "v",
+    ] * 2
     assert Warehouse(spark, str(tmp_path / "it's here"), dataset).append(events, "third")
 
 

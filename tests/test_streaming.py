@@ -131,13 +131,21 @@ def test_hourly_engagement(spark, tmp_path, flat):
         (*key, len(rows), len(times := timed(rows)), sum(times), sum(times) / len(times) if times else None)
         for key, rows in hours.items()
     ]
-    assert_rows(Feed(spark, tmp_path, HourlyEngagement, "raw_events").deliver_all(shuffled_parts("raw_events")), expected)
+    assert_rows(
+        Feed(spark, tmp_path, HourlyEngagement, "raw_events").deliver_all(shuffled_parts("raw_events")), expected
+    )
 
 
 def test_order_outcomes(spark, tmp_path, messy_dir, flat):
     outcomes = {row["order_id"]: row["session_status"] for row in sql_records(messy_dir, "current_sessions")}
     expected = [
-        (order, len(rows), sum(timed(rows)), max(filter(None, (row["datetime"] for row in rows)), default=None), outcomes.get(order))
+        (
+            order,
+            len(rows),
+            sum(timed(rows)),
+            max(filter(None, (row["datetime"] for row in rows)), default=None),
+            outcomes.get(order),
+        )
         for order, rows in grouped(flat, "current_order_id").items()
         if order is not None
     ]
@@ -163,7 +171,9 @@ def test_visits(spark, tmp_path, flat):
         gaps = [(b["datetime"] - a["datetime"]).total_seconds() > 1800 for a, b in itertools.pairwise(rows)]
         for visit in grouped(zip(itertools.accumulate([0, *gaps]), rows), lambda pair: pair[0]).values():
             names, times = zip(*[(row["event_name"], row["datetime"]) for _, row in visit])
-            expected.append((visitor, times[0], times[-1], len(names), names.count("Click"), names.count("session_start")))
+            expected.append(
+                (visitor, times[0], times[-1], len(names), names.count("Click"), names.count("session_start"))
+            )
     stored = Feed(spark, tmp_path, Visits, "raw_events").deliver_all(shuffled_parts("raw_events"))
     assert_rows(stored, [visit for visit in expected if visit[0] is not None])
 
