@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from dinertrail.analysis.engagement import decided
 from dinertrail.analysis.outcomes import per_order
-from dinertrail.analysis.scrolling_model import engaged_seconds
 from dinertrail.config import FAILED, MENU_PAGE, SCROLLING_LABEL
+from dinertrail.functions.aggregates import engaged_seconds
 from dinertrail.functions.times import MICROS_PER_SECOND, utc_date
 from dinertrail.storage.scratch import materialize
 

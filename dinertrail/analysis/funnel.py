@@ -6,16 +6,15 @@ visitor anyway, so they learn who scanned a code without the join that ``clean``
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinertrail.config import FUNNEL_OUTCOMES, FUNNEL_STEPS, PAYMENT_PAGE, SCAN, VISITOR
 from dinertrail.functions.clicks import merged_label
-from dinertrail.functions.pages import funnel_step, is_scan
-from dinertrail.functions.times import MICROS_PER_SECOND, timeline_order
+from dinertrail.functions.pages import funnel_step, is_scan, step_number
+from dinertrail.functions.times import timeline_order
 from dinertrail.operators.cleaning import clean, known_diners
-from dinertrail.operators.ordering import SLICE, SortedGroups
-from dinertrail.operators.ranking import exact_quantiles, top_rows
+from dinertrail.operators.ranking import top_rows
 from dinertrail.operators.reshape import constant_table, stack
 from dinertrail.operators.skew import look_up
 from dinertrail.storage.scratch import materialize
@@ -23,18 +22,13 @@ from dinertrail.storage.scratch import materialize
 FUNNEL_LINES = (*FUNNEL_STEPS, *FUNNEL_OUTCOMES)
 
 
-def _step_no(names: tuple[str, ...]) -> Column:
-    """The place of the row's step among ``names``, from 1; 0 if it is none of them."""
-    return F.zeroifnull(F.array_position(F.lit(list(names)), funnel_step())).cast("int")
-
-
 def _event_progress(position: str, outcome: Column) -> list[Column]:
     """``reached`` has a bit for each funnel line that occurs as a step. ``ending`` describes the last event."""
     at_payment = funnel_step().eqNullSafe(PAYMENT_PAGE).alias("at_payment")
     time, tie_break = timeline_order(position)
     return [
         is_scan().alias("scanned"),
-        F.call_function("shiftleft", F.lit(1), _step_no(FUNNEL_LINES)).alias("reached"),
+        F.call_function("shiftleft", F.lit(1), step_number(FUNNEL_LINES)).alias("reached"),
         F.struct(time.alias("time"), tie_break, outcome.alias("session_status"), at_payment).alias("ending"),
     ]
 
@@ -148,74 +142,3 @@ def last_events(events: DataFrame) -> DataFrame:
         .where("scanned")
         .select(VISITOR, "last.*")
     )
-
-
-def step_times(events: DataFrame) -> DataFrame:
-    """When each visitor passed each step in the right order, as epoch microseconds ``at_1`` to ``at_4``.
-
-    A visitor enters a time slice waiting for one of the steps. Each slice works out what would follow for every
-    step they might be waiting for, which leaves ten candidate times per slice to choose from.
-    """
-    steps = range(1, len(FUNNEL_STEPS) + 1)
-    time, step_no = F.col("time"), F.col("step_no")
-    rows = (
-        known_diners(events)
-        .select(
-            VISITOR,
-            "row_id",
-            is_scan().alias("scanned"),
-            F.unix_micros("datetime").alias("time"),
-            _step_no(FUNNEL_STEPS).alias("step_no"),
-        )
-        .where(F.isnotnull(VISITOR) & (step_no > 0))
-    )
-    rows = SortedGroups(rows, [VISITOR], [time, step_no, F.col("row_id")]).sliced(rows)
-    in_slice = Window.partitionBy(VISITOR, SLICE)
-
-    def candidate(awaited: int, step: int) -> Column:
-        in_turn = F.lit(True) if step == awaited else time >= F.col(f"from_{awaited}_at_{step - 1}")
-        return F.min(F.when((step_no == step) & in_turn, time)).over(in_slice)
-
-    candidates = {step: [f"from_{awaited}_at_{step}" for awaited in range(1, step + 1)] for step in steps}
-    for step, names in candidates.items():
-        rows = rows.withColumns({name: candidate(awaited, step) for awaited, name in enumerate(names, 1)})
-    visitors = (
-        rows.groupBy(VISITOR, SLICE, *[name for names in candidates.values() for name in names])
-        .agg(F.bool_or("scanned").alias("scanned"))
-        .groupBy(VISITOR)
-        .agg(
-            F.bool_or("scanned").alias("scanned"),
-            *[F.flatten(F.collect_list(F.array(*names))).alias(f"at_{step}") for step, names in candidates.items()],
-        )
-        .where("scanned")
-        .withColumn("at_1", F.array_min("at_1"))
-    )
-    for step in steps[1:]:
-        visitors = visitors.withColumn(f"at_{step}", F.expr(f"array_min(filter(at_{step}, t -> t >= at_{step - 1}))"))
-    return visitors.drop("scanned")
-
-
-def ordered_funnel(events: DataFrame) -> DataFrame:
-    """Per step: the visitors who passed all steps up to it in order, and the exact median time since the last."""
-    numbered = list(enumerate(FUNNEL_STEPS, 1))
-    waits = F.array(*[F.col(f"at_{step}") - F.col(f"at_{max(step - 1, 1)}") for step, _ in numbered])
-    counts = materialize(
-        step_times(events)
-        .select(F.posexplode(waits).alias("index", "wait"))
-        .where(F.isnotnull("wait"))
-        .groupBy((F.col("index") + 1).alias("step_no"), "wait")
-        .agg(F.count("*").alias("frequency"))
-    )
-    visitors = counts.groupBy("step_no").agg(F.sum("frequency").alias("visitors"))
-    medians = exact_quantiles(counts.where("step_no > 1"), "step_no", "wait", {"median": 0.5})
-    return (
-        constant_table(events.sparkSession, numbered, "step_no int, step string")
-        .join(visitors, "step_no", "left")
-        .join(medians, "step_no", "left")
-        .select(
-            "step_no",
-            "step",
-            F.zeroifnull("visitors").alias("visitors"),
-            (F.col("median") / MICROS_PER_SECOND).alias("median_sec"),
-        )
-    )

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from dinertrail.analysis.engagement import decided
 from dinertrail.config import FAILED, SUCCESS, VISITOR
+from dinertrail.functions.aggregates import last_in_time
+from dinertrail.functions.aggregates import total_engagement
 from dinertrail.functions.ids import plain_id
-from dinertrail.functions.times import timeline_order
-from dinertrail.operators.enrichment import total_engagement
 from dinertrail.operators.ranking import ranked
 from dinertrail.storage.scratch import materialize
 
@@ -63,9 +63,7 @@ def outcomes_by_segment(cleaned: DataFrame) -> DataFrame:
 
 def abandonment_points(cleaned: DataFrame) -> DataFrame:
     """The decided orders by the last element that was clicked in them; null stands for orders without a click."""
-    label = F.col("css_path_labeled")
-    last_label = F.max_by(label, F.when(label.isNotNull(), F.struct(*timeline_order("row_id"))))
-    orders = decided(per_order(cleaned, last_label=last_label))
+    orders = decided(per_order(cleaned, last_label=last_in_time(F.col("css_path_labeled"))))
     points = materialize(orders.groupBy("last_label").agg(*outcome_counts()))
     return points.withColumn("share_of_failures", F.try_divide("failed", points.agg(F.sum("failed")).scalar()))
 

@@ -8,8 +8,8 @@ from dinertrail.analysis import (
     alerts,
     associations,
     bootstrap,
+    charts,
     customers,
-    dashboard,
     engagement,
     exploration,
     funnel,
@@ -19,6 +19,7 @@ from dinertrail.analysis import (
     sequences,
     significance,
     sketches,
+    step_timing,
 )
 from dinertrail.analysis.profile import Profile, column_kinds
 from dinertrail.config import VISITOR
@@ -68,7 +69,7 @@ def funnel_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visitors who pass the steps in the right order, and how long each step takes."""
-    return funnel.ordered_funnel(_events(spark, data_dir))
+    return step_timing.ordered_funnel(_events(spark, data_dir))
 
 
 def last_event_per_visitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,7 +184,7 @@ def scrolling_failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def client_chart_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers behind the charts for the site's owner."""
-    return dashboard.chart_tables(_cleaned(spark, data_dir))
+    return charts.chart_tables(_cleaned(spark, data_dir))
 
 
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinertrail.analysis.engagement import decided
 from dinertrail.analysis.outcomes import per_order
 from dinertrail.config import FAILED, SCROLLING_LABEL
+from dinertrail.functions.aggregates import engaged_seconds
 from dinertrail.functions.clicks import is_click
 from dinertrail.operators.reshape import constant_table
 from dinertrail.storage.scratch import materialize
@@ -29,11 +30,6 @@ class LogisticFit(NamedTuple):
     standard_errors: list[float]
 
 
-def engaged_seconds(condition: Column) -> Column:
-    """An aggregate: the engagement on rows that meet ``condition``, in seconds and never below 0."""
-    return F.greatest(F.sum(F.when(condition, F.col("engagement_time_msec").cast("double"))) / 1000, F.lit(0.0))
-
-
 def fit_logistic(cases: DataFrame, inputs: Sequence[str]) -> LogisticFit | None:
     """Fit by Newton's method, without a penalty. Returns None if there is no unique finite fit.
 

@@ -7,8 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dinertrail.analysis.scrolling_model import engaged_seconds
 from dinertrail.config import SCROLLING_LABEL, VISITOR
+from dinertrail.functions.aggregates import engaged_seconds
 from dinertrail.functions.clicks import is_click
 from dinertrail.operators.reshape import constant_table
 from dinertrail.session import side_by_side

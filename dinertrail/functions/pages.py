@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,3 +38,8 @@ def is_scan() -> Column:
 def funnel_step() -> Column:
     """The row's funnel step: the scan itself, or else the page on which the event happened."""
     return F.when(is_scan(), SCAN).otherwise(funnel_page(F.col("uri")))
+
+
+def step_number(names: Sequence[str]) -> Column:
+    """The place of the row's funnel step among ``names``, from 1; 0 if it is none of them."""
+    return F.zeroifnull(F.array_position(F.lit(list(names)), funnel_step())).cast("int")

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dinertrail.config import VISITOR
+from dinertrail.functions.aggregates import total_engagement
 from dinertrail.functions.clicks import SELECTOR_PIECES, css_path
 from dinertrail.functions.ids import plain_id
 from dinertrail.operators.labelling import ClickRule, label_clicks
@@ -31,11 +32,6 @@ AUDIENCE_COLUMNS = (
 )
 
 
-def total_engagement() -> Column:
-    """The sum of ``engagement_time_msec``; 0 if no row has one."""
-    return F.zeroifnull(F.sum("engagement_time_msec"))
-
-
 def attach_orders(events: DataFrame, orders: DataFrame, sessions: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Join events to the listings of their ``order_id_filled`` and add ``engagement_msec_total``.
 
@@ -75,7 +71,7 @@ def enrich_events(
     events = audience.withColumns(
         {"css_path": css_path(), "ga_session_number": F.col("ga_session_number").cast("string")}
     )
-    enriched = attach_orders(label_clicks(events, rules), orders, sessions, scope)
+    enriched = label_clicks(attach_orders(events, orders, sessions, scope), rules)
     return enriched.select("event_seq", "source_file", *ENRICHED_EVENT.names)
 
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinertrail.config import DEFAULT_SITE, VISITOR, Site
+from dinertrail.functions.aggregates import total_engagement
 from dinertrail.functions.clicks import is_click
 from dinertrail.functions.pages import is_scan
 from dinertrail.functions.times import timeline_order
-from dinertrail.operators.enrichment import total_engagement
 from dinertrail.operators.flatten import classify_pages, declared, flatten_params
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinertrail.config import DEFAULT_SITE, Site
-from dinertrail.operators.enrichment import total_engagement
+from dinertrail.functions.aggregates import total_engagement
 from dinertrail.operators.labelling import ClickRule
 from dinertrail.operators.reshape import stack
 from dinertrail.operators.stitching import PER_EXPORT

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinertrail.config import VISITOR
+from dinertrail.functions.aggregates import total_engagement
 from dinertrail.functions.clicks import is_click
 from dinertrail.functions.times import utc_date
-from dinertrail.operators.enrichment import total_engagement
 from dinertrail.operators.flatten import filled_counts, flatten_discovered
 from dinertrail.operators.labelling import ClickRule, label_clicks
 from dinertrail.operators.orders import collapse_copies, current_orders, with_current_outcomes

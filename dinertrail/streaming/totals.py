@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dinertrail.functions.aggregates import total_engagement
 from dinertrail.functions.times import MICROS_PER_HOUR, floor_micros
-from dinertrail.operators.enrichment import total_engagement
 from dinertrail.operators.flatten import declared, flatten_params
 from dinertrail.operators.reshape import stack
 from dinertrail.storage.loads import KeyedTable

@@ -57,7 +57,9 @@ EXTRACTS = {
     "csv_data/query_order/a.csv": (
         "orderId,Diner or member,storeId\n1.0,Diner,7.0\n\n3, padded ,NA\n4\nx,N/A,7.00,surplus"
     ),
-    "csv_data/query_order/b.csv": '\r\nnote,"Status",orderId\r\n"a,\r\n""b""","say ""hi"",\nok",5\r\nback\\,5" wide,-6\r\n,"",\r\n',
+    "csv_data/query_order/b.csv": (
+        '\r\nnote,"Status",orderId\r\n"a,\r\n""b""","say ""hi"",\nok",5\r\nback\\,5" wide,-6\r\n,"",\r\n'
+    ),
     "csv_data/query_order/long.csv": 'login,orderId\n"' + 'x,""\n' * 20_000 + '",8\n',
     "csv_data/query_order/empty.csv": "",
     "csv_data/query_order/records.json": (

@@ -231,9 +231,8 @@ def messy_tables(seed: int = 0, events: int = 900) -> dict[str, list[dict]]:
 
     return {
         "raw_events": [
-            {**row, "source_file": one("big one", f"export {pick.randrange(4)}")} for row in with_copies(
-                [raw() for _ in range(events)]
-            )
+            {**row, "source_file": one("big one", f"export {pick.randrange(4)}")}
+            for row in with_copies([raw() for _ in range(events)])
         ],
         "warehouse_events": with_copies([stored() for _ in range(events)]),
         "order_status": with_copies(

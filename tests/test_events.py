@@ -37,9 +37,8 @@ def test_numbers_are_taken_from_whichever_slot_holds_a_whole_one(spark):
         *[(value, None) for value in ("1.00", "+1", " 1", "1\n", "1e3", "", 2.0**63, float("inf"), float("nan"), None)],
     ]
     rows = [raw_event(event_params=[param("ga_session_id", 99), param("ga_session_id", value)]) for value, _ in cases]
-    assert column(flatten.flatten_params(raw_events(spark, *rows)), "ga_session_id", "event_seq") == [
-        n for _, n in cases
-    ]
+    flat = flatten.flatten_params(raw_events(spark, *rows))
+    assert column(flat, "ga_session_id", "event_seq") == [number for _, number in cases]
 
 
 def test_discovered_columns_are_ordered_numbered_and_typed(spark, tmp_path):
@@ -72,13 +71,8 @@ def test_discovered_columns_are_ordered_numbered_and_typed(spark, tmp_path):
 
 def test_gaps_take_the_greatest_user_id_not_the_nearest(spark):
     rows = [raw_event(second=n, user_id=user) for n, user in enumerate([None, "u9", None, "u10", None])]
-    assert column(stitching.prepare_events(raw_events(spark, *rows)), "user_id", "event_seq") == [
-        "u9",
-        "u9",
-        "u9",
-        "u10",
-        "u9",
-    ]
+    prepared = stitching.prepare_events(raw_events(spark, *rows))
+    assert column(prepared, "user_id", "event_seq") == ["u9", "u9", "u9", "u10", "u9"]
 
 
 @pytest.mark.usefixtures("split_small_groups")

@@ -56,11 +56,8 @@ def test_funnel_reach_is_estimated_closely(spark, data_dir):
     for row in sql_records(data_dir, "cleaned_events"):
         if row["datetime"] and row["step"] in FUNNEL_STEPS:
             day = row["datetime"].date()
-            for period in {
-                "day": day,
-                "week": day - datetime.timedelta(day.weekday()),
-                "month": day.replace(day=1),
-            }.items():
+            periods = {"day": day, "week": day - datetime.timedelta(day.weekday()), "month": day.replace(day=1)}
+            for period in periods.items():
                 visitors[*period, row["step"]].append(row["user_pseudo_id"])
     found = {row[:3]: row[3:] for row in tuples(approx_funnel_reach(spark, data_dir))}
     assert found == {key: (len(ids), pytest.approx(len(set(ids)), rel=0.03)) for key, ids in visitors.items()}
@@ -104,20 +101,18 @@ def test_sketches_stay_accurate_once_they_are_full(spark):
     assert distinct == pytest.approx(count, rel=0.03)
     assert median % 2 == 1 and (median - base) / 2 / count == pytest.approx(0.5, abs=0.001)
 
-    visitor = "CASE WHEN id % 500 = 0 THEN '' WHEN id % 1001 = 1 THEN 'light' WHEN id % 3 = 1 THEN 'shared' ELSE string(id) END"
+    visitor = "if(id % 500 = 0, '', if(id % 1001 = 1, 'light', if(id % 3 = 1, 'shared', string(id))))"
     heavy = sketches.heavy_visitors(spark.range(count, numPartitions=16).selectExpr(f"{visitor} AS user_pseudo_id"))
-    assert {name: events / count for name, events, _ in tuples(heavy)} == pytest.approx(
-        {"": 0.002, "shared": 0.3323}, abs=0.0005
-    )
+    shares = {name: events / count for name, events, _ in tuples(heavy)}
+    assert shares == pytest.approx({"": 0.002, "shared": 0.3323}, abs=0.0005)
 
 
 def test_heavy_visitors(spark, data_dir):
     ids = read_table(spark, data_dir, "raw_events").select("user_pseudo_id").dropna()
     counts = collections.Counter(visitor for (visitor,) in tuples(ids))
     found = tuples(queries.approx_heavy_visitors(spark, data_dir))
-    assert {row[0] for row in found} >= {
-        visitor for visitor, events in counts.items() if events >= 0.002 * counts.total()
-    }
+    heavy = {visitor for visitor, events in counts.items() if events >= 0.002 * counts.total()}
+    assert {row[0] for row in found} >= heavy
     for visitor, events, total in found:
         assert total == counts.total() and counts[visitor] >= 0.001 * total >= abs(events - counts[visitor])
 
@@ -155,9 +150,8 @@ def test_exploratory_report_suits_each_role(spark):
 def test_every_chart_adds_up_to_all_orders_or_events(spark, data_dir):
     events = sql_records(data_dir, "cleaned_events")
     totals = {"orders": len({row["order_id"] for row in events} - {None}), "events": len(events)}
-    sums = queries.client_chart_tables(spark, data_dir).where("measure IN ('orders', 'events')").groupBy(
-        "chart", "measure"
-    ).sum()
+    bars = queries.client_chart_tables(spark, data_dir).where("measure IN ('orders', 'events')")
+    sums = bars.groupBy("chart", "measure").sum()
     assert [total == totals[measure] for _, measure, total in tuples(sums)] == [True] * 12
 
 

@@ -133,9 +133,8 @@ def test_an_undeclared_table_gains_columns_and_widens_types(spark, tmp_path):
         "data": [[{"cell": [3, 14]}, 0.5, True, "noon", "plain", [{"k": 1}]]],
     }
     files = {"one/a.json": json.dumps(first), "one/broken.json": "{", "two/b.json": json.dumps(second)}
-    bucket, table = Bucket(spark, write_files(tmp_path / "bucket", files)), EvolvingTable(
-        spark, str(tmp_path / "table")
-    )
+    bucket = Bucket(spark, write_files(tmp_path / "bucket", files))
+    table = EvolvingTable(spark, str(tmp_path / "table"))
     table.load(bucket.files(["one/"]))
     assert "later" not in table.schema().names
     for _ in range(2):
