@@ -14,7 +14,7 @@ from dinertrail.analysis.journeys import OrderSequences
 from dinertrail.config import SUCCESS
 from dinertrail.operators.ordering import row_number
 from dinertrail.operators.reshape import stack
-from dinertrail.operators.skew import GROUP_ROWS, keep_groups_in, salted_join
+from dinertrail.operators.skew import keep_groups_in, look_up
 from dinertrail.storage.scratch import materialize
 
 
@@ -50,17 +50,17 @@ def frequent_click_sequences(events: DataFrame, min_share: float = 0.05) -> Data
         )
 
     spans = clicks.groupBy("order_id", "succeeded", "label").agg(
-        F.min("place").alias("first"), F.max("place").alias("last"), F.count("*").alias("clicks")
+        F.min("place").alias("first"), F.max("place").alias("last")
     )
     orders = materialize(
         keep_groups_in(spans, frequent(spans, ["label"]), ["label"], ["order_id"])
         .groupBy("order_id")
-        .agg(F.collect_list(F.struct("label", "first", "last")).alias("spans"), F.sum("clicks").alias(GROUP_ROWS))
+        .agg(F.collect_list(F.struct("label", "first", "last")).alias("spans"))
     )
 
     pair = ["label_1", "label_2"]
     pair_ends = materialize(
-        salted_join(clicks, orders, ["order_id"], ["place"], "inner")
+        look_up(clicks, orders, ["order_id"], ["place"], "inner")
         .where(F.array_contains("spans.label", F.col("label")))
         .withColumn("span", F.explode("spans"))
         .where("span.first < place")

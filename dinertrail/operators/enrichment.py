@@ -40,19 +40,18 @@ def attach_orders(events: DataFrame, orders: DataFrame, sessions: DataFrame, sco
     shuffled once for both, and listings that no event refers to are never paired up.
     """
     order = ["order_id_filled", *scope]
-    totals = summarise(events, order, engagement_msec_total=total_engagement())
-    listings = (
-        totals.join(orders.select(*ORDER_LISTING.names), F.col("order_id_filled") == F.col("order_id"))
-        .join(sessions.select(*SESSION_LISTING.names), "order_id", "left")
-        .withColumnRenamed("login", "login_status")
-        .withColumns(
-            {
-                "store_id": plain_id("store_id"),
-                "engagement_msec_total": F.sum("engagement_msec_total").over(Window.partitionBy(*order)),
-            }
+
+    def with_listings(totals: DataFrame) -> DataFrame:
+        over_all_copies = F.sum("engagement_msec_total").over(Window.partitionBy(*order))
+        return (
+            totals.join(orders.select(*ORDER_LISTING.names), F.col("order_id_filled") == F.col("order_id"))
+            .join(sessions.select(*SESSION_LISTING.names), "order_id", "left")
+            .withColumnRenamed("login", "login_status")
+            .withColumns({"store_id": plain_id("store_id"), "engagement_msec_total": over_all_copies})
         )
-    )
-    return salted_join(events, listings, order, ["event_seq"], sizes=totals)
+
+    totals = summarise(events, order, engagement_msec_total=total_engagement())
+    return salted_join(events, totals, order, ["event_seq"], refine=with_listings)
 
 
 def enrich_events(

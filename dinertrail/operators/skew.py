@@ -7,7 +7,7 @@ takes the result back to the rows while spreading the large groups over many tas
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,51 +36,48 @@ def salted_join(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "left",
-    sizes: DataFrame | None = None,
+    refine: Callable[[DataFrame], DataFrame] = lambda summary: summary,
 ) -> DataFrame:
-    """Join ``rows`` to a summary of their own groups, with the result of ``rows.join(summary, keys, how)``.
+    """Join ``rows`` to a summary of their own groups, with the result of ``rows.join(refine(summary), keys, how)``.
 
     Args:
-        summary: Derived from ``summarise(rows, keys)``. It keeps the ``group_rows`` column, which the result lacks.
+        summary: The whole result of ``summarise(rows, keys)``. A large group must be spread even if nothing joins it.
         spread_by: Columns of ``rows`` that vary within a group. Their hash picks a row's salt, so a task that is
             run again after a failure sends every row to the same place.
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
-        sizes: The output of ``summarise``. Needed only if ``summary`` has several rows for one key.
+        refine: Filters the summary or joins other tables to it. It must keep the keys and ``group_rows``.
     """
     salts = F.least(F.ceil(F.col(GROUP_ROWS) / ROWS_PER_SALT), F.lit(MAX_SALTS))
+    # Sorting by all columns keeps them in use, so that Spark computes the summary once for both of the joins.
     large_groups = (
-        (summary if sizes is None else sizes)
-        .where(F.col(GROUP_ROWS) > ROWS_PER_SALT)
-        .select(*keys, salts.alias("_salts"), GROUP_ROWS)
-        .orderBy(F.desc(GROUP_ROWS), *keys)
+        summary.where(F.col(GROUP_ROWS) > ROWS_PER_SALT)
+        .orderBy(F.desc(GROUP_ROWS), *summary.columns)
         .limit(MAX_SALTED_GROUPS)
-        .drop(GROUP_ROWS)
+        .select(*keys, salts.alias("_salts"))
     )
     # Rows with a null key match nothing, so they may go anywhere.
     own_salts = F.when(has_key(keys), F.coalesce("_salts", F.lit(1))).otherwise(MAX_SALTS)
-    salted_rows = (
-        rows.join(F.broadcast(large_groups), list(keys), "left")
-        .withColumn("_salt", F.pmod(F.xxhash64(*spread_by), own_salts))
-    )
-    copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop(GROUP_ROWS)
+    sized_rows = rows.join(F.broadcast(large_groups), list(keys), "left")
+    salted_rows = sized_rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), own_salts))
+    copies = refine(summary).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop(GROUP_ROWS)
     added = [name for name in copies.columns if name not in (*keys, "_salt")] if how in ("inner", "left") else []
     return salted_rows.join(copies, [*keys, "_salt"], how).select(*rows.columns, *added)
 
 
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """``rows.join(table, keys, how)`` for a ``table`` with at most one row per key."""
+    return salted_join(rows, summarise(rows, keys), keys, spread_by, how, lambda sizes: sizes.join(table, list(keys)))
+
+
 def keep_groups_with(rows: DataFrame, keys: Sequence[str], condition: Column, spread_by: Sequence[str]) -> DataFrame:
     """All rows of the groups in which some row meets ``condition``. A row with a null key is in no group.
 
     The join lists the groups to drop, since most groups are expected to pass and the list is then short.
     """
-    groups = summarise(rows, keys, passes=F.bool_or(F.coalesce(condition, F.lit(False))))
-    return salted_join(rows.where(has_key(keys)), groups.where("NOT passes"), keys, spread_by, "left_anti")
-
-
-def look_up(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
-) -> DataFrame:
-    """``salted_join`` for any ``table`` with at most one row per key."""
-    return salted_join(rows, summarise(rows, keys).join(table, list(keys)), keys, spread_by, how)
+    keyed, groups = rows.where(has_key(keys)), summarise(rows, keys, passes=F.bool_or(condition.eqNullSafe(True)))
+    return salted_join(keyed, groups, keys, spread_by, "left_anti", lambda summary: summary.where("NOT passes"))
 
 
 def keep_groups_in(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:

@@ -43,9 +43,9 @@ def largest_task_share(rows) -> float:
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_plain_join(rows, how):
-    summary = skew.summarise(rows, ["key"], total=F.sum("value")).where("key = 'large' OR total > 0")
-    joined = skew.salted_join(rows, summary, ["key"], ["id"], how)
-    assert_rows(joined, tuples(rows.join(summary, "key", how).select(*joined.columns)))
+    summary, wanted = skew.summarise(rows, ["key"], total=F.sum("value")), "key = 'large' OR total > 0"
+    joined = skew.salted_join(rows, summary, ["key"], ["id"], how, lambda groups: groups.where(wanted))
+    assert_rows(joined, tuples(rows.join(summary.where(wanted), "key", how).select(*joined.columns)))
 
 
 def test_salted_join_spreads_large_and_missing_keys(shuffling_session):
@@ -54,6 +54,13 @@ def test_salted_join_spreads_large_and_missing_keys(shuffling_session):
     assert largest_task_share(joined) < 0.08
 
 
+def test_a_large_key_is_spread_even_if_nothing_joins_it(shuffling_session):
+    rows = lopsided(shuffling_session, 1_500_000)
+    others = rows.where("key != 'large'").groupBy("key").count()
+    assert largest_task_share(skew.look_up(rows, others, ["key"], ["id"])) < 0.08
+    assert largest_task_share(skew.keep_groups_with(rows, ["key"], F.col("value") > 0, ["id"])) < 0.08
+
+
 def test_slices_spread_a_group_whose_times_all_tie(shuffling_session, order):
     rows = lopsided(shuffling_session, 3_000_000).dropna()
     numbered = ordering.SortedGroups(rows, ["key"], order).with_folds(rows, n=ordering.row_number())

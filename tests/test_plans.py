@@ -48,6 +48,10 @@ def test_busy_queries_stay_small_enough_to_be_compiled(shuffling_session, data_r
     assert longest_method(QUERIES[name](shuffling_session, f"{data_root}/sf0.001")) < LONGEST_COMPILED_METHOD
 
 
+def test_cleaning_summarises_the_visitors_once(shuffling_session, messy_dir):
+    assert explained(QUERIES["engagement_by_label"](shuffling_session, messy_dir)).count("FileScan") == 2
+
+
 def test_the_funnel_reads_few_columns_once_and_filters_in_the_scan(shuffling_session, messy_dir):
     plan = explained(QUERIES["funnel_report"](shuffling_session, messy_dir), "formatted")
     (columns,) = re.findall("ReadSchema: (.*)", plan)
