@@ -15,13 +15,14 @@ from dinertrail.config import DEFAULT_SITE, SCROLLING_LABEL, Site
 from dinertrail.operators import queries as operator_queries
 from dinertrail.operators.cleaning import with_row_ids
 from dinertrail.operators.labelling import ClickRule, default_rules, read_rules
-from dinertrail.plans import batch_load, bucket_load, maintenance, studies
+from dinertrail.operators.reshape import constant_table
+from dinertrail.plans import batch_load, bucket_import, bucket_load, maintenance, studies
 from dinertrail.plans import queries as job_queries
 from dinertrail.plans.batch_load import Lookups
 from dinertrail.plans.staged_load import StagedLoad
 from dinertrail.schemas import CLICK_RULES, ORDER_SESSIONS, RAW_EVENTS, WAREHOUSE_EVENTS
 from dinertrail.session import build_session
-from dinertrail.sources.bucket import INBOX, Bucket
+from dinertrail.sources.bucket import INBOX, ORDER_FOLDER, SESSION_FOLDER, Bucket
 from dinertrail.sources.inferred import EvolvingTable
 from dinertrail.sources.tables import read_table
 from dinertrail.sources.typed_csv import import_enriched_csv, read_csv
@@ -73,6 +74,7 @@ _OPTIONS = {
     "--length": {"type": int, "default": 20, "help": "how many elements to list"},
     "--label": {"default": SCROLLING_LABEL, "help": "the element whose rank is wanted"},
     "--out": {"required": True, "help": "folder for the job's results"},
+    "--format": {"help": "append the result to --out through this Spark data source instead, such as json or orc"},
     "--inbox": {"required": True, "nargs": "+", "help": "folder in which Parquet files arrive, one per input"},
     "--every": {"help": "keep running at this interval, such as '5 minutes', instead of stopping when caught up"},
 }
@@ -127,6 +129,19 @@ def load_backup(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return bucket_load.load_backup(bucket, _warehouse(spark, args), rules, args.name_pattern, args.site)
 
 
+@_command("--bucket", "--out")
+def manifest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Record the size and SHA-256 of every input file in a bucket."""
+    return publish(Bucket(spark, args.bucket).manifest([INBOX, ORDER_FOLDER, SESSION_FOLDER]), args.out)
+
+
+@_command("--bucket", "--rules", "--data")
+def import_bucket(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store a bucket's exports and extracts, and the click rules, as the input tables of a data folder."""
+    publish(constant_table(spark, _rules(spark, args.rules), CLICK_RULES.toDDL()), f"{args.data}/click_rules")
+    return bucket_import.import_bucket(Bucket(spark, args.bucket), args.data)
+
+
 @_command("--data", *_TARGET, "--site")
 def load_all(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Backfill the warehouse from a table of raw events, stitching sessions across exports."""
@@ -245,10 +260,14 @@ def refresh_dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFram
     return studies.refresh_dashboard(_events(spark, args), args.out).where("grain = 'all'")
 
 
-@_command("query", "--data", "--out")
-def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+@_command("query", "--data", "--out", "--format")
+def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Run a ready-made query and store its result as the next version of a table."""
-    return publish(QUERIES[args.query](spark, args.data), args.out)
+    result = QUERIES[args.query](spark, args.data)
+    if args.format is None:
+        return publish(result, args.out)
+    result.write.save(args.out, args.format, mode="append", header=True, escape='"')
+    return None
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -15,7 +15,7 @@ from dinertrail.operators.stitching import STITCHING_PARAMS, prepare_audience
 from dinertrail.schemas import ORDER_LISTING, SESSION_LISTING, require_columns
 from dinertrail.sources.tables import read_table
 from dinertrail.storage.scratch import intermediates_released, materialize
-from dinertrail.storage.warehouse import ExportLedger, Warehouse
+from dinertrail.storage.warehouse import ExportLoad, Warehouse
 
 
 @dataclass(frozen=True)
@@ -54,12 +54,10 @@ def load_all(raw: DataFrame, lookups: Lookups, warehouse: Warehouse, site: Site
     nothing, and a run after a failure starts from a table that the failure left untouched.
     """
     require_columns(raw, ["source_file"], "the raw event table")
-    ledger = ExportLedger(warehouse)
-    exports = ledger.not_loaded(raw.select("source_file").distinct())
-    if warehouse.exists() and exports.isEmpty():
-        return
     with intermediates_released():
-        ledger.append(ledger.rows_of(exports, transform(raw, lookups, site)), exports)
+        load = ExportLoad(warehouse, raw.select("source_file").distinct())
+        if load.is_needed:
+            load.append(load.new_rows(transform(raw, lookups, site)))
 
 
 def raw_to_funnel(raw: DataFrame, orders: DataFrame, sessions: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:

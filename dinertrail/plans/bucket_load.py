@@ -19,11 +19,12 @@ from dinertrail.operators.labelling import ClickRule
 from dinertrail.operators.reshape import stack
 from dinertrail.operators.stitching import PER_EXPORT
 from dinertrail.plans.batch_load import Lookups, transform
+from dinertrail.schemas import ENRICHED_EVENT
 from dinertrail.sources.bucket import INBOX, Bucket
 from dinertrail.sources.exports import Exports
 from dinertrail.sources.extracts import read_extracts, split_extracts
 from dinertrail.storage.scratch import intermediates_released, materialize
-from dinertrail.storage.warehouse import ExportLedger, Warehouse
+from dinertrail.storage.warehouse import ExportLoad, Warehouse
 
 EXPORT_NAME_PATTERN = "site events"
 
@@ -82,15 +83,13 @@ def _store(
     exports: Exports, extracts: Callable[[], DataFrame], warehouse: Warehouse, rules: Sequence[ClickRule], site: Site
 ) -> DataFrame:
     """Append the exports that the warehouse lacks, and return the rows that this added."""
-    ledger = ExportLedger(warehouse)
-    new = ledger.not_loaded(exports.readable().select(F.col("object_path").alias("source_file"), "sha256"))
-    if warehouse.exists() and new.isEmpty():
-        return warehouse.read().limit(0)
     with intermediates_released():
+        load = ExportLoad(warehouse, exports.readable().select(F.col("object_path").alias("source_file"), "sha256"))
+        if not load.is_needed:
+            return warehouse.read().limit(0)
         lookups = Lookups(*split_extracts(materialize(extracts())), rules)
-        enriched = transform(ledger.rows_of(new, exports.events), lookups, site, PER_EXPORT)
-        rows = enriched.select("source_file", F.col("event_seq").alias("row_no"), *enriched.columns[2:])
-        return ledger.append(rows, new)
+        enriched = transform(load.new_rows(exports.events), lookups, site, PER_EXPORT)
+        return load.append(enriched.select("source_file", F.col("event_seq").alias("row_no"), *ENRICHED_EVENT.names))
 
 
 def _report(exports: Exports, stored: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from dinertrail.functions.times import utc_date
 from dinertrail.operators.skew import keep_groups_in
 from dinertrail.storage.files import Folder
 from dinertrail.storage.loads import LOAD_ID, LoadFolder
-from dinertrail.storage.scratch import shared_folder, unique_name
+from dinertrail.storage.scratch import materialize, shared_folder, unique_name
 
 EVENT_DATE = "event_date"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -117,36 +117,40 @@ class Warehouse:
         return table if with_load_id else table.drop(LOAD_ID)
 
 
-class ExportLedger:
-    """The record of which exports a warehouse table holds, as of the moment this object was made.
+class ExportLoad:
+    """The loading of a set of exports, less those that the warehouse table already holds.
 
-    The entries of a load are stored inside the load, so the record and the rows can never disagree.
-    """
+    Every such load stores the list of its exports inside itself, so this ledger and the rows can never disagree.
+
+    Args:
+        exports: One row per export, with its ``source_file`` and, if its content is known, its ``sha256``.
 
-    _NAME = "exports"
-    _SCHEMA = "source_file string, sha256 string"
+    Attributes:
+        is_needed: False if the ledger shows that there is nothing to add.
+    """
 
-    def __init__(self, warehouse: Warehouse):
-        self._warehouse = warehouse
-        self._load_id = warehouse.loads.next_id()
-        self._entries = warehouse.loads.read_attachments(self._NAME, self._SCHEMA, warehouse.loads.load_ids())
+    _LEDGER = "exports"
+    _LEDGER_SCHEMA = "source_file string, sha256 string"
 
-    def not_loaded(self, exports: DataFrame) -> DataFrame:
-        """The exports that the table lacks. They are known by ``source_file``, and by ``sha256`` if they have one."""
-        if self._entries is None:
-            return exports
-        identity = [name for name in self._entries.columns if name in exports.columns]
-        return exports.join(self._entries, identity, "left_anti")
+    def __init__(self, warehouse: Warehouse, exports: DataFrame):
+        self._warehouse, self._load_id = warehouse, warehouse.loads.next_id()
+        self._new, self._has_known, self.is_needed = exports, False, True
+        ledger = warehouse.loads.read_attachments(self._LEDGER, self._LEDGER_SCHEMA, warehouse.loads.load_ids())
+        if ledger is not None:
+            known = ledger.select(*exports.columns, F.lit(True).alias("known"))
+            marked = materialize(exports.join(known, exports.columns, "left"))
+            self._new = marked.where(F.isnull("known")).drop("known")
+            self._has_known, self.is_needed = marked.agg(F.count("known") > 0, F.count("known") < F.count("*")).first()
 
-    def rows_of(self, new_exports: DataFrame, events: DataFrame) -> DataFrame:
-        """The events of ``new_exports``, a result of ``not_loaded``. On a first load that is all of them."""
-        return events if self._entries is None else keep_groups_in(events, new_exports, ["source_file"], ["event_seq"])
+    def new_rows(self, events: DataFrame) -> DataFrame:
+        """The events of the exports that the table lacks. Usually that is all of them, and then it costs nothing."""
+        return keep_groups_in(events, self._new, ["source_file"], ["event_seq"]) if self._has_known else events
 
-    def append(self, events: DataFrame, exports: DataFrame) -> DataFrame:
-        """Store the events and record their exports in one step, and return the stored events.
+    def append(self, events: DataFrame) -> DataFrame:
+        """Store the new exports' events and enter the exports in the ledger in one step. Returns the stored events.
 
         Fails if another job has loaded in the meantime, since it may have taken the same exports.
         """
-        if not self._warehouse.append(events, self._load_id, {self._NAME: exports}):
+        if not self._warehouse.append(events, self._load_id, {self._LEDGER: self._new}):
             raise RuntimeError(f"another job has appended to {self._warehouse.name}; run this one again")
         return self._warehouse.read(with_load_id=True).where(F.col(LOAD_ID) == self._load_id).drop(LOAD_ID)

@@ -12,7 +12,7 @@ from dinertrail.operators.flatten import flatten_params
 from dinertrail.operators.stitching import PER_EXPORT, stitch_flat_events
 from dinertrail.plans.batch_load import Lookups
 from dinertrail.storage.scratch import materialize
-from dinertrail.storage.warehouse import ExportLedger, Warehouse
+from dinertrail.storage.warehouse import ExportLoad, Warehouse
 from dinertrail.streaming.runner import StreamJob
 
 
@@ -28,16 +28,14 @@ class Ingest(StreamJob):
         self._warehouse, self._lookups, self._site = warehouse, lookups, site
 
     def changes(self, raw: DataFrame) -> DataFrame:
-        return flatten_params(raw).drop("event_params")
+        return flatten_params(raw).drop("event_params", "event_timestamp", "device")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         flat = materialize(batch)
-        ledger = ExportLedger(self._warehouse)
-        new = ledger.not_loaded(flat.select("source_file").distinct())
-        if self._warehouse.exists() and new.isEmpty():
-            return
-        audience = stitch_flat_events(flat, self._site, PER_EXPORT).where("in_audience").select(*AUDIENCE_COLUMNS)
-        ledger.append(self._lookups().enrich(ledger.rows_of(new, materialize(audience)), PER_EXPORT), new)
+        load = ExportLoad(self._warehouse, flat.select("source_file").distinct())
+        if load.is_needed:
+            audience = stitch_flat_events(load.new_rows(flat), self._site, PER_EXPORT).where("in_audience")
+            load.append(self._lookups().enrich(materialize(audience.select(*AUDIENCE_COLUMNS)), PER_EXPORT))
 
     def read(self) -> DataFrame:
         return self._warehouse.read()

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import csv
+import os
 
 import pytest
 
@@ -9,9 +10,10 @@ from dinertrail.operators.labelling import ClickRule
 from dinertrail.sources.tables import read_table
 from dinertrail.storage.loads import VersionedTable
 from dinertrail.storage.scratch import unique_name
+from dinertrail.storage.warehouse import Warehouse
 from dinertrail.streaming.visits import Visits
 from tests.bucket_files import EXTRACTS, export, write_files
-from tests.builders import RULES, at, raw_event, raw_events, write_tables
+from tests.builders import DAY, RULES, START, at, raw_event, raw_events, write_tables
 from tests.support import assert_rows
 
 
@@ -28,6 +30,27 @@ def test_from_a_bucket_to_an_analysis(spark, tmp_path):
     assert_rows(VersionedTable(spark, str(tmp_path / "out")).read(), [(RULES[0].click_label, 1, 1, 40.0, None)])
 
 
+def test_an_imported_bucket_is_backfilled_with_sessions_stitched_across_exports(spark, tmp_path):
+    files = {
+        "past/events 2023-12-30.json": export(raw_event(order=1), raw_event(second=1)),
+        "json_data/undated.json": export(raw_event(second=2)),
+        "json_data/broken.json": "{",
+        "csv_data/query_order/orders_24-01-08.csv": "orderId,storeId\n1,7.0\n",
+    }
+    bucket, data, dataset = write_files(tmp_path / "bucket", files), str(tmp_path / "data"), unique_name("test")
+    for later, name in enumerate(files):
+        os.utime(f"{bucket}/{name}", (0, START.timestamp() + later))
+    main(["import-bucket", "--bucket", bucket, "--data", data])
+    main(["load-all", "--data", data, "--warehouse", str(tmp_path), "--dataset", dataset])
+    main(["run", "order_key_audit", "--data", data, "--out", str(tmp_path / "audit"), "--format", "orc"])
+
+    dates = read_table(spark, data, "raw_events").selectExpr("event_seq", "string(export_date)")
+    assert_rows(dates, [(0, "2023-12-30"), (1, "2023-12-30"), (2, "2024-01-01")])
+    assert_rows(read_table(spark, data, "order_status").select("snapshot_date"), [(DAY.replace(day=8),)])
+    assert_rows(Warehouse(spark, str(tmp_path), dataset).read().select("order_id", "store_id"), [(1, "7")] * 3)
+    assert_rows(spark.read.orc(str(tmp_path / "audit")), [(1, 1, 0, 1, 1, "no_session")])
+
+
 def test_an_imported_csv_is_repaired_step_by_step(spark, tmp_path):
     line = (
         '2024-01-01 08:00:01.250,Click,12.10,"a,b",,40.0,7.0,c,PAID,guest,Failed,2,search||a,1,search,Diner,3.0,80,old'

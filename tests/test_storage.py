@@ -13,7 +13,7 @@ from dinertrail.operators.cleaning import with_row_ids
 from dinertrail.plans.maintenance import monthly_load_id
 from dinertrail.storage.loads import KeyedTable, LoadFolder, VersionedTable
 from dinertrail.storage.scratch import intermediates_released, materialize, shared_folder, unique_name
-from dinertrail.storage.warehouse import ExportLedger, Warehouse
+from dinertrail.storage.warehouse import ExportLoad, Warehouse
 from tests.builders import DAY, stored_event, stored_events
 from tests.support import assert_rows, column, failing, tuples
 
@@ -93,11 +93,11 @@ def test_warehouse_refuses_other_columns_and_a_foreign_table(spark, tmp_path):
 def test_of_two_concurrent_loads_the_later_one_fails(spark):
     warehouse, events = Warehouse.fresh(spark), stored_events(spark, stored_event())
     exports = spark.range(1).select(F.lit("a").alias("source_file"))
-    first, second = ExportLedger(warehouse), ExportLedger(warehouse)
-    first.append(events, exports)
+    first, second = ExportLoad(warehouse, exports), ExportLoad(warehouse, exports)
+    first.append(events)
     with pytest.raises(RuntimeError, match="another job"):
-        second.append(events, exports)
-    assert warehouse.read().count() == 1 and ExportLedger(warehouse).not_loaded(exports).isEmpty()
+        second.append(events)
+    assert warehouse.read().count() == 1 and not ExportLoad(warehouse, exports).is_needed
 
 
 def test_intermediates_lie_in_the_shared_folder_until_released(spark):
