@@ -9,7 +9,7 @@ import datetime
 import pytest
 
 from dinertrail.analysis import queries, sketches
-from dinertrail.analysis.dashboard import chart_tables
+from dinertrail.analysis.charts import chart_tables
 from dinertrail.analysis.exploration import exploratory_report
 from dinertrail.analysis.profile import Profile
 from dinertrail.config import FUNNEL_STEPS
