@@ -24,8 +24,8 @@ SESSION_FOLDER = "csv_data/session_user"
 
 _FILE_SCHEMA = "object_path string, size_bytes bigint, modified_sec bigint, content binary"
 
-# Spark's file sources pass over paths like these, and over empty files.
-_HIDDEN = r"(^|/)[._]|\._COPYING_(/|$)"
+# Spark's file sources pass over hidden paths, as over empty files, and Hadoop cannot open a name with a colon.
+_OUT_OF_REACH = r"(^|/)[._]|\._COPYING_(/|$)|:[^/]*$"
 _CHECKSUM_FILE = r"\..*\.crc"
 
 
@@ -61,18 +61,19 @@ class Bucket:
         literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{self.root}/{entry}") for entry in entries]
         ordinary = (
             self.spark.read.load(literal_paths, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*{ending}")
+            .where(~F.col("_metadata.file_name").contains(":"))
             .select(
                 F.substr("path", F.lit(len(self.root) + 2)).alias("object_path"),
                 F.col("length").alias("size_bytes"),
                 F.unix_seconds("modificationTime").alias("modified_sec"),
                 "content",
             )
-            .where((F.col("size_bytes") > 0) & ~F.col("object_path").rlike(_HIDDEN))
+            .where((F.col("size_bytes") > 0) & ~F.col("object_path").rlike(_OUT_OF_REACH))
         )
         return ordinary.unionByName(self._overlooked_files(entries, ending))
 
     def _overlooked_files(self, entries: Sequence[str], ending: str) -> DataFrame:
-        """The empty and hidden files. They matter: an empty export is a failed delivery that must be reported."""
+        """The files that Spark does not read. They matter: an empty export is a failed delivery to be reported."""
         root = self.root
 
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,7 +83,7 @@ class Bucket:
                 for info in [top] if top.is_file else system.get_file_info(fs.FileSelector(top.path, recursive=True)):
                     name = posixpath.relpath(info.path, base)
                     wanted = info.is_file and name.endswith(ending) and not re.fullmatch(_CHECKSUM_FILE, info.base_name)
-                    if wanted and (info.size == 0 or re.search(_HIDDEN, name)):
+                    if wanted and (info.size == 0 or re.search(_OUT_OF_REACH, name)):
                         with system.open_input_stream(info.path, compression=None) as stream:
                             row = {"object_path": name, "size_bytes": info.size, "modified_sec": _modified_sec(info)}
                             yield pa.RecordBatch.from_pylist([{**row, "content": stream.read()}])

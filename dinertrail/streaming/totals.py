@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from dinertrail.functions.aggregates import total_engagement
 from dinertrail.functions.times import MICROS_PER_HOUR, floor_micros
@@ -16,6 +17,8 @@ from dinertrail.operators.reshape import stack
 from dinertrail.storage.loads import KeyedTable
 from dinertrail.streaming.runner import StreamJob
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class _RunningTotals(StreamJob):
     output_mode = "update"
@@ -38,8 +41,18 @@ class _RunningTotals(StreamJob):
 class HourlyEngagement(_RunningTotals):
     """Keeps event counts and engagement per UTC hour and event name, from a stream of raw events."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, state_partitions: int = 8):
         super().__init__(spark, folder, ["hour_start", "event_name"])
+        self._state_partitions = state_partitions
+
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        """The state grows with the calendar, not the traffic, so it needs far fewer partitions than a load does."""
+        usual = self.spark.conf.get(_PARTITIONS)
+        self.spark.conf.set(_PARTITIONS, self._state_partitions)
+        try:
+            return super().start(*streams, every=every)
+        finally:
+            self.spark.conf.set(_PARTITIONS, usual)
 
     def changes(self, raw: DataFrame) -> DataFrame:
         hour_start = F.timestamp_micros(floor_micros(F.col("event_timestamp"), MICROS_PER_HOUR))

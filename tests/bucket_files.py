@@ -23,7 +23,7 @@ READABLE_EXPORTS = {
     ),
     "json_data/_hidden/.site events.json": export(raw_event(order=9)),
     "json_data/site events no rows.json": export(),
-    "json_data/times.json": json.dumps(
+    "json_data/times 10:30.json": json.dumps(
         {
             "columns": ["event_timestamp", "event_name"],
             "data": [
