@@ -43,6 +43,9 @@ def exploratory_report(rows: DataFrame) -> DataFrame:
     The table as a whole, with a null column name, has an ``overview``. Every column has ``counts``. Measures add
     ``statistics`` and a ``histogram``, times add ``rows_by_week``, and the other roles add ``top_values``. Measures
     and categories also list their associations, each in the section named after its measure.
+
+    Args:
+        rows: Read several times, so pass a stored table.
     """
     spark = rows.sparkSession
     profile = Profile(rows)

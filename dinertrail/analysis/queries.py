@@ -26,6 +26,7 @@ from dinertrail.config import VISITOR
 from dinertrail.operators.cleaning import clean
 from dinertrail.schemas import ENRICHED_EVENT
 from dinertrail.sources.tables import read_table
+from dinertrail.storage.scratch import materialize
 
 _MEASURES = ("customer_count", "engagement_msec_total", "engagement_time_msec")
 _CATEGORIES = (
@@ -216,7 +217,7 @@ def profile_associations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exploratory_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full report on the cleaned events, with a section for each column that suits its guessed role."""
-    return exploration.exploratory_report(_cleaned(spark, data_dir).drop("row_id"))
+    return exploration.exploratory_report(materialize(_cleaned(spark, data_dir).drop("row_id")))
 
 
 def approx_engagement_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

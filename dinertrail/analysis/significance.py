@@ -38,11 +38,18 @@ def sample_per_cohort(observations: DataFrame, size: int = SAMPLE_SIZE, seed: in
     """Draw ``size`` rows from each cohort without replacement, or all if it has fewer.
 
     The rows with the lowest hashes of seed and ``row_id`` are taken, so neither the input's order nor its
-    partitioning affects the sample.
+    partitioning affects the sample. However large a cohort is, only a shortlist of its rows gets sorted.
     """
-    draw = [F.xxhash64(F.lit(seed), "row_id"), "row_id"]
+    stored = materialize(observations)
+    cohort_sizes = stored.agg(*[F.count_if(F.col("session_status") == status) for status in (FAILED, SUCCESS)]).first()
+    draw = F.xxhash64(F.lit(seed), "row_id") / 2.0**64 + 0.5
+    # By Chernoff's bound, the chance that under ``size`` rows make a shortlist of this expected length is below 1e-200.
+    shortlist = 2 * size + 1000
     return stack(
-        observations.where(F.col("session_status") == status).orderBy(*draw).limit(size) for status in (FAILED, SUCCESS)
+        stored.where((F.col("session_status") == status) & (draw * rows <= shortlist))
+        .orderBy(draw, "row_id")
+        .limit(size)
+        for status, rows in zip((FAILED, SUCCESS), cohort_sizes)
     )
 
 

@@ -1,4 +1,7 @@
-"""Estimates from mergeable sketches of bounded size, for when an exact answer is not worth its shuffle."""
+"""Estimates from mergeable sketches of bounded size, for when an exact answer is not worth its shuffle.
+
+A large table has too many tasks for one to merge all their sketches, so the bigger sketches are merged in two levels.
+"""
 
 from __future__ import annotations
 
@@ -23,15 +26,24 @@ _QUANTILE_PRECISION = 8192
 # The frequent-items sketch errs by at most 3.5 / capacity of all rows.
 _CAPACITY_PER_REPORTED_ITEM = 16
 
+TASKS_PER_MERGE = 512
+
+
+def _merge_group() -> Column:
+    return F.floor(F.spark_partition_id() / TASKS_PER_MERGE).alias("merge_group")
+
 
 def _distinct_sketch(column: str) -> Column:
     """Values go in as hashes, because the sketch takes few types and ignores empty text."""
     return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _DISTINCT_PRECISION)
 
 
-def _quantile(column: str, probability: float) -> Column:
-    sketch = F.kll_sketch_agg_bigint(column, _QUANTILE_PRECISION)
-    return F.when(F.count(column) > 0, F.kll_sketch_get_quantile_bigint(sketch, F.lit(probability)))
+def _quantile_sketch(column: str) -> Column:
+    return F.kll_sketch_agg_bigint(column, _QUANTILE_PRECISION)
+
+
+def _quantile(sketches: Column, probability: float) -> Column:
+    return F.kll_sketch_get_quantile_bigint(F.kll_merge_agg_bigint(sketches, _QUANTILE_PRECISION), F.lit(probability))
 
 
 def daily_reach_sketches(cleaned: DataFrame) -> DataFrame:
@@ -57,28 +69,37 @@ def reach_by_period(sketches: DataFrame) -> DataFrame:
 
 def engagement_quantiles(cleaned: DataFrame) -> DataFrame:
     """The typical, slow and slowest engagement times of each label in failed and in successful sessions."""
-    quantiles = [_quantile("engagement_time_msec", percent / 100).alias(f"p{percent}_msec") for percent in (50, 90, 99)]
+    quantiles = [_quantile(F.col("sketch"), percent / 100).alias(f"p{percent}_msec") for percent in (50, 90, 99)]
     return (
         decided(labelled_clicks(cleaned))
         .where(F.isnotnull("engagement_time_msec"))
+        .groupBy("label", "session_status", _merge_group())
+        .agg(F.count("*").alias("clicks"), _quantile_sketch("engagement_time_msec").alias("sketch"))
         .groupBy("label", "session_status")
-        .agg(F.count("*").alias("timed_clicks"), *quantiles)
+        .agg(F.sum("clicks").alias("timed_clicks"), *quantiles)
     )
 
 
 def quick_profile(rows: DataFrame) -> DataFrame:
     """Per column: exact filled and missing counts, estimated distinct values and, for numbers, median."""
-    columns = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("filled"),
-            (F.count("*") - F.count(name)).alias("missing"),
-            F.hll_sketch_estimate(_distinct_sketch(name)).alias("distinct_count"),
-            (_quantile(name, 0.5) if kind == "number" else F.lit(None).cast("bigint")).alias("median"),
+    sketches, columns = [F.count("*").alias("rows")], []
+    for index, (name, kind) in enumerate(column_kinds(rows.schema).items()):
+        sketches += [F.count(name).alias(f"filled_{index}"), _distinct_sketch(name).alias(f"values_{index}")]
+        filled, median = F.zeroifnull(F.sum(f"filled_{index}")), F.lit(None).cast("bigint")
+        if kind == "number":
+            sketches.append(_quantile_sketch(name).alias(f"ranks_{index}"))
+            median = F.when(filled > 0, _quantile(F.col(f"ranks_{index}"), 0.5))
+        columns.append(
+            F.struct(
+                F.lit(name).alias("column_name"),
+                filled.alias("filled"),
+                (F.zeroifnull(F.sum("rows")) - filled).alias("missing"),
+                F.zeroifnull(F.hll_sketch_estimate(F.hll_union_agg(f"values_{index}"))).alias("distinct_count"),
+                median.alias("median"),
+            )
         )
-        for name, kind in column_kinds(rows.schema).items()
-    ]
-    return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    partial = rows.groupBy(_merge_group()).agg(*sketches)
+    return partial.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
 def heavy_visitors(events: DataFrame, min_share: float = 0.002) -> DataFrame:
@@ -88,10 +109,17 @@ def heavy_visitors(events: DataFrame, min_share: float = 0.002) -> DataFrame:
     """
     cutoff = 0.75 * min_share
     most = math.ceil(2 / min_share)
-    sketch = F.call_function("approx_top_k", F.col(VISITOR), F.lit(most), F.lit(most * _CAPACITY_PER_REPORTED_ITEM))
+    capacity = F.lit(most * _CAPACITY_PER_REPORTED_ITEM)
+    sketch = F.call_function("approx_top_k_accumulate", F.col(VISITOR), capacity)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), capacity)
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(most))
     return (
         events.where(F.isnotnull(VISITOR))
-        .agg(sketch.alias("top"), F.count("*").alias("total_events"))
-        .select(F.inline("top").alias(VISITOR, "events"), "total_events")
+        .groupBy(_merge_group())
+        .agg(sketch.alias("sketch"), F.count("*").alias("events"))
+        # With a key, a table without visitors gives no row here, instead of a sketch of no known type.
+        .groupBy(F.lit("all"))
+        .agg(merged.alias("sketch"), F.sum("events").alias("total_events"))
+        .select(F.inline(top).alias(VISITOR, "events"), "total_events")
         .where(F.col("events") >= F.col("total_events") * cutoff)
     )

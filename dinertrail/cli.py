@@ -26,7 +26,7 @@ from dinertrail.sources.bucket import INBOX, ORDER_FOLDER, SESSION_FOLDER, Bucke
 from dinertrail.sources.inferred import EvolvingTable
 from dinertrail.sources.tables import read_table
 from dinertrail.sources.typed_csv import import_enriched_csv, read_csv
-from dinertrail.storage.loads import VersionedTable, publish
+from dinertrail.storage.loads import publish
 from dinertrail.storage.warehouse import Warehouse
 from dinertrail.streaming.dedupe import DistinctEvents
 from dinertrail.streaming.funnel import LiveFunnel
@@ -101,10 +101,8 @@ def _events(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return read_table(spark, args.data, "warehouse_events")
 
 
-def _under_repair(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, VersionedTable]:
-    """Repairs build on each other: only the first one into a folder starts from the data folder's events."""
-    table = VersionedTable(spark, args.out)
-    return table.read() if table.exists() else _events(spark, args), table
+def _repairs(spark: SparkSession, args: argparse.Namespace) -> maintenance.Repairs:
+    return maintenance.Repairs(_events(spark, args), args.out)
 
 
 def _rules(spark: SparkSession, path: str | None) -> list[ClickRule]:
@@ -199,22 +197,20 @@ def merge_orders(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 @_command("--data", "--out")
 def repair_outcomes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Give stored events the latest outcome of their order."""
-    events, table = _under_repair(spark, args)
-    merged = maintenance.merge_late_outcomes(events, read_table(spark, args.data, "order_sessions"), table)
+    merged = _repairs(spark, args).merge_late_outcomes(read_table(spark, args.data, "order_sessions"))
     return merged.groupBy("changed").count()
 
 
 @_command("--data", "--out")
 def repair_copies(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Remove the copies that retried loads and twice-listed orders left among stored events."""
-    return maintenance.remove_copies(*_under_repair(spark, args)).groupBy("copies").count()
+    return _repairs(spark, args).remove_copies().groupBy("copies").count()
 
 
 @_command("--data", "--out", "--rules")
 def repair_labels(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Label stored clicks by the current rules."""
-    events, table = _under_repair(spark, args)
-    return maintenance.relabel(events, _rules(spark, args.rules), table)
+    return _repairs(spark, args).relabel(_rules(spark, args.rules))
 
 
 @_command(*_TARGET, "--data")

@@ -53,20 +53,14 @@ _HANDED_OVER = {"opening_order": "bigint", "ever_signed_in": "boolean", "ever_qu
 
 def prepare_events(raw: DataFrame, site: Site = DEFAULT_SITE, scope: Sequence[str] = ()) -> DataFrame:
     """Flatten raw events, stitch user ids over all of them, keep the site's pages and fill order ids over those."""
-    return as_prepared(stitch_raw_events(raw, site, scope).where("on_site"))
+    return _as_prepared(stitch_raw_events(raw, site, scope).where("on_site"))
 
 
 def prepare_audience(
     raw: DataFrame, site: Site = DEFAULT_SITE, scope: Sequence[str] = (), params: Sequence[Param] = DECLARED_PARAMS
 ) -> DataFrame:
     """The rows of ``select_audience(prepare_events(raw))``, without the second stage's shuffle."""
-    return as_prepared(stitch_raw_events(raw, site, scope, params).where("in_audience"))
-
-
-def as_prepared(stitched: DataFrame) -> DataFrame:
-    """Give stitched events the columns of stage one, as far as their parameters were flattened."""
-    events = _with_identity(stitched)
-    return events.select(*[name for name in PREPARED_COLUMNS if name in events.columns])
+    return _as_prepared(stitch_raw_events(raw, site, scope, params).where("in_audience"))
 
 
 def stitch_raw_events(
@@ -126,6 +120,12 @@ def _with_identity(stitched: DataFrame) -> DataFrame:
     )
 
 
+def _as_prepared(stitched: DataFrame) -> DataFrame:
+    """Give stitched events the columns of stage one, as far as their parameters were flattened."""
+    events = _with_identity(stitched)
+    return events.select(*[name for name in PREPARED_COLUMNS if name in events.columns])
+
+
 def _timelines(events: DataFrame, keys: Sequence[str]) -> SortedGroups:
     return SortedGroups(events.where(has_key(keys)), keys, timeline_order("event_seq"))
 
@@ -152,7 +152,9 @@ def _filled_order(visitor: Sequence[str], order_id: Column) -> Column:
 
 
 def _stitch(flat: DataFrame, visitors: SortedGroups, site: Site, handovers: Sequence[DataFrame]) -> DataFrame:
-    events = _sliced(flat, visitors).withColumns({name: F.lit(None).cast(kind) for name, kind in _HANDED_OVER.items()})
+    blanks = {name: F.lit(None).cast(kind) for name, kind in _HANDED_OVER.items()}
+    events = _sliced(flat, visitors).withColumns({"is_event": F.lit(True), **blanks})
+    # The windows over sessions and over visitors both use this one shuffle.
     rows = classify_pages(stack([events, *handovers]).repartition(*visitors.keys, SLICE), site)
     in_slice = Window.partitionBy(*visitors.keys, SLICE)
     clicked = F.col("on_site") & is_diner_click(site)
@@ -166,8 +168,8 @@ def _stitch(flat: DataFrame, visitors: SortedGroups, site: Site, handovers: Sequ
         rows.withColumn("order_id_filled", _filled_order(visitors.keys, _on_site_order()))
         .withColumns({name: F.max(value).over(in_slice) for name, value in facts.items()})
         .withColumn("in_audience", (F.col("on_site") & is_diner_device(site) & _is_diner()).eqNullSafe(True))
-        .where(F.isnotnull("event_seq"))
-        .drop(SLICE, "clicked", "qualified", *_HANDED_OVER)
+        .where("is_event")
+        .drop(SLICE, "is_event", "clicked", "qualified", *_HANDED_OVER)
     )
 
 
@@ -180,22 +182,21 @@ def _session_slices(sliced: DataFrame, visitor: Sequence[str], order_id: Column,
     """Per slice of a session, its ``opening_order``: the last id of the slices before it, else the session's first."""
     session = [*visitor, "ga_session_id"]
     position = F.when(F.isnotnull("ga_session_id") & order_id.isNotNull(), F.struct(*timeline_order("event_seq")))
+    bounds = [F.min_by(order_id, position).alias("first_order"), F.max_by(order_id, position).alias("last_order")]
     opening = F.coalesce(
         F.last("last_order", ignorenulls=True).over(across_slices(session).rowsBetween(*EARLIER)),
         F.first("first_order", ignorenulls=True).over(across_slices(session).rowsBetween(*WHOLE)),
     )
     return (
         sliced.groupBy(*session, SLICE)
-        .agg(
-            F.min_by(order_id, position).alias("first_order"), F.max_by(order_id, position).alias("last_order"), *facts
-        )
+        .agg(*bounds, *facts)
         .withColumn("opening_order", opening)
         .drop("first_order", "last_order")
     )
 
 
 def _handovers(flat: DataFrame, visitors: SortedGroups, site: Site) -> list[DataFrame]:
-    """Rows without an ``event_seq`` that tell each slice of a large visitor what the other slices know."""
+    """Extra rows that tell each slice of a large visitor what the other slices know."""
     clicked = F.col("on_site") & is_diner_click(site)
     sessions = materialize(
         _session_slices(

@@ -16,9 +16,11 @@ from dinertrail.operators.labelling import ClickRule, label_clicks
 from dinertrail.operators.orders import collapse_copies, current_orders, with_current_outcomes
 from dinertrail.operators.quality import with_fault_reasons
 from dinertrail.operators.reshape import constant_table, stack
-from dinertrail.storage.loads import VersionedTable, publish
+from dinertrail.storage.loads import VersionedTable, in_partitions_of, publish
 from dinertrail.storage.warehouse import EVENT_DATE, Warehouse
 
+_MONTH = "event_month"
+
 
 def quarantine_events(raw: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Divide raw events, in one pass and one atomic write, between a ``valid`` and a ``quarantine`` subfolder.
@@ -64,23 +66,43 @@ class OrderBook:
         return self.current.replace(current_orders(orders, sessions, known))
 
 
-def merge_late_outcomes(events: DataFrame, sessions: DataFrame, table: VersionedTable) -> DataFrame:
-    """Store ``events`` with every order's latest outcome. Returns them, flagged if ``changed``."""
-    return table.replace(with_current_outcomes(events, sessions), notes=["changed"])
-
-
-def remove_copies(events: DataFrame, table: VersionedTable) -> DataFrame:
-    """Store one of each set of rows that differ only in ``row_id``. Returns them with their ``copies``."""
-    return table.replace(collapse_copies(events), notes=["copies"])
+class Repairs:
+    """Corrects stored events. The first repair copies ``events`` into ``folder``, and later ones build on that copy.
 
+    The copy is a versioned table divided by month, so that late outcomes, which concern recent orders, rewrite little.
+    """
 
-def relabel(events: DataFrame, rules: Iterable[ClickRule], table: VersionedTable) -> DataFrame:
-    """Store ``events`` with their clicks labelled by the current rules, and list the clicks whose label changed."""
-    labelled = label_clicks(events.withColumn("old_label", F.col("css_path_labeled")), rules).drop("rule_id")
-    label = F.when(is_click(), F.col("css_path_labeled")).otherwise(F.col("old_label"))
-    stored = table.replace(labelled.withColumn("css_path_labeled", label), notes=["old_label"])
-    changes = stored.select("row_id", "old_label", F.col("css_path_labeled").alias("new_label"))
-    return changes.where("NOT old_label <=> new_label")
+    def __init__(self, events: DataFrame, folder: str):
+        self._original = events
+        self._table = VersionedTable(events.sparkSession, folder, [_MONTH], rebalance=False)
+
+    def read(self) -> DataFrame:
+        """The events with all repairs so far."""
+        return self._table.read() if self._table.exists() else self._original
+
+    def merge_late_outcomes(self, sessions: DataFrame) -> DataFrame:
+        """Give events their order's latest outcome. Returns the rows that this wrote, flagged if ``changed``."""
+        if not self._table.has_partitions():
+            return self._store(with_current_outcomes(self.read(), sessions), "changed")
+        stored = self._table.read(with_notes=[_MONTH])
+        affected = in_partitions_of(with_current_outcomes(stored, sessions).where("changed"), stored, _MONTH)
+        return self._store(with_current_outcomes(affected, sessions), "changed", keep_other_months=True)
+
+    def remove_copies(self) -> DataFrame:
+        """Keep one of each set of rows that differ only in ``row_id``. Returns them with their ``copies``."""
+        return self._store(collapse_copies(self.read()), "copies")
+
+    def relabel(self, rules: Iterable[ClickRule]) -> DataFrame:
+        """Label the clicks by the current rules, and list those whose label changed."""
+        labelled = label_clicks(self.read().withColumn("old_label", F.col("css_path_labeled")), rules).drop("rule_id")
+        label = F.when(is_click(), F.col("css_path_labeled")).otherwise(F.col("old_label"))
+        stored = self._store(labelled.withColumn("css_path_labeled", label), "old_label")
+        changes = stored.select("row_id", "old_label", F.col("css_path_labeled").alias("new_label"))
+        return changes.where("NOT old_label <=> new_label")
+
+    def _store(self, events: DataFrame, note: str, keep_other_months: bool = False) -> DataFrame:
+        by_month = events.withColumn(_MONTH, F.trunc(utc_date("datetime"), "month"))
+        return self._table.replace(by_month, [note, _MONTH], keep_other_months).drop(_MONTH)
 
 
 def monthly_load_id() -> Column:

@@ -17,7 +17,7 @@ from dinertrail.plans.staged_load import StagedLoad
 from dinertrail.schemas import ENRICHED_EVENT, WAREHOUSE_EVENTS
 from dinertrail.sources.tables import read_table
 from dinertrail.sources.typed_csv import export_csv, read_csv
-from dinertrail.storage.loads import VersionedTable, publish
+from dinertrail.storage.loads import publish
 from dinertrail.storage.scratch import fresh_folder
 from dinertrail.storage.warehouse import EVENT_DATE, Warehouse
 
@@ -34,8 +34,8 @@ def _listings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
     return read_table(spark, data_dir, "order_status"), read_table(spark, data_dir, "order_sessions")
 
 
-def _new_table(spark: SparkSession, purpose: str) -> VersionedTable:
-    return VersionedTable(spark, fresh_folder(spark, purpose))
+def _repairs(spark: SparkSession, data_dir: str) -> maintenance.Repairs:
+    return maintenance.Repairs(_events(spark, data_dir), fresh_folder(spark, "repaired"))
 
 
 def prepare_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,21 +107,19 @@ def upsert_order_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_late_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every stored event after the latest session extracts are merged in."""
-    sessions = read_table(spark, data_dir, "order_sessions")
-    merged = maintenance.merge_late_outcomes(_events(spark, data_dir), sessions, _new_table(spark, "merged"))
+    merged = _repairs(spark, data_dir).merge_late_outcomes(read_table(spark, data_dir, "order_sessions"))
     return merged.select("row_id", "order_id", "session_status", "customer_count", "changed")
 
 
 def dedupe_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse rows that survive the removal of copies, and how many each stood for."""
-    kept = maintenance.remove_copies(_events(spark, data_dir), _new_table(spark, "deduplicated"))
+    kept = _repairs(spark, data_dir).remove_copies()
     return kept.select("row_id", "datetime", "event_name", VISITOR, "order_id", "copies")
 
 
 def relabel_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored clicks whose label changes under the current rules."""
-    rules = read_rules(read_table(spark, data_dir, "click_rules"))
-    return maintenance.relabel(_events(spark, data_dir), rules, _new_table(spark, "relabelled"))
+    return _repairs(spark, data_dir).relabel(read_rules(read_table(spark, data_dir, "click_rules")))
 
 
 def warehouse_append(spark: SparkSession, data_dir: str) -> DataFrame:

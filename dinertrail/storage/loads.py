@@ -28,6 +28,12 @@ def numbered(number: int) -> str:
     return f"{number:010d}"
 
 
+def in_partitions_of(batch: DataFrame, stored: DataFrame, column: str) -> DataFrame:
+    """Prune a stored table to the partitions that a batch falls into. ``column`` must have few distinct values."""
+    values = [value for (value,) in batch.select(column).distinct().collect()]
+    return stored.where(F.col(column).isin(values) | (F.isnull(column) & F.lit(None in values)))
+
+
 def _check_id(load_id: str) -> None:
     if not re.fullmatch(r"[A-Za-z0-9_.-]+", load_id):
         raise ValueError(f"a load id may hold only letters, digits, '_', '.' and '-', unlike {load_id!r}")
@@ -98,12 +104,18 @@ class LoadFolder:
         """The names of a load's partition folders, such as ``event_date=2024-02-01``."""
         return [name for name in self.folder.names(f"{LOAD_ID}={load_id}") if "=" in name]
 
-    def read(self, load_ids: Sequence[str]) -> DataFrame:
-        """The rows of these loads, with a ``load_id`` column, under the schema of the last one."""
+    def read(self, load_ids: Sequence[str], latest_partitions: bool = False) -> DataFrame:
+        """The rows of these loads, with a ``load_id`` column, under the schema of the last one.
+
+        With ``latest_partitions``, each partition is read only from the last of the loads that has it.
+        """
         if not load_ids:
             raise FileNotFoundError(f"nothing has been stored in {self.folder.path}")
         schema = self.schema(load_ids[-1]).add(LOAD_ID, "string")
         paths = [self.folder.child(f"{LOAD_ID}={load_id}") for load_id in load_ids]
+        if latest_partitions:
+            owners = {name: path for load_id, path in zip(load_ids, paths) for name in self.partitions(load_id)}
+            paths = [f"{path}/{name}" for name, path in owners.items()] or paths
         return self.spark.read.schema(schema).load(paths, "parquet", basePath=self.folder.path).to(schema.toNullable())
 
     def read_attachments(self, name: str, schema: str, load_ids: Sequence[str]) -> DataFrame | None:
@@ -114,9 +126,10 @@ class LoadFolder:
 
 
 class VersionedTable:
-    """A table that is replaced whole. Until a new version is complete, readers get the previous one."""
+    """A table that is replaced whole or by partition. Until a new version is complete, readers get the previous one."""
 
-    _NOTE = "note"
+    # Marks in the columns' metadata: a note, and a partition column of a version that has only some partitions.
+    _NOTE, _PARTIAL = "note", "partial"
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), rebalance: bool = True):
         self._versions = LoadFolder(spark, path, partition_by, rebalance)
@@ -125,23 +138,41 @@ class VersionedTable:
         """Whether any version is complete."""
         return bool(self._versions.load_ids())
 
-    def replace(self, rows: DataFrame, notes: Sequence[str] = ()) -> DataFrame:
+    def has_partitions(self) -> bool:
+        """Whether the table is stored in partitions, so that ``replace`` can keep some of them."""
+        return any(self._versions.partitions(version) for version in self._live_versions())
+
+    def replace(self, rows: DataFrame, notes: Sequence[str] = (), keep_other_partitions: bool = False) -> DataFrame:
         """Store ``rows``, which may derive from the current version, as the next one, and read them back.
 
         Args:
-            notes: Columns that say what this change did to a row. They are stored and returned, but ``read`` leaves
-                them out, so the table keeps its shape.
+            notes: Columns that only serve this change, such as what it did to a row. They are stored and returned,
+                but ``read`` leaves them out, so the table keeps its shape.
+            keep_other_partitions: Leave the partitions in which ``rows`` has no row as they are.
         """
-        for name in notes:
-            rows = rows.withMetadata(name, {self._NOTE: True})
+        partial = self._versions.partition_by if keep_other_partitions else []
+        if keep_other_partitions and not (partial and self.has_partitions()):
+            raise ValueError(f"the table in {self._versions.folder.path} has no partitions to keep")
+        for name in {*notes, *self._versions.partition_by}:
+            rows = rows.withMetadata(name, {self._NOTE: name in notes, self._PARTIAL: name in partial})
         version = self._versions.next_id()
         self._versions.commit(rows, version)
         return self._versions.read([version]).drop(LOAD_ID)
 
-    def read(self) -> DataFrame:
-        """The latest complete version."""
-        rows = self._versions.read(self._versions.load_ids()[-1:])
-        return rows.drop(LOAD_ID, *[field.name for field in rows.schema if field.metadata.get(self._NOTE)])
+    def read(self, with_notes: Sequence[str] = ()) -> DataFrame:
+        """The table as of the latest complete version."""
+        versions = self._live_versions()
+        rows = self._versions.read(versions, latest_partitions=len(versions) > 1)
+        notes = {field.name for field in self._versions.schema(versions[-1]) if field.metadata.get(self._NOTE)}
+        return rows.drop(LOAD_ID, *notes.difference(with_notes))
+
+    def _live_versions(self) -> list[str]:
+        """The last version that replaced the whole table, and all after it."""
+        versions = self._versions.load_ids()
+        start = len(versions) - 1
+        while start > 0 and any(field.metadata.get(self._PARTIAL) for field in self._versions.schema(versions[start])):
+            start -= 1
+        return versions[start:]
 
 
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

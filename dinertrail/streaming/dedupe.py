@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from dinertrail.functions.ids import event_fingerprint
 from dinertrail.functions.times import utc_date, week_start
 from dinertrail.schemas import EVENT
-from dinertrail.storage.loads import LoadFolder, numbered
-from dinertrail.streaming.runner import StreamJob, in_partitions_of
+from dinertrail.storage.loads import LoadFolder, in_partitions_of, numbered
+from dinertrail.streaming.runner import StreamJob
 
 
 class DistinctEvents(StreamJob):

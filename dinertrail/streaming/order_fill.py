@@ -10,9 +10,9 @@ from dinertrail.operators.flatten import declared, flatten_params
 from dinertrail.operators.reshape import stack
 from dinertrail.operators.skew import keep_groups_in
 from dinertrail.operators.stitching import fill_order_ids
-from dinertrail.storage.loads import KeyedTable
+from dinertrail.storage.loads import KeyedTable, in_partitions_of
 from dinertrail.storage.scratch import materialize
-from dinertrail.streaming.runner import StreamJob, in_partitions_of
+from dinertrail.streaming.runner import StreamJob
 
 _SESSION = [VISITOR, "ga_session_id"]
 

@@ -10,25 +10,18 @@ from __future__ import annotations
 import abc
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from dinertrail.storage.scratch import intermediates_released
 
 
-def arriving_files(
-    spark: SparkSession, folder: str, schema: T.StructType, file_format: str = "parquet", files_per_batch: int = 10_000
-) -> DataFrame:
-    """The files that appear in ``folder``, at any depth, as a stream with a declared schema."""
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-    return reader.load(folder, file_format, schema)
+def arriving_files(spark: SparkSession, folder: str, schema: T.StructType, file_format: str = "parquet") -> DataFrame:
+    """The files that appear in ``folder``, at any depth, as a stream with a declared schema.
 
-
-def in_partitions_of(batch: DataFrame, stored: DataFrame, column: str) -> DataFrame:
-    """Prune a stored table to the partitions that a batch falls into. ``column`` must have few distinct values."""
-    values = [value for (value,) in batch.select(column).distinct().collect()]
-    return stored.where(F.col(column).isin(values) | (F.isnull(column) & F.lit(None in values)))
+    A batch takes all that have arrived, so the files of an export that is delivered as one folder stay together.
+    """
+    return spark.readStream.load(folder, file_format, schema, recursiveFileLookup=True)
 
 
 class StreamJob(abc.ABC):

@@ -22,10 +22,11 @@ def start_spark(folder: Path) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.warehouse.dir": str(folder / "catalog"),
-        "spark.checkpoint.dir": str(folder / "shared"),
     }
     spark = build_session("local[*]", settings)
     spark.sparkContext.setLogLevel("ERROR")
+    if not spark.conf.get("spark.checkpoint.dir", None):
+        spark.sparkContext.setCheckpointDir(str(folder / "shared"))
     return spark
 
 

@@ -24,7 +24,7 @@ from tests.bucket_files import (
     write_files,
 )
 from tests.builders import RULES, order_listings, raw_event, raw_events, session_listings, stored_event, stored_events
-from tests.support import assert_rows, failing, records, sql_records, tuples
+from tests.support import assert_rows, column, failing, records, sql_records, tuples
 
 
 @pytest.fixture
@@ -151,22 +151,34 @@ def test_order_book_ignores_arrival_order_and_repeats(spark, messy_dir, tmp_path
 
 def test_repairs_keep_the_tables_shape_and_find_nothing_the_second_time(spark, messy_dir, tmp_path):
     events, sessions = (read_table(spark, messy_dir, name) for name in ("warehouse_events", "order_sessions"))
-    table = VersionedTable(spark, str(tmp_path))
-    assert not maintenance.merge_late_outcomes(events, sessions, table).where("changed").isEmpty()
-    assert maintenance.merge_late_outcomes(table.read(), sessions, table).where("changed").isEmpty()
-    assert_rows(
-        table.read().drop("session_status", "customer_count"), tuples(events.drop("session_status", "customer_count"))
-    )
-    assert not maintenance.remove_copies(table.read(), table).where("copies > 1").isEmpty()
-    assert maintenance.remove_copies(table.read(), table).where("copies > 1").isEmpty()
-    assert table.read().dtypes == events.dtypes
+    repairs, outcome = maintenance.Repairs(events, str(tmp_path)), ("session_status", "customer_count")
+    assert not repairs.merge_late_outcomes(sessions).where("changed").isEmpty()
+    assert repairs.merge_late_outcomes(sessions).where("changed").isEmpty()
+    assert_rows(repairs.read().drop(*outcome), tuples(events.drop(*outcome)))
+    assert not repairs.remove_copies().where("copies > 1").isEmpty()
+    assert repairs.remove_copies().where("copies > 1").isEmpty()
+    assert repairs.read().dtypes == events.dtypes
+
+
+def test_a_late_outcome_rewrites_only_its_months_and_a_failed_merge_changes_nothing(spark, tmp_path):
+    orders = [(1, 0), (2, 40 * 86_400), (3, 41 * 86_400), (2, None)]
+    events = stored_events(spark, *[stored_event(order_id=order, second=second) for order, second in orders])
+    repairs = maintenance.Repairs(events, str(tmp_path))
+    repairs.merge_late_outcomes(session_listings(spark, {"order_id": 1, "session_status": "Success"}))
+    late = session_listings(spark, {"order_id": 2, "session_status": "Failed"})
+    with pytest.raises(Exception, match="made-up failure"):
+        repairs.merge_late_outcomes(late.where("assert_true(order_id < 0, 'made-up failure') IS NULL"))
+    assert column(repairs.read(), "session_status", "row_id") == ["Success", None, None, None]
+    assert_rows(repairs.merge_late_outcomes(late).select("row_id", "changed"), [(1, True), (2, False), (3, True)])
+    stored = VersionedTable(spark, str(tmp_path)).read()
+    assert column(stored, "session_status", "row_id") == ["Success", "Failed", None, "Failed"]
 
 
 def test_relabelling_touches_only_clicks(spark, tmp_path):
     rows = [stored_event(name, label="old", css_path="menus||a") for name in ("Click", "click", None)]
-    table, rule = VersionedTable(spark, str(tmp_path)), ClickRule(1, "starts", "menus", "path", "contains", "", "new")
-    assert_rows(maintenance.relabel(stored_events(spark, *rows), [rule], table), [(0, "old", "new")])
-    assert_rows(table.read(), tuples(stored_events(spark, {**rows[0], "css_path_labeled": "new"}, *rows[1:])))
+    repairs = maintenance.Repairs(stored_events(spark, *rows), str(tmp_path))
+    assert_rows(repairs.relabel([ClickRule(1, "starts", "menus", "path", "contains", "", "new")]), [(0, "old", "new")])
+    assert_rows(repairs.read(), tuples(stored_events(spark, {**rows[0], "css_path_labeled": "new"}, *rows[1:])))
 
 
 def test_transition_study_writes_its_tables_and_agrees_with_them(spark, data_dir, tmp_path):

@@ -95,7 +95,8 @@ def test_quick_profile(spark, data_dir):
             assert median is None
 
 
-def test_sketches_stay_accurate_once_they_are_full(spark):
+def test_sketches_stay_accurate_once_they_are_full(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "TASKS_PER_MERGE", 5)
     count, base = 2_000_000, 2**60
     ((*_, distinct, median),) = tuples(sketches.quick_profile(spark.range(base + 1, base + 2 * count, 2, 16)))
     assert distinct == pytest.approx(count, rel=0.03)

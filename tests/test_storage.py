@@ -104,7 +104,7 @@ def test_intermediates_lie_in_the_shared_folder_until_released(spark):
     kept = materialize(spark.range(2))
     with intermediates_released():
         path = Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)
-        assert path.is_relative_to(spark.conf.get("spark.checkpoint.dir")) and path.exists()
+        assert path.is_relative_to(urlparse(shared_folder(spark)).path) and path.exists()
     assert not path.exists() and sorted(tuples(kept)) == [(0,), (1,)]
 
 
@@ -113,3 +113,5 @@ def test_a_cluster_must_name_its_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session)
+    session.conf["spark.checkpoint.dir"] = "hdfs://cluster/shared/"
+    assert shared_folder(session) == "hdfs://cluster/shared"
