@@ -52,6 +52,7 @@ def frequent_click_sequences(events: DataFrame, min_share: float = 0.05) -> Data
     spans = clicks.groupBy("order_id", "succeeded", "label").agg(
         F.min("place").alias("first"), F.max("place").alias("last")
     )
+    # An order's list has one entry per frequent label, however many clicks the order has.
     orders = materialize(
         keep_groups_in(spans, frequent(spans, ["label"]), ["label"], ["order_id"])
         .groupBy("order_id")

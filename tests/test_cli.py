@@ -12,7 +12,7 @@ from dinertrail.storage.loads import VersionedTable
 from dinertrail.storage.scratch import unique_name
 from dinertrail.storage.warehouse import Warehouse
 from dinertrail.streaming.visits import Visits
-from tests.bucket_files import EXTRACTS, export, write_files
+from tests.bucket_files import ALL_FILES, EXTRACTS, export, write_files
 from tests.builders import DAY, RULES, START, at, raw_event, raw_events, write_tables
 from tests.support import assert_rows
 
@@ -67,6 +67,27 @@ def test_an_imported_csv_is_repaired_step_by_step(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize(
+    ("command", "written"),
+    [
+        ("manifest --bucket {bucket} --out {out}", "load_id=*/*.parquet"),
+        ("load-inferred --bucket {bucket} --out {out}", "load_id=*/*.parquet"),
+        ("load-backup --bucket {bucket} --warehouse {out} --dataset backup", "backup/events/load_id=*/*/*.parquet"),
+        ("load-staged --data {data} --out {out}", "enriched/load_id=*/*.parquet"),
+        ("validate --data {data} --out {out}", "load_id=*/verdict=quarantine/*.parquet"),
+        ("merge-orders --data {data} --out {out}", "current/load_id=*/*.parquet"),
+        ("repair-outcomes --data {data} --out {out}", "load_id=*/event_month=2024-02-01/*.parquet"),
+        ("export-clean --data {data} --out {out}", "export_*/*.csv"),
+        ("scrolling-study --data {data} --out {out} --length 3 --label dish", "load_id=*/*.parquet"),
+        ("refresh-dashboard --data {data} --out {out}", "load_id=*/*.parquet"),
+    ],
+)
+def test_a_command_writes_where_it_is_told(spark, messy_dir, tmp_path, command, written):
+    places = {"bucket": write_files(tmp_path / "bucket", ALL_FILES), "data": messy_dir, "out": tmp_path / "out"}
+    main([word.format(**places) for word in command.split()])
+    assert list(places["out"].glob(written))
+
+
 def test_a_stream_stops_when_it_has_caught_up(spark, tmp_path):
     raw_events(spark, raw_event(), raw_event(second=9_000)).write.parquet(str(tmp_path / "inbox"))
     main(["stream", "visits", "--inbox", str(tmp_path / "inbox"), "--out", str(tmp_path / "job")])
