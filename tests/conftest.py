@@ -4,10 +4,8 @@ import os
 
 import pytest
 
-from dinertrail.analysis import journeys
-from dinertrail.operators import ordering, skew
 from tests.builders import messy_tables, write_tables
-from tests.support import start_spark
+from tests.support import lower_group_limits, start_spark
 
 
 @pytest.fixture(scope="session")
@@ -36,13 +34,7 @@ def data_dir(request, data_root, messy_dir) -> str:
 
 @pytest.fixture
 def split_small_groups(monkeypatch):
-    """Salt and slice groups of a few rows, so that small inputs take the paths meant for huge groups."""
-    monkeypatch.setattr(skew, "ROWS_PER_SALT", 3)
-    monkeypatch.setattr(skew, "MAX_SALTED_GROUPS", 5)
-    monkeypatch.setattr(ordering, "MIN_ROWS_TO_SLICE", 0)
-    monkeypatch.setattr(ordering, "MIN_ROWS_PER_SLICE", 2)
-    monkeypatch.setattr(ordering, "SLICES_PER_PARTITION", 40)
-    monkeypatch.setattr(journeys, "STEPS_PER_PIECE", 3)
+    lower_group_limits(monkeypatch)
 
 
 @pytest.fixture

@@ -9,8 +9,11 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from dinertrail.analysis import journeys
+from dinertrail.operators import ordering, skew
 from dinertrail.plain_sql import plain_sql
 from dinertrail.session import build_session
 
@@ -30,6 +33,16 @@ def start_spark(folder: Path) -> SparkSession:
     return spark
 
 
+def lower_group_limits(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Salt and slice groups of a few rows, so that small inputs take the paths meant for huge groups."""
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 3)
+    monkeypatch.setattr(skew, "MAX_SALTED_GROUPS", 5)
+    monkeypatch.setattr(ordering, "MIN_ROWS_TO_SLICE", 0)
+    monkeypatch.setattr(ordering, "MIN_ROWS_PER_SLICE", 2)
+    monkeypatch.setattr(ordering, "SLICES_PER_PARTITION", 40)
+    monkeypatch.setattr(journeys, "STEPS_PER_PIECE", 3)
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
@@ -68,7 +81,7 @@ def _same(left, right) -> bool:
     return left == right
 
 
-def assert_rows(actual: DataFrame, expected: Iterable[Sequence]) -> None:
+def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence]) -> None:
     """The frame holds exactly these rows, in any order."""
     found, wanted = sorted(tuples(actual), key=_sort_key), sorted(expected, key=_sort_key)
     for found_row, wanted_row in zip(found, wanted):
@@ -80,9 +93,9 @@ def sql_records(data_dir: str, name: str) -> list[dict]:
     return records(connect(data_dir).sql(plain_sql(name)).to_arrow_table())
 
 
-def assert_matches_sql(actual: DataFrame, connection: duckdb.DuckDBPyConnection, statement: str) -> None:
+def assert_matches_sql(actual: pa.Table, connection: duckdb.DuckDBPyConnection, statement: str) -> None:
     expected = connection.sql(statement).to_arrow_table()
-    assert actual.columns == expected.column_names, f"{actual.columns} != {expected.column_names}"
+    assert actual.column_names == expected.column_names, f"{actual.column_names} != {expected.column_names}"
     assert_rows(actual, tuples(expected))
 
 

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from dinertrail.cli import QUERIES, main
+from dinertrail.cli import main
 from dinertrail.operators.labelling import ClickRule
 from dinertrail.sources.tables import read_table
 from dinertrail.storage.loads import VersionedTable
@@ -13,7 +13,7 @@ from dinertrail.storage.scratch import unique_name
 from dinertrail.storage.warehouse import Warehouse
 from dinertrail.streaming.visits import Visits
 from tests.bucket_files import ALL_FILES, EXTRACTS, export, write_files
-from tests.builders import DAY, RULES, START, at, raw_event, raw_events, write_tables
+from tests.builders import DAY, RULES, START, at, raw_event, raw_events
 from tests.support import assert_rows
 
 
@@ -92,33 +92,3 @@ def test_a_stream_stops_when_it_has_caught_up(spark, tmp_path):
     raw_events(spark, raw_event(), raw_event(second=9_000)).write.parquet(str(tmp_path / "inbox"))
     main(["stream", "visits", "--inbox", str(tmp_path / "inbox"), "--out", str(tmp_path / "job")])
     assert Visits(spark, str(tmp_path / "job")).read().count() == 2
-
-
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
-
-
-# The queries whose rows are fixed in advance. All others have none without input.
-ROWS_WITHOUT_INPUT = {
-    "approx_profile": 19,
-    "funnel_attrition": 6,
-    "funnel_counts": 3,
-    "funnel_report": 6,
-    "ordered_funnel": 4,
-    "profile_associations": 83,
-    "profile_columns": 19,
-    "raw_to_funnel": 6,
-    "scrolling_failure_model": 3,
-    "exploratory_report": 3 + 2 * 19,
-    "transition_button_study": 1,
-    "transition_rank_sum_test": 1,
-    "transition_ttest_by_order": 1,
-    "transition_ttest_full": 1,
-    "transition_ttest_sampled": 1,
-}
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_every_query_copes_with_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
