@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from dinertrail.config import FUNNEL_OUTCOMES, FUNNEL_STEPS, PAYMENT_PAGE, SCAN, VISITOR
 from dinertrail.functions.clicks import merged_label
-from dinertrail.functions.pages import funnel_step, is_scan, step_number
+from dinertrail.functions.pages import funnel_page, funnel_step, is_scan, step_number
 from dinertrail.functions.times import timeline_order
-from dinertrail.operators.cleaning import clean, known_diners
+from dinertrail.operators.cleaning import known_diners
 from dinertrail.operators.ranking import top_rows
 from dinertrail.operators.reshape import constant_table, stack
-from dinertrail.operators.skew import look_up
+from dinertrail.operators.skew import keep_groups_with, look_up
 from dinertrail.storage.scratch import materialize
 
 FUNNEL_LINES = (*FUNNEL_STEPS, *FUNNEL_OUTCOMES)
@@ -34,16 +34,17 @@ def _event_progress(position: str, outcome: Column) -> list[Column]:
 
 
 def merge_progress(progress: DataFrame, *also_by: str) -> DataFrame:
-    """Reduce rows of progress to one per visitor."""
+    """Reduce rows of progress to one per visitor, and per value of any further columns."""
     return progress.groupBy(VISITOR, *also_by).agg(
         F.bool_or("scanned").alias("scanned"), F.bit_or("reached").alias("reached"), F.max("ending").alias("ending")
     )
 
 
-def visitor_progress(events: DataFrame) -> DataFrame:
+def visitor_progress(events: DataFrame, *also_by: str) -> DataFrame:
     """What the funnel needs to know of each visitor. Progress over separate sets of events can be merged."""
     diners = known_diners(events).where(F.isnotnull(VISITOR))
-    return merge_progress(diners.select(VISITOR, *_event_progress("row_id", F.col("session_status"))))
+    steps = diners.select(VISITOR, *also_by, *_event_progress("row_id", F.col("session_status")))
+    return merge_progress(steps, *also_by)
 
 
 def audience_progress(audience: DataFrame, orders: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -87,14 +88,15 @@ def funnel_report(events: DataFrame) -> DataFrame:
 
 def funnel_counts(events: DataFrame) -> DataFrame:
     """The funnel over every page there is, and over every outcome with which a visitor stopped at payment."""
+    on_pages = events.withColumns({"process": funnel_page(F.col("uri")), "is_scan": is_scan()})
+    per_page = materialize(visitor_progress(on_pages, "process", "is_scan"))
     pages = (
-        clean(events)
-        .where(F.col("uri") != SCAN)
-        .groupBy(F.col("uri").alias("process"))
-        .agg(F.count_distinct(F.when(~is_scan(), F.col(VISITOR))).alias("counts"))
+        keep_groups_with(per_page, [VISITOR], F.col("is_scan"), ["process"])
+        .where(F.col("process") != SCAN)
+        .select("process", F.when(F.col("is_scan"), 0).otherwise(1).alias("counts"))
     )
     scans_and_outcomes = (
-        visitor_progress(events)
+        merge_progress(per_page)
         .where("scanned")
         .select(F.explode(F.array(F.lit(SCAN), _outcome())).alias("process"), F.lit(1).alias("counts"))
         .where(F.isnotnull("process"))

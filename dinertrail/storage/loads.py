@@ -160,7 +160,7 @@ class VersionedTable:
         return self._versions.read([version]).drop(LOAD_ID)
 
     def read(self, with_notes: Sequence[str] = ()) -> DataFrame:
-        """The table as of the latest complete version."""
+        """The table as of the latest complete version, without its notes except for those in ``with_notes``."""
         versions = self._live_versions()
         rows = self._versions.read(versions, latest_partitions=len(versions) > 1)
         notes = {field.name for field in self._versions.schema(versions[-1]) if field.metadata.get(self._NOTE)}

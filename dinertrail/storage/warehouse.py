@@ -96,7 +96,8 @@ class Warehouse:
         """Append a backlog as separate loads, reading it once. Returns the ids of those that were new."""
         self.create(events.schema)
         self._in_catalog = False
-        added = self.loads.commit_each(events.withColumns({EVENT_DATE: utc_date("datetime"), LOAD_ID: load_id}))
+        named = F.coalesce(load_id, F.raise_error("every event needs a load id"))
+        added = self.loads.commit_each(events.withColumns({EVENT_DATE: utc_date("datetime"), LOAD_ID: named}))
         for name in added:
             self._add_partitions(name)
         self._in_catalog = True
