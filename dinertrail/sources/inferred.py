@@ -23,16 +23,21 @@ _HEADER = "header"
 _LEDGER = "exports"
 _LEDGER_SCHEMA = "object_path string, sha256 string, error string"
 
+# Number types, each wider than the one before.
+_LONG, _LONGER, _FRACTIONAL = _NUMBERS = (T.LongType(), T.DecimalType(38, 0), T.DoubleType())
+
 
 def _storable(detected: T.DataType) -> T.DataType | None:
     """The type under which to store values of a detected type; None if no value was ever seen."""
     match detected:
         case T.NullType():
             return None
-        case T.DecimalType(scale=0) | T.VariantType():
+        case T.VariantType():
             return T.StringType()
+        case T.DecimalType(scale=0):
+            return _LONG if detected.precision <= 18 else _LONGER
         case T.DecimalType():
-            return T.DoubleType()
+            return _FRACTIONAL
         case T.ArrayType():
             return T.ArrayType(_storable(detected.elementType) or T.StringType())
         case T.StructType():
@@ -51,8 +56,8 @@ def widest(left: T.DataType, right: T.DataType) -> T.DataType:
     """A type that holds the values of both. Text, with JSON for nested values, is the last resort."""
     if left == right:
         return left
-    if {left, right} == {T.LongType(), T.DoubleType()}:
-        return T.DoubleType()
+    if left in _NUMBERS and right in _NUMBERS:
+        return max(left, right, key=_NUMBERS.index)
     if isinstance(left, T.ArrayType) and isinstance(right, T.ArrayType):
         return T.ArrayType(widest(left.elementType, right.elementType))
     if isinstance(left, T.StructType) and isinstance(right, T.StructType):
@@ -71,8 +76,7 @@ def detect_types(rows: DataFrame) -> dict[str, T.DataType]:
     with their digits as text is read as numbers throughout.
     """
     text = F.col("cell").cast("string")
-    kind = F.schema_of_variant("cell")
-    is_whole = F.when(kind == "STRING", whole_number(text).cast("string").eqNullSafe(text)).otherwise(kind == "BIGINT")
+    is_whole = whole_number(text).cast("string").eqNullSafe(text)
     found = (
         rows.select(F.inline(F.arrays_zip("columns", "cells")).alias(_HEADER, "cell"))
         .where(F.isnotnull(_HEADER) & F.isnotnull("cell") & ~F.is_variant_null("cell"))
@@ -85,7 +89,7 @@ def detect_types(rows: DataFrame) -> dict[str, T.DataType]:
         raise ValueError(f"the exports have over {MAX_DISCOVERED_COLUMNS} different columns")
     types = {}
     for header, shape, all_whole in sorted(found):
-        shape = "BIGINT" if shape == "VARIANT" and all_whole else shape.replace("OBJECT<", "STRUCT<")
+        shape = "BIGINT" if all_whole and shape != "STRING" else shape.replace("OBJECT<", "STRUCT<")
         types[header] = _storable(T.DataType.fromDDL(shape))
     return types
 
@@ -124,12 +128,14 @@ class EvolvingTable:
     def load(self, files: DataFrame) -> None:
         """Append the rows of the exports that the table has not seen before."""
         parsed = materialize(one_row_each(parse_exports(files, "variant")))
-        ledger = parsed.where("opens_file").select("object_path", "sha256", "error")
+        ledger = given = parsed.where("opens_file").select("object_path", "sha256", "error")
         if (seen := self.files()) is not None:
-            ledger = ledger.join(seen, ["object_path", "sha256"], "left_anti")
-            if ledger.isEmpty():
+            ledger = given.join(seen, ["object_path", "sha256"], "left_anti")
+            new_files = ledger.count()
+            if not new_files:
                 return
-            parsed = keep_groups_in(parsed, ledger, ["object_path"], ["row_no"])
+            if new_files < given.count():
+                parsed = keep_groups_in(parsed, ledger, ["object_path"], ["row_no"])
         rows = parsed.where(F.isnotnull("row_no"))
         types = detect_types(rows)
         names = self._column_names(list(types))

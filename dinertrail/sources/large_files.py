@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+# A large export's digest is made from those of its pieces. Change this only while no stored export is in an inbox.
 PIECE_BYTES = 16 * 2**20
 
 

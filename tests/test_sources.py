@@ -161,3 +161,17 @@ def test_an_undeclared_table_gains_columns_and_widens_types(spark, tmp_path):
     )
     assert_rows(table.files().where("error IS NOT NULL").select("object_path"), [("one/broken.json",)])
     assert_rows(table.describe().where("column_name = 'later'"), [(10, "later", "boolean", 1, 1, 1)])
+
+
+@pytest.mark.usefixtures("either_way")
+def test_undeclared_numbers_stay_numbers_however_they_are_written(spark, tmp_path):
+    first = {"columns": ["count", "huge", "nested"], "data": [[5, 10**25, {"x": 12.0}], [7.0, 1, {"x": 3.0}]]}
+    second = {"columns": ["huge", "nested"], "data": [[2, {"x": 0.5}]]}
+    files = {"one/a.json": json.dumps(first), "two/b.json": json.dumps(second)}
+    bucket = Bucket(spark, write_files(tmp_path / "bucket", files))
+    table = EvolvingTable(spark, str(tmp_path / "table"))
+    for folder in ("one/", "two/"):
+        table.load(bucket.files([folder]))
+    stored = table.read().select("count", "huge", "nested.x")
+    assert [kind for _, kind in stored.dtypes] == ["bigint", "decimal(38,0)", "double"]
+    assert_rows(stored, [(5, 10**25, 12.0), (7, 1, 3.0), (None, 2, 0.5)])
