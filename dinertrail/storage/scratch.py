@@ -6,8 +6,8 @@ import contextlib
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextvars import ContextVar
+from collections.abc import Callable, Iterator
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,3 +65,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = folders[application].child(unique_name("rows"))
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_outcome(compute: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize(compute())``, and then remove what ``compute`` materialized on its way there."""
+    outside = copy_context()
+    with intermediates_released():
+        return outside.run(materialize, compute())
