@@ -2,7 +2,8 @@
 
 Rare states are eliminated exactly, many at a time: a move into one is replaced by the moves out of it (Grassmann,
 Taksar and Heyman, Operations Research 33, 1985). The busy states that remain form a small linear system, and its
-solution is substituted back. No limit is put on the length of a walk.
+solution is substituted back. If too many remain for that, a Krylov method solves their system where it lies. No limit
+is put on the length of a walk.
 
 Tables of moves have the columns ``source``, ``target`` (null where the walk ends), ``weight`` and ``wins``, the
 part of the weight that ends well. From every state it must be possible to reach an end.
@@ -10,12 +11,13 @@ part of the weight that ends well. From every state it must be possible to reach
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import itertools
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinertrail.operators.skew import look_up, salted_join, summarise
@@ -28,7 +30,10 @@ DENSE_STATES = 2_000
 MAX_NEW_MOVES = 256
 
 _MIN_PROGRESS = 0.02
-_TOLERANCE = 1e-10
+_TOLERANCE = 1e-13
+
+# The Krylov method starts afresh from its solution so far once each state carries this many directions.
+_MAX_DIRECTIONS = 100
 
 
 def win_probabilities(moves: DataFrame, dense_states: int = DENSE_STATES) -> DataFrame:
@@ -51,7 +56,7 @@ def win_probabilities(moves: DataFrame, dense_states: int = DENSE_STATES) -> Dat
         known = _solve_by_iteration(moves)
     for exits in reversed(eliminated):
         known = materialize(known)
-        known = known.unionByName(_one_step(exits, known, probability="wins"))
+        known = known.unionByName(_one_step(exits, known))
     return known
 
 
@@ -112,22 +117,52 @@ def _bypass(moves: DataFrame, exits: DataFrame) -> DataFrame:
     )
 
 
-def _one_step(shares: DataFrame, known: DataFrame, **on_ending: str) -> DataFrame:
-    """Average each column of ``known`` over a state's moves. A move that ends the walk adds the named column."""
-    averages = [
-        F.sum(F.when(F.isnull("target"), F.col(ending)).otherwise(F.col("weight") * F.col(name))).alias(name)
-        for name, ending in on_ending.items()
-    ]
-    return _attach(shares, "target", known).groupBy("source").agg(*averages)
+def _one_step(shares: DataFrame, known: DataFrame) -> DataFrame:
+    """Average the ``known`` probabilities over a state's moves. A move that ends the walk adds its wins."""
+    worth = F.when(F.isnull("target"), F.col("wins")).otherwise(F.col("weight") * F.col("probability"))
+    return _attach(shares, "target", known).groupBy("source").agg(F.sum(worth).alias("probability"))
 
 
 def _solve_by_iteration(moves: DataFrame) -> DataFrame:
-    """For a large, tangled chain: follow ever longer walks until the chance of not having ended is negligible."""
-    shares = materialize(_as_shares(moves))
-    known = shares.select("source", F.lit(0.0).alias("probability"), F.lit(0.0).alias("ended")).distinct()
-    while known.agg(F.min("ended")).first()[0] < 1 - _TOLERANCE:
-        known = materialize(_one_step(shares, known, probability="wins", ended="weight"))
-    return known.drop("ended")
+    """Solve ``(I - P) x = wins`` by generalised conjugate residuals (Eisenstat, Elman and Schultz, 1983).
+
+    A round takes one step along the moves, as following the walks would. But it then picks the best combination of
+    all its directions so far, so a loop that walks take thousands of steps to leave costs only a few rounds. States
+    count by their traffic, under which every round makes progress.
+    """
+    shares = materialize(_as_shares(moves).where(F.isnotnull("target")))
+    traffic, residual, image = F.col("traffic"), F.col("residual"), F.col("image")
+    states = moves.groupBy("source").agg(
+        F.sum("weight").alias("traffic"), (F.sum("wins") / F.sum("weight")).alias("residual"), F.lit(0.0).alias("x")
+    )
+    for kept in itertools.cycle(range(_MAX_DIRECTIONS)):
+        if not kept:
+            states = states.withColumns(dict.fromkeys(["directions", "images"], F.array().cast("array<double>")))
+        onward = _one_step(shares, states.select("source", residual.alias("probability")))
+        stepped = states.join(onward, "source", "left").withColumn("image", residual - F.zeroifnull("probability"))
+        states = materialize(stepped.drop("probability"))
+        products = [F.sum(traffic * image * F.col("images")[earlier]) for earlier in range(kept)]
+        largest_residual, *overlaps = states.agg(F.max(F.abs(residual)), *products).first()
+        if largest_residual < _TOLERANCE:
+            break
+        states = states.withColumns(
+            {"direction": residual - _weighted("directions", overlaps), "image": image - _weighted("images", overlaps)}
+        )
+        length, along = states.agg(F.sqrt(F.sum(traffic * image * image)), F.sum(traffic * image * residual)).first()
+        states = states.select(
+            "source",
+            traffic,
+            (F.col("x") + along / length**2 * F.col("direction")).alias("x"),
+            (residual - along / length**2 * image).alias("residual"),
+            F.array_append("directions", F.col("direction") / length).alias("directions"),
+            F.array_append("images", image / length).alias("images"),
+        )
+    return states.select("source", F.greatest(F.lit(0.0), F.least("x", F.lit(1.0))).alias("probability"))
+
+
+def _weighted(values: str, factors: Sequence[float]) -> Column:
+    products = F.zip_with(values, F.lit(list(factors)).cast("array<double>"), lambda value, factor: value * factor)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
 def _solve_dense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
