@@ -13,6 +13,7 @@ from dinertrail.functions.ids import whole_number
 from dinertrail.functions.pages import funnel_step, step_number
 from dinertrail.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_MINUTE, utc_date
 from dinertrail.operators.reshape import spread, stack
+from dinertrail.storage.scratch import materialize
 
 # The labels of the buttons with which diners choose how to split the bill.
 _BILL_CHOICE = "^diner-pay-(?!btn)(.+)"
@@ -78,6 +79,7 @@ def chart_tables(cleaned: DataFrame, time_zone: str = "UTC") -> DataFrame:
     and engagement. The traffic charts show where and when time is spent. A null category means unknown, so the
     bars of every chart add up to all orders or all events. Days and hours are those of ``time_zone``.
     """
-    tables = [_order_charts(cleaned, time_zone), _traffic_charts(cleaned, time_zone)]
+    stored = materialize(cleaned.drop("page_location", "page_referrer", "css_path"))
+    tables = [_order_charts(stored, time_zone), _traffic_charts(stored, time_zone)]
     long = stack(table.unpivot(["chart", "category"], None, "measure", "value") for table in tables)
     return long.withColumn("value", F.col("value").cast("double"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dinertrail.analysis.associations import associations
 from dinertrail.analysis.profile import Profile
+from dinertrail.functions.ids import row_hash
 from dinertrail.functions.times import utc_date, week_start
 from dinertrail.operators.reshape import constant_table, stack
 
@@ -54,7 +55,9 @@ def exploratory_report(rows: DataFrame) -> DataFrame:
     measures, categories, times = ([n for n in rows.columns if roles[n] == r] for r in ("measure", "category", "time"))
 
     total = columns[0]["row_count"]
-    overview = {"rows": total, "columns": len(columns), "repeated_rows": total - rows.distinct().count()}
+    # Two 64-bit hashes stand for each row, so that counting the distinct ones does not shuffle the table.
+    digests = rows.select(row_hash(rows.columns), F.xxhash64(F.lit("second"), *rows.columns))
+    overview = {"rows": total, "columns": len(columns), "repeated_rows": total - digests.distinct().count()}
     figures = [(None, "overview", item, float(value)) for item, value in overview.items()]
     for column in columns:
         name = column["column_name"]

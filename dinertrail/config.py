@@ -25,6 +25,29 @@ FUNNEL_OUTCOMES = ("success", "failed")
 SCROLLING_LABEL = "diner-menu-horizontal_scroll_menus"
 TRANSITION_MARKERS = ("btn_to", "btn-from", "btn_back_from")
 
+# Our column names, and the keys under which the tracker sends them.
+PARAM_KEYS = {
+    "page_location": "page_location",
+    "page_referrer": "page_referrer",
+    "ga_session_id": "ga_session_id",
+    "ga_session_number": "ga_session_number",
+    "engagement_time_msec": "engagement_time_msec",
+    "current_order_id": "myCurrentOrderId",
+    **{f"click_{piece}": f"Click_{piece}" for piece in range(1, 6)},
+}
+
+# Our column names, and the headers under which the order database exports them.
+EXTRACT_HEADERS = {
+    "order_id": "orderId",
+    "customer_id": "customerId",
+    "order_status": "Status",
+    "login": "login",
+    "member_type": "Diner or member",
+    "store_id": "storeId",
+    "session_status": "sessionStatus",
+    "customer_count": "unique_customerId_count",
+}
+
 
 @dataclass(frozen=True)
 class Site:
@@ -37,6 +60,8 @@ class Site:
         login_marker: Text in the address to which a sign-in provider sends the diner back.
         staff_page_prefix: Clicks on pages that start with this do not show that a visitor is a diner.
         devices: The device categories that diners order from.
+        param_keys: Pairs of a column and its parameter key. Columns that are left out keep their usual key.
+        extract_headers: Pairs of a column and its header in the order extracts, likewise.
     """
 
     domain_marker: str = "example.com/"
@@ -51,6 +76,15 @@ class Site:
     login_marker: str = "callback"
     staff_page_prefix: str = "stores"
     devices: tuple[str, ...] = ("mobile",)
+    param_keys: tuple[tuple[str, str], ...] = ()
+    extract_headers: tuple[tuple[str, str], ...] = ()
+
+    def __post_init__(self) -> None:
+        for setting, usual in (("param_keys", PARAM_KEYS), ("extract_headers", EXTRACT_HEADERS)):
+            given = dict(getattr(self, setting))
+            if unknown := sorted(given.keys() - usual.keys()):
+                raise ValueError(f"{setting} names the unknown column(s): {', '.join(unknown)}")
+            object.__setattr__(self, setting, tuple((usual | given).items()))
 
     @classmethod
     def from_json(cls, text: str) -> Site:

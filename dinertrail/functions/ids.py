@@ -27,6 +27,16 @@ def whole_number(text: Column | str) -> Column:
     return F.regexp_substr(text, F.lit(r"\A-?[0-9]+(?=(?:\.0)?\z)")).try_cast("bigint")
 
 
+def row_hash(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of the values. Spark's hash skips nulls, so the row's text is added to show where they stand."""
+    return F.xxhash64(*columns, F.struct(*columns).cast("string"))
+
+
+def content_digest(row_hashes: Column) -> Column:
+    """An aggregate that tells groups of rows apart: the order of the rows does not matter, but repeats do."""
+    return F.concat_ws(":", F.count("*"), F.sum(row_hashes.cast("decimal(20, 0)")))
+
+
 def event_fingerprint() -> Column:
     """A 32-byte digest that is equal for two deliveries of the same raw event.
 

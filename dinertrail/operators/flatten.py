@@ -9,35 +9,34 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dinertrail.config import DEFAULT_SITE, Site
+from dinertrail.config import DEFAULT_SITE, PARAM_KEYS, Site
 from dinertrail.functions import pages
 from dinertrail.functions.params import as_bigint, as_text, is_last_entry, keys_backwards, last_value
 from dinertrail.operators.reshape import computed_once
 from dinertrail.schemas import SLOTS
+from dinertrail.storage.scratch import materialize
 
 # A table wider than this is of no use, and means that something writes ids into the keys.
 MAX_DISCOVERED_COLUMNS = 10_000
 
-_GRID_BUCKETS = 16
+# The grid of exports and slots is built in tiles with about this many of either.
+GRID_TILE_SIDE = 1_000
+
+_WHOLE_NUMBERS = ("ga_session_id", "ga_session_number", "engagement_time_msec", "current_order_id")
 
 
 class Param(NamedTuple):
-    """A declared parameter: the column it fills, its key, and how its slots are read."""
+    """A declared parameter: the column it fills, and how its slots are read. Its key is a setting of the site."""
 
     column: str
-    key: str
     read: Callable[[Column], Column]
 
+    def key(self, site: Site) -> str:
+        """The key under which the site's tracker sends it."""
+        return dict(site.param_keys)[self.column]
+
 
-DECLARED_PARAMS = (
-    Param("page_location", "page_location", as_text),
-    Param("page_referrer", "page_referrer", as_text),
-    Param("ga_session_id", "ga_session_id", as_bigint),
-    Param("ga_session_number", "ga_session_number", as_bigint),
-    Param("engagement_time_msec", "engagement_time_msec", as_bigint),
-    Param("current_order_id", "myCurrentOrderId", as_bigint),
-    *(Param(f"click_{piece}", f"Click_{piece}", as_text) for piece in range(1, 6)),
-)
+DECLARED_PARAMS = tuple(Param(column, as_bigint if column in _WHOLE_NUMBERS else as_text) for column in PARAM_KEYS)
 
 
 def declared(*columns: str) -> list[Param]:
@@ -56,13 +55,13 @@ def with_datetime(raw: DataFrame) -> DataFrame:
     return raw.withColumn("datetime", F.timestamp_micros("event_timestamp"))
 
 
-def flatten_params(raw: DataFrame, params: Sequence[Param] = DECLARED_PARAMS) -> DataFrame:
+def flatten_params(raw: DataFrame, params: Sequence[Param] = DECLARED_PARAMS, site: Site = DEFAULT_SITE) -> DataFrame:
     """Add ``datetime``, ``device_category`` and one typed column per parameter. Unusable values become null.
 
     Every parameter costs time whether its column is used or not, so ask only for those you need.
     """
     keyed, entries, keys = _with_keys(raw)
-    values = {f"_{param.column}": last_value(entries, keys, param.key) for param in params}
+    values = {f"_{param.column}": last_value(entries, keys, param.key(site)) for param in params}
     typed = {param.column: param.read(F.col(value)) for param, value in zip(params, values)}
     flat = computed_once(keyed.withColumns(values), typed).drop("_keys", *values)
     return with_datetime(flat).withColumn("device_category", F.col("device.category"))
@@ -97,16 +96,21 @@ def _slot_usage(raw: DataFrame, *by: str) -> DataFrame:
 
 def discover_params(raw: DataFrame) -> DataFrame:
     """For every export and every key and slot used anywhere: how many of the export's events fill it."""
-    usage = _slot_usage(raw, "source_file")
-    # Every export is paired with the slots bucket by bucket, so that neither list has to fit in one task.
+    usage = materialize(_slot_usage(raw, "source_file"))
     slots = usage.select("param_key", "slot").distinct()
-    slots = slots.withColumn("bucket", F.pmod(F.hash("param_key", "slot"), F.lit(_GRID_BUCKETS)))
-    exports = raw.groupBy("source_file").agg(F.count("*").alias("export_rows"))
-    exports = exports.withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(_GRID_BUCKETS - 1))))
+    exports = materialize(raw.groupBy("source_file").agg(F.count("*").alias("export_rows")))
+    across, down = (table.count() // GRID_TILE_SIDE + 1 for table in (slots, exports))
+
+    def tiled(table: DataFrame, own: str, own_tiles: int, other: str, other_tiles: int) -> DataFrame:
+        placed = table.withColumn(own, F.pmod(F.hash(*table.columns), F.lit(own_tiles)))
+        copies = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_tiles - 1))))
+        return copies.repartition(across * down, "across", "down")
+
     key = ["source_file", "param_key", "slot"]
     events = F.zeroifnull("events")
     return (
-        exports.join(slots, "bucket")
+        tiled(exports, "down", down, "across", across)
+        .join(tiled(slots, "across", across, "down", down), ["across", "down"])
         .join(usage, key, "left")
         .select(*key, events.alias("events"), (events / F.col("export_rows")).alias("share"))
     )
@@ -143,11 +147,14 @@ def non_empty_columns(rows: DataFrame) -> list[str]:
     return [name for name, filled in zip(rows.columns, filled_counts(rows).first()["filled"]) if filled]
 
 
-def flatten_discovered(raw: DataFrame) -> tuple[DataFrame, list[WideColumn]]:
-    """A wide table with one column per key and slot that the data fills, and a description of its columns."""
-    found = _slot_usage(raw).limit(MAX_DISCOVERED_COLUMNS + 1).collect()
-    if len(found) > MAX_DISCOVERED_COLUMNS:
-        raise ValueError(f"the events use over {MAX_DISCOVERED_COLUMNS} keys and slots; keep them in a map instead")
+def flatten_discovered(raw: DataFrame, max_columns: int = MAX_DISCOVERED_COLUMNS) -> tuple[DataFrame, list[WideColumn]]:
+    """A wide table with one column per key and slot that the data fills, and a description of its columns.
+
+    More than ``max_columns`` of them are an error.
+    """
+    found = _slot_usage(raw).limit(max_columns + 1).collect()
+    if len(found) > max_columns:
+        raise ValueError(f"the events use over {max_columns} keys and slots; keep them in a map instead")
     used = sorted(((row.param_key, row.slot) for row in found), key=lambda pair: (pair[0], SLOTS.index(pair[1])))
     own = non_empty_columns(raw.drop("event_params"))
     names = distinct_names([*own, *(key.partition(".")[0] for key, _ in used)])

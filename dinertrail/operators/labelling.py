@@ -43,12 +43,12 @@ class ClickRule(NamedTuple):
     click_label: str
 
 
-def read_rules(table: DataFrame) -> list[ClickRule]:
-    """Fetch the rules of a rule table."""
+def read_rules(table: DataFrame, max_rules: int = MAX_RULES) -> list[ClickRule]:
+    """Fetch the rules of a rule table. More than ``max_rules`` are an error."""
     require_columns(table, CLICK_RULES.names, "the click rule table")
-    rows = table.select(*ClickRule._fields).limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"the click rule table has more than {MAX_RULES} rows")
+    rows = table.select(*ClickRule._fields).limit(max_rules + 1).collect()
+    if len(rows) > max_rules:
+        raise ValueError(f"the click rule table has more than {max_rules} rows")
     return [ClickRule(*row) for row in rows]
 
 
@@ -97,7 +97,7 @@ def label_clicks(events: DataFrame, rules: Iterable[ClickRule]) -> DataFrame:
 
 def raw_clicks(raw: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """The clicks among raw events, from any host and device, each with its ``css_path``."""
-    flat = flatten_params(raw.where(is_click()), declared("page_location", *SELECTOR_PIECES))
+    flat = flatten_params(raw.where(is_click()), declared("page_location", *SELECTOR_PIECES), site)
     clicks = classify_pages(flat, site).withColumn("css_path", css_path())
     return clicks.select("event_seq", "datetime", "event_name", VISITOR, "css_path")
 

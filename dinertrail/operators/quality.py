@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from dinertrail.config import DEFAULT_SITE, VISITOR, Site
 from dinertrail.functions.ids import event_fingerprint
+from dinertrail.functions.pages import is_scan
 from dinertrail.functions.times import utc_date
 from dinertrail.operators.audience import is_diner_device
 from dinertrail.operators.flatten import declared, flatten_params
 from dinertrail.operators.reshape import stack
-from dinertrail.operators.skew import look_up
+from dinertrail.operators.skew import look_up, salted_join, summarise
 from dinertrail.operators.stitching import PER_EXPORT, STITCHING_PARAMS, stitch_flat_events, stitch_raw_events
 from dinertrail.storage.scratch import materialize
 
 
-def with_fault_reasons(raw: DataFrame) -> DataFrame:
+def with_fault_reasons(raw: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Add ``reasons``: what would break or mislead the load, joined by commas. It is null for a sound event."""
     location, session, order = declared("page_location", "ga_session_id", "current_order_id")
     faults = {
@@ -26,10 +27,10 @@ def with_fault_reasons(raw: DataFrame) -> DataFrame:
         "no_location": F.isnull(location.column),
         "no_device": F.isnull("device_category"),
         "no_session": F.isnull(session.column),
-        "bad_order_id": F.array_contains("event_params.key", order.key) & F.isnull(order.column),
+        "bad_order_id": F.array_contains("event_params.key", order.key(site)) & F.isnull(order.column),
     }
     reasons = F.concat_ws(",", *[F.when(found, reason) for reason, found in faults.items()])
-    flat = flatten_params(raw, [location, session, order])
+    flat = flatten_params(raw, [location, session, order], site)
     return flat.select(*raw.columns, F.nullif(reasons, F.lit("")).alias("reasons"))
 
 
@@ -53,9 +54,9 @@ def export_health(raw: DataFrame) -> DataFrame:
     return exports.join(first_deliveries, "source_file", "left").select(*exports.columns, repeated)
 
 
-def audit_order_keys(raw: DataFrame, orders: DataFrame, sessions: DataFrame) -> DataFrame:
+def audit_order_keys(raw: DataFrame, orders: DataFrame, sessions: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """The order ids that the load's joins would leave unmatched, multiply, or leave without an outcome."""
-    events = flatten_params(raw, declared("current_order_id")).withColumnRenamed("current_order_id", "order_id")
+    events = flatten_params(raw, declared("current_order_id"), site).withColumnRenamed("current_order_id", "order_id")
     tables = {"status_rows": orders, "session_rows": sessions, "event_rows": events}
     counts = (
         stack(table.select("order_id", F.lit(True).alias(name)) for name, table in tables.items())
@@ -80,14 +81,18 @@ def load_losses(raw: DataFrame, orders: DataFrame, site: Site = DEFAULT_SITE) ->
     )
     counts = materialize(
         stitch_raw_events(raw, site, params=STITCHING_PARAMS)
-        .groupBy("source_file", fate_in_load.alias("fate"), F.col("order_id_filled").alias("order_id"))
-        .agg(F.count("*").alias("events"))
+        .groupBy("source_file", VISITOR, fate_in_load.alias("fate"), F.col("order_id_filled").alias("order_id"))
+        .agg(F.count("*").alias("events"), F.bool_or(is_scan()).alias("has_scan"))
     )
     listed = orders.groupBy("order_id").agg(F.bool_or(F.isnotnull("member_type")).alias("is_known"))
     fate_in_join = F.when(F.isnull("is_known"), "unlisted_order").when(~F.col("is_known"), "unknown_membership")
+    joined = look_up(counts, listed, ["order_id"], ["source_file", VISITOR])
+    joined = materialize(joined.withColumn("fate", F.coalesce("fate", fate_in_join)))
+    # Only a scan that has itself passed all the earlier rules admits its visitor.
+    visitors = summarise(joined, [VISITOR], scanned=F.bool_or(F.col("has_scan") & F.isnull("fate")))
     return (
-        look_up(counts, listed, ["order_id"], ["source_file"])
-        .groupBy("source_file", F.coalesce("fate", fate_in_join, F.lit("usable")).alias("fate"))
+        salted_join(joined, visitors, [VISITOR], ["source_file", "order_id"])
+        .groupBy("source_file", F.coalesce("fate", F.when(~F.col("scanned"), "no_scan"), F.lit("usable")).alias("fate"))
         .agg(F.sum("events").alias("events"))
         .withColumn("share", F.col("events") / F.sum("events").over(Window.partitionBy("source_file")))
     )

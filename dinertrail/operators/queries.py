@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinertrail.config import VISITOR
+from dinertrail.config import DEFAULT_SITE, VISITOR, Site
 from dinertrail.functions.pages import funnel_page
 from dinertrail.operators import cleaning, enrichment, flatten, labelling, quality, sessions, stitching
 from dinertrail.sources.tables import read_table
@@ -19,10 +19,10 @@ def _rules(spark: SparkSession, data_dir: str) -> list[labelling.ClickRule]:
     return labelling.read_rules(read_table(spark, data_dir, "click_rules"))
 
 
-def flatten_params(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_params(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Every raw event with its declared parameters as typed columns."""
     params = [param.column for param in flatten.DECLARED_PARAMS]
-    flat = flatten.flatten_params(_raw(spark, data_dir))
+    flat = flatten.flatten_params(_raw(spark, data_dir), site=site)
     return flat.select("event_seq", "datetime", "event_name", VISITOR, "user_id", "device_category", *params)
 
 
@@ -38,45 +38,45 @@ def discover_params(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten.discover_params(_raw(spark, data_dir))
 
 
-def classify_uri(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_uri(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Whether each event is on the ordering site, its page, and that page's name in the funnel."""
-    flat = flatten.flatten_params(_raw(spark, data_dir), flatten.declared("page_location"))
-    classified = flatten.classify_pages(flat)
+    flat = flatten.flatten_params(_raw(spark, data_dir), flatten.declared("page_location"), site)
+    classified = flatten.classify_pages(flat, site)
     return classified.select("event_seq", "on_site", "uri", funnel_page(F.col("uri")).alias("funnel_uri"))
 
 
-def stitch_user_id(spark: SparkSession, data_dir: str) -> DataFrame:
+def stitch_user_id(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Every event with its visitor's account and sign-in flag."""
-    stitched = stitching.stitch_user_id(_raw(spark, data_dir))
+    stitched = stitching.stitch_user_id(_raw(spark, data_dir), site)
     return stitched.select("event_seq", VISITOR, "user_id", "was_filled", "visit_login_page")
 
 
-def label_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_clicks(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Every click with its path, the rule that names it and its label."""
-    labelled = labelling.label_clicks(labelling.raw_clicks(_raw(spark, data_dir)), _rules(spark, data_dir))
+    labelled = labelling.label_clicks(labelling.raw_clicks(_raw(spark, data_dir), site), _rules(spark, data_dir))
     return labelled.select("event_seq", "css_path", "rule_id", "css_path_labeled")
 
 
-def click_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def click_rule_coverage(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Which click rules win, which are hidden by earlier ones and which never match."""
-    return labelling.rule_coverage(labelling.raw_clicks(_raw(spark, data_dir)), _rules(spark, data_dir))
+    return labelling.rule_coverage(labelling.raw_clicks(_raw(spark, data_dir), site), _rules(spark, data_dir))
 
 
-def unlabelled_click_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+def unlabelled_click_paths(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """The click paths that still need a rule, with their traffic."""
-    return labelling.unlabelled_paths(_raw(spark, data_dir), _rules(spark, data_dir))
+    return labelling.unlabelled_paths(_raw(spark, data_dir), _rules(spark, data_dir), site)
 
 
-def order_engagement_total(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_engagement_total(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """The engagement of each listed order, counting every event once."""
     params = [*stitching.STITCHING_PARAMS, *flatten.declared("engagement_time_msec")]
-    audience = stitching.prepare_audience(_raw(spark, data_dir), params=params)
+    audience = stitching.prepare_audience(_raw(spark, data_dir), site, params=params)
     return enrichment.order_engagement(audience, read_table(spark, data_dir, "order_status"))
 
 
-def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_summary(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """One row per session on the site."""
-    return sessions.summarise_sessions(_raw(spark, data_dir))
+    return sessions.summarise_sessions(_raw(spark, data_dir), site)
 
 
 def export_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,20 +84,20 @@ def export_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.export_health(_raw(spark, data_dir))
 
 
-def order_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_key_audit(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """The order ids that would go unmatched or multiply events in the load."""
     tables = [read_table(spark, data_dir, name) for name in ("raw_events", "order_status", "order_sessions")]
-    return quality.audit_order_keys(*tables)
+    return quality.audit_order_keys(*tables, site)
 
 
-def load_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_losses(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """How many of each export's events every rule of the load keeps from the analyses."""
-    return quality.load_losses(_raw(spark, data_dir), read_table(spark, data_dir, "order_status"))
+    return quality.load_losses(_raw(spark, data_dir), read_table(spark, data_dir, "order_status"), site)
 
 
-def export_scope_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_scope_differences(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """The events that loading export by export gets wrong."""
-    return quality.export_scope_differences(_raw(spark, data_dir))
+    return quality.export_scope_differences(_raw(spark, data_dir), site)
 
 
 def apply_row_modifiers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ def summarise_sessions(raw: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     params = declared("page_location", "ga_session_id", "engagement_time_msec", "current_order_id")
     position = F.struct(*timeline_order("event_seq"))
     return (
-        classify_pages(flatten_params(raw, params), site)
+        classify_pages(flatten_params(raw, params, site), site)
         .where(F.isnotnull(VISITOR) & F.col("on_site") & F.isnotnull("ga_session_id"))
         .groupBy(VISITOR, "ga_session_id")
         .agg(

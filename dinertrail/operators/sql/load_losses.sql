@@ -8,6 +8,8 @@ WITH fates AS (
                 WHEN order_id_filled IS NULL THEN 'no_order_id'
                 WHEN memberships IS NULL THEN 'unlisted_order'
                 WHEN memberships = 0 THEN 'unknown_membership'
+                WHEN count(CASE WHEN event_name = 'session_start' AND in_audience AND memberships > 0 THEN 1 END)
+                     OVER (PARTITION BY user_pseudo_id) = 0 THEN 'no_scan'
                 ELSE 'usable' END
     FROM {{stitched_events}}
     LEFT JOIN (SELECT order_id, count(member_type) AS memberships FROM order_status GROUP BY order_id) ON order_id = order_id_filled

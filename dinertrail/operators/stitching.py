@@ -57,10 +57,18 @@ def prepare_events(raw: DataFrame, site: Site = DEFAULT_SITE, scope: Sequence[st
 
 
 def prepare_audience(
-    raw: DataFrame, site: Site = DEFAULT_SITE, scope: Sequence[str] = (), params: Sequence[Param] = DECLARED_PARAMS
+    raw: DataFrame,
+    site: Site = DEFAULT_SITE,
+    scope: Sequence[str] = (),
+    params: Sequence[Param] = DECLARED_PARAMS,
+    also: Sequence[str] = (),
 ) -> DataFrame:
-    """The rows of ``select_audience(prepare_events(raw))``, without the second stage's shuffle."""
-    return _as_prepared(stitch_raw_events(raw, site, scope, params).where("in_audience"))
+    """The rows of ``select_audience(prepare_events(raw))``, without the second stage's shuffle.
+
+    Args:
+        also: Further columns of ``raw`` to keep.
+    """
+    return _as_prepared(stitch_raw_events(raw, site, scope, params).where("in_audience"), *also)
 
 
 def stitch_raw_events(
@@ -69,8 +77,8 @@ def stitch_raw_events(
     """Flatten ``params``, which must include ``STITCHING_PARAMS``, and add the columns of ``stitch_flat_events``."""
     require_columns(raw, ["event_seq", "source_file", *EVENT.names], "the raw event table")
     visitors = _timelines(with_datetime(raw), [VISITOR, *scope])
-    handovers = _handovers(flatten_params(raw, STITCHING_PARAMS), visitors, site) if visitors.has_large else []
-    return _stitch(flatten_params(raw, params), visitors, site, handovers)
+    handovers = _handovers(flatten_params(raw, STITCHING_PARAMS, site), visitors, site) if visitors.has_large else []
+    return _stitch(flatten_params(raw, params, site), visitors, site, handovers)
 
 
 def stitch_flat_events(flat: DataFrame, site: Site = DEFAULT_SITE, scope: Sequence[str] = ()) -> DataFrame:
@@ -86,9 +94,9 @@ def stitch_flat_events(flat: DataFrame, site: Site = DEFAULT_SITE, scope: Sequen
 def stitch_user_id(raw: DataFrame, site: Site = DEFAULT_SITE, scope: Sequence[str] = ()) -> DataFrame:
     """Fill a missing ``user_id`` with the visitor's greatest, and add ``was_filled`` and ``visit_login_page``."""
     own = {"account": F.col("user_id"), "signed_in": _is_login_page(site)}
-    pooled = SortedGroups(raw, [VISITOR, *scope], [F.col("event_seq")]).with_folds(
-        flatten_params(raw, declared("page_location")), **{name: group_max(value) for name, value in own.items()}
-    )
+    flat = flatten_params(raw, declared("page_location"), site)
+    visitors = SortedGroups(raw, [VISITOR, *scope], [F.col("event_seq")])
+    pooled = visitors.with_folds(flat, **{name: group_max(value) for name, value in own.items()})
     stitched = pooled.withColumns(
         {name: F.when(F.isnull(VISITOR), value).otherwise(F.col(name)) for name, value in own.items()}
     )
@@ -120,10 +128,10 @@ def _with_identity(stitched: DataFrame) -> DataFrame:
     )
 
 
-def _as_prepared(stitched: DataFrame) -> DataFrame:
+def _as_prepared(stitched: DataFrame, *also: str) -> DataFrame:
     """Give stitched events the columns of stage one, as far as their parameters were flattened."""
     events = _with_identity(stitched)
-    return events.select(*[name for name in PREPARED_COLUMNS if name in events.columns])
+    return events.select(*[name for name in PREPARED_COLUMNS if name in events.columns], *also)
 
 
 def _timelines(events: DataFrame, keys: Sequence[str]) -> SortedGroups:

@@ -9,6 +9,7 @@ import re
 import pytest
 
 from dinertrail.cli import QUERIES
+from dinertrail.operators import flatten
 from dinertrail.operators.stitching import prepare_audience
 from dinertrail.sources.tables import read_table
 
@@ -48,6 +49,14 @@ def test_busy_queries_stay_small_enough_to_be_compiled(shuffling_session, data_r
     assert longest_method(QUERIES[name](shuffling_session, f"{data_root}/sf0.001")) < LONGEST_COMPILED_METHOD
 
 
+def test_the_parameter_grid_is_built_by_more_tasks_as_it_grows(shuffling_session, messy_dir, monkeypatch):
+    whole = QUERIES["discover_params"](shuffling_session, messy_dir).collect()
+    monkeypatch.setattr(flatten, "GRID_TILE_SIDE", 2)
+    tiled = QUERIES["discover_params"](shuffling_session, messy_dir)
+    assert int(re.search(r"down#\d+, (\d+)\)", explained(tiled))[1]) >= len(whole) / 4
+    assert sorted(tiled.collect()) == sorted(whole)
+
+
 def test_cleaning_summarises_the_visitors_once(shuffling_session, messy_dir):
     assert explained(QUERIES["engagement_by_label"](shuffling_session, messy_dir)).count("FileScan") == 2
 
