@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import argparse
+import datetime
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
@@ -16,9 +18,10 @@ from dinertrail.operators import queries as operator_queries
 from dinertrail.operators.cleaning import with_row_ids
 from dinertrail.operators.labelling import ClickRule, default_rules, read_rules
 from dinertrail.operators.reshape import constant_table
-from dinertrail.plans import batch_load, bucket_import, bucket_load, maintenance, studies
+from dinertrail.plans import batch_load, bucket_import, bucket_load, maintenance, reporting, studies
 from dinertrail.plans import queries as job_queries
 from dinertrail.plans.batch_load import Lookups
+from dinertrail.plans.held_events import WaitingRoom
 from dinertrail.plans.staged_load import StagedLoad
 from dinertrail.schemas import CLICK_RULES, ORDER_SESSIONS, RAW_EVENTS, WAREHOUSE_EVENTS
 from dinertrail.session import build_session
@@ -26,8 +29,8 @@ from dinertrail.sources.bucket import INBOX, ORDER_FOLDER, SESSION_FOLDER, Bucke
 from dinertrail.sources.inferred import EvolvingTable
 from dinertrail.sources.tables import read_table
 from dinertrail.sources.typed_csv import import_enriched_csv, read_csv
-from dinertrail.storage.loads import publish
-from dinertrail.storage.warehouse import Warehouse
+from dinertrail.storage.loads import FORMATS, publish
+from dinertrail.storage.warehouse import EVENT_TABLE, Warehouse
 from dinertrail.streaming.dedupe import DistinctEvents
 from dinertrail.streaming.funnel import LiveFunnel
 from dinertrail.streaming.ingest import Ingest
@@ -61,7 +64,14 @@ _OPTIONS = {
     "--rules": {"help": "click rules, as Parquet or as a .csv file, in place of those that ship with the package"},
     "--warehouse": {"required": True, "help": "folder that holds the datasets"},
     "--dataset": {"default": "ordering"},
-    "--table": {"default": "events"},
+    "--table": {"default": EVENT_TABLE},
+    "--table-format": {"choices": list(FORMATS), "help": "file format of a new warehouse table; by default Parquet"},
+    "--to-table": {"required": True, "help": "name of the new table, in the same dataset"},
+    "--to-format": {"required": True, "choices": list(FORMATS)},
+    "--orders": {"help": "look orders up in this result of merge-orders, so that repeated listings multiply no event"},
+    "--up-to": {"type": datetime.date.fromisoformat, "required": True, "help": "last day whose arrivals are complete"},
+    "--any-headers": {"action": "store_true", "help": "load even if an essential header is in no extract"},
+    "--headers": {"type": json.loads, "help": "JSON object with the header of each column that has an unusual one"},
     "--site": {
         "type": lambda path: Site.from_json(Path(path).read_text(encoding="utf-8")),
         "default": DEFAULT_SITE,
@@ -90,11 +100,18 @@ def _command(*options: str):
     return register
 
 
-_TARGET = ("--warehouse", "--dataset", "--table")
+_TARGET = ("--warehouse", "--dataset", "--table", "--table-format")
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, args.warehouse, args.dataset, args.table)
+    return Warehouse(spark, args.warehouse, args.dataset, args.table, args.table_format)
+
+
+def _lookups(spark: SparkSession, args: argparse.Namespace) -> Lookups:
+    if args.orders is None:
+        return Lookups.read(spark, args.data)
+    rules = read_rules(read_table(spark, args.data, "click_rules"))
+    return Lookups(*maintenance.OrderBook(spark, args.orders).listings(), rules)
 
 
 def _events(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -113,18 +130,27 @@ def _rules(spark: SparkSession, path: str | None) -> list[ClickRule]:
     return read_rules(spark.read.parquet(path))
 
 
-@_command("--bucket", "--rules", *_TARGET, "--site")
+@_command("--bucket", "--rules", *_TARGET, "--site", "--any-headers")
 def load_inbox(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the exports in a bucket's inbox and archive them."""
     bucket, rules = Bucket(spark, args.bucket), _rules(spark, args.rules)
-    return bucket_load.load_inbox(bucket, _warehouse(spark, args), rules, args.site)
+    report = bucket_load.load_inbox(bucket, _warehouse(spark, args), rules, args.site, not args.any_headers)
+    return report.orderBy("status", "object_path")
+
+
+@_command("--bucket", "--rules", *_TARGET, "--site")
+def onboard_site(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load another site's bucket by its settings, and report its funnel and the headers that its extracts lack."""
+    bucket, rules = Bucket(spark, args.bucket), _rules(spark, args.rules)
+    return reporting.onboard_site(args.site, bucket, _warehouse(spark, args), rules)
 
 
 @_command("--bucket", "--rules", *_TARGET, "--name-pattern", "--site")
 def load_backup(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load only the exports with the expected name, against all CSV extracts."""
     bucket, rules = Bucket(spark, args.bucket), _rules(spark, args.rules)
-    return bucket_load.load_backup(bucket, _warehouse(spark, args), rules, args.name_pattern, args.site)
+    report = bucket_load.load_backup(bucket, _warehouse(spark, args), rules, args.name_pattern, args.site)
+    return report.orderBy("status", "object_path")
 
 
 @_command("--bucket", "--out")
@@ -133,21 +159,49 @@ def manifest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return publish(Bucket(spark, args.bucket).manifest([INBOX, ORDER_FOLDER, SESSION_FOLDER]), args.out)
 
 
-@_command("--bucket", "--rules", "--data")
+@_command("--bucket", "--rules", "--data", "--site")
 def import_bucket(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Store a bucket's exports and extracts, and the click rules, as the input tables of a data folder."""
     publish(constant_table(spark, _rules(spark, args.rules), CLICK_RULES.toDDL()), f"{args.data}/click_rules")
-    return bucket_import.import_bucket(Bucket(spark, args.bucket), args.data)
+    return bucket_import.import_bucket(Bucket(spark, args.bucket), args.data, args.site)
 
 
-@_command("--data", *_TARGET, "--site")
+@_command("--data", "--orders", *_TARGET, "--site")
 def load_all(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Backfill the warehouse from a table of raw events, stitching sessions across exports."""
     raw, warehouse = read_table(spark, args.data, "raw_events"), _warehouse(spark, args)
-    batch_load.load_all(raw, Lookups.read(spark, args.data), warehouse, args.site)
+    batch_load.load_all(raw, _lookups(spark, args), warehouse, args.site)
     return maintenance.daily_totals(warehouse)
 
 
+@_command("--data", "--orders", *_TARGET, "--site")
+def load_each(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load each export of a table of raw events by itself, replacing those that have been corrected."""
+    raw, warehouse = read_table(spark, args.data, "raw_events"), _warehouse(spark, args)
+    return batch_load.load_each(raw, _lookups(spark, args), warehouse, args.site).groupBy("fate").count()
+
+
+@_command("--data", *_TARGET, "--out", "--site")
+def load_weekly(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge the orders, load week by week, and store the funnel after each load and the dashboard after the last."""
+    raw, lookups = read_table(spark, args.data, "raw_events"), Lookups.read(spark, args.data)
+    return reporting.load_weekly(raw, lookups, _warehouse(spark, args), args.out, args.site)
+
+
+@_command("--data", "--out", "--up-to", "--site")
+def hold_unmatched(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Release the events whose order is listed by now, and hold the others."""
+    room = WaitingRoom(spark, args.out, args.site)
+    room.run(read_table(spark, args.data, "raw_events"), read_table(spark, args.data, "order_status"), args.up_to)
+    return room.held().groupBy("export_date").count()
+
+
+@_command(*_TARGET, "--to-table", "--to-format")
+def migrate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy a warehouse table to another file format, and verify the copy."""
+    _warehouse(spark, args).migrate(Warehouse(spark, args.warehouse, args.dataset, args.to_table, args.to_format))
+
+
 @_command("--data", "--out", "--site")
 def load_staged(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run or resume the load stage by stage, and account for every export's rows."""
@@ -164,26 +218,26 @@ def load_inferred(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return table.describe()
 
 
-@_command("--inbox", "--data", *_TARGET, "--out", "--every", "--site")
+@_command("--inbox", "--data", "--orders", *_TARGET, "--out", "--every", "--site")
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append arriving files of raw events to the warehouse."""
     (inbox,) = args.inbox
-    job = Ingest(args.out, _warehouse(spark, args), lambda: Lookups.read(spark, args.data), args.site)
+    job = Ingest(args.out, _warehouse(spark, args), lambda: _lookups(spark, args), args.site)
     job.start(arriving_files(spark, inbox, RAW_EVENTS), every=args.every).awaitTermination()
 
 
-@_command("job", "--inbox", "--out", "--every")
+@_command("job", "--inbox", "--out", "--every", "--site")
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current from arriving files."""
     job, schemas = _STREAMS[args.job]
     streams = [arriving_files(spark, folder, schema) for folder, schema in zip(args.inbox, schemas, strict=True)]
-    job(spark, args.out).start(*streams, every=args.every).awaitTermination()
+    job(spark, args.out, args.site).start(*streams, every=args.every).awaitTermination()
 
 
-@_command("--data", "--out")
+@_command("--data", "--out", "--site")
 def validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Divide the raw events into valid and quarantined ones."""
-    _, quarantined = maintenance.quarantine_events(read_table(spark, args.data, "raw_events"), args.out)
+    _, quarantined = maintenance.quarantine_events(read_table(spark, args.data, "raw_events"), args.out, args.site)
     return quarantined.groupBy("reasons").count()
 
 
@@ -215,14 +269,14 @@ def repair_labels(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 @_command(*_TARGET, "--data")
 def snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Store the warehouse in a data folder, as the next version of the table that the analyses read."""
+    """Freeze a copy of the warehouse in a data folder, for repairs or for analyses that later loads must not change."""
     publish(with_row_ids(_warehouse(spark, args).read(with_load_id=True)), f"{args.data}/warehouse_events")
 
 
-@_command("--csv", "--data", "--time-zone")
+@_command("--csv", "--data", "--time-zone", "--headers")
 def import_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store a CSV of enriched events in a data folder, as the next version of the table that the analyses read."""
-    publish(import_enriched_csv(spark, args.csv, args.time_zone), f"{args.data}/warehouse_events")
+    publish(import_enriched_csv(spark, args.csv, args.time_zone, args.headers), f"{args.data}/warehouse_events")
 
 
 @_command("--data", "--out")
@@ -256,10 +310,12 @@ def refresh_dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFram
     return studies.refresh_dashboard(_events(spark, args), args.out).where("grain = 'all'")
 
 
-@_command("query", "--data", "--out", "--format")
+@_command("query", "--data", "--out", "--format", "--site")
 def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Run a ready-made query and store its result as the next version of a table."""
-    result = QUERIES[args.query](spark, args.data)
+    query = QUERIES[args.query]
+    # The queries over stored events need no settings: the load has already given everything its usual name.
+    result = query(spark, args.data, **({"site": args.site} if "site" in inspect.signature(query).parameters else {}))
     if args.format is None:
         return publish(result, args.out)
     result.write.save(args.out, args.format, mode="append", header=True, escape='"')

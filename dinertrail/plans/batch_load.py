@@ -2,20 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dinertrail.analysis.funnel import audience_progress, count_lines
-from dinertrail.config import DEFAULT_SITE, Site
+from dinertrail.config import DEFAULT_SITE, VISITOR, Site
+from dinertrail.functions.ids import content_digest, row_hash
 from dinertrail.operators.enrichment import AUDIENCE_COLUMNS, enrich_events
+from dinertrail.operators.flatten import declared, flatten_params
 from dinertrail.operators.labelling import ClickRule, read_rules
-from dinertrail.operators.stitching import STITCHING_PARAMS, prepare_audience
-from dinertrail.schemas import ORDER_LISTING, SESSION_LISTING, require_columns
+from dinertrail.operators.reshape import computed_once
+from dinertrail.operators.skew import keep_groups_in
+from dinertrail.operators.stitching import PER_EXPORT, STITCHING_PARAMS, prepare_audience, stitch_flat_events
+from dinertrail.schemas import EVENT, ORDER_LISTING, SESSION_LISTING, require_columns
 from dinertrail.sources.tables import read_table
+from dinertrail.storage.ledger import ExportLoad
 from dinertrail.storage.scratch import intermediates_released, materialize
-from dinertrail.storage.warehouse import ExportLoad, Warehouse
+from dinertrail.storage.warehouse import Warehouse
+
+_RAW_COLUMNS = ("event_seq", "source_file", *EVENT.names)
+
+# The order of ``row_id`` within a load. The status orders the rows that repeated listings make of one event.
+_ROW_ORDER = ("event_seq", "session_status")
 
 
 @dataclass(frozen=True)
@@ -50,14 +61,55 @@ def transform(raw: DataFrame, lookups: Lookups, site: Site = DEFAULT_SITE, scope
 def load_all(raw: DataFrame, lookups: Lookups, warehouse: Warehouse, site: Site = DEFAULT_SITE) -> None:
     """Transform all exports together, so that sessions are stitched across files, and store them as one load.
 
-    Exports that the table already holds lend their context but are not stored again. So a second run changes
-    nothing, and a run after a failure starts from a table that the failure left untouched.
+    Exports that the table already holds lend their context but are not stored again, while one that has come back
+    with other content replaces its rows. So a second run changes nothing, and a run after a failure starts from a
+    table that the failure left untouched.
     """
-    require_columns(raw, ["source_file"], "the raw event table")
+    require_columns(raw, _RAW_COLUMNS, "the raw event table")
     with intermediates_released():
-        load = ExportLoad(warehouse, raw.select("source_file").distinct())
+        load = ExportLoad(warehouse, _digests(raw.select("source_file", row_hash(_RAW_COLUMNS).alias("row_hash"))))
         if load.is_needed:
-            load.append(load.new_rows(transform(raw, lookups, site)))
+            events = _bearing_on(load.new_rows(raw), raw, site) if load.has_unchanged else raw
+            load.append(load.new_rows(transform(events, lookups, site)), _ROW_ORDER)
+
+
+def _digests(events: DataFrame) -> DataFrame:
+    return events.groupBy("source_file").agg(content_digest(F.col("row_hash")).alias("digest"))
+
+
+def _bearing_on(new: DataFrame, raw: DataFrame, site: Site) -> DataFrame:
+    """The raw events that can affect the new ones: those of their visitors, and of visitors who share an order."""
+    mentions = flatten_params(raw, declared("current_order_id"), site).select(VISITOR, "current_order_id")
+    mentions, visitors = materialize(mentions.dropna().distinct()), materialize(new.select(VISITOR).distinct())
+    their_orders = keep_groups_in(mentions, visitors, [VISITOR], ["current_order_id"])
+    sharing = keep_groups_in(mentions, their_orders, ["current_order_id"], [VISITOR]).select(VISITOR)
+    return materialize(keep_groups_in(raw, materialize(visitors.union(sharing)), [VISITOR], ["event_seq"]))
+
+
+def load_each(raw: DataFrame, lookups: Lookups, warehouse: Warehouse, site: Site = DEFAULT_SITE) -> DataFrame:
+    """Transform each export by itself and store them as one load. One that has changed replaces its stored rows.
+
+    Returns each export's ``fate``, which is also stored as the warehouse's report ``fates``.
+    """
+    with intermediates_released():
+        load = load_flat_exports(materialize(flatten_for_load(raw, site)), lambda: lookups, warehouse, site)
+        return warehouse.report("fates").replace(load.fates)
+
+
+def flatten_for_load(raw: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """Raw events, of a table or a stream, with their nested columns replaced by flat ones and a ``row_hash``."""
+    require_columns(raw, _RAW_COLUMNS, "the raw event table")
+    hashed = computed_once(raw, {"row_hash": row_hash(_RAW_COLUMNS)})
+    return flatten_params(hashed, site=site).drop("event_params", "event_timestamp", "device")
+
+
+def load_flat_exports(flat: DataFrame, lookups: Callable[[], Lookups], warehouse: Warehouse, site: Site) -> ExportLoad:
+    """The work of ``load_each`` on a stored result of ``flatten_for_load``. ``lookups`` is called only if needed."""
+    load = ExportLoad(warehouse, _digests(flat))
+    if load.is_needed:
+        audience = stitch_flat_events(load.new_rows(flat), site, PER_EXPORT).where("in_audience")
+        load.append(lookups().enrich(materialize(audience.select(*AUDIENCE_COLUMNS)), PER_EXPORT), _ROW_ORDER)
+    return load
 
 
 def raw_to_funnel(raw: DataFrame, orders: DataFrame, sessions: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:

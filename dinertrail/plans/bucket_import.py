@@ -5,27 +5,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dinertrail.config import DEFAULT_SITE, Site
 from dinertrail.functions.times import utc_date
 from dinertrail.operators.ordering import SortedGroups, running_sum
 from dinertrail.operators.skew import look_up
 from dinertrail.schemas import TABLES
-from dinertrail.sources.bucket import ARCHIVE, INBOX, ORDER_FOLDER, SESSION_FOLDER, Bucket
+from dinertrail.sources.bucket import ARCHIVE, INBOX, Bucket
 from dinertrail.sources.exports import Exports
-from dinertrail.sources.extracts import read_extracts, split_extracts
+from dinertrail.sources.extracts import EXTRACT_FOLDERS, Extracts
 from dinertrail.storage.loads import publish
-from dinertrail.storage.scratch import materialize
 
 
-def import_bucket(bucket: Bucket, data_dir: str) -> DataFrame:
-    """Store all exports, archived ones included, and the current extracts. Returns the unreadable exports.
+def import_bucket(bucket: Bucket, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
+    """Store all exports, archived ones included, and the current extracts. Also stores and returns the unreadable.
 
     The bucket is left as it is. ``event_seq`` numbers the events of all exports in the order of their upload.
     """
-    exports = Exports(bucket.files([ARCHIVE, INBOX]))
-    orders, sessions = split_extracts(_dated_extracts(bucket))
+    files, path = bucket.files([ARCHIVE, INBOX, *EXTRACT_FOLDERS]), F.col("object_path")
+    exports = Exports(files.where(path.startswith(ARCHIVE) | path.startswith(INBOX)))
+    extracts, dates = Extracts(files, site=site, stored=True), files.select(path, _file_date().alias("snapshot_date"))
+    orders, sessions = (look_up(own, dates, ["object_path"], ["order_id"]) for own in (extracts.orders, extracts.sessions))
     for name, rows in {"raw_events": _raw_events(exports), "order_status": orders, "order_sessions": sessions}.items():
         publish(rows.select(*TABLES[name].names), f"{data_dir}/{name}")
-    return exports.unreadable()
+    return publish(exports.unreadable(), f"{data_dir}/unreadable_exports")
 
 
 def _file_date() -> Column:
@@ -43,8 +45,3 @@ def _raw_events(exports: Exports) -> DataFrame:
     )
     placed = look_up(exports.events, files, ["source_file"], ["event_seq"])
     return placed.withColumn("event_seq", F.col("rows_before") + F.col("event_seq"))
-
-
-def _dated_extracts(bucket: Bucket) -> DataFrame:
-    files = bucket.files([ORDER_FOLDER, SESSION_FOLDER]).select("object_path", _file_date().alias("snapshot_date"))
-    return look_up(materialize(read_extracts(bucket)), files, ["object_path"], ["order_id"])

@@ -2,15 +2,16 @@
 
 Each export is transformed by itself, yet all of them in one Spark job and one atomic load. An export is known by
 its path and its content, so one that was stored just before a crash is not stored again, while a corrected file
-under an old name is.
+under an old name is. Every run stores its whole report as a version of the warehouse's report ``loads``.
 """
 
 from __future__ import annotations
 
+import functools
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinertrail.config import DEFAULT_SITE, Site
@@ -20,30 +21,49 @@ from dinertrail.operators.reshape import stack
 from dinertrail.operators.stitching import PER_EXPORT
 from dinertrail.plans.batch_load import Lookups, transform
 from dinertrail.schemas import ENRICHED_EVENT
+from dinertrail.session import side_by_side
 from dinertrail.sources.bucket import INBOX, Bucket
 from dinertrail.sources.exports import Exports
-from dinertrail.sources.extracts import read_extracts, split_extracts
-from dinertrail.storage.scratch import intermediates_released, materialize
-from dinertrail.storage.warehouse import ExportLoad, Warehouse
+from dinertrail.sources.extracts import EXTRACT_FOLDERS, Extracts
+from dinertrail.storage.ledger import ExportLoad
+from dinertrail.storage.scratch import intermediates_released
+from dinertrail.storage.warehouse import Warehouse
 
 EXPORT_NAME_PATTERN = "site events"
 
-_LOGGED_ERRORS = 20
-
 _log = logging.getLogger(__name__)
 
 
 def load_inbox(
-    bucket: Bucket, warehouse: Warehouse, rules: Sequence[ClickRule], site: Site = DEFAULT_SITE
+    bucket: Bucket,
+    warehouse: Warehouse,
+    rules: Sequence[ClickRule],
+    site: Site = DEFAULT_SITE,
+    check_headers: bool = False,
 ) -> DataFrame:
     """The main load: store every readable export, then move it to the archive. Unreadable ones stay in the inbox.
 
     Returns one row per export with its ``status`` (``loaded`` or ``failed``), its ``error`` and its row counts.
+
+    Args:
+        check_headers: Store the extracts that lack a header as the report ``missing_headers``, and fail before storing
+            anything if an essential header is in no extract.
     """
-    exports = _read_exports(bucket.files([INBOX]))
-    stored = _store(exports, lambda: read_extracts(bucket), warehouse, rules, site)
-    bucket.archive(exports.readable())
-    return _report(exports, stored)
+    with intermediates_released():
+        files = bucket.files([INBOX, *EXTRACT_FOLDERS])
+
+        def read_extracts() -> Extracts:
+            extracts = Extracts(files, site=site, stored=True)
+            if check_headers:
+                extracts.require_essential_headers()
+                if lacking := warehouse.report("missing_headers").replace(extracts.missing_headers()).count():
+                    _log.warning("extracts lack %d header(s); the report 'missing_headers' names them", lacking)
+            return extracts
+
+        exports, stored = _store(files.where(_in_inbox()), read_extracts, warehouse, rules, site)
+        report = _store_report(_report(exports, stored), warehouse)
+        bucket.archive(exports.readable())
+        return report
 
 
 def load_backup(
@@ -61,35 +81,46 @@ def load_backup(
     Args:
         name_pattern: A regular expression for the start of an export's path within the inbox.
         retire: Takes the stored exports out of the inbox. It is called only after their rows are safe, with a frame
-            that has their ``object_path``. By default they are archived; to delete them, pass a function that does.
+            for ``Bucket.for_each_unchanged``. By default they are archived.
     """
-    files = bucket.files([INBOX])
-    expected = F.col("object_path").rlike(rf"\A{INBOX}(?:{name_pattern})")
-    skipped = materialize(files.where(~expected).select("object_path", F.lit("skipped").alias("status")))
-    exports = _read_exports(files.where(expected))
-    stored = _store(exports, lambda: read_extracts(bucket, [".csv"], subfolders=True), warehouse, rules, site)
-    (retire or bucket.archive)(exports.readable())
-    return stack([_report(exports, stored), skipped]).fillna(0)
+    with intermediates_released():
+        files = bucket.files([INBOX, *EXTRACT_FOLDERS])
+        expected = F.col("object_path").rlike(rf"\A{INBOX}(?:{name_pattern})")
+        skipped = files.where(_in_inbox() & ~expected).select("object_path", F.lit("skipped").alias("status"))
+        read_extracts = functools.partial(Extracts, files, [".csv"], subfolders=True, site=site, stored=True)
+        exports, stored = _store(files.where(expected), read_extracts, warehouse, rules, site)
+        report = _store_report(stack([_report(exports, stored), skipped]).fillna(0), warehouse)
+        (retire or bucket.archive)(exports.readable())
+        return report
 
 
-def _read_exports(files: DataFrame) -> Exports:
-    exports = Exports(files)
-    for path, error in exports.unreadable().take(_LOGGED_ERRORS):
-        _log.warning("cannot read %s: %s; the load's report lists every such file", path, error)
-    return exports
+def _in_inbox() -> Column:
+    return F.col("object_path").startswith(INBOX)
 
 
 def _store(
-    exports: Exports, extracts: Callable[[], DataFrame], warehouse: Warehouse, rules: Sequence[ClickRule], site: Site
-) -> DataFrame:
-    """Append the exports that the warehouse lacks, and return the rows that this added."""
-    with intermediates_released():
-        load = ExportLoad(warehouse, exports.readable().select(F.col("object_path").alias("source_file"), "sha256"))
-        if not load.is_needed:
-            return warehouse.read().limit(0)
-        lookups = Lookups(*split_extracts(materialize(extracts())), rules)
-        enriched = transform(load.new_rows(exports.events), lookups, site, PER_EXPORT)
-        return load.append(enriched.select("source_file", F.col("event_seq").alias("row_no"), *ENRICHED_EVENT.names))
+    files: DataFrame, read_extracts: Callable[[], Extracts], warehouse: Warehouse, rules: Sequence[ClickRule], site: Site
+) -> tuple[Exports, DataFrame]:
+    """Parse the exports and append those that the warehouse lacks. Also returns the rows that this added."""
+    extracts = functools.cache(read_extracts)
+    # A first load is sure to need the extracts, so it parses them while it parses the exports.
+    steps = [lambda: Exports(files), *([] if warehouse.exists() else [extracts])]
+    exports, *_ = side_by_side(warehouse.spark, lambda step: step(), steps)
+    named = exports.readable().select(F.col("object_path").alias("source_file"), F.col("sha256").alias("digest"))
+    load = ExportLoad(warehouse, named, replace=False)
+    if not load.is_needed:
+        return exports, warehouse.read().limit(0)
+    lookups = Lookups(extracts().orders, extracts().sessions, rules)
+    enriched = transform(load.new_rows(exports.events), lookups, site, PER_EXPORT)
+    rows = enriched.select("source_file", F.col("event_seq").alias("row_no"), *ENRICHED_EVENT.names)
+    return exports, load.append(rows, number_by=["source_file", "row_no", "session_status"])
+
+
+def _store_report(report: DataFrame, warehouse: Warehouse) -> DataFrame:
+    stored = warehouse.report("loads").replace(report)
+    if failed := stored.where("status = 'failed'").count():
+        _log.warning("cannot read %d export(s); the report 'loads' names each with its error", failed)
+    return stored
 
 
 def _report(exports: Exports, stored: DataFrame) -> DataFrame:

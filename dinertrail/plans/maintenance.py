@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinertrail.config import VISITOR
+from dinertrail.config import DEFAULT_SITE, VISITOR, Site
 from dinertrail.functions.aggregates import total_engagement
 from dinertrail.functions.clicks import is_click
 from dinertrail.functions.times import utc_date
@@ -22,14 +22,14 @@ from dinertrail.storage.warehouse import EVENT_DATE, Warehouse
 _MONTH = "event_month"
 
 
-def quarantine_events(raw: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+def quarantine_events(raw: DataFrame, folder: str, site: Site = DEFAULT_SITE) -> tuple[DataFrame, DataFrame]:
     """Divide raw events, in one pass and one atomic write, between a ``valid`` and a ``quarantine`` subfolder.
 
     Returns both as stored. The quarantined events are unchanged but for their ``reasons``.
     """
     verdict = F.when(F.isnull("reasons"), "valid").otherwise("quarantine")
     table = VersionedTable(raw.sparkSession, folder, ["verdict"], rebalance=False)
-    stored = table.replace(with_fault_reasons(raw).withColumn("verdict", verdict))
+    stored = table.replace(with_fault_reasons(raw, site).withColumn("verdict", verdict))
     valid, quarantined = stored.where("verdict = 'valid'"), stored.where("verdict = 'quarantine'")
     return valid.select(*raw.columns), quarantined.drop("verdict")
 
@@ -65,6 +65,11 @@ class OrderBook:
         known = self.current.read() if self.current.exists() else None
         return self.current.replace(current_orders(orders, sessions, known))
 
+    def listings(self) -> tuple[DataFrame, DataFrame]:
+        """The current order and session listings. A load that looks orders up in these multiplies no event."""
+        current = self.current.read()
+        return current.where(F.isnotnull("status_date")), current.where(F.isnotnull("session_date"))
+
 
 class Repairs:
     """Corrects stored events. The first repair copies ``events`` into ``folder``, and later ones build on that copy.
@@ -124,3 +129,9 @@ def daily_totals(warehouse: Warehouse) -> DataFrame:
             total_engagement().alias("engagement_msec"),
         )
     )
+
+
+def export_totals(warehouse: Warehouse) -> DataFrame:
+    """What the warehouse currently holds of each export."""
+    totals = [F.count("*").alias("row_count"), F.count_distinct("order_id").alias("orders")]
+    return warehouse.read().groupBy("source_file").agg(*totals, total_engagement().alias("engagement_msec"))

@@ -5,14 +5,18 @@ Each call writes its tables to a new place in the cluster's shared folder. To ch
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinertrail.config import VISITOR
+from dinertrail.config import DEFAULT_SITE, VISITOR, Site
 from dinertrail.operators import stitching
 from dinertrail.operators.labelling import read_rules
-from dinertrail.plans import batch_load, maintenance, studies
+from dinertrail.operators.reshape import stack
+from dinertrail.plans import batch_load, maintenance, reporting, studies
 from dinertrail.plans.batch_load import Lookups
+from dinertrail.plans.held_events import WaitingRoom
 from dinertrail.plans.staged_load import StagedLoad
 from dinertrail.schemas import ENRICHED_EVENT, WAREHOUSE_EVENTS
 from dinertrail.sources.tables import read_table
@@ -38,14 +42,14 @@ def _repairs(spark: SparkSession, data_dir: str) -> maintenance.Repairs:
     return maintenance.Repairs(_events(spark, data_dir), fresh_folder(spark, "repaired"))
 
 
-def prepare_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_events(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Stage one over all exports together, as saved for stage two."""
-    return publish(stitching.prepare_events(_raw(spark, data_dir)), fresh_folder(spark, "prepared"))
+    return publish(stitching.prepare_events(_raw(spark, data_dir), site), fresh_folder(spark, "prepared"))
 
 
-def select_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_audience(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """The main columns of stage two's result, which is saved with all its columns for stage three."""
-    return publish(stitching.prepare_audience(_raw(spark, data_dir)), fresh_folder(spark, "audience")).select(
+    return publish(stitching.prepare_audience(_raw(spark, data_dir), site), fresh_folder(spark, "audience")).select(
         "event_seq",
         "datetime",
         "event_name",
@@ -59,35 +63,63 @@ def select_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_events(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """All three stages over all exports together."""
-    return batch_load.transform(_raw(spark, data_dir), Lookups.read(spark, data_dir)).drop("source_file")
+    return batch_load.transform(_raw(spark, data_dir), Lookups.read(spark, data_dir), site).drop("source_file")
 
 
-def etl_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+def etl_end_to_end(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """A new warehouse table after a batch load of all exports."""
     warehouse = Warehouse.fresh(spark)
-    batch_load.load_all(_raw(spark, data_dir), Lookups.read(spark, data_dir), warehouse)
+    batch_load.load_all(_raw(spark, data_dir), Lookups.read(spark, data_dir), warehouse, site)
     return warehouse.read().select("event_seq", "source_file", EVENT_DATE, *ENRICHED_EVENT.names)
 
 
-def etl_staged_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+def etl_staged_resume(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Every export's rows after each stage of a load that pauses after the second and is then resumed."""
     raw, folder = _raw(spark, data_dir), fresh_folder(spark, "stages")
-    StagedLoad(spark, folder).run(raw, until="audience")
-    resumed = StagedLoad(spark, folder)
+    StagedLoad(spark, folder, site).run(raw, until="audience")
+    resumed = StagedLoad(spark, folder, site)
     resumed.run(raw, Lookups.read(spark, data_dir))
     return resumed.account(raw)
 
 
-def raw_to_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_and_report(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
+    """The funnel over a new warehouse table after each weekly load against the merged orders."""
+    raw, lookups = _raw(spark, data_dir), Lookups.read(spark, data_dir)
+    return reporting.load_weekly(raw, lookups, Warehouse.fresh(spark), fresh_folder(spark, "reports"), site)
+
+
+def hold_unmatched_events(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
+    """How long each event waited for its order to be listed, over one run up to the middle export and one after it."""
+    raw, orders = _raw(spark, data_dir), read_table(spark, data_dir, "order_status")
+    days = [*raw.agg(F.min("export_date"), F.max("export_date")).first(), *orders.agg(F.max("snapshot_date")).first()]
+    first_export, last_export, last_listing = (day or datetime.date.min for day in days)
+    room = WaitingRoom(spark, fresh_folder(spark, "waiting"), site)
+    for up_to in (first_export + (last_export - first_export) / 2, max(last_export, last_listing)):
+        room.run(raw, orders, up_to)
+    return stack([room.released().where(F.isnotnull("order_id_filled")), room.held()]).select(
+        "event_seq",
+        "source_file",
+        "export_date",
+        F.col("order_id_filled").alias("order_id"),
+        "released_on",
+        F.datediff("released_on", "export_date").alias("wait_days"),
+        "listing_date",
+        "customer_id",
+        "order_status",
+        "member_type",
+    )
+
+
+def raw_to_funnel(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """The six-line order funnel, computed from raw exports."""
-    return batch_load.raw_to_funnel(_raw(spark, data_dir), *_listings(spark, data_dir))
+    return batch_load.raw_to_funnel(_raw(spark, data_dir), *_listings(spark, data_dir), site)
 
 
-def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_events(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """The raw events that were set aside, with their reasons."""
-    _, quarantined = maintenance.quarantine_events(_raw(spark, data_dir), fresh_folder(spark, "validated"))
+    _, quarantined = maintenance.quarantine_events(_raw(spark, data_dir), fresh_folder(spark, "validated"), site)
     return quarantined.select("event_seq", "source_file", "reasons")
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import contextvars
+import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -34,8 +36,24 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same table or stream in a session of its own, so that the settings affect no other job."""
+    spark, view = rows.sparkSession, f"moving_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for name, value in (spark.conf.getAll | dict(settings)).items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    rows.createGlobalTempView(view)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def side_by_side(spark: SparkSession, job: Callable, arguments: Iterable) -> list:
     """Call ``job`` on a few arguments at once, so that small Spark jobs share the cluster instead of queueing."""
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), argument) for argument in arguments]
+        futures = [
+            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(job), argument)
+            for argument in arguments
+        ]
         return [future.result() for future in futures]

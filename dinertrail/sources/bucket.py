@@ -2,31 +2,30 @@
 
 from __future__ import annotations
 
-import hashlib
 import itertools
 import posixpath
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from dinertrail.operators.reshape import constant_table, stack
-from dinertrail.sources.large_files import PIECE_BYTES, by_size, read_each, task_file_system
+from dinertrail.sources.large_files import by_size, task_file_system, with_sha256
 from dinertrail.storage.files import Folder
+from dinertrail.storage.scratch import materialize
 
 INBOX = "json_data/"
 ARCHIVE = "past/"
 ORDER_FOLDER = "csv_data/query_order"
 SESSION_FOLDER = "csv_data/session_user"
 
-_FILE_SCHEMA = "object_path string, size_bytes bigint, modified_sec bigint, content binary"
+_LISTING = pa.schema({"object_path": pa.string(), "size_bytes": pa.int64(), "modified_sec": pa.int64()})
 
-# Spark's file sources pass over hidden paths, as over empty files, and Hadoop cannot open a name with a colon.
-_OUT_OF_REACH = r"(^|/)[._]|\._COPYING_(/|$)|:[^/]*$"
-_CHECKSUM_FILE = r"\..*\.crc"
+# How the checksum files of Hadoop's local file system start.
+_CHECKSUM_MAGIC = b"crc\0"
 
 
 class Bucket:
@@ -46,49 +45,35 @@ class Bucket:
             return [parent] if folder.has(parent) else []
         return [posixpath.join(parent, name) for name in folder.names(parent) if name.startswith(start)]
 
-    def files(self, prefixes: Sequence[str], ending: str = "") -> DataFrame:
-        """Every file, at any depth, whose path has one of the prefixes and the ending.
+    def files(self, prefixes: Sequence[str]) -> DataFrame:
+        """A stored list of every file, at any depth, whose path has one of the prefixes.
 
-        A file is read only if its ``content`` is used, and after any filter on ``size_bytes``.
+        A job lists the bucket once, and then reads, reports and archives by that list. Unlike the lists that Spark's
+        file sources make, it has the hidden and the empty files too: an empty export is a delivery that failed.
         """
-        return self._files(prefixes, ending).withColumn("bucket_root", F.lit(self.root))
-
-    def _files(self, prefixes: Sequence[str], ending: str) -> DataFrame:
         found = {entry for prefix in prefixes for entry in self._entries(prefix)}
         entries = sorted(entry for entry in found if not any(entry.startswith(f"{other}/") for other in found))
-        if not entries:
-            return constant_table(self.spark, [], _FILE_SCHEMA)
-        literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{self.root}/{entry}") for entry in entries]
-        ordinary = (
-            self.spark.read.load(literal_paths, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*{ending}")
-            .where(~F.col("_metadata.file_name").contains(":"))
-            .select(
-                F.substr("path", F.lit(len(self.root) + 2)).alias("object_path"),
-                F.col("length").alias("size_bytes"),
-                F.unix_seconds("modificationTime").alias("modified_sec"),
-                "content",
-            )
-            .where((F.col("size_bytes") > 0) & ~F.col("object_path").rlike(_OUT_OF_REACH))
-        )
-        return ordinary.unionByName(self._overlooked_files(entries, ending))
+        top_level = self._opened(constant_table(self.spark, zip(entries), "object_path string"), recursive=False)
+        tasks = self.spark.sparkContext.defaultParallelism
+        everything = self._opened(top_level.repartition(tasks, "object_path"), recursive=True)
+        return materialize(everything).withColumn("bucket_root", F.lit(self.root))
 
-    def _overlooked_files(self, entries: Sequence[str], ending: str) -> DataFrame:
-        """The files that Spark does not read. They matter: an empty export is a failed delivery to be reported."""
+    def _opened(self, entries: DataFrame, recursive: bool) -> DataFrame:
+        """Replace each folder with what it holds. A row without a size is not yet known to be a file."""
         root = self.root
 
-        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             system, base = task_file_system(root)
-            for entry in itertools.chain.from_iterable(batch["entry"].to_pylist() for batch in batches):
-                top = system.get_file_info(posixpath.join(base, entry))
-                for info in [top] if top.is_file else system.get_file_info(fs.FileSelector(top.path, recursive=True)):
-                    name = posixpath.relpath(info.path, base)
-                    wanted = info.is_file and name.endswith(ending) and not re.fullmatch(_CHECKSUM_FILE, info.base_name)
-                    if wanted and (info.size == 0 or re.search(_OUT_OF_REACH, name)):
-                        with system.open_input_stream(info.path, compression=None) as stream:
-                            row = {"object_path": name, "size_bytes": info.size, "modified_sec": _modified_sec(info)}
-                            yield pa.RecordBatch.from_pylist([{**row, "content": stream.read()}])
-
-        return constant_table(self.spark, zip(entries), "entry string").mapInArrow(find, _FILE_SCHEMA)
+            for batch in batches:
+                rows = batch.to_pylist()
+                yield pa.RecordBatch.from_pylist([row for row in rows if row.get("size_bytes") is not None], _LISTING)
+                for name in [row["object_path"] for row in rows if row.get("size_bytes") is None]:
+                    top = system.get_file_info(posixpath.join(base, name))
+                    inside = [top] if top.is_file else system.get_file_info(fs.FileSelector(top.path, True, recursive))
+                    listed = [_described(info, base) for info in inside if info.is_file or not recursive]
+                    yield pa.RecordBatch.from_pylist(_without_checksums(listed, system, base), _LISTING)
+
+        return entries.mapInArrow(open_folders, from_arrow_schema(_LISTING))
 
     def manifest(self, prefixes: Sequence[str]) -> DataFrame:
         """What lies under the prefixes: each file's path, prefix, name, size and SHA-256."""
@@ -96,7 +81,7 @@ class Bucket:
         small, large = by_size(self.files(prefixes))
         hashed = [small.withColumn("sha256", F.sha2("content", 256))]
         if large is not None:
-            hashed.append(read_each(large, "sha256 string", _hash_in_pieces))
+            hashed.append(with_sha256(large))
         return stack(hashed).select(
             path,
             F.coalesce(*[F.when(path.startswith(prefix), prefix) for prefix in prefixes]).alias("path_prefix"),
@@ -106,29 +91,50 @@ class Bucket:
         )
 
     def archive(self, files: DataFrame) -> None:
-        """Move files from the inbox to the archive, in parallel and without replacing anything there.
+        """Move files from the inbox to the archive, without replacing anything there; see ``for_each_unchanged``."""
+
+        def move(system: fs.FileSystem, base: str, name: str) -> None:
+            target = _free_path(system, f"{base}/{ARCHIVE}{name.removeprefix(INBOX)}")
+            system.create_dir(posixpath.dirname(target))
+            system.move(f"{base}/{name}", target)
+
+        self.for_each_unchanged(files, move)
 
-        A file that was uploaded anew since ``files`` was read stays for the next load.
+    def for_each_unchanged(self, files: DataFrame, act: Callable[[fs.FileSystem, str, str], None]) -> None:
+        """Call ``act`` with the file system, the bucket's path in it and each file's ``object_path``, in parallel.
+
+        A file that was uploaded anew since it was listed is passed over, and so stays for the next load.
         """
         root = self.root
 
-        def move(rows: Iterator[Row]) -> None:
+        def visit(rows: Iterator[Row]) -> None:
             system, base = task_file_system(root)
             for name, size, modified in rows:
                 info = system.get_file_info(f"{base}/{name}")
                 if info.is_file and (info.size, _modified_sec(info)) == (size, modified):
-                    target = _free_path(system, f"{base}/{ARCHIVE}{name.removeprefix(INBOX)}")
-                    system.create_dir(posixpath.dirname(target))
-                    system.move(info.path, target)
+                    act(system, base, name)
+
+        files.select(*_LISTING.names).foreachPartition(visit)
+
+
+def _described(info: fs.FileInfo, base: str) -> dict:
+    facts = {"size_bytes": info.size, "modified_sec": _modified_sec(info)} if info.is_file else {}
+    return {"object_path": posixpath.relpath(info.path, base), **facts}
+
 
-        files.select("object_path", "size_bytes", "modified_sec").foreachPartition(move)
+def _without_checksums(listed: list[dict], system: fs.FileSystem, base: str) -> list[dict]:
+    """Leave out the ``.NAME.crc`` that Hadoop writes beside a file ``NAME``, but no other file of such a name."""
 
+    def is_checksum(path: str) -> bool:
+        folder, name = posixpath.split(path)
+        if not (name.startswith(".") and name.endswith(".crc")):
+            return False
+        if not all(info.is_file for info in system.get_file_info([path, f"{folder}/{name[1:-4]}"])):
+            return False
+        with system.open_input_file(path) as stream:
+            return stream.read(len(_CHECKSUM_MAGIC)) == _CHECKSUM_MAGIC
 
-def _hash_in_pieces(stream: pa.NativeFile, _: dict) -> Iterator[dict]:
-    digest = hashlib.sha256()
-    while piece := stream.read(PIECE_BYTES):
-        digest.update(piece)
-    yield {"sha256": digest.hexdigest()}
+    return [row for row in listed if not is_checksum(f"{base}/{row['object_path']}")]
 
 
 def _modified_sec(info: fs.FileInfo) -> int:

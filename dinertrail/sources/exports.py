@@ -1,30 +1,29 @@
 """Event exports: JSON documents shaped as ``{"columns": [names], "data": [[cells], ...]}``.
 
-Small documents are parsed whole, many to a task. Large ones are first cut into pieces; see ``export_pieces``.
+Small documents are parsed whole, many to a task. Large ones are first cut into pieces; see ``json_pieces``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinertrail.functions.documents import file_text, is_sound, strict_json
-from dinertrail.operators.ordering import EARLIER
+from dinertrail.operators.ordering import EARLIER, WHOLE
 from dinertrail.operators.reshape import computed_once, stack
 from dinertrail.schemas import EVENT
-from dinertrail.sources.export_pieces import find_pieces, read_pieces
-from dinertrail.sources.large_files import by_size
+from dinertrail.sources.json_pieces import find_pieces, read_pieces
+from dinertrail.sources.large_files import by_size, in_file, with_sha256
 from dinertrail.storage.scratch import materialize
 
 # The first and the last microsecond of the years 1 to 9999.
 _TIME_RANGE = (-62_135_596_800_000_000, 253_402_300_799_999_999)
 
-# Digits, or the form in which the JSON parser hands over a number that was written with a decimal point.
-_TIME_TEXT = r"\A-?([0-9]+|[0-9]\.[0-9]+E[0-9]+)\z"
+_NUMBER = r"\A-?[0-9]+(\.[0-9]+(E[0-9]+)?)?\z"
 
 
 def parse_exports(files: DataFrame, cell_type: str = "string") -> DataFrame:
-    """Replace each file's ``content`` with its ``columns`` and ``data``, or with the ``error`` that prevents that.
+    """Read each file's ``content`` as ``columns`` and ``data``, or give the ``error`` that prevents that.
 
     A large file gives several rows, each with a part of ``data``. ``sha256`` and ``rows_read`` describe the whole file.
     """
@@ -32,77 +31,86 @@ def parse_exports(files: DataFrame, cell_type: str = "string") -> DataFrame:
     parsed = stack([_whole(small, cell_type), *([] if large is None else [_in_pieces(large, cell_type)])])
     error = (
         F.when(F.col("size_bytes") == 0, "the file is empty")
-        .when(F.isnull("sha256"), "too much of the file lies outside the rows of 'data'")
         .when(~F.col("complete"), "the file is not one complete JSON document")
         .when(F.isnull("columns"), "the document has no list 'columns'")
-        .when(~F.col("has_rows"), "the document has no list of rows 'data'")
+        .when(~F.col("fits") | F.isnull("rows_read"), "the document has no list of rows 'data'")
     )
     unless_broken = {name: F.when(F.isnull("error"), F.col(name)) for name in ("columns", "data", "rows_read")}
-    return parsed.withColumn("error", error).withColumns(unless_broken).drop("complete", "has_rows", "bucket_root")
+    return parsed.withColumn("error", error).withColumns(unless_broken).drop("complete", "fits", "bucket_root")
 
 
 def one_row_each(parsed: DataFrame) -> DataFrame:
     """Turn ``data`` into ``row_no`` and ``cells``. One row per file, even a file without rows, ``opens_file``."""
     position = F.col("position")
     return (
-        parsed.select("*", F.posexplode_outer("data").alias("position", "cells"))
+        parsed.drop("content")
+        .select("*", F.posexplode_outer("data").alias("position", "cells"))
         .withColumn("row_no", F.col("first_row") + position)
         .withColumn("opens_file", F.col("opens_file") & (F.zeroifnull(position) == 0))
         .drop("data", "first_row", "position")
     )
 
 
-def _with_document(files: DataFrame, cell_type: str) -> DataFrame:
-    shape = f"struct<columns: array<string>, data: array<array<{cell_type}>>>"
-    return computed_once(files, {"parsed": strict_json(file_text(), shape)})
+def _document(cell_type: str) -> Column:
+    return strict_json(file_text(), f"struct<columns: array<string>, data: array<array<{cell_type}>>>")
 
 
-def _findings() -> dict[str, Column]:
+def _with_findings(contents: DataFrame, cell_type: str) -> DataFrame:
     parsed, data = F.col("parsed"), F.col("parsed.document.data")
-    return {
-        "sha256": F.sha2("content", 256),
+    findings = {
         "complete": parsed["complete"].isNotNull(),
-        "has_rows": is_sound(parsed) & data.isNotNull() & ~F.exists(data, F.isnull),
+        "fits": is_sound(parsed) & ~F.exists(data, F.isnull).eqNullSafe(True),
         "columns": parsed["document"]["columns"],
         "rows_read": F.array_size(data).cast("bigint"),
+        "data": data,
     }
+    return computed_once(contents, {"parsed": _document(cell_type)}).withColumns(findings).drop("parsed")
 
 
 def _whole(files: DataFrame, cell_type: str) -> DataFrame:
-    rows = {"data": F.col("parsed.document.data"), "first_row": F.lit(0).cast("bigint"), "opens_file": F.lit(True)}
-    return _with_document(files, cell_type).withColumns(_findings() | rows).drop("content", "parsed")
+    place = {"sha256": F.sha2("content", 256), "first_row": F.lit(0).cast("bigint"), "opens_file": F.lit(True)}
+    return _with_findings(files, cell_type).withColumns(place)
 
 
 def _in_pieces(files: DataFrame, cell_type: str) -> DataFrame:
     """The pieces are parsed twice. The first time counts their rows and shows whether all of a file is sound."""
-    closing_rows = (F.col("end") < F.col("size_bytes")).cast("int")
-    outline = materialize(
-        _with_document(read_pieces(find_pieces(files)), cell_type)
-        .withColumns(_findings())
-        .withColumn("rows_read", F.greatest(F.col("rows_read") - closing_rows, F.lit(0)))
-        .drop("content", "parsed")
-    )
-    digests = F.sort_array(F.collect_list(F.struct("start", "sha256")))["sha256"]
-    per_file = outline.groupBy("object_path").agg(
-        F.when(F.count("sha256") == F.count("*"), F.sha2(F.array_join(digests, ""), 256)).alias("sha256"),
-        F.bool_and("complete").alias("complete"),
-        F.bool_and("has_rows").alias("has_rows"),
-        F.max_by("columns", F.when(F.isnotnull("columns"), F.col("start"))).alias("columns"),
-        F.sum("rows_read").alias("rows_read"),
-    )
-    earlier = Window.partitionBy("object_path").orderBy("start").rowsBetween(*EARLIER)
-    first_row = F.zeroifnull(F.sum("rows_read").over(earlier)).alias("first_row")
-    pieces = outline.select(*files.columns, "start", "end", first_row, F.col("rows_read").alias("own_rows"))
-    return (
-        _with_document(read_pieces(pieces.join(per_file, "object_path")), cell_type)
-        .withColumn("data", F.slice("parsed.document.data", 1, F.col("own_rows").cast("int")))
-        .withColumn("opens_file", F.col("start") == 0)
-        .drop("content", "parsed", "start", "end", "own_rows")
-    )
+    whole_file = in_file().rowsBetween(*WHOLE)
+    names = F.collect_list("columns").over(whole_file)
+    totals = {
+        "complete": F.bool_and("complete").over(whole_file),
+        "fits": F.bool_and("fits").over(whole_file),
+        "columns": F.when(F.size(names) > 0, F.flatten(names)),
+        "rows_read": F.sum("rows_read").over(whole_file),
+        "first_row": F.zeroifnull(F.sum("rows_read").over(in_file().rowsBetween(*EARLIER))),
+        "opens_file": F.col("start") == 0,
+    }
+    outline = _with_findings(read_pieces(find_pieces(files)), cell_type).drop("content", "data").withColumns(totals)
+    pieces = materialize(outline.join(with_sha256(files).select("object_path", "sha256"), "object_path"))
+    parsed = computed_once(read_pieces(pieces), {"parsed": _document(cell_type)})
+    return parsed.withColumn("data", F.col("parsed.document.data")).drop("parsed", "start", "end", "frame")
+
+
+def _with_exact_times(data: Column, place: Column) -> Column:
+    """Read as strings, the number ``5.0`` and the text ``"5.0"`` look alike, but only the number is a time.
+
+    So the rare file with a decimal point among its times is parsed once more, with cells that know their type.
+    """
+
+    def has_point(cells: Column) -> Column:
+        return F.get(cells, place - 1).contains(".")
+
+    def exact(cells: Column, typed_cells: Column) -> Column:
+        time = F.get(typed_cells, place - 1)
+        number = F.when(F.schema_of_variant(time) != "STRING", time.cast("string"))
+        changed = F.transform(cells, lambda cell, index: F.when(index == place - 1, number).otherwise(cell))
+        return F.when(has_point(cells) & time.isNotNull(), changed).otherwise(cells)
+
+    typed_data = _document("variant")["document"]["data"]
+    return F.when(F.exists(data, has_point), F.coalesce(F.zip_with(data, typed_data, exact), data)).otherwise(data)
 
 
 def _epoch_micros(cell: Column) -> Column:
-    number = F.when(cell.rlike(_TIME_TEXT), cell.try_cast("decimal(38, 19)"))
+    number = F.when(cell.rlike(_NUMBER), cell.try_cast("decimal(38, 19)"))
     return F.when((number % 1 == 0) & number.between(*_TIME_RANGE), number.try_cast("bigint"))
 
 
@@ -125,9 +133,11 @@ class Exports:
     def __init__(self, files: DataFrame):
         # Each column first holds its position among the file's cells, and then the typed cell.
         positions = {name: F.array_position("columns", name).cast("int") for name in EVENT.names}
-        rows = one_row_each(parse_exports(files).withColumns(positions).drop("columns"))
+        placed = parse_exports(files).withColumns(positions).drop("columns")
+        rows = one_row_each(placed.withColumn("data", _with_exact_times(F.col("data"), F.col("event_timestamp"))))
         cells = {name: _typed(name, F.get("cells", F.col(name) - 1)) for name in EVENT.names}
-        stored = materialize(rows.withColumns(cells).drop("cells"))
+        # The rows that describe their files lie apart, so that reading them does not scan the events.
+        stored = materialize(rows.withColumns(cells).drop("cells"), partition_by=["opens_file"])
         self.events = stored.where(F.isnotnull("row_no")).select(
             F.col("row_no").alias("event_seq"), F.col("object_path").alias("source_file"), *EVENT.names
         )

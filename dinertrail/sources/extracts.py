@@ -1,136 +1,141 @@
-"""Extracts of the order database: CSV and JSON files that differ in their columns and in the order of those.
-
-Every reader takes files from ``Bucket.files`` and returns the same shape, with null for the columns a file lacks.
-"""
+"""Extracts of the order database: CSV and JSON files that differ in their columns and in the order of those."""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dinertrail.config import DEFAULT_SITE, Site
 from dinertrail.functions.documents import file_text, is_sound, strict_json
 from dinertrail.functions.ids import plain_id, whole_number
+from dinertrail.operators.ordering import WHOLE
 from dinertrail.operators.reshape import computed_once, stack
-from dinertrail.sources import large_files
-from dinertrail.sources.bucket import ORDER_FOLDER, SESSION_FOLDER, Bucket
-
-# Our column names, and the headers under which the order database exports them.
-HEADERS = {
-    "order_id": "orderId",
-    "customer_id": "customerId",
-    "order_status": "Status",
-    "login": "login",
-    "member_type": "Diner or member",
-    "store_id": "storeId",
-    "session_status": "sessionStatus",
-    "customer_count": "unique_customerId_count",
-}
-
-# The ways in which a CSV extract spells a missing value.
-NULL_CELLS = ("", "NA", "N/A", "NULL", "NaN")
-
-# A cell of RFC 4180, quoted or not. The quantifiers never give back, so matching takes linear time.
-_CELL = r'(?:"[^"]*+")*+[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+'
-
-# The same cells up to a line feed, provided that no quote is still open.
-_WHOLE_RECORD = rb'(?:(?:"[^"]*+")*+(?!")[^,\n]*+(?:,|(?=\n)))++\n'
-
-
-def _typed(cells: DataFrame) -> DataFrame:
-    return cells.select("object_path", *HEADERS).withColumns(
-        {
-            "order_id": whole_number("order_id"),
-            "store_id": plain_id("store_id"),
-            "customer_count": whole_number("customer_count"),
-        }
-    )
+from dinertrail.schemas import ORDER_LISTING, SESSION_LISTING
+from dinertrail.sources.bucket import ORDER_FOLDER, SESSION_FOLDER
+from dinertrail.sources.csv_records import read_records
+from dinertrail.sources.json_pieces import find_pieces, read_pieces
+from dinertrail.sources.large_files import by_size, in_file
+from dinertrail.storage.scratch import materialize
 
+# Each folder of extracts, with the columns that are expected in it.
+_EXPECTED = {f"{ORDER_FOLDER}/": ORDER_LISTING.names, f"{SESSION_FOLDER}/": SESSION_LISTING.names}
+EXTRACT_FOLDERS = tuple(_EXPECTED)
 
-def _split_record(record: Column) -> Column:
-    def unquoted(cell: Column) -> Column:
-        inner = F.regexp_replace(cell, r'(?s)\A"(.*)"', "$1")
-        return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+# Without any of these, no event could reach the analyses with an outcome.
+_ESSENTIAL = ("order_id", "member_type", "session_status")
 
-    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),")), unquoted)
+_BY_RECORD, _BY_COLUMN = "array<map<string, variant>>", "map<string, map<string, variant>>"
 
 
-def _csv_pieces(stream: pa.NativeFile, _: dict) -> Iterator[dict]:
-    """A large file as small ones that each start with its header."""
-    header, pending = b"", b""
-    while block := stream.read(large_files.PIECE_BYTES):
-        pending += block
-        if not header and (found := re.match(rb"(?:\xef\xbb\xbf)?+(?:\r?\n)*+" + _WHOLE_RECORD, pending)):
-            header, pending = pending[: found.end()], pending[found.end() :]
-        if header and (end := re.match(rb"(?:%s)*+" % _WHOLE_RECORD, pending).end()):
-            yield {"content": header + pending[:end]}
-            pending = pending[end:]
-    yield {"content": header + pending}
+class Extracts:
+    """The extracts among the ``files`` of a bucket. A column that a file lacks is null.
 
+    A JSON file is a list of records or ``{column: {row label: value}}``; any other gives no rows.
 
-def csv_extracts(files: DataFrame, null_cells: Sequence[str] = NULL_CELLS) -> DataFrame:
-    """The records of CSV files, each file read by its own header.
+    Args:
+        subfolders: Also read the outdated extracts in subfolders.
+        stored: Parse the files now, so that using the result several times does not read them again.
 
-    Spark's CSV source lines files up by position, and one scan per distinct header would mean thousands of scans.
-    Splitting the text with native functions handles any mix of headers in one.
+    Attributes:
+        rows: The records of all files, each with its ``object_path``.
+        orders, sessions: Those of the order folder, and those of the session folder.
     """
-    files, large = large_files.by_size(files)
-    if large is not None:
-        files = stack([files, large_files.read_each(large, "content binary", _csv_pieces).hint("rebalance")])
-    lines = F.regexp_extract_all(F.concat(file_text(), F.lit("\n")), F.lit(rf"({_CELL}(?:,{_CELL})*+)\r?\n"))
-    split = computed_once(files, {"records": F.array_remove(lines, "")})
-    positions = [F.array_position("header", header).cast("int").alias(name) for name, header in HEADERS.items()]
-    cells = {name: F.get("cells", F.col(name) - 1) for name in HEADERS}
-    return _typed(
-        split.select("object_path", "records", _split_record(F.get("records", 0)).alias("header"))
-        .select("object_path", "records", *positions)
-        .select("object_path", *HEADERS, F.posexplode("records").alias("line", "record"))
-        .where("line > 0")
-        .withColumn("cells", _split_record(F.col("record")))
-        .withColumns({name: F.when(~cell.isin(*null_cells), cell) for name, cell in cells.items()})
-    )
-
-
-def _documents(files: DataFrame, opening: str, shape: str) -> DataFrame:
-    candidates = files.where(file_text().rlike(rf"\A\s*+\{opening}"))
-    parsed = computed_once(candidates, {"parsed": strict_json(file_text(), shape)})
-    return parsed.where(is_sound(F.col("parsed"))).select("object_path", "parsed.document")
-
 
-def json_extracts(files: DataFrame) -> DataFrame:
-    """The rows of JSON files saved as a list of records or as ``{column: {row label: value}}``. Others give none."""
-    by_record = (
-        _documents(files, "[", "array<map<string, variant>>")
-        .where(F.forall("document", F.isnotnull))
-        .select("object_path", F.explode("document").alias("record"))
-        .withColumns({name: F.col("record")[header].cast("string") for name, header in HEADERS.items()})
+    def __init__(
+        self,
+        files: DataFrame,
+        endings: Sequence[str] = (".csv", ".json"),
+        subfolders: bool = False,
+        site: Site = DEFAULT_SITE,
+        stored: bool = False,
+    ):
+        path, self._headers = F.col("object_path"), dict(site.extract_headers)
+        in_order_folder, in_session_folder = (path.startswith(folder) for folder in EXTRACT_FOLDERS)
+        is_current = F.regexp_extract(path, "(?s).*/", 0).isin(*EXTRACT_FOLDERS)
+        wanted = files.where(in_order_folder | in_session_folder if subfolders else is_current)
+        readers = {".csv": _csv_cells, ".json": _json_cells}
+        cells = stack(readers[ending](wanted.where(path.endswith(ending)), self._headers) for ending in endings)
+        typed = cells.withColumns(
+            {
+                "order_id": whole_number("order_id"),
+                "store_id": plain_id("store_id"),
+                "customer_count": whole_number("customer_count"),
+            }
+        )
+        self._parsed = materialize(typed) if stored else typed
+        self.rows = self._parsed.where("is_record").select(path, *self._headers)
+        self.orders, self.sessions = self.rows.where(in_order_folder), self.rows.where(in_session_folder)
+
+    def _found_headers(self) -> DataFrame:
+        known = F.array_intersect("header", F.lit(list(self._headers.values())))
+        return self._parsed.select("object_path", F.explode_outer(known).alias("header"))
+
+    def missing_headers(self) -> DataFrame:
+        """The ``object_path`` and the ``header`` wherever an extract lacks one that is expected in its folder."""
+        expected = [
+            F.when(F.col("object_path").startswith(folder), F.lit([self._headers[name] for name in names]))
+            for folder, names in _EXPECTED.items()
+        ]
+        found = self._found_headers().groupBy("object_path").agg(F.collect_set("header").alias("found"))
+        return found.select("object_path", F.explode(F.array_except(F.coalesce(*expected), "found")).alias("header"))
+
+    def require_essential_headers(self) -> None:
+        """Fail if the header of the order id, the membership or the session status is in no extract."""
+        (found,) = self._found_headers().agg(F.collect_set("header")).first()
+        if absent := [repr(self._headers[name]) for name in _ESSENTIAL if self._headers[name] not in found]:
+            raise ValueError(f"no extract has the header(s) {', '.join(absent)}; check the site's extract_headers")
+
+
+def _csv_cells(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+    is_record = F.col("row_no") >= 0
+    marked = {"is_record": is_record, "header": F.when(~is_record, F.col("header"))}
+    return read_records(files, headers).withColumns(marked).drop("row_no")
+
+
+def _with_documents(pieces: DataFrame) -> DataFrame:
+    """Replace ``content`` with ``by_record`` or ``by_column``, or with two nulls if it has neither layout."""
+
+    def document(parsed: Column, entries: Column) -> Column:
+        return F.when(is_sound(parsed) & F.forall(entries, F.isnotnull), parsed["document"])
+
+    layouts = {"by_record": ("[", _BY_RECORD), "by_column": ("{", _BY_COLUMN)}
+    attempts = {
+        name: F.when(file_text().rlike(rf"\A\s*+\{opening}"), strict_json(file_text(), shape))
+        for name, (opening, shape) in layouts.items()
+    }
+    documents = {
+        "by_record": document(F.col("by_record"), F.col("by_record.document")),
+        "by_column": document(F.col("by_column"), F.map_values("by_column.document")),
+    }
+    return computed_once(pieces, attempts).withColumns(documents).drop("content")
+
+
+def _json_cells(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+    contents, large = by_size(files)
+    if large is not None:
+        # The pieces are parsed twice, since one broken piece means that none of its file counts.
+        fits = (F.isnotnull("by_record") | F.isnotnull("by_column")).alias("fits")
+        outline = _with_documents(read_pieces(pieces := find_pieces(large))).select(*pieces.columns, fits)
+        sound = outline.withColumn("fits", F.bool_and("fits").over(in_file().rowsBetween(*WHOLE))).where("fits")
+        contents = stack([contents, read_pieces(materialize(sound))])
+    documents = _with_documents(contents)
+
+    by_record = documents.select("object_path", F.explode("by_record").alias("record")).select(
+        "object_path",
+        F.map_keys("record").alias("header"),
+        *[F.col("record")[header].cast("string").alias(name) for name, header in headers.items()],
     )
-    value = F.col("value").cast("string")
+    under = {name: F.col("key") == header for name, header in headers.items()}
     by_column = (
-        _documents(files, "{", "map<string, map<string, variant>>")
-        .where(F.forall(F.map_values("document"), F.isnotnull))
-        .select("object_path", F.explode("document").alias("header", "cells"))
-        .select("object_path", "header", F.explode("cells").alias("row_label", "value"))
+        documents.select("object_path", F.explode("by_column").alias("key", "cells"))
+        .select("object_path", "key", F.explode("cells").alias("row_label", "value"))
         .groupBy("object_path", "row_label")
-        .agg(*[F.max(F.when(F.col("header") == header, value)).alias(name) for name, header in HEADERS.items()])
+        .agg(
+            F.array(*[F.when(F.bool_or(under[name]), header) for name, header in headers.items()]).alias("header"),
+            *[F.max(F.when(under[name], F.col("value").cast("string"))).alias(name) for name in headers],
+        )
     )
-    return stack([_typed(by_record), _typed(by_column)])
-
-
-_READERS = {".csv": csv_extracts, ".json": json_extracts}
-
-
-def read_extracts(bucket: Bucket, endings: Sequence[str] = tuple(_READERS), subfolders: bool = False) -> DataFrame:
-    """The rows of the bucket's order and session extracts with these endings. Subfolders hold outdated ones."""
-    folders = [f"{ORDER_FOLDER}/", f"{SESSION_FOLDER}/"]
-    wanted = F.lit(subfolders) | F.regexp_extract("object_path", "(?s).*/", 0).isin(folders)
-    return stack(_READERS[ending](bucket.files(folders, ending).where(wanted)) for ending in endings)
-
-
-def split_extracts(extracts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows from the order folder, and those from the session folder."""
-    path = F.col("object_path")
-    return extracts.where(path.startswith(ORDER_FOLDER)), extracts.where(path.startswith(SESSION_FOLDER))
+    records = stack([by_record, by_column]).withColumn("is_record", F.lit(True))
+    return stack([records, files.select("object_path", F.lit(False).alias("is_record"))])

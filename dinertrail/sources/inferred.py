@@ -69,11 +69,11 @@ def widest(left: T.DataType, right: T.DataType) -> T.DataType:
     return T.StringType()
 
 
-def detect_types(rows: DataFrame) -> dict[str, T.DataType]:
+def detect_types(rows: DataFrame, max_columns: int = MAX_DISCOVERED_COLUMNS) -> dict[str, T.DataType]:
     """The type of each header with a value, from every row of ``columns`` and variant ``cells``.
 
     Text that merely looks like a number, such as a visitor id, stays text. Only a column that mixes whole numbers
-    with their digits as text is read as numbers throughout.
+    with their digits as text is read as numbers throughout. More than ``max_columns`` headers are an error.
     """
     text = F.col("cell").cast("string")
     is_whole = whole_number(text).cast("string").eqNullSafe(text)
@@ -82,11 +82,11 @@ def detect_types(rows: DataFrame) -> dict[str, T.DataType]:
         .where(F.isnotnull(_HEADER) & F.isnotnull("cell") & ~F.is_variant_null("cell"))
         .groupBy(_HEADER)
         .agg(F.schema_of_variant_agg("cell"), F.bool_and(is_whole))
-        .limit(MAX_DISCOVERED_COLUMNS + 1)
+        .limit(max_columns + 1)
         .collect()
     )
-    if len(found) > MAX_DISCOVERED_COLUMNS:
-        raise ValueError(f"the exports have over {MAX_DISCOVERED_COLUMNS} different columns")
+    if len(found) > max_columns:
+        raise ValueError(f"the exports have over {max_columns} different columns")
     types = {}
     for header, shape, all_whole in sorted(found):
         shape = "BIGINT" if all_whole and shape != "STRING" else shape.replace("OBJECT<", "STRUCT<")
@@ -108,13 +108,14 @@ def _converted(field: T.StructField, kind: T.DataType) -> Column:
 class EvolvingTable:
     """A stored table that gains columns and widens types as loads bring them. Earlier loads are never rewritten."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._loads = LoadFolder(spark, path)
+    def __init__(self, spark: SparkSession, path: str, max_columns: int = MAX_DISCOVERED_COLUMNS):
+        self._loads, self._max_columns = LoadFolder(spark, path), max_columns
+        self._schema_of = functools.cache(lambda load_id: self._loads.schema(load_id).toNullable().json())
 
     def _loads_by_schema(self) -> list[tuple[T.StructType, list[str]]]:
         groups = defaultdict(list)
         for load_id in self._loads.load_ids():
-            groups[self._loads.schema(load_id).toNullable().json()].append(load_id)
+            groups[self._schema_of(load_id)].append(load_id)
         return [(T.StructType.fromJson(json.loads(schema)), load_ids) for schema, load_ids in groups.items()]
 
     def schema(self) -> T.StructType:
@@ -123,7 +124,7 @@ class EvolvingTable:
 
     def files(self) -> DataFrame | None:
         """The files seen so far, with the ``error`` of each unreadable one; None before the first load."""
-        return self._loads.read_attachments(_LEDGER, _LEDGER_SCHEMA, self._loads.load_ids())
+        return self._loads.read_attachments(_LEDGER, _LEDGER_SCHEMA)
 
     def load(self, files: DataFrame) -> None:
         """Append the rows of the exports that the table has not seen before."""
@@ -137,7 +138,7 @@ class EvolvingTable:
             if new_files < given.count():
                 parsed = keep_groups_in(parsed, ledger, ["object_path"], ["row_no"])
         rows = parsed.where(F.isnotnull("row_no"))
-        types = detect_types(rows)
+        types = detect_types(rows, self._max_columns)
         names = self._column_names(list(types))
         cells = [
             F.get("cells", (F.array_position("columns", header) - 1).cast("int"))

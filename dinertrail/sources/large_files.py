@@ -1,18 +1,19 @@
-"""Files too large to be one value in one row. Tasks open these themselves and read them piece by piece."""
+"""Reading listed files in tasks: small ones whole, and those too large to be one value in one row piece by piece."""
 
 from __future__ import annotations
 
+import hashlib
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.window import WindowSpec
 
-# A large export's digest is made from those of its pieces. Change this only while no stored export is in an inbox.
 PIECE_BYTES = 16 * 2**20
 
 
@@ -24,13 +25,45 @@ def task_file_system(path: str) -> tuple[fs.FileSystem, str]:
 
 
 def by_size(files: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ``Bucket.files`` that are read whole, and the others, if there are any, without their ``content``."""
+    """The small ones of ``Bucket.files`` with their ``content``, and the large ones, if there are any, without."""
     is_large = F.col("size_bytes") > 2 * PIECE_BYTES
-    large = files.where(is_large).drop("content")
-    return files.where(~is_large), large if large.count() else None
+    small = read_each(files.where(~is_large), "content binary", lambda stream, _: [{"content": stream.read()}])
+    return small, None if files.where(is_large).isEmpty() else files.where(is_large)
 
 
-def read_each(files: DataFrame, added: str, read: Callable[[pa.NativeFile, dict], Iterator[dict]]) -> DataFrame:
+def stretches(files: DataFrame) -> DataFrame:
+    """A row for each of the equal byte ranges of a file, from ``start`` to ``end``."""
+    started = files.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(PIECE_BYTES))))
+    return started.withColumn("end", F.least(F.col("start") + PIECE_BYTES, "size_bytes"))
+
+
+def in_file() -> WindowSpec:
+    """A window over the byte ranges of one file, in order."""
+    return Window.partitionBy("object_path").orderBy("start")
+
+
+def read_ranges(ranges: DataFrame) -> DataFrame:
+    """Add the ``content`` from ``start`` to ``end``."""
+
+    def read(stream: pa.NativeFile, row: dict) -> Iterator[dict]:
+        yield {"content": stream.read_at(row["end"] - row["start"], row["start"])}
+
+    return read_each(ranges, "content binary", read)
+
+
+def with_sha256(files: DataFrame) -> DataFrame:
+    """Add each file's ``sha256``. That hash cannot be split, so one task streams each file, a piece at a time."""
+
+    def hash_file(stream: pa.NativeFile, _: dict) -> Iterator[dict]:
+        digest = hashlib.sha256()
+        while piece := stream.read(PIECE_BYTES):
+            digest.update(piece)
+        yield {"sha256": digest.hexdigest()}
+
+    return read_each(files, "sha256 string", hash_file)
+
+
+def read_each(files: DataFrame, added: str, read: Callable[[pa.NativeFile, dict], Iterable[dict]]) -> DataFrame:
     """Open each row's file, and repeat the row for every result of ``read``, which holds the columns ``added``."""
     schema = T.StructType([*files.schema, *T.StructType.fromDDL(added)]).toNullable()
     arrow_schema = to_arrow_schema(schema)

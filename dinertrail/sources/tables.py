@@ -1,4 +1,7 @@
-"""The input tables of a data folder: plain Parquet in ``<name>.parquet``, or a versioned table in ``<name>``."""
+"""The input tables of a data folder: plain Parquet in ``<name>.parquet``, or a versioned table in ``<name>``.
+
+The folder of a warehouse's dataset is a data folder too. Its event table is read, as it stands, as ``warehouse_events``.
+"""
 
 from __future__ import annotations
 
@@ -6,11 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dinertrail.schemas import TABLES, require_columns
 from dinertrail.storage.loads import VersionedTable
+from dinertrail.storage.warehouse import EVENT_TABLE, stored_events
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the declared columns of a table, and fail if the files lack one. A versioned table takes precedence."""
-    versioned = VersionedTable(spark, f"{data_dir}/{name}")
-    table = versioned.read() if versioned.exists() else spark.read.parquet(f"{data_dir}/{name}.parquet")
+    table = _stored_table(spark, data_dir, name)
     require_columns(table, TABLES[name].names, f"table {name}")
     return table.select(*TABLES[name].names)
+
+
+def _stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    versioned = VersionedTable(spark, f"{data_dir}/{name}")
+    is_versioned = versioned.exists()
+    if name == "warehouse_events":
+        loaded = stored_events(spark, f"{data_dir}/{name if is_versioned else EVENT_TABLE}")
+        if loaded is not None:
+            return loaded
+    return versioned.read() if is_versioned else spark.read.parquet(f"{data_dir}/{name}.parquet")

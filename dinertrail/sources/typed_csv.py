@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import posixpath
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dinertrail.config import EXTRACT_HEADERS
 from dinertrail.functions.ids import whole_number
+from dinertrail.operators.ordering import SortedGroups, running_sum
+from dinertrail.operators.skew import GROUP_ROWS, salted_join, summarise
 from dinertrail.schemas import ENRICHED_EVENT
+from dinertrail.sources.bucket import Bucket
+from dinertrail.sources.csv_records import read_records
 from dinertrail.storage.files import Folder
 from dinertrail.storage.loads import numbered
-from dinertrail.storage.scratch import unique_name
+from dinertrail.storage.scratch import materialize, unique_name
 
 _DIALECT = {
     "header": True,
@@ -27,6 +35,10 @@ _ROWS_PER_FILE = 500_000
 
 _EXPORT_PREFIX = "export_"
 
+# Our column names, and the headers under which the analysts' tools write them.
+_RENAMED = {"login_status": "loginStatus", "css_path": "CSS_PATH", "uri": "URI", "css_path_labeled": "CSS_PATH_labeled"}
+ANALYST_HEADERS = {name: (EXTRACT_HEADERS | _RENAMED).get(name, name) for name in ENRICHED_EVENT.names}
+
 
 def export_csv(rows: DataFrame, folder: str) -> str:
     """Write ``rows`` as a new numbered export in ``folder``, visible only once complete, and return its path.
@@ -56,15 +68,47 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, **options: st
     return spark.read.options(**chosen).csv(path, schema)
 
 
-def import_enriched_csv(spark: SparkSession, path: str, time_zone: str = "UTC") -> DataFrame:
-    """Read enriched events that another tool exported, and give them a ``row_id`` in the order of each file.
+def import_enriched_csv(
+    spark: SparkSession, path: str, time_zone: str = "UTC", headers: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Read enriched events that another tool exported, each file by its own header. Other columns are ignored.
+
+    Whole numbers may be written as ``7.0``. A file that lacks a header fails the import, as does an unreadable time.
+
+    Args:
+        path: A file, or a folder whose ``.csv`` files are read.
+        time_zone: The zone of the times that name none.
+        headers: The header of each column whose header is not that of ``ANALYST_HEADERS``.
 
-    The columns are taken by position, whatever the header calls them. Whole numbers may be written as ``7.0``, and
-    times without a zone are those of ``time_zone``.
+    Returns:
+        The events with their ``source_file``, their ``row_no`` in it, and a ``row_id`` that counts along those two.
     """
-    numbers = [field.name for field in ENRICHED_EVENT if field.dataType == T.LongType()]
-    fields = [T.StructField(field.name, T.StringType()) if field.name in numbers else field for field in ENRICHED_EVENT]
-    lenient = {"lineSep": None, "enforceSchema": True, "timestampFormat": None, "timeZone": time_zone}
-    rows = read_csv(spark, path, T.StructType(fields), **lenient)
-    typed = rows.withColumns({name: whole_number(name) for name in numbers})
-    return typed.select(F.monotonically_increasing_id().alias("row_id"), "*")
+    wanted = {name: (headers or {}).get(name, usual) for name, usual in ANALYST_HEADERS.items()}
+    records = materialize(read_records(_csv_files(spark, path), wanted).withColumnRenamed("object_path", "source_file"))
+    lacking = F.array_except(F.lit(list(wanted.values())), "header")
+    faulty = records.where((F.col("row_no") < 0) & (F.size(lacking) > 0)).select("source_file", lacking)
+    if first := faulty.orderBy("source_file").first():
+        raise ValueError(f"{first[0]} lacks the header(s) {', '.join(first[1])}; {faulty.count()} file(s) lack one")
+
+    rows = records.where("row_no >= 0")
+    sizes = materialize(summarise(rows, ["source_file"]))
+    ends = SortedGroups(sizes, [], [F.col("source_file")]).with_folds(sizes, up_to=running_sum(F.col(GROUP_ROWS)))
+    starts = ends.withColumn("first_id", F.col("up_to") - F.col(GROUP_ROWS))
+    typed = {field.name: whole_number(field.name) for field in ENRICHED_EVENT if field.dataType == T.LongType()}
+    typed |= {"datetime": _time(F.col("datetime"), time_zone), "row_id": F.col("first_id") + F.col("row_no")}
+    numbered_rows = salted_join(rows, starts, ["source_file"], ["row_no"]).withColumns(typed)
+    return numbered_rows.select("source_file", "row_no", "row_id", *ENRICHED_EVENT.names)
+
+
+def _csv_files(spark: SparkSession, path: str) -> DataFrame:
+    if not Folder(spark, path).is_file():
+        return Bucket(spark, path).files([""]).where(F.col("object_path").endswith(".csv"))
+    folder, name = posixpath.split(Folder(spark, path).qualified())
+    return Bucket(spark, folder).files([name]).where(F.col("object_path") == name)
+
+
+def _time(cell: Column, time_zone: str) -> Column:
+    with_clock = F.when(cell.contains(":"), cell).otherwise(F.concat(cell, F.lit(" 00:00:00")))
+    time = F.coalesce(F.concat(with_clock, F.lit(f" {time_zone}")).try_cast("timestamp"), cell.try_cast("timestamp"))
+    complaint = F.concat("source_file", F.lit(" holds the unreadable time "), cell)
+    return F.when(cell.isNotNull(), F.coalesce(time, F.raise_error(complaint)))

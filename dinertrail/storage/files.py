@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,6 +33,15 @@ class Folder:
         """Whether the entry exists; without a name, whether the folder itself does."""
         return self._fs.exists(self._entry(name))
 
+    def is_file(self) -> bool:
+        """Whether the path is that of a file instead."""
+        return self._fs.isFile(self._entry())
+
+    def pattern(self, glob: str) -> str | None:
+        """A path by which Spark reads the entries that match ``glob``; None if there is no such entry."""
+        path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path) + f"/{glob}"
+        return path if self._fs.globStatus(self._hadoop_path(path)) else None
+
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted names of the entries directly inside; none if the folder is missing."""
         if not self.has(subfolder):

@@ -1,4 +1,4 @@
-"""Parquet tables that change one whole load at a time.
+"""Tables that change one whole load at a time.
 
 A load is written to a hidden folder and then renamed to ``load_id=<id>``, so readers see all of it or none of
 it, and a retry can tell whether it already happened. Nothing is ever overwritten or deleted. This needs a file
@@ -11,7 +11,7 @@ import json
 import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,8 +20,16 @@ from dinertrail.storage.scratch import unique_name
 
 LOAD_ID = "load_id"
 _SCHEMA_FILE = "_schema.json"
+_NOTE_FILE = "_note.json"
 _ATTACHMENTS = "_attachments"
 
+# The file formats that keep every value of a row, each with the options that this takes.
+FORMATS = {
+    "parquet": {},
+    "orc": {},
+    "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"},
+}
+
 
 def numbered(number: int) -> str:
     """A load id that sorts as its number does."""
@@ -46,8 +54,18 @@ class LoadFolder:
     few full files instead of one per task, and still splits an outsized partition between tasks.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), rebalance: bool = True):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        rebalance: bool = True,
+        file_format: str = "parquet",
+    ):
+        if file_format not in FORMATS:
+            raise ValueError(f"the file format must be one of {', '.join(FORMATS)}, not {file_format!r}")
         self._rebalance = rebalance and bool(partition_by)
+        self.file_format = file_format
         self.spark = spark
         self.folder = Folder(spark, path)
         self.partition_by = list(partition_by)
@@ -68,12 +86,27 @@ class LoadFolder:
         """The number after that of the last numbered load."""
         return numbered(max((int(name) for name in self.load_ids() if name.isdigit()), default=-1) + 1)
 
-    def commit(self, rows: DataFrame, load_id: str, attachments: Mapping[str, DataFrame] | None = None) -> None:
-        """Store a new load. ``attachments`` are side tables that become visible in the same instant."""
+    def commit(
+        self,
+        rows: DataFrame,
+        load_id: str,
+        attachments: Mapping[str, DataFrame] | None = None,
+        note: Mapping | None = None,
+        arranged: bool = False,
+    ) -> None:
+        """Store a new load.
+
+        Args:
+            attachments: Side tables that become visible in the same instant.
+            note: A few values to keep with the load, as JSON.
+            arranged: Each task already holds the rows of only a few partitions, so they need no rebalancing.
+        """
         _check_id(load_id)
-        pending = self._write_hidden(rows, self.partition_by)
+        pending = self._write_hidden(rows, self.partition_by, arranged)
         for name, table in (attachments or {}).items():
             table.write.parquet(self.folder.child(f"{pending}/{_ATTACHMENTS}/{name}"))
+        if note is not None:
+            self.folder.write_text(f"{pending}/{_NOTE_FILE}", json.dumps(note))
         self._reveal(pending, rows.schema, load_id)
 
     def commit_each(self, rows: DataFrame) -> list[str]:
@@ -86,10 +119,11 @@ class LoadFolder:
             self._reveal(f"{pending}/{LOAD_ID}={load_id}", rows.drop(LOAD_ID).schema, load_id)
         return load_ids
 
-    def _write_hidden(self, rows: DataFrame, partition_by: list[str]) -> str:
+    def _write_hidden(self, rows: DataFrame, partition_by: list[str], arranged: bool = False) -> str:
         pending = unique_name("_pending")
-        arranged = rows.hint("rebalance", *partition_by) if self._rebalance else rows
-        arranged.write.parquet(self.folder.child(pending), partitionBy=partition_by)
+        balanced = rows.hint("rebalance", *partition_by) if self._rebalance and not arranged else rows
+        writer = balanced.write.options(**FORMATS[self.file_format])
+        writer.save(self.folder.child(pending), self.file_format, partitionBy=partition_by)
         return pending
 
     def _reveal(self, pending: str, schema: T.StructType, load_id: str) -> None:
@@ -100,29 +134,34 @@ class LoadFolder:
         """The columns of a load, known even if it has no rows."""
         return T.StructType.fromJson(json.loads(self.folder.read_text(f"{LOAD_ID}={load_id}/{_SCHEMA_FILE}")))
 
+    def note(self, load_id: str) -> dict:
+        """The note that was stored with a load."""
+        return json.loads(self.folder.read_text(f"{LOAD_ID}={load_id}/{_NOTE_FILE}"))
+
     def partitions(self, load_id: str) -> list[str]:
         """The names of a load's partition folders, such as ``event_date=2024-02-01``."""
         return [name for name in self.folder.names(f"{LOAD_ID}={load_id}") if "=" in name]
 
-    def read(self, load_ids: Sequence[str], latest_partitions: bool = False) -> DataFrame:
+    def read(self, load_ids: Sequence[str], parts: Sequence[tuple[str, str]] | None = None) -> DataFrame:
         """The rows of these loads, with a ``load_id`` column, under the schema of the last one.
 
-        With ``latest_partitions``, each partition is read only from the last of the loads that has it.
+        Args:
+            parts: Read only these pairs of a load and a partition.
         """
         if not load_ids:
             raise FileNotFoundError(f"nothing has been stored in {self.folder.path}")
+        if parts is not None and not parts:
+            return self.read(load_ids[-1:]).limit(0)
         schema = self.schema(load_ids[-1]).add(LOAD_ID, "string")
-        paths = [self.folder.child(f"{LOAD_ID}={load_id}") for load_id in load_ids]
-        if latest_partitions:
-            owners = {name: path for load_id, path in zip(load_ids, paths) for name in self.partitions(load_id)}
-            paths = [f"{path}/{name}" for name, path in owners.items()] or paths
-        return self.spark.read.schema(schema).load(paths, "parquet", basePath=self.folder.path).to(schema.toNullable())
+        wanted = parts or [(load_id, "") for load_id in load_ids]
+        paths = [self.folder.child(f"{LOAD_ID}={load_id}/{partition}") for load_id, partition in wanted]
+        reader = self.spark.read.schema(schema).options(**FORMATS[self.file_format], basePath=self.folder.path)
+        return reader.load(paths, self.file_format).to(schema.toNullable())
 
-    def read_attachments(self, name: str, schema: str, load_ids: Sequence[str]) -> DataFrame | None:
-        """The side tables of this name that were stored with any of the loads, or None if there are none."""
-        entries = [f"{LOAD_ID}={load_id}/{_ATTACHMENTS}/{name}" for load_id in load_ids]
-        paths = [self.folder.child(entry) for entry in entries if self.folder.has(entry)]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else None
+    def read_attachments(self, name: str, schema: str) -> DataFrame | None:
+        """The side tables of this name that were stored with any load, or None if there are none."""
+        paths = self.folder.pattern(f"{LOAD_ID}=*/{_ATTACHMENTS}/{name}")
+        return self.spark.read.schema(schema).parquet(paths) if paths else None
 
 
 class VersionedTable:
@@ -162,7 +201,9 @@ class VersionedTable:
     def read(self, with_notes: Sequence[str] = ()) -> DataFrame:
         """The table as of the latest complete version, without its notes except for those in ``with_notes``."""
         versions = self._live_versions()
-        rows = self._versions.read(versions, latest_partitions=len(versions) > 1)
+        owners = {name: version for version in versions for name in self._versions.partitions(version)}
+        latest_parts = [(version, name) for name, version in owners.items()] if len(versions) > 1 else None
+        rows = self._versions.read(versions, latest_parts)
         notes = {field.name for field in self._versions.schema(versions[-1]) if field.metadata.get(self._NOTE)}
         return rows.drop(LOAD_ID, *notes.difference(with_notes))
 
@@ -178,58 +219,3 @@ class VersionedTable:
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the versioned table at ``path`` with ``rows`` and read them back."""
     return VersionedTable(rows.sparkSession, path, partition_by).replace(rows)
-
-
-class KeyedTable:
-    """A table updated by numbered batches. Each stores only the rows it changes, and a key's latest row counts.
-
-    Every ``compact_every`` batches the current rows are stored in full, and reading starts from there.
-    """
-
-    _FULL = ".full"
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str],
-        partition_by: Sequence[str] = (),
-        compact_every: int = 50,
-    ):
-        self._batches = LoadFolder(spark, path, partition_by, rebalance=False)
-        self._keys = list(keys)
-        self._compact_every = compact_every
-
-    def _live_ids(self) -> list[str]:
-        load_ids = self._batches.load_ids()
-        start = max((index for index, name in enumerate(load_ids) if name.endswith(self._FULL)), default=0)
-        return load_ids[start:]
-
-    def exists(self) -> bool:
-        """Whether any batch has been applied."""
-        return bool(self._batches.load_ids())
-
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether this batch has been applied."""
-        return self._batches.has(numbered(batch_id))
-
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert or replace one row per key. A batch that was applied before is ignored."""
-        if self.has_batch(batch_id):
-            return
-        self._batches.commit(rows, numbered(batch_id))
-        if len(self._live_ids()) > self._compact_every:
-            self._batches.commit(self.read(), numbered(batch_id) + self._FULL)
-
-    def history(self) -> DataFrame:
-        """Current and superseded rows. Narrow them down by key columns, then pass them to ``latest``."""
-        return self._batches.read(self._live_ids())
-
-    def latest(self, history: DataFrame) -> DataFrame:
-        """The current row of each key in ``history``. A key has at most one row per batch."""
-        newest_first = Window.partitionBy(*self._keys).orderBy(F.desc(LOAD_ID))
-        return history.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age", LOAD_ID)
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self.latest(self.history())

@@ -5,8 +5,9 @@ from __future__ import annotations
 import contextlib
 import re
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from dinertrail.storage.files import TemporaryFolder
 
 _application_folders: dict[str, TemporaryFolder] = {}
 _block_folders: ContextVar[dict[str, TemporaryFolder]] = ContextVar("block_folders")
+_making_folder = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,7 +54,7 @@ def intermediates_released() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into shared storage and return a frame that reads them from there.
 
     The copy survives the loss of executors. Being Parquet, it also lets each later reader take only the
@@ -60,10 +62,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folders, application = _block_folders.get(_application_folders), spark.sparkContext.applicationId
-    if application not in folders:
-        folders[application] = TemporaryFolder(spark, shared_folder(spark))
+    with _making_folder:
+        if application not in folders:
+            folders[application] = TemporaryFolder(spark, shared_folder(spark))
     path = folders[application].child(unique_name("rows"))
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by))
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -1,21 +1,33 @@
-"""The warehouse: an append-only catalog table of enriched events, divided by load and event date."""
+"""The warehouse: a catalog table of enriched events, divided by load and event date. No load is ever rewritten."""
 
 from __future__ import annotations
 
+import posixpath
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dinertrail.functions.ids import content_digest, row_hash
 from dinertrail.functions.times import utc_date
-from dinertrail.operators.skew import keep_groups_in
+from dinertrail.operators.skew import look_up
 from dinertrail.storage.files import Folder
-from dinertrail.storage.loads import LOAD_ID, LoadFolder
-from dinertrail.storage.scratch import materialize, shared_folder, unique_name
+from dinertrail.storage.loads import FORMATS, LOAD_ID, LoadFolder, VersionedTable
+from dinertrail.storage.scratch import shared_folder, unique_name
 
+EVENT_TABLE = "events"
 EVENT_DATE = "event_date"
+
+# What a load may store beside its rows: the exports that it took, and those whose earlier rows it supersedes.
+LEDGER, REPLACED = "exports", "replaced"
+_RECORDS = {
+    LEDGER: "source_file string, digest string, loaded_in string",
+    REPLACED: "source_file string, replaced_in string",
+}
+
+_FORMAT_FILE = "_format"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -23,13 +35,40 @@ def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _stored_format(folder: Folder) -> str | None:
+    return folder.read_text(_FORMAT_FILE) if folder.has(_FORMAT_FILE) else None
+
+
+def _current(rows: DataFrame, loads: LoadFolder) -> DataFrame:
+    """Leave out the rows of exports that a later load has replaced."""
+    replaced = loads.read_attachments(REPLACED, _RECORDS[REPLACED])
+    if replaced is None:
+        return rows
+    latest = replaced.groupBy("source_file").agg(F.max("replaced_in").alias("replaced_in"))
+    marked = look_up(rows, latest, ["source_file"], ["row_id"])
+    return marked.where(F.isnull("replaced_in") | (F.col(LOAD_ID) >= F.col("replaced_in"))).drop("replaced_in")
+
+
+def stored_events(spark: SparkSession, table_folder: str) -> DataFrame | None:
+    """The current rows of the warehouse table in a folder, straight from its files. None if it holds no such table."""
+    if file_format := _stored_format(Folder(spark, table_folder)):
+        loads = LoadFolder(spark, table_folder, [EVENT_DATE], file_format=file_format)
+        return _current(loads.read(loads.load_ids()), loads)
+    return None
+
+
 class Warehouse:
     """The table ``dataset.table``, with its files in ``root/dataset/table``.
 
     The files are the source of truth. The catalog entry is made, or brought up to date, on first use.
+
+    Args:
+        file_format: ``parquet``, ``orc`` or ``json``. By default that of the stored table, or Parquet for a new one.
     """
 
-    def __init__(self, spark: SparkSession, root: str, dataset: str, table: str = "events"):
+    def __init__(
+        self, spark: SparkSession, root: str, dataset: str, table: str = EVENT_TABLE, file_format: str | None = None
+    ):
         for name in (dataset, table):
             if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_]*", name):
                 raise ValueError(f"{name!r} is not a valid dataset or table name")
@@ -37,18 +76,30 @@ class Warehouse:
         self.name = f"`{dataset}`.`{table}`"
         self._dataset = dataset
         self._dataset_path = Folder(spark, f"{root}/{dataset}").qualified()
-        self.loads = LoadFolder(spark, f"{self._dataset_path}/{table}", [EVENT_DATE])
+        path = f"{self._dataset_path}/{table}"
+        stored = _stored_format(Folder(spark, path))
+        if stored and file_format and stored != file_format:
+            raise ValueError(f"table {self.name} is stored as {stored}; migrate it to have it as {file_format}")
+        self.loads = LoadFolder(spark, path, [EVENT_DATE], file_format=stored or file_format or "parquet")
         self._in_catalog = False
 
     @classmethod
-    def fresh(cls, spark: SparkSession) -> Warehouse:
+    def fresh(cls, spark: SparkSession, file_format: str | None = None) -> Warehouse:
         """A table in a dataset that does not exist yet, in the cluster's shared folder."""
-        return cls(spark, shared_folder(spark), unique_name("warehouse"))
+        return cls(spark, shared_folder(spark), unique_name("warehouse"), file_format=file_format)
 
     def exists(self) -> bool:
         """Whether the table has had a load, even an empty one."""
         return bool(self.loads.load_ids())
 
+    def report(self, name: str) -> VersionedTable:
+        """A table beside this one, to which each run of a job adds its report as a version."""
+        return VersionedTable(self.spark, f"{self.loads.folder.path}.reports/{name}")
+
+    def records(self, name: str) -> DataFrame | None:
+        """What all loads together have stored as ``LEDGER`` or as ``REPLACED``; None if none has."""
+        return self.loads.read_attachments(name, _RECORDS[name])
+
     def create(self, schema: T.StructType) -> None:
         """Create the dataset and the table where they are missing, and check that the table has these columns."""
         columns = T.StructType([field for field in schema if field.name != EVENT_DATE]).toNullable()
@@ -66,9 +117,13 @@ class Warehouse:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self._dataset}` LOCATION {_quoted(self._dataset_path)}")
         if self.spark.catalog.tableExists(self.name):
             self._check_location()
-        self.loads.folder.create()
+        file_format = self.loads.file_format
+        if not self.loads.folder.has(_FORMAT_FILE):
+            self.loads.folder.write_text(_FORMAT_FILE, file_format)
+        options = ", ".join(f"{name} {_quoted(value)}" for name, value in FORMATS[file_format].items())
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({columns.toNullable().toDDL()}) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({columns.toNullable().toDDL()}) "
+            f"USING {file_format} {options and f'OPTIONS ({options})'} "
             f"PARTITIONED BY ({LOAD_ID} string, {EVENT_DATE} date) LOCATION {_quoted(self.loads.folder.path)}"
         )
         if load_ids:
@@ -80,18 +135,36 @@ class Warehouse:
         if details is None or details["data_type"].rstrip("/") != self.loads.folder.path:
             raise ValueError(f"table {self.name} already exists, but not in {self.loads.folder.path}")
 
-    def append(self, events: DataFrame, load_id: str, attachments: Mapping[str, DataFrame] | None = None) -> bool:
-        """Append all of ``events`` or none. Returns False, adding nothing, if this load was stored before."""
-        self.create(events.schema)
+    def append(
+        self,
+        events: DataFrame,
+        load_id: str,
+        attachments: Mapping[str, DataFrame] | None = None,
+        number_by: Sequence[str] = (),
+    ) -> bool:
+        """Append all of ``events`` or none. Returns False, adding nothing, if this load was stored before.
+
+        Args:
+            number_by: Give the rows a ``row_id`` that rises with these columns and exceeds those of earlier loads.
+        """
+        dated = events.withColumn(EVENT_DATE, utc_date("datetime"))
+        self.create((dated.withColumn("row_id", F.lit(0).cast("bigint")) if number_by else dated).schema)
         is_new = not self.loads.has(load_id)
         # Should this call be cut short, the next one brings the catalog up to date with the files.
         self._in_catalog = False
         if is_new:
-            self.loads.commit(events.withColumn(EVENT_DATE, utc_date("datetime")), load_id, attachments)
+            rows = self._numbered(dated, number_by) if number_by else dated
+            self.loads.commit(rows, load_id, attachments, arranged=bool(number_by))
         self._add_partitions(load_id)
         self._in_catalog = True
         return is_new
 
+    def _numbered(self, events: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Delivery order mostly follows the dates, so this one shuffle also arranges the rows for writing."""
+        greatest = (self.loads.read([load]).agg(F.max("row_id")).first()[0] for load in reversed(self.loads.load_ids()))
+        first_id = next((row_id + 1 for row_id in greatest if row_id is not None), 0)
+        return events.orderBy(*order).select((F.monotonically_increasing_id() + first_id).alias("row_id"), "*")
+
     def append_each(self, events: DataFrame, load_id: Column) -> list[str]:
         """Append a backlog as separate loads, reading it once. Returns the ids of those that were new."""
         self.create(events.schema)
@@ -111,47 +184,32 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
 
     def read(self, with_load_id: bool = False) -> DataFrame:
-        """The whole table, read by name. A filter on ``event_date`` prunes partitions."""
+        """The table's current rows, read by name. A filter on ``event_date`` prunes partitions."""
         if not self._in_catalog and (load_ids := self.loads.load_ids()):
             self.create(self.loads.schema(load_ids[0]))
-        table = self.spark.table(self.name)
+        table = _current(self.spark.table(self.name), self.loads)
         return table if with_load_id else table.drop(LOAD_ID)
 
+    def migrate(self, target: Warehouse) -> None:
+        """Copy the table to a new one, which may have another format. This table stays as it is.
 
-class ExportLoad:
-    """The loading of a set of exports, less those that the warehouse table already holds.
-
-    Every such load stores the list of its exports inside itself, so this ledger and the rows can never disagree.
-
-    Args:
-        exports: One row per export, with its ``source_file`` and, if its content is known, its ``sha256``.
-
-    Attributes:
-        is_needed: False if the ledger shows that there is nothing to add.
-    """
-
-    _LEDGER = "exports"
-    _LEDGER_SCHEMA = "source_file string, sha256 string"
-
-    def __init__(self, warehouse: Warehouse, exports: DataFrame):
-        self._warehouse, self._load_id = warehouse, warehouse.loads.next_id()
-        self._new, self._has_known, self.is_needed = exports, False, True
-        ledger = warehouse.loads.read_attachments(self._LEDGER, self._LEDGER_SCHEMA, warehouse.loads.load_ids())
-        if ledger is not None:
-            known = ledger.select(*exports.columns, F.lit(True).alias("known"))
-            marked = materialize(exports.join(known, exports.columns, "left"))
-            self._new = marked.where(F.isnull("known")).drop("known")
-            self._has_known, self.is_needed = marked.agg(F.count("known") > 0, F.count("known") < F.count("*")).first()
-
-    def new_rows(self, events: DataFrame) -> DataFrame:
-        """The events of the exports that the table lacks. Usually that is all of them, and then it costs nothing."""
-        return keep_groups_in(events, self._new, ["source_file"], ["event_seq"]) if self._has_known else events
-
-    def append(self, events: DataFrame) -> DataFrame:
-        """Store the new exports' events and enter the exports in the ledger in one step. Returns the stored events.
-
-        Fails if another job has loaded in the meantime, since it may have taken the same exports.
+        The copy keeps the loads and their ledger, so that loading can go on there without repeats. It stays hidden
+        until it is complete and has been found to hold the same values.
         """
-        if not self._warehouse.append(events, self._load_id, {self._LEDGER: self._new}):
-            raise RuntimeError(f"another job has appended to {self._warehouse.name}; run this one again")
-        return self._warehouse.read(with_load_id=True).where(F.col(LOAD_ID) == self._load_id).drop(LOAD_ID)
+        if target.loads.folder.has():
+            raise FileExistsError(f"the target {target.name} already exists")
+        dataset, pending = Folder(self.spark, target._dataset_path), unique_name("pending")
+        copy = LoadFolder(self.spark, dataset.child(pending), [EVENT_DATE], file_format=target.loads.file_format)
+        rows = self.read(with_load_id=True)
+        copy.commit_each(rows)
+        records = {name: table for name in _RECORDS if (table := self.records(name)) is not None}
+        copy.commit(rows.drop(LOAD_ID).limit(0), self.loads.next_id(), records)
+        copy.folder.write_text(_FORMAT_FILE, copy.file_format)
+
+        original, copied = (
+            table.groupBy(LOAD_ID).agg(content_digest(row_hash(rows.columns)).alias("digest"))
+            for table in (rows, copy.read(copy.load_ids()))
+        )
+        if differing := original.union(copied).groupBy(LOAD_ID, "digest").count().where("count = 1").first():
+            raise ValueError(f"the {copy.file_format} copy of {self.name} differs from it in load {differing[0]}")
+        dataset.rename(pending, posixpath.basename(target.loads.folder.path))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dinertrail.config import DEFAULT_SITE, Site
 from dinertrail.functions.ids import event_fingerprint
 from dinertrail.functions.times import utc_date, week_start
 from dinertrail.schemas import EVENT
@@ -19,8 +20,8 @@ class DistinctEvents(StreamJob):
     so a batch is compared only with the fingerprints stored for the weeks it touches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, site: Site = DEFAULT_SITE):
+        super().__init__(spark, folder, site)
         self._table = LoadFolder(spark, f"{folder}/events", ["week"], rebalance=False)
 
     def changes(self, raw: DataFrame) -> DataFrame:

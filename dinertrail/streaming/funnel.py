@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinertrail.analysis.funnel import count_lines, merge_progress, visitor_progress
-from dinertrail.config import VISITOR
+from dinertrail.config import DEFAULT_SITE, VISITOR, Site
 from dinertrail.operators.reshape import stack
-from dinertrail.storage.loads import LOAD_ID, KeyedTable, LoadFolder, numbered
+from dinertrail.storage.keyed import KeyedTable
+from dinertrail.storage.loads import LOAD_ID, LoadFolder, in_partitions_of, numbered
 from dinertrail.storage.scratch import materialize
 from dinertrail.streaming.runner import StreamJob
 
@@ -18,11 +19,18 @@ class LiveFunnel(StreamJob):
 
     A batch takes back what its visitors counted for before and adds what they count for now. That is how a late
     scan admits earlier events and a later event withdraws an outcome, without counting all visitors anew.
+
+    Args:
+        buckets: The stored visitors are divided by hash into this many partitions, and a batch reads and compacts
+            only those of its own visitors. Choose it well above their number in a batch, and keep it for the folder.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._visitors = KeyedTable(spark, f"{folder}/visitors", [VISITOR])
+    def __init__(
+        self, spark: SparkSession, folder: str, site: Site = DEFAULT_SITE, buckets: int = 32, compact_every: int = 50
+    ):
+        super().__init__(spark, folder, site)
+        self._bucket = F.pmod(F.hash(VISITOR), F.lit(buckets))
+        self._visitors = KeyedTable(spark, f"{folder}/visitors", [VISITOR], "bucket", compact_every)
         self._funnels = LoadFolder(spark, f"{folder}/funnel")
 
     def changes(self, events: DataFrame) -> DataFrame:
@@ -31,10 +39,11 @@ class LiveFunnel(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self._visitors.has_batch(batch_id):
             return
-        progress, carried = materialize(visitor_progress(batch)), []
+        progress, carried = materialize(visitor_progress(batch).withColumn("bucket", self._bucket)), []
         if self._visitors.exists():
-            before = materialize(self._visitors.latest(self._visitors.history().join(progress, VISITOR, "left_semi")))
-            progress = merge_progress(stack([before, progress]))
+            nearby = in_partitions_of(progress, self._visitors.history(), "bucket")
+            before = materialize(self._visitors.latest(nearby.join(progress, VISITOR, "left_semi")))
+            progress = merge_progress(stack([before, progress]), "bucket")
             carried = [self.read(), count_lines(before).withColumn("counts", -F.col("counts"))]
         # The funnel goes first, because working it out needs the visitors as they were before the batch.
         if not self._funnels.has(numbered(batch_id)):

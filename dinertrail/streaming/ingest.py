@@ -7,12 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from dinertrail.config import DEFAULT_SITE, Site
-from dinertrail.operators.enrichment import AUDIENCE_COLUMNS
-from dinertrail.operators.flatten import flatten_params
-from dinertrail.operators.stitching import PER_EXPORT, stitch_flat_events
-from dinertrail.plans.batch_load import Lookups
+from dinertrail.plans.batch_load import Lookups, flatten_for_load, load_flat_exports
 from dinertrail.storage.scratch import materialize
-from dinertrail.storage.warehouse import ExportLoad, Warehouse
+from dinertrail.storage.warehouse import Warehouse
 from dinertrail.streaming.runner import StreamJob
 
 
@@ -20,22 +17,19 @@ class Ingest(StreamJob):
     """Appends a stream of raw events, in which the rows of one ``source_file`` arrive together, to the warehouse.
 
     The warehouse's own ledger says what is loaded. So an export is not stored twice even if it is delivered again,
-    or if the checkpoint is lost. ``lookups`` is called for every batch, so a long run sees new order extracts.
+    or if the checkpoint is lost, and one that comes back with other content replaces its rows. ``lookups`` is called
+    for every batch, so a long run sees new order extracts.
     """
 
     def __init__(self, folder: str, warehouse: Warehouse, lookups: Callable[[], Lookups], site: Site = DEFAULT_SITE):
-        super().__init__(warehouse.spark, folder)
-        self._warehouse, self._lookups, self._site = warehouse, lookups, site
+        super().__init__(warehouse.spark, folder, site)
+        self._warehouse, self._lookups = warehouse, lookups
 
     def changes(self, raw: DataFrame) -> DataFrame:
-        return flatten_params(raw).drop("event_params", "event_timestamp", "device")
+        return flatten_for_load(raw, self.site)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        flat = materialize(batch)
-        load = ExportLoad(self._warehouse, flat.select("source_file").distinct())
-        if load.is_needed:
-            audience = stitch_flat_events(load.new_rows(flat), self._site, PER_EXPORT).where("in_audience")
-            load.append(self._lookups().enrich(materialize(audience.select(*AUDIENCE_COLUMNS)), PER_EXPORT))
+        load_flat_exports(materialize(batch), self._lookups, self._warehouse, self.site)
 
     def read(self) -> DataFrame:
         return self._warehouse.read()

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinertrail.config import VISITOR
+from dinertrail.config import DEFAULT_SITE, VISITOR, Site
 from dinertrail.operators.flatten import declared, flatten_params
 from dinertrail.operators.reshape import stack
 from dinertrail.operators.skew import keep_groups_in
 from dinertrail.operators.stitching import fill_order_ids
-from dinertrail.storage.loads import KeyedTable, in_partitions_of
+from dinertrail.storage.keyed import KeyedTable
+from dinertrail.storage.loads import in_partitions_of
 from dinertrail.storage.scratch import materialize
 from dinertrail.streaming.runner import StreamJob
 
@@ -28,13 +29,13 @@ class OrderFill(StreamJob):
     A batch refills the sessions that it touches, and stores its own events and the earlier ones that changed.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._table = KeyedTable(spark, f"{folder}/events", ["event_seq"], partition_by=["period"])
+    def __init__(self, spark: SparkSession, folder: str, site: Site = DEFAULT_SITE, compact_every: int = 50):
+        super().__init__(spark, folder, site)
+        self._table = KeyedTable(spark, f"{folder}/events", ["event_seq"], "period", compact_every)
 
     def changes(self, raw: DataFrame) -> DataFrame:
         period = F.pmod(F.shiftright("ga_session_id", _PERIOD_BITS), F.lit(_PERIODS)).alias("period")
-        flat = flatten_params(raw, declared("ga_session_id", "current_order_id"))
+        flat = flatten_params(raw, declared("ga_session_id", "current_order_id"), self.site)
         return flat.select("event_seq", "datetime", *_SESSION, "current_order_id", period)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from dinertrail.config import DEFAULT_SITE, Site
 from dinertrail.storage.scratch import intermediates_released
 
 
@@ -29,9 +30,10 @@ class StreamJob(abc.ABC):
 
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, site: Site = DEFAULT_SITE):
         self.spark = spark
         self.folder = folder
+        self.site = site
 
     @abc.abstractmethod
     def changes(self, *streams: DataFrame) -> DataFrame:

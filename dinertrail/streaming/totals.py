@@ -8,23 +8,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
+from dinertrail.config import DEFAULT_SITE, Site
 from dinertrail.functions.aggregates import total_engagement
 from dinertrail.functions.times import MICROS_PER_HOUR, floor_micros
 from dinertrail.operators.flatten import declared, flatten_params
 from dinertrail.operators.reshape import stack
-from dinertrail.storage.loads import KeyedTable
+from dinertrail.session import with_settings
+from dinertrail.storage.keyed import KeyedTable
 from dinertrail.streaming.runner import StreamJob
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 class _RunningTotals(StreamJob):
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, site: Site, keys: Sequence[str]):
+        super().__init__(spark, folder, site)
         self._table = KeyedTable(spark, f"{folder}/totals", keys)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -39,25 +38,20 @@ class _RunningTotals(StreamJob):
 
 
 class HourlyEngagement(_RunningTotals):
-    """Keeps event counts and engagement per UTC hour and event name, from a stream of raw events."""
+    """Keeps event counts and engagement per UTC hour and event name, from a stream of raw events.
 
-    def __init__(self, spark: SparkSession, folder: str, state_partitions: int = 8):
-        super().__init__(spark, folder, ["hour_start", "event_name"])
-        self._state_partitions = state_partitions
+    The state grows with the calendar, not the traffic, so it needs far fewer partitions than a load does.
+    """
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """The state grows with the calendar, not the traffic, so it needs far fewer partitions than a load does."""
-        usual = self.spark.conf.get(_PARTITIONS)
-        self.spark.conf.set(_PARTITIONS, self._state_partitions)
-        try:
-            return super().start(*streams, every=every)
-        finally:
-            self.spark.conf.set(_PARTITIONS, usual)
+    def __init__(self, spark: SparkSession, folder: str, site: Site = DEFAULT_SITE, state_partitions: int = 8):
+        super().__init__(spark, folder, site, ["hour_start", "event_name"])
+        self._state_partitions = state_partitions
 
     def changes(self, raw: DataFrame) -> DataFrame:
         hour_start = F.timestamp_micros(floor_micros(F.col("event_timestamp"), MICROS_PER_HOUR))
+        own = with_settings(raw, {"spark.sql.shuffle.partitions": str(self._state_partitions)})
         return (
-            flatten_params(raw.where(F.isnotnull("event_timestamp")), declared("engagement_time_msec"))
+            flatten_params(own.where(F.isnotnull("event_timestamp")), declared("engagement_time_msec"), self.site)
             .groupBy(hour_start.alias("hour_start"), "event_name")
             .agg(
                 F.count("*").alias("events"),
@@ -75,11 +69,11 @@ class OrderOutcomes(_RunningTotals):
     listings multiply nothing, and the state is one row per order rather than every row of both streams.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, ["order_id"])
+    def __init__(self, spark: SparkSession, folder: str, site: Site = DEFAULT_SITE):
+        super().__init__(spark, folder, site, ["order_id"])
 
     def changes(self, raw: DataFrame, sessions: DataFrame) -> DataFrame:
-        events = flatten_params(raw, declared("current_order_id", "engagement_time_msec")).select(
+        events = flatten_params(raw, declared("current_order_id", "engagement_time_msec"), self.site).select(
             F.col("current_order_id").alias("order_id"),
             F.lit(True).alias("is_event"),
             "engagement_time_msec",

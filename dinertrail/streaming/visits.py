@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dinertrail.config import VISITOR
+from dinertrail.config import DEFAULT_SITE, VISITOR, Site
 from dinertrail.functions.clicks import is_click
 from dinertrail.functions.pages import is_scan
 from dinertrail.functions.times import MICROS_PER_MINUTE, floor_micros
 from dinertrail.operators.reshape import spread, stack
-from dinertrail.storage.loads import KeyedTable
+from dinertrail.storage.keyed import KeyedTable
 from dinertrail.storage.scratch import materialize
 from dinertrail.streaming.runner import StreamJob
 
@@ -25,8 +25,8 @@ class Visits(StreamJob):
     the shuffle. What is then sorted per visitor is bounded by the calendar, however many events the visitor has.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, idle_minutes: int = 30):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, site: Site = DEFAULT_SITE, idle_minutes: int = 30):
+        super().__init__(spark, folder, site)
         self._gap = idle_minutes * MICROS_PER_MINUTE
         # A visit that has grown has a new key; its old key is closed by a row with no events.
         self._table = KeyedTable(spark, f"{folder}/visits", [VISITOR, *_SPAN])

@@ -13,8 +13,8 @@ import statistics
 
 import numpy as np
 
+from dinertrail.config import EXTRACT_HEADERS
 from dinertrail.schemas import EVENT
-from dinertrail.sources.extracts import HEADERS
 
 
 def grouped(rows, key) -> dict:
@@ -144,6 +144,6 @@ def extract_rows(path: str, body: str) -> list[dict]:
         return text if name == "store_id" else int(text) if re.fullmatch("-?[0-9]+", text) else None
 
     return [
-        {"object_path": path, **{name: typed(name, row.get(header)) for name, header in HEADERS.items()}}
+        {"object_path": path, **{name: typed(name, row.get(header)) for name, header in EXTRACT_HEADERS.items()}}
         for row in rows
     ]

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import csv
+import json
 import os
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from dinertrail.cli import main
 from dinertrail.operators.labelling import ClickRule
 from dinertrail.sources.tables import read_table
+from dinertrail.sources.typed_csv import ANALYST_HEADERS
 from dinertrail.storage.loads import VersionedTable
 from dinertrail.storage.scratch import unique_name
 from dinertrail.storage.warehouse import Warehouse
@@ -30,6 +32,31 @@ def test_from_a_bucket_to_an_analysis(spark, tmp_path):
     assert_rows(VersionedTable(spark, str(tmp_path / "out")).read(), [(RULES[0].click_label, 1, 1, 40.0, None)])
 
 
+def test_renamed_and_reordered_headers_give_the_same_funnel(spark, tmp_path):
+    visit = export(raw_event("session_start"), raw_event(second=1, order=1, page="payments"))
+    files = {
+        "json_data/visit.json": visit.replace("example", "bistro").replace("myCurrentOrderId", "ticket_no"),
+        "csv_data/query_order/a.csv": "Guest,Ticket\nDiner,1\n",
+        "csv_data/session_user/a.csv": "Result,Ticket\nFailed,1\n",
+    }
+    settings = {
+        "host_pattern": "order.bistro",
+        "domain_marker": "bistro.com/",
+        "param_keys": {"current_order_id": "ticket_no"},
+        "extract_headers": {"order_id": "Ticket", "member_type": "Guest", "session_status": "Result"},
+    }
+    (tmp_path / "site.json").write_text(json.dumps(settings))
+    bucket, site = ["--bucket", write_files(tmp_path / "bucket", files)], ["--site", str(tmp_path / "site.json")]
+    data, dataset = ["--data", str(tmp_path / "data")], unique_name("test")
+
+    main(["import-bucket", *bucket, *data, *site])
+    main(["run", "raw_to_funnel", *data, "--out", str(tmp_path / "out"), *site])
+    main(["onboard-site", *bucket, "--warehouse", str(tmp_path), "--dataset", dataset, *site])
+    for funnel in (VersionedTable(spark, str(tmp_path / "out")), Warehouse(spark, str(tmp_path), dataset).report("funnel")):
+        reached = funnel.read().where("counts = 1").select("process")
+        assert_rows(reached, zip(["session_start", "payment/approval", "failed"]))
+
+
 def test_an_imported_bucket_is_backfilled_with_sessions_stitched_across_exports(spark, tmp_path):
     files = {
         "past/events 2023-12-30.json": export(raw_event(order=1), raw_event(second=1)),
@@ -55,7 +82,7 @@ def test_an_imported_csv_is_repaired_step_by_step(spark, tmp_path):
     line = (
         '2024-01-01 08:00:01.250,Click,12.10,"a,b",,40.0,7.0,c,PAID,guest,Failed,2,search||a,1,search,Diner,3.0,80,old'
     )
-    (tmp_path / "events.csv").write_text("\r\n".join([",".join(f"Column {n}" for n in range(19)), line, line]))
+    (tmp_path / "events.csv").write_text("\r\n".join([",".join(ANALYST_HEADERS.values()), line, line]))
     data = ["--data", str(tmp_path)]
     main(["import-csv", "--csv", str(tmp_path / "events.csv"), "--time-zone", "Asia/Singapore", *data])
     for repair in ("repair-copies", "repair-labels"):
@@ -74,6 +101,8 @@ def test_an_imported_csv_is_repaired_step_by_step(spark, tmp_path):
         ("load-inferred --bucket {bucket} --out {out}", "load_id=*/*.parquet"),
         ("load-backup --bucket {bucket} --warehouse {out} --dataset backup", "backup/events/load_id=*/*/*.parquet"),
         ("load-staged --data {data} --out {out}", "enriched/load_id=*/*.parquet"),
+        ("load-each --data {data} --warehouse {out} --dataset each --table-format orc", "each/events/*/*/*.orc"),
+        ("hold-unmatched --data {data} --out {out} --up-to 2024-01-02", "load_id=2024-01-02/state=held/*.parquet"),
         ("validate --data {data} --out {out}", "load_id=*/verdict=quarantine/*.parquet"),
         ("merge-orders --data {data} --out {out}", "current/load_id=*/*.parquet"),
         ("repair-outcomes --data {data} --out {out}", "load_id=*/event_month=2024-02-01/*.parquet"),

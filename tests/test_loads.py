@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import datetime
+
 import pytest
 
+from dinertrail.analysis import queries as analyses
 from dinertrail.operators.labelling import ClickRule
 from dinertrail.plans import maintenance, studies
-from dinertrail.plans.batch_load import Lookups, load_all
+from dinertrail.plans.batch_load import Lookups, load_all, load_each
 from dinertrail.plans.bucket_load import load_backup, load_inbox
+from dinertrail.plans.held_events import WaitingRoom
+from dinertrail.plans.reporting import load_weekly
 from dinertrail.plans.staged_load import StagedLoad
 from dinertrail.sources.bucket import INBOX, Bucket
 from dinertrail.sources.exports import Exports
@@ -23,7 +28,16 @@ from tests.bucket_files import (
     files_under,
     write_files,
 )
-from tests.builders import RULES, order_listings, raw_event, raw_events, session_listings, stored_event, stored_events
+from tests.builders import (
+    DAY,
+    RULES,
+    order_listings,
+    raw_event,
+    raw_events,
+    session_listings,
+    stored_event,
+    stored_events,
+)
 from tests.support import assert_rows, column, failing, records, sql_records, tuples
 
 
@@ -110,6 +124,97 @@ def test_batch_load_is_repeatable_and_stitches_across_exports(spark, lookups):
     assert_rows(warehouse.read().select("source_file", "order_id"), [("export 1", 1), ("export 2", 1)])
 
 
+@pytest.mark.parametrize("load", [load_inbox, load_backup])
+def test_the_stored_report_names_every_broken_export(spark, tmp_path, load):
+    broken = {f"json_data/site events {number}.json": export()[: number % 20] for number in range(80)}
+    warehouse = Warehouse.fresh(spark)
+    load(Bucket(spark, write_files(tmp_path, broken)), warehouse, RULES)
+    failures = warehouse.report("loads").read().where("status = 'failed' AND error IS NOT NULL")
+    assert_rows(failures.select("object_path"), zip(broken))
+
+
+def test_a_load_without_an_essential_header_stores_and_moves_nothing(spark, tmp_path):
+    files = {"json_data/a.json": export(raw_event(order=1)), "csv_data/query_order/a.csv": "orderId,Guest\n1,Diner\n"}
+    warehouse = Warehouse.fresh(spark)
+    with pytest.raises(ValueError, match="'Diner or member', 'sessionStatus'"):
+        load_inbox(Bucket(spark, write_files(tmp_path, files)), warehouse, RULES, check_headers=True)
+    assert files_under(tmp_path, "") == files and not warehouse.exists()
+
+
+def test_a_backfill_completes_an_export_with_the_totals_of_all_who_share_its_order(spark, lookups):
+    other_guest = [raw_event(visitor="w", order=order, msec=100, source_file="export 2") for order in (1, None)]
+    raw, warehouse = raw_events(spark, *other_guest, raw_event(order=1, msec=1), raw_event(msec=2)), Warehouse.fresh(spark)
+    for events in (raw.where("event_seq < 3"), raw):
+        load_all(events, lookups, warehouse)
+    assert column(warehouse.read(), "engagement_msec_total", "event_seq") == [201, 201, 203, 203]
+
+
+def test_a_corrected_export_replaces_its_rows_and_an_identical_one_changes_nothing(spark, lookups):
+    def delivery(**exports: dict):
+        rows = [raw_event(**{"order": 1, "msec": 1, **changes}, source_file=name) for name, changes in exports.items()]
+        return raw_events(spark, *rows)
+
+    warehouse = Warehouse.fresh(spark)
+    load_each(delivery(same={}, edited={}, emptied={}), lookups, warehouse)
+    untouched = tuples(warehouse.read(with_load_id=True).where("source_file = 'same'"))
+    second = delivery(same={}, edited={"msec": 2}, emptied={"device": None}, added={})
+    fates = [("same", "unchanged"), ("edited", "replaced"), ("emptied", "replaced"), ("added", "new")]
+    assert_rows(load_each(second, lookups, warehouse), fates)
+    assert set(column(load_each(second, lookups, warehouse), "fate", "fate")) == {"unchanged"}
+
+    assert len(warehouse.loads.load_ids()) == 2
+    assert_rows(warehouse.read(with_load_id=True).where("source_file = 'same'"), untouched)
+    assert_rows(warehouse.read().select("source_file", "engagement_time_msec"), [("same", 1), ("edited", 2), ("added", 1)])
+
+    copy = Warehouse.fresh(spark, "orc")
+    warehouse.migrate(copy)
+    assert_rows(load_each(delivery(same={}, edited={"msec": 3}), lookups, copy), fates[:2])
+    assert column(copy.read(), "engagement_time_msec", "row_id") == [1, 1, 3]
+
+
+def test_a_second_week_reaches_the_funnel_without_rewriting_the_first(spark, tmp_path):
+    listings = [{"order_id": 1, "member_type": "Diner", "order_status": status} for status in ("OPEN", "PAID")]
+    lookups = Lookups(order_listings(spark, *listings), session_listings(spark), RULES)
+    next_week = DAY + datetime.timedelta(days=7)
+    late_scan = raw_event("session_start", order=1, source_file="export 2", export_date=next_week.replace(day=10))
+    raw = raw_events(spark, late_scan, {**late_scan, "event_name": "Click"}, raw_event(order=1, page="tab"))
+    warehouse = Warehouse(spark, str(tmp_path), "weekly")
+
+    load_weekly(raw.where("event_seq = 2"), lookups, warehouse, str(tmp_path / "reports"))
+    first_files = {path: path.stat().st_mtime_ns for path in tmp_path.glob("weekly/events/*/*/*.parquet")}
+    funnels = load_weekly(raw, lookups, warehouse, str(tmp_path / "reports"))
+
+    assert first_files and all(path.stat().st_mtime_ns == written for path, written in first_files.items())
+    assert column(warehouse.read(), "event_seq", "row_id") == [2, 0, 1]
+    assert_rows(funnels.where("process = 'tab'"), [(DAY, "tab", 0, 1, 0), (next_week, "tab", 1, 3, 3)])
+    report = analyses.funnel_report(spark, str(tmp_path / "weekly")).where("counts > 0")
+    assert_rows(report.select("process"), zip(["session_start", "menus", "tab"]))
+    assert not VersionedTable(spark, str(tmp_path / "reports/dashboard")).read().isEmpty()
+
+
+def test_events_wait_for_their_order_and_are_released_once(spark, tmp_path, monkeypatch):
+    day = {number: DAY.replace(day=number) for number in range(1, 10)}
+    arrivals = [(1, 3), (2, 3), (3, 3), (1, 6)]
+    rows = [raw_event(order=order, export_date=day[number], source_file=str(number)) for order, number in arrivals]
+    raw = raw_events(spark, *rows, raw_event(session=2, export_date=day[3], source_file="3"))
+    listed = [(1, 1, "OLD"), (1, 2, "OPEN"), (1, 5, "PAID"), (2, 7, "A"), (2, 7, "B"), (2, 8, "LATER")]
+    orders = order_listings(spark, *[{"order_id": a, "snapshot_date": day[b], "order_status": c} for a, b, c in listed])
+
+    room = WaitingRoom(spark, str(tmp_path))
+    room.run(raw, orders, day[5])
+    assert column(room.held(), "event_seq", "event_seq") == [1, 2]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("dinertrail.storage.files.Folder.rename", stop)
+        room.run(raw, orders, day[9])
+    for up_to in (9, 9, 4):
+        room.run(raw, orders, day[up_to])
+    assert column(room.held(), "event_seq", "event_seq") == [2]
+    assert_rows(
+        room.released().select("event_seq", "released_on", "order_status"),
+        [(0, day[3], "OPEN"), (1, day[7], "B"), (3, day[6], "PAID"), (4, None, None)],
+    )
+
+
 def test_missing_input_columns_are_named(spark, lookups):
     with pytest.raises(ValueError, match="raw event table lacks .* user_id, device"):
         load_all(raw_events(spark).drop("device", "user_id"), lookups, Warehouse.fresh(spark))

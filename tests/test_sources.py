@@ -7,19 +7,21 @@ from pathlib import Path
 
 import pytest
 
+from dinertrail.config import Site
 from dinertrail.operators.reshape import constant_table
 from dinertrail.plans.studies import export_clean_events
 from dinertrail.schemas import WAREHOUSE_EVENTS
-from dinertrail.sources import export_pieces, large_files
+from dinertrail.sources import csv_records, json_pieces, large_files
 from dinertrail.sources.bucket import INBOX, ORDER_FOLDER, SESSION_FOLDER, Bucket
 from dinertrail.sources.exports import Exports
-from dinertrail.sources.extracts import read_extracts
+from dinertrail.sources.extracts import EXTRACT_FOLDERS, Extracts
 from dinertrail.sources.inferred import EvolvingTable
 from dinertrail.sources.tables import read_table
-from dinertrail.sources.typed_csv import export_csv, read_csv
+from dinertrail.sources.typed_csv import ANALYST_HEADERS, export_csv, import_enriched_csv, read_csv
+from dinertrail.storage.files import Folder
 from tests import brute_force
 from tests.bucket_files import ALL_FILES, EXTRACTS, READABLE_EXPORTS, UNREADABLE_EXPORTS, export, write_files
-from tests.builders import arrow_table, raw_event, stored_event, stored_events
+from tests.builders import arrow_table, at, raw_event, stored_event, stored_events
 from tests.support import assert_rows, tuples
 
 
@@ -59,7 +61,6 @@ def test_exports_give_typed_events_or_an_error(bucket):
 
 def test_a_large_export_is_cut_only_between_its_rows(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(large_files, "PIECE_BYTES", 101)
-    monkeypatch.setattr(export_pieces, "MAX_PIECE_BYTES", 20_000)
     pick = random.Random(0)
     # Made-up text that looks like the structure around it.
     decoys = ["],[", '"', "\\", '\\"', "]]}", "[[", '"data":[', "메"]
@@ -76,7 +77,36 @@ def test_a_large_export_is_cut_only_between_its_rows(spark, tmp_path, monkeypatc
     assert_rows(
         exports.files.select("object_path", "rows_read"), [(path, 150 * (path in sound)) for path in sound | broken]
     )
-    assert export_pieces.find_pieces(files.where("object_path LIKE '%0.json'").drop("content")).count() > 140
+    assert json_pieces.find_pieces(files.where("object_path LIKE '%0.json'")).count() > 140
+
+
+def test_an_export_with_much_beside_its_rows_is_the_same_whole_and_in_pieces(spark, tmp_path, monkeypatch):
+    document = {"index": list(range(9000)), **json.loads(export(*[raw_event(second=second) for second in range(60)]))}
+    body = json.dumps(document).replace('"data":', '"d\\u0061ta"' + " " * 1100 + ":")
+    files = Bucket(spark, write_files(tmp_path, {"json_data/a.json": body})).files([INBOX])
+    whole = Exports(files)
+    monkeypatch.setattr(large_files, "PIECE_BYTES", 500)
+    in_pieces = Exports(files)
+
+    assert json_pieces.find_pieces(files).selectExpr("max(end - start)").first()[0] < 2500
+    assert_rows(in_pieces.events, tuples(whole.events))
+    for exports in (whole, in_pieces):
+        assert_rows(exports.files.select("sha256", "rows_read"), [(hashlib.sha256(body.encode()).hexdigest(), 60)])
+
+
+@pytest.mark.usefixtures("either_way")
+def test_a_decimal_point_may_stand_in_a_time_that_is_a_number_but_not_in_text(spark, tmp_path):
+    times = {"5000000.0": 5_000_000, "1.7040672E15": 1704067200 * 10**6, '"1.7040672E15"': None, '"5.0"': None, "0.5": None}
+    body = '{"columns": ["event_timestamp"], "data": [[%s]]}' % "], [".join(times)
+    exports = Exports(Bucket(spark, write_files(tmp_path, {"json_data/a.json": body})).files([INBOX]))
+    assert_rows(exports.events.select("event_seq", "event_timestamp"), enumerate(times.values()))
+
+
+def test_only_a_real_checksum_file_is_left_out(spark, tmp_path):
+    names = ["json_data/.notes.crc", "json_data/b.json", "json_data/.b.json.crc"]
+    Folder(spark, write_files(tmp_path, dict.fromkeys(names, "text"))).write_text("json_data/a.json", "by Hadoop")
+    assert (tmp_path / "json_data/.a.json.crc").exists()
+    assert_rows(Bucket(spark, str(tmp_path)).files([INBOX]).select("object_path"), zip([*names, "json_data/a.json"]))
 
 
 def test_a_time_written_as_a_float_and_a_byte_order_mark_are_accepted(spark, tmp_path):
@@ -89,7 +119,75 @@ def test_a_time_written_as_a_float_and_a_byte_order_mark_are_accepted(spark, tmp
 def test_extracts_are_stacked_by_header(bucket):
     expected = [tuple(row.values()) for path, body in EXTRACTS.items() for row in brute_force.extract_rows(path, body)]
     assert len(expected) == 15
-    assert_rows(read_extracts(bucket), expected)
+    assert_rows(Extracts(bucket.files(EXTRACT_FOLDERS)).rows, expected)
+
+
+def test_large_extracts_are_read_in_small_pieces_even_with_an_unclosed_quote(spark, tmp_path, monkeypatch):
+    pick = random.Random(0)
+    # Deliberately awkward, made-up cells.
+    cells = ['"a,\n""b"""', '5" wide', '"\n\n"', "plain", '""', '"x\r\n1,"', "메"]
+    lines = [f"{number},{pick.choice(cells)}" for number in range(300)]
+    listings = [{"orderId": number, "Status": pick.choice(cells)} for number in range(300)]
+    bodies = {
+        "quoted.csv": "\n" * 99 + "\r\n".join(["orderId,Status", *lines]),
+        "unclosed.csv": 'orderId,Status\n0,"never closed\n' + "1,plain\n" * 300,
+        "records.json": json.dumps(listings),
+        "columns.json": json.dumps({name: dict(enumerate(row[name] for row in listings)) for name in listings[0]}),
+        "last comma.json": json.dumps(listings)[:-1] + ",]",
+        "late fault.json": json.dumps([*listings, 7]),
+    }
+    folder = write_files(tmp_path, {f"{ORDER_FOLDER}/{name}": body for name, body in bodies.items()})
+    files = Bucket(spark, folder).files(EXTRACT_FOLDERS)
+    whole = tuples(Extracts(files).rows)
+    assert len(whole) == 4 * 300 + 1
+
+    monkeypatch.setattr(large_files, "PIECE_BYTES", 53)
+    assert_rows(Extracts(files).rows, whole)
+    for ending, module in ((".csv", csv_records), (".json", json_pieces)):
+        pieces = module.find_pieces(files.where(f"endswith(object_path, '{ending}')"))
+        assert pieces.selectExpr("max(end - start)").first()[0] < 4 * 53
+
+
+def test_extracts_are_read_and_checked_by_the_sites_own_headers(spark, tmp_path):
+    bodies = {
+        f"{ORDER_FOLDER}/a.csv": "storeId,login,Guest,Status,customerId,Ticket\n7,,Diner,,,1\n",
+        f"{ORDER_FOLDER}/b.json": '[{"Ticket": 2, "login": null}, {"customerId": "c", "Status": "", "storeId": 7}]',
+        f"{SESSION_FOLDER}/c.csv": "orderId,sessionStatus,unique_customerId_count\n",
+        f"{SESSION_FOLDER}/d.json": '{"Ticket": {"0": 1}, "sessionStatus": {"0": "Failed"}}',
+    }
+    files = Bucket(spark, write_files(tmp_path, bodies)).files(EXTRACT_FOLDERS)
+    site = Site.from_json('{"extract_headers": {"order_id": "Ticket", "member_type": "Guest"}}')
+    extracts = Extracts(files, site=site, stored=True)
+    extracts.require_essential_headers()
+    assert_rows(extracts.orders.select("order_id", "member_type"), [(1, "Diner"), (2, None), (None, None)])
+    assert_rows(extracts.missing_headers(), zip(list(bodies)[1:], ["Guest", "Ticket", "unique_customerId_count"]))
+    with pytest.raises(ValueError, match="no extract has .*'Diner or member'"):
+        Extracts(files).require_essential_headers()
+    with pytest.raises(ValueError, match="unknown column"):
+        Site.from_json('{"extract_headers": {"orderId": "Ticket"}}')
+
+
+def test_an_analysts_csv_is_read_by_header_name(spark, tmp_path):
+    def file(names: list[str], *rows: dict) -> str:
+        lines = [[ANALYST_HEADERS.get(name, name) for name in names], *[[row.get(n, "") for n in names] for row in rows]]
+        return "\n".join(map(",".join, lines))
+
+    paid = {"order_status": "PAID", "session_status": "Failed", "order_id": "7.0", "datetime": "2024-01-01"}
+    bodies = {
+        "b.csv": file(["", *reversed(ANALYST_HEADERS)], paid, {"datetime": "2024-01-01T08:00:01.5+08:00"}),
+        "a.csv": file([*ANALYST_HEADERS], paid),
+    }
+    imported = import_enriched_csv(spark, write_files(tmp_path, bodies))
+    assert_rows(
+        imported.select("row_id", "source_file", "row_no", *paid),
+        [
+            (0, "a.csv", 0, "PAID", "Failed", 7, at(0)),
+            (1, "b.csv", 0, "PAID", "Failed", 7, at(0)),
+            (2, "b.csv", 1, None, None, None, at(1.5)),
+        ],
+    )
+    with pytest.raises(ValueError, match=r"a.csv lacks the header\(s\) Page; 2 file"):
+        import_enriched_csv(spark, str(tmp_path), headers={"uri": "Page"})
 
 
 def test_csv_keeps_any_text_and_any_time(spark, tmp_path):

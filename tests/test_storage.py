@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from dinertrail.operators.cleaning import with_row_ids
 from dinertrail.plans.maintenance import monthly_load_id
-from dinertrail.storage.loads import KeyedTable, LoadFolder, VersionedTable
+from dinertrail.storage.keyed import KeyedTable
+from dinertrail.storage.ledger import ExportLoad
+from dinertrail.storage.loads import FORMATS, LoadFolder, VersionedTable
 from dinertrail.storage.scratch import intermediates_released, materialize, shared_folder, unique_name
-from dinertrail.storage.warehouse import ExportLoad, Warehouse
+from dinertrail.storage.warehouse import Warehouse
 from tests.builders import DAY, stored_event, stored_events
 from tests.support import assert_rows, column, failing, tuples
 
@@ -90,9 +92,26 @@ def test_warehouse_refuses_other_columns_and_a_foreign_table(spark, tmp_path):
         Warehouse(spark, str(tmp_path / "elsewhere"), dataset).append(events, "second")
 
 
+def test_a_migration_that_changes_a_value_fails_and_leaves_no_table(spark, tmp_path, monkeypatch):
+    source, dataset = Warehouse.fresh(spark), unique_name("test")
+    source.append(stored_events(spark, stored_event(second=0.000_001, label=""), stored_event(second=None)), "first")
+    with monkeypatch.context() as patch, pytest.raises(ValueError, match="differs from it in load first"):
+        patch.setitem(FORMATS, "json", {})
+        source.migrate(Warehouse(spark, str(tmp_path), dataset, file_format="json"))
+    assert not Warehouse(spark, str(tmp_path), dataset).exists()
+
+    source.migrate(Warehouse(spark, str(tmp_path), dataset, file_format="json"))
+    reopened = Warehouse(spark, str(tmp_path), dataset)
+    assert_rows(reopened.read(), tuples(source.read()))
+    assert list(tmp_path.glob("*/events/load_id=first/event_date=*/*.json"))
+    assert not reopened.append(stored_events(spark, stored_event()), "first")
+    with pytest.raises(ValueError, match="stored as json"):
+        Warehouse(spark, str(tmp_path), dataset, file_format="orc")
+
+
 def test_of_two_concurrent_loads_the_later_one_fails(spark):
     warehouse, events = Warehouse.fresh(spark), stored_events(spark, stored_event())
-    exports = spark.range(1).select(F.lit("a").alias("source_file"))
+    exports = spark.range(1).select(F.lit("a").alias("source_file"), F.lit("1").alias("digest"))
     first, second = ExportLoad(warehouse, exports), ExportLoad(warehouse, exports)
     first.append(events)
     with pytest.raises(RuntimeError, match="another job"):

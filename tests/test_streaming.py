@@ -89,7 +89,7 @@ def test_ingest_stores_each_export_once_even_if_it_is_sent_again(spark, tmp_path
     feed = Feed(spark, tmp_path, lambda _, folder: Ingest(folder, warehouse, lambda: lookups), "raw_events")
     a, b, c, d, e = grouped(itertools.chain(*shuffled_parts("raw_events")), "source_file").values()
     expected = transform(read_table(spark, messy_dir, "raw_events"), lookups, scope=PER_EXPORT)
-    assert_rows(feed.deliver_all([a + b, c, d + a + e]).drop("event_date"), tuples(expected))
+    assert_rows(feed.deliver_all([a + b, c, d + a + e]).drop("row_id", "event_date"), tuples(expected))
 
 
 def test_distinct_events(spark, tmp_path, messy_dir):
@@ -122,6 +122,34 @@ def test_a_late_scan_admits_a_visitor_and_a_later_event_withdraws_the_outcome(sp
     assert lines_after(stored_event(second=9, uri="tab", row_id=3)) == {"session_start", "payment/approval", "tab"}
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "event"),
+    [
+        (LiveFunnel, "warehouse_events", lambda key, number: stored_event("session_start", str(key), row_id=number)),
+        (OrderFill, "raw_events", lambda key, number: raw_event(session=key << 19, order=1, event_seq=number)),
+    ],
+)
+def test_a_small_batch_and_its_compaction_leave_the_rest_of_history_alone(spark, tmp_path, job, table, event):
+    feed = Feed(spark, tmp_path, lambda _, folder: job(spark, folder, compact_every=1), table)
+    feed.deliver([event(key, key) for key in range(20)])
+    history = list(tmp_path.glob("job/*/load_id=*/*=*/*.parquet"))
+    feed.deliver([event(3, 20)])
+    (compacted,) = tmp_path.glob("job/*/load_id=*.full/*=*")
+
+    # Were the next batch to open a file of another partition, it would fail on these damaged ones.
+    others = [path for path in history if path.parent.name != compacted.name]
+    for path in others:
+        path.write_bytes(b"made-up damage")
+    feed.deliver([event(3, 21)])
+    assert len(others) > 10 and {path.name for path in tmp_path.glob("job/*/load_id=*2.full/*=*")} == {compacted.name}
+
+
+def test_hourly_state_has_its_own_partition_count(spark, tmp_path):
+    feed = Feed(spark, tmp_path, lambda _, folder: HourlyEngagement(spark, folder, state_partitions=2), "raw_events")
+    assert feed.deliver([raw_event()]).count() == 1
+    assert len(list(tmp_path.glob("job/checkpoint/state/0/[0-9]*"))) == 2
+
+
 def test_hourly_engagement(spark, tmp_path, flat):
     hours = grouped(
         [row for row in flat if row["datetime"]],
