@@ -28,7 +28,7 @@ from dinertrail.session import build_session
 from dinertrail.sources.bucket import INBOX, ORDER_FOLDER, SESSION_FOLDER, Bucket
 from dinertrail.sources.inferred import EvolvingTable
 from dinertrail.sources.tables import read_table
-from dinertrail.sources.typed_csv import import_enriched_csv, read_csv
+from dinertrail.sources.typed_csv import import_csv_table, read_csv
 from dinertrail.storage.loads import FORMATS, publish
 from dinertrail.storage.warehouse import EVENT_TABLE, Warehouse
 from dinertrail.streaming.dedupe import DistinctEvents
@@ -276,7 +276,7 @@ def snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
 @_command("--csv", "--data", "--time-zone", "--headers")
 def import_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store a CSV of enriched events in a data folder, as the next version of the table that the analyses read."""
-    publish(import_enriched_csv(spark, args.csv, args.time_zone, args.headers), f"{args.data}/warehouse_events")
+    import_csv_table(spark, args.csv, f"{args.data}/warehouse_events", args.time_zone, args.headers)
 
 
 @_command("--data", "--out")

@@ -17,7 +17,7 @@ from dinertrail.schemas import ENRICHED_EVENT
 from dinertrail.sources.bucket import Bucket
 from dinertrail.sources.csv_records import read_records
 from dinertrail.storage.files import Folder
-from dinertrail.storage.loads import numbered
+from dinertrail.storage.loads import VersionedTable, numbered
 from dinertrail.storage.scratch import materialize, unique_name
 
 _DIALECT = {
@@ -100,6 +100,14 @@ def import_enriched_csv(
     return numbered_rows.select("source_file", "row_no", "row_id", *ENRICHED_EVENT.names)
 
 
+def import_csv_table(
+    spark: SparkSession, path: str, table_folder: str, time_zone: str = "UTC", headers: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Store ``import_enriched_csv`` as a table's next version, whose readers get the columns of the warehouse."""
+    imported = import_enriched_csv(spark, path, time_zone, headers)
+    return VersionedTable(spark, table_folder).replace(imported, notes=["source_file", "row_no"])
+
+
 def _csv_files(spark: SparkSession, path: str) -> DataFrame:
     if not Folder(spark, path).is_file():
         return Bucket(spark, path).files([""]).where(F.col("object_path").endswith(".csv"))
