@@ -13,7 +13,7 @@ import functools
 import itertools
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,7 +79,8 @@ class CaptureIndex:
         lines = captures.select(url_key("url").alias("key"), entry.alias("entry"))
         ordered = lines.repartitionByRange(min(task_count(lines), MAX_SHARDS), "key", "entry")
         schema = "low string, high string, shard string, offset bigint, length bigint"
-        map_rows(ordered.sortWithinPartitions("key", "entry"), write, schema).write.parquet(index._folder.child("shards"))
+        shards = map_rows(ordered.sortWithinPartitions("key", "entry"), write, schema)
+        shards.write.parquet(index._folder.child("shards"))
         return index
 
     def look_up(self, urls: DataFrame) -> DataFrame:
@@ -104,10 +105,10 @@ class CaptureIndex:
             directory_at = functools.lru_cache(maxsize=4)(lambda *place: json.loads(read(*place)))
             for row in rows:
                 first = bisect.bisect_left(shards.value, row["low"][:_SHARD_KEY_CHARACTERS], key=lambda shard: shard[1])
-                end = bisect.bisect_left(shards.value, row["high"], key=_first_field)
+                _, end = _search(shards.value, row)
                 for _, _, shard, *directory_place in shards.value[first:end]:
                     directory = directory_at(shard, *directory_place)
-                    start, stop = (bisect.bisect_left(directory, row[edge], key=_first_field) for edge in ("low", "high"))
+                    start, stop = _search(directory, row)
                     for _, offset, length in directory[max(start - 1, 0) : stop]:
                         yield {**row, "shard": shard, "offset": offset, "length": length}
 
@@ -116,7 +117,7 @@ class CaptureIndex:
             for block, searches in itertools.groupby(rows, lambda row: (row["shard"], row["offset"], row["length"])):
                 lines = [line.split(" ", 1) for line in read(*block).decode().split("\n")[:-1]]
                 for row in searches:
-                    start, stop = (bisect.bisect_left(lines, row[edge], key=_first_field) for edge in ("low", "high"))
+                    start, stop = _search(lines, row)
                     yield from ({"entry": entry} for _, entry in lines[start:stop])
 
         tasks = task_count(key_ranges)
@@ -127,5 +128,6 @@ class CaptureIndex:
         return map_rows(by_block, find_lines, "entry string").select(F.inline(F.array(capture)))
 
 
-def _first_field(entry: tuple | list) -> str:
-    return entry[0]
+def _search(entries: Sequence[Sequence], key_range: dict) -> list[int]:
+    """Where a range of keys starts and ends among sorted entries, each of which begins with its key."""
+    return [bisect.bisect_left(entries, key_range[edge], key=lambda entry: entry[0]) for edge in ("low", "high")]

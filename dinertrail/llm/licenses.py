@@ -22,6 +22,7 @@ from dinertrail.operators.reshape import computed_once
 
 MIN_DICE_PERCENT = 85
 
+_NAMES = ("license", "category")
 _TEMPLATES = "array<struct<license: string, category: string, bigrams: array<string>>>"
 
 
@@ -63,7 +64,7 @@ def scan_licenses(
     best = F.array_max("matches")
     return matched.select(
         "doc_id",
-        *[best[name].alias(name) for name in ("license", "category", "dice")],
+        *[best[name].alias(name) for name in (*_NAMES, "dice")],
         F.sort_array(F.array_distinct(F.coalesce("matches.license", F.array()))).alias("licenses"),
     )
 
@@ -90,33 +91,40 @@ def _anchors(templates: Sequence[set[tuple[str, str]]], percent: int) -> list[st
 
 def _first_to_last(lines: Column, marked: Column) -> Column:
     """The stretch between the outermost marked lines, which frames a licence of several paragraphs in a longer text."""
-    places = F.array_compact(F.transform(marked, lambda is_marked, index: F.when(is_marked, index + 1)))
-    return let(places, lambda at: F.concat_ws("\n", F.slice(lines, F.array_min(at), F.array_max(at) - F.array_min(at) + 1)))
 
+    def framed(flags: Column) -> Column:
+        before, after = (F.array_position(ordered, True).cast("int") - 1 for ordered in (flags, F.reverse(flags)))
+        return F.concat_ws("\n", F.slice(lines, before + 1, F.size(lines) - before - after))
 
-def _best_match(segment: Column, templates: Column, percent: int) -> Column:
-    def bigrams_of(words: Column) -> Column:
-        followers = F.slice(words, 2, F.size(words))
-        return F.array_distinct(F.transform(followers, lambda word, index: F.concat(words[index], F.lit(" "), word)))
+    return let(marked, framed)
+
+
+def _bigrams(words: Column) -> Column:
+    followers = F.slice(words, 2, F.size(words))
+    return F.array_distinct(F.transform(followers, lambda word, index: F.concat(words[index], F.lit(" "), word)))
 
+
+def _best_match(segment: Column, templates: Column, percent: int) -> Column:
     def closest(bigrams: Column) -> Column:
+        def total_size(template: Column) -> Column:
+            return F.size(bigrams).cast("bigint") + F.size(template["bigrams"])
+
         def reaches(common: Column, template: Column) -> Column:
-            return (common > 0) & (200 * common >= percent * (F.size(bigrams).cast("bigint") + size_of(template)))
+            return (common > 0) & (200 * common >= percent * total_size(template))
 
-        def size_of(template: Column) -> Column:
-            return F.size(template["bigrams"])
+        def may_reach(template: Column) -> Column:
+            """Two sets have at most the smaller one in common."""
+            return reaches(F.least(F.size(bigrams), F.size(template["bigrams"])), template)
 
-        def scored(template: Column) -> Column:
-            def match(common: Column) -> Column:
-                dice = 2 * common / (F.size(bigrams) + size_of(template))
-                names = [template[name].alias(name) for name in ("license", "category")]
-                found = F.struct(common.alias("common"), dice.alias("dice"), *names)
-                return F.when(reaches(common, template), F.struct(dice.alias("dice"), found.alias("match")))
+        def scored(template: Column, common: Column) -> Column:
+            dice = (2 * common / total_size(template)).alias("dice")
+            match = F.struct(common.alias("common"), dice, *[template[name].alias(name) for name in _NAMES])
+            return F.when(reaches(common, template), F.struct(dice, match.alias("match")))
 
-            return let(F.size(F.array_intersect(template["bigrams"], bigrams)), match)
+        def best_of(candidates: Column) -> Column:
+            commons = F.transform(candidates, lambda template: F.size(F.array_intersect(template["bigrams"], bigrams)))
+            return F.array_max(F.zip_with(candidates, commons, scored))["match"]
 
-        # Two sets have at most the smaller one in common.
-        similar_sized = F.filter(templates, lambda own: reaches(F.least(F.size(bigrams), size_of(own)), own))
-        return F.array_max(F.transform(similar_sized, scored))["match"]
+        return let(F.filter(templates, may_reach), best_of)
 
-    return let(let(_words(segment), bigrams_of), closest)
+    return let(let(_words(segment), _bigrams), closest)

@@ -276,8 +276,8 @@ def _compare(cells: DataFrame, guests: DataFrame, texts: DataFrame, similarity:
         )
     )
     # Blocks are few bytes but much work, so they are dealt to a set number of tasks.
-    tile, tasks = [*_CELL, "host_block", "guest_block"], int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    min_collisions = similarity.min_collisions
+    tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tile, min_collisions = [*_CELL, "host_block", "guest_block"], similarity.min_collisions
     return materialize(
         seated.repartition(tasks, *tile)
         .groupBy(*tile)

@@ -107,7 +107,8 @@ def _configurations(counts: collections.Counter, capacity: int, groups: int) ->
     sizes, left = _round_up(counts, groups)
     patterns, amounts = _cheapest_cover(sizes, left, capacity)
     # Each pattern gets the whole part of its amount, and then one copy more while the demands allow.
-    wishes = [*enumerate(amounts.astype(np.int64)), *((index, 1) for index in np.argsort(-(amounts % 1), kind="stable"))]
+    by_fraction = np.argsort(-(amounts % 1), kind="stable")
+    wishes = [*enumerate(amounts.astype(np.int64)), *((index, 1) for index in by_fraction)]
     chosen = []
     for index, wish in wishes:
         pattern = patterns[index]

@@ -54,7 +54,9 @@ class Policy(NamedTuple):
 
 
 MINIMAL = Policy("v1", ("too_short", "repeated_phrases"))
-WELL_FORMED = Policy("v2", (*MINIMAL.rules, "word_length", "symbols", "letterless_words", "shouting", "duplicate_lines"))
+WELL_FORMED = Policy(
+    "v2", (*MINIMAL.rules, "word_length", "symbols", "letterless_words", "shouting", "duplicate_lines")
+)
 CURRENT = Policy("v3", (*WELL_FORMED.rules, "trailing_ellipses", "abuse"))
 POLICIES = (MINIMAL, WELL_FORMED, CURRENT)
 

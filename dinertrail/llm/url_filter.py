@@ -75,7 +75,8 @@ def train_url_model(labelled: DataFrame, rows_per_class: int = 100_000, n_trees:
     many allowed URLs, chosen by hash and weighted to stand for all.
     """
     parsed = labelled.where("blocked IS NOT NULL").select("blocked", *_url_parts())
-    counts = materialize(parsed.groupBy("suffix").agg(F.count("*").alias("n"), F.count_if("blocked").alias("n_blocked")))
+    per_suffix = parsed.groupBy("suffix")
+    counts = materialize(per_suffix.agg(F.count("*").alias("n"), F.count_if("blocked").alias("n_blocked")))
     total, n_blocked = (value or 0 for value in counts.agg(F.sum("n"), F.sum("n_blocked")).first())
     block_rate = n_blocked / max(total, 1)
     smoothed = (F.col("n_blocked") + _SMOOTHING * block_rate) / (F.col("n") + _SMOOTHING)
@@ -99,9 +100,9 @@ def train_url_model(labelled: DataFrame, rows_per_class: int = 100_000, n_trees:
 def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), threshold: float = 0.5) -> DataFrame:
     """A verdict on the ``url`` of each row, repeated ones and those without a ``page_id`` too.
 
-    The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z lower-cased. The path follows up to ``?``
-    or ``#``. Both are empty if the URL is null or has no ``://``, and a null URL is scored as the empty one. URLs of
-    any length are used whole. Of the rules that fit, the longest wins, and of equally long ones the first. An empty
+    The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z lower-cased. The path follows up to
+    ``?`` or ``#``. Both are empty if the URL is null or has no ``://``, and a null URL is scored as the empty one. URLs
+    of any length are used whole. Of the rules that fit, the longest wins, and of equally long ones the first. An empty
     table gives no rows.
 
     Returns:

@@ -27,6 +27,7 @@ ARCHIVE_BYTES = 1 << 28
 # Where a record lies.
 PLACE = "struct<archive: string, offset: bigint, length: bigint>"
 
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _WRITE_BUFFER = 1 << 22
 _STRETCH_BYTES = 1 << 16
 
@@ -90,8 +91,7 @@ def _info_record(name: str, date: str) -> bytes:
 
 
 def _capture_record(row: dict, date: str) -> bytes:
-    payload = row["payload"]
-    http_head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
+    http_head = _HTTP_HEAD % len(row["payload"])
     headers = {
         "WARC-Date": date,
         "WARC-Target-URI": row["uri"],
@@ -100,7 +100,7 @@ def _capture_record(row: dict, date: str) -> bytes:
         "Content-Type": "application/http; msgtype=response",
     }
     if row["original_uri"] is None:
-        return encode_record(RESPONSE, headers, http_head + payload)
+        return encode_record(RESPONSE, headers, http_head + row["payload"])
     reference = {"WARC-Refers-To-Target-URI": row["original_uri"], "WARC-Refers-To-Date": date}
     return encode_record(REVISIT, {"WARC-Profile": REVISIT_PROFILE, **reference, **headers}, http_head)
 
@@ -160,7 +160,7 @@ def read_captures(captures: DataFrame, folder: str) -> DataFrame:
             }
 
     stretch = F.floor(F.col("place.offset") / _STRETCH_BYTES)
-    in_file_order = captures.select("place", "payload_place").repartition(task_count(captures), "place.archive", stretch)
+    by_stretch = captures.select("place", "payload_place").repartition(task_count(captures), "place.archive", stretch)
     schema = "page_id string, url string, record_type string, payload binary, refers_to string"
-    fetched = map_rows(in_file_order.sortWithinPartitions("place"), fetch, schema)
+    fetched = map_rows(by_stretch.sortWithinPartitions("place"), fetch, schema)
     return fetched.withColumns({name: F.col(name).try_cast("bigint") for name in ("page_id", "refers_to")})

@@ -36,7 +36,8 @@ def overlaps(rows: Sequence[tuple], items: Sequence[tuple]) -> list[tuple]:
                 if owners := windows.get(words[at : at + size]):
                     hit.update(range(at, at + size))
                     found |= owners
-        results.append((doc_id, len(words), len(hit), sorted(found - {None}), bool(hit) and 20 * len(hit) >= len(words)))
+        contaminated = bool(hit) and 20 * len(hit) >= len(words)
+        results.append((doc_id, len(words), len(hit), sorted(found - {None}), contaminated))
     return results
 
 

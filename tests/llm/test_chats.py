@@ -51,7 +51,8 @@ def test_snapshots_collapse_into_their_longest_conversations(spark):
         (6, 0): (1, 1),
     }
     assert found[5, 0]["text"] == "<|im_start|>user\nHi<|im_end|>\n<|im_start|>assistant\n<im_end>Yes?<|im_end|>\n"
-    trained = [row["text"][span["start"] : span["end"]] for row in (found[3, 0], found[3, 1]) for span in row["loss_spans"]]
+    parts = [found[3, 0], found[3, 1]]
+    trained = [row["text"][span["start"] : span["end"]] for row in parts for span in row["loss_spans"]]
     assert trained == ["Hello 😀<|im_end|>", "See you<|im_end|>"]
 
 

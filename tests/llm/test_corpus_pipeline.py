@@ -61,4 +61,5 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatc
 
 
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])).isEmpty()
+    corpus_pipeline.main([write_tables(spark, tmp_path, []), str(tmp_path / "sequences")])
+    assert spark.read.parquet(str(tmp_path / "sequences")).isEmpty()

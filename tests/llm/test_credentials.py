@@ -45,11 +45,14 @@ def test_weak_parts_are_reported_only_beside_a_complement(spark):
 
 def test_basic_spans_and_redaction_match_brute_force_on_odd_texts(spark):
     chance = random.Random(0)
-    bits = ["token", "PassWord", "api_key", "=", ": ", '"', " ", "\n", "\n\n", "😀é", "abcdef12", HEX, ACCESS, "AKIA", KEY]
+    bits = ["token", "PassWord", "api_key", "=", ": ", '"', " ", "\n", "\n\n", "😀é"]
+    bits += ["abcdef12", HEX, ACCESS, "AKIA", KEY]
     rows = [(number, "".join(chance.choices(bits, k=40))) for number in range(150)]
     rows += [*ODD_DOCUMENTS, rows[0], (200, f"{prose(0, 100_000)} token={HEX} end"), (201, f"é secret={HEX} " * 5000)]
     docs = documents(spark, rows)
-    spans = {row["doc_id"]: [tuple(span.values())[:3] for span in row["spans"]] for row in records(find_credentials(docs))}
+    found = records(find_credentials(docs))
+    assert len(found) == len(rows)
+    spans = {row["doc_id"]: [tuple(span.values())[:3] for span in row["spans"]] for row in found}
 
     def redacted(doc_id: int | None, text: str | None) -> str | None:
         hidden = {at for _, start, end in spans[doc_id] for at in range(start, end)}

@@ -40,7 +40,7 @@ def test_notices_headers_and_odd_texts(spark):
     assert_native(found)
     assert plan_of(found).count("Exchange") == plan_of(docs).count("Exchange")
     expected = [*enumerate(cases.values()), *[(doc_id, []) for doc_id, _ in ODD_DOCUMENTS]]
-    assert_rows(found.select("doc_id", "license", "licenses"), [(key, next(iter(own), None), own) for key, own in expected])
+    assert_rows(found.drop("category", "dice"), [(key, next(iter(own), None), own) for key, own in expected])
 
 
 def test_pruning_changes_no_score(spark):

@@ -47,7 +47,7 @@ def test_a_large_group_is_not_compared_pair_by_pair(spark, monkeypatch):
     copies = [edited(prose("copied", 150), number, 1) for number in range(1500)]
     pages = [f"{prose('passage', 100)} {prose(number, 20)}" for number in range(1500)]
     groups = duplicate_groups(documents(spark, enumerate(copies + pages)), STRICT)
-    assert_rows(groups.select("doc_id", "component_id"), [(number, number * (number >= 1500)) for number in range(3000)])
+    assert_rows(groups.drop("n_shingles"), [(number, number * (number >= 1500)) for number in range(3000)])
     assert sum(guests_per_round) < 100
 
 

@@ -61,7 +61,8 @@ def test_a_huge_corpus_is_planned_tightly_and_briefly():
 
 def test_odd_documents_come_back_from_their_sequences(spark):
     rows = [*ODD_DOCUMENTS, *[(number, prose(number, number)) for number in range(40)], (50, prose(0, 20_000))]
-    rows += [(51, "a" + " a" * 30), (52, "a" + " a" * 31), *[(number, "a frequent length") for number in range(60, 160)]]
+    rows += [(51, "a" + " a" * 30), (52, "a" + " a" * 31)]
+    rows += [(number, "a frequent length") for number in range(60, 160)]
     expected = pieces_of(rows, 32)
     placed = pack(cut_into_pieces(documents(spark, rows), 32), 32)
     assert_rows(placed.drop("sequence_id", "offset"), expected)

@@ -66,8 +66,9 @@ def test_ablations_equal_applying_each_changed_policy(spark):
         sizes = [n_words for failed, n_words in failures if not failed & rules]
         return len(sizes), sum(sizes)
 
+    failing = {rule: sum(rule in failed for failed, _ in failures) for rule in RULES}
     expected = [
-        (version, rule, rule in rules, sum(rule in failed for failed, _ in failures), *kept({*rules}), *kept({*rules} ^ {rule}))
+        (version, rule, rule in rules, failing[rule], *kept({*rules}), *kept({*rules} ^ {rule}))
         for version, rules in POLICIES
         for rule in RULES
     ]

@@ -82,7 +82,8 @@ def test_features_of_one_url(spark):
     row = ("a://ab-1/x/y/?p=1&utm_id=%2", "ab-1", "/x/y/", "p=1&utm_id=%2")
     parts = constant_table(spark, [row], "url string, host string, path string, query string")
     (found,) = records(parts.withColumns(lexical_features()))
-    expected = {"path_depth": 2, "digit_ratio": 3 / 27, "host_entropy": 2, "n_parameters": 2, "n_tracking_parameters": 1}
+    expected = {"path_depth": 2, "digit_ratio": 3 / 27, "host_entropy": 2}
+    expected |= {"n_parameters": 2, "n_tracking_parameters": 1}
     assert {name: found[name] for name in expected} == pytest.approx(expected)
 
 

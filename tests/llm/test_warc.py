@@ -83,7 +83,11 @@ def test_archives_are_plain_gzip_files_of_standard_records(folder, index):
 
 
 def test_keys_reverse_the_host(spark):
-    cases = {"https://www.Blog.Example.org/A?b#c": "org,example,blog)/A?b", "ftp://[::1]:21": "[::1])/", None: "about:blank"}
+    cases = {
+        "https://www.Blog.Example.org/A?b#c": "org,example,blog)/A?b",
+        "ftp://[::1]:21": "[::1])/",
+        None: "about:blank",
+    }
     assert_rows(constant_table(spark, zip(cases), "url string").select("url", url_key("url")), cases.items())
 
 
@@ -102,5 +106,7 @@ def test_an_empty_table_gives_an_empty_archive(spark, tmp_path):
 
 def test_query_reads_every_stored_page_back(spark, corpus_dir):
     captures = expected_captures(stored_rows(corpus_dir, "pages", "page_id", "url", "html"))
-    expected = [(page_id, len(data), hashlib.sha256(data).hexdigest(), kind, first) for page_id, kind, data, first in captures]
+    expected = [
+        (page_id, len(data), hashlib.sha256(data).hexdigest(), kind, first) for page_id, kind, data, first in captures
+    ]
     assert_rows(queries.archived_pages(spark, corpus_dir).drop("url"), expected)

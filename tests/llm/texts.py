@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from dinertrail.operators.reshape import constant_table
+from tests.support import tuples
 
 # Null, empty and blank texts, a repeated row, an id with two texts, and rows without an id.
 ODD_DOCUMENTS = [
@@ -30,7 +31,7 @@ ODD_DOCUMENTS = [
 ]
 
 # Names that the operators use for their results or on the way there.
-_CLASHING = "row key no digest document_key words lines spans kept n_words length node failed_bits matches _salt".split()
+_CLASHING = "row key no digest document_key words lines spans kept n_words length node failed_bits matches _salt"
 
 _TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -54,7 +55,7 @@ def edited(text: str, seed: object, n_edits: int) -> str:
 
 
 def with_clashing_columns(table: DataFrame) -> DataFrame:
-    return table.withColumns({name: F.lit(f"own {name}") for name in (*_CLASHING, "dotted.name")})
+    return table.withColumns({name: F.lit(f"own {name}") for name in (*_CLASHING.split(), "dotted.name")})
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
@@ -63,7 +64,7 @@ def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
 
 
 def stored_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pylist()]
+    return tuples(pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)))
 
 
 def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
