@@ -7,7 +7,9 @@ throughout; each stage says what it makes of them.
 
 from __future__ import annotations
 
+import argparse
 import functools
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +19,7 @@ from dinertrail.llm.decontamination import drop_contaminated
 from dinertrail.llm.near_duplicates import drop_near_duplicates
 from dinertrail.llm.quality import keep_passing
 from dinertrail.llm.queries import read_texts
+from dinertrail.session import build_session
 from dinertrail.storage.scratch import materialize_outcome
 
 
@@ -34,7 +37,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents with 5% or more of their words in benchmark passages. Null and empty ones, and repeats, stay."""
+    """Drop each row with 5% or more of its words in benchmark passages. Null and empty texts have none, and stay."""
     return drop_contaminated(docs, read_texts(spark, sf_dir, "benchmark"))
 
 
@@ -63,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_outcome(functools.partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("out", help="new folder for the sequences")
+    args = parser.parse_args(argv)
+    run(SparkSession.getActiveSession() or build_session(), args.data).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()
