@@ -24,8 +24,9 @@ def import_bucket(bucket: Bucket, data_dir: str, site: Site = DEFAULT_SITE) -> D
     files, path = bucket.files([ARCHIVE, INBOX, *EXTRACT_FOLDERS]), F.col("object_path")
     exports = Exports(files.where(path.startswith(ARCHIVE) | path.startswith(INBOX)))
     extracts, dates = Extracts(files, site=site, stored=True), files.select(path, _file_date().alias("snapshot_date"))
-    orders, sessions = (look_up(own, dates, ["object_path"], ["order_id"]) for own in (extracts.orders, extracts.sessions))
-    for name, rows in {"raw_events": _raw_events(exports), "order_status": orders, "order_sessions": sessions}.items():
+    listings = {"order_status": extracts.orders, "order_sessions": extracts.sessions}
+    dated = {name: look_up(rows, dates, ["object_path"], ["order_id"]) for name, rows in listings.items()}
+    for name, rows in {"raw_events": _raw_events(exports), **dated}.items():
         publish(rows.select(*TABLES[name].names), f"{data_dir}/{name}")
     return publish(exports.unreadable(), f"{data_dir}/unreadable_exports")
 

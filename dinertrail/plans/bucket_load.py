@@ -99,7 +99,11 @@ def _in_inbox() -> Column:
 
 
 def _store(
-    files: DataFrame, read_extracts: Callable[[], Extracts], warehouse: Warehouse, rules: Sequence[ClickRule], site: Site
+    files: DataFrame,
+    read_extracts: Callable[[], Extracts],
+    warehouse: Warehouse,
+    rules: Sequence[ClickRule],
+    site: Site,
 ) -> tuple[Exports, DataFrame]:
     """Parse the exports and append those that the warehouse lacks. Also returns the rows that this added."""
     extracts = functools.cache(read_extracts)

@@ -62,12 +62,13 @@ def read_pieces(pieces: DataFrame) -> DataFrame:
 
 def _as_document(stream: pa.NativeFile, piece: dict) -> Iterator[dict]:
     opening, key_start, key_end, closing = piece["frame"].values()
-    key, body = stream.read_at(key_end - key_start, key_start), stream.read_at(piece["end"] - piece["start"], piece["start"])
+    key = stream.read_at(key_end - key_start, key_start)
+    body = stream.read_at(piece["end"] - piece["start"], piece["start"])
     yield {"content": opening.encode() + key + body + closing.encode()}
 
 
 def _structure(stream: pa.NativeFile, stretch: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each byte, whether an odd number of the stretch's quotes has passed, and 1 or -1 if it opens or closes a level."""
+    """Each byte, whether an odd number of the stretch's quotes has passed, and its change to the nesting."""
     start, backslashes = stretch["start"], 0
     while backslashes < start and stream.read_at(1, start - backslashes - 1) == b"\\":
         backslashes += 1
@@ -101,16 +102,17 @@ def _find_cuts(stream: pa.NativeFile, stretch: dict) -> Iterator[dict]:
     if len(signs) > 2:
         between_values[visible] = np.pad(~np.isin(signs[:-2], list(b"[{,")) & ~np.isin(signs[2:], list(b"]},")), 1)
 
-    marks = {
-        "top": opens & (depths == 1),
-        "bracket": opens & (depths == 2),
-        "key_start": (opens | commas) & (depths == 1),
-        "key_end": opens & (depths == 2),
-        "outer_cut": commas & between_values & (depths == 1),
-        "inner_cut": commas & between_values & (depths == 2),
+    def last(marked: np.ndarray, plus: int = 0) -> int | None:
+        return stretch["start"] + int(np.flatnonzero(marked)[-1]) + plus if marked.any() else None
+
+    def last_bracket(depth: int) -> str | None:
+        return codes[opens & (depths == depth)][-1:].tobytes().decode() or None
+
+    yield {
+        "top": last_bracket(1),
+        "bracket": last_bracket(2),
+        "key_start": last((opens | commas) & (depths == 1), plus=1),
+        "key_end": last(opens & (depths == 2), plus=1),
+        "outer_cut": last(commas & between_values & (depths == 1)),
+        "inner_cut": last(commas & between_values & (depths == 2)),
     }
-    found = {}
-    for name, marked in marks.items():
-        for at in np.flatnonzero(marked)[-1:].tolist():
-            found[name] = chr(codes[at]) if name in ("top", "bracket") else stretch["start"] + at + name.startswith("key")
-    yield found

@@ -1,6 +1,6 @@
 """The input tables of a data folder: plain Parquet in ``<name>.parquet``, or a versioned table in ``<name>``.
 
-The folder of a warehouse's dataset is a data folder too. Its event table is read, as it stands, as ``warehouse_events``.
+The folder of a warehouse's dataset is a data folder too. Its event table is read as ``warehouse_events``.
 """
 
 from __future__ import annotations

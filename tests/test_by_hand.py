@@ -51,7 +51,7 @@ RAW = [
 TABLES = {
     "warehouse_events": STORED,
     "raw_events": RAW,
-    "order_status": [{"order_id": 1, "member_type": "Diner"}, {"order_id": 1, "member_type": "Member"}, {"order_id": 2}],
+    "order_status": [*[{"order_id": 1, "member_type": kind} for kind in ("Diner", "Member")], {"order_id": 2}],
     "order_sessions": [{"order_id": 1, "session_status": "Failed"}],
     "click_rules": [rule._asdict() for rule in RULES],
 }

@@ -52,7 +52,8 @@ def test_renamed_and_reordered_headers_give_the_same_funnel(spark, tmp_path):
     main(["import-bucket", *bucket, *data, *site])
     main(["run", "raw_to_funnel", *data, "--out", str(tmp_path / "out"), *site])
     main(["onboard-site", *bucket, "--warehouse", str(tmp_path), "--dataset", dataset, *site])
-    for funnel in (VersionedTable(spark, str(tmp_path / "out")), Warehouse(spark, str(tmp_path), dataset).report("funnel")):
+    warehouse = Warehouse(spark, str(tmp_path), dataset)
+    for funnel in (VersionedTable(spark, str(tmp_path / "out")), warehouse.report("funnel")):
         reached = funnel.read().where("counts = 1").select("process")
         assert_rows(reached, zip(["session_start", "payment/approval", "failed"]))
 

@@ -143,7 +143,8 @@ def test_a_load_without_an_essential_header_stores_and_moves_nothing(spark, tmp_
 
 def test_a_backfill_completes_an_export_with_the_totals_of_all_who_share_its_order(spark, lookups):
     other_guest = [raw_event(visitor="w", order=order, msec=100, source_file="export 2") for order in (1, None)]
-    raw, warehouse = raw_events(spark, *other_guest, raw_event(order=1, msec=1), raw_event(msec=2)), Warehouse.fresh(spark)
+    raw = raw_events(spark, *other_guest, raw_event(order=1, msec=1), raw_event(msec=2))
+    warehouse = Warehouse.fresh(spark)
     for events in (raw.where("event_seq < 3"), raw):
         load_all(events, lookups, warehouse)
     assert column(warehouse.read(), "engagement_msec_total", "event_seq") == [201, 201, 203, 203]
@@ -164,7 +165,8 @@ def test_a_corrected_export_replaces_its_rows_and_an_identical_one_changes_nothi
 
     assert len(warehouse.loads.load_ids()) == 2
     assert_rows(warehouse.read(with_load_id=True).where("source_file = 'same'"), untouched)
-    assert_rows(warehouse.read().select("source_file", "engagement_time_msec"), [("same", 1), ("edited", 2), ("added", 1)])
+    current = warehouse.read().select("source_file", "engagement_time_msec")
+    assert_rows(current, [("same", 1), ("edited", 2), ("added", 1)])
 
     copy = Warehouse.fresh(spark, "orc")
     warehouse.migrate(copy)

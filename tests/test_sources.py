@@ -96,7 +96,8 @@ def test_an_export_with_much_beside_its_rows_is_the_same_whole_and_in_pieces(spa
 
 @pytest.mark.usefixtures("either_way")
 def test_a_decimal_point_may_stand_in_a_time_that_is_a_number_but_not_in_text(spark, tmp_path):
-    times = {"5000000.0": 5_000_000, "1.7040672E15": 1704067200 * 10**6, '"1.7040672E15"': None, '"5.0"': None, "0.5": None}
+    times = {"5000000.0": 5_000_000, "1.7040672E15": 1704067200 * 10**6}
+    times |= dict.fromkeys(['"1.7040672E15"', '"5.0"', "0.5"])
     body = '{"columns": ["event_timestamp"], "data": [[%s]]}' % "], [".join(times)
     exports = Exports(Bucket(spark, write_files(tmp_path, {"json_data/a.json": body})).files([INBOX]))
     assert_rows(exports.events.select("event_seq", "event_timestamp"), enumerate(times.values()))
@@ -169,8 +170,7 @@ def test_extracts_are_read_and_checked_by_the_sites_own_headers(spark, tmp_path)
 
 def test_an_analysts_csv_is_read_by_header_name(spark, tmp_path):
     def file(names: list[str], *rows: dict) -> str:
-        lines = [[ANALYST_HEADERS.get(name, name) for name in names], *[[row.get(n, "") for n in names] for row in rows]]
-        return "\n".join(map(",".join, lines))
+        return "\n".join(",".join(row.get(name, "") for name in names) for row in (ANALYST_HEADERS, *rows))
 
     paid = {"order_status": "PAID", "session_status": "Failed", "order_id": "7.0", "datetime": "2024-01-01"}
     bodies = {
