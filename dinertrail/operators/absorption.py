@@ -126,9 +126,9 @@ def _one_step(shares: DataFrame, known: DataFrame) -> DataFrame:
 def _solve_by_iteration(moves: DataFrame) -> DataFrame:
     """Solve ``(I - P) x = wins`` by generalised conjugate residuals (Eisenstat, Elman and Schultz, 1983).
 
-    A round takes one step along the moves, as following the walks would. But it then picks the best combination of
-    all its directions so far, so a loop that walks take thousands of steps to leave costs only a few rounds. States
-    count by their traffic, under which every round makes progress.
+    An iteration takes one step along the moves, as following the walks would. But it then picks the best combination
+    of all its directions so far, so a loop that walks take thousands of steps to leave costs only a few iterations.
+    States count by their traffic, under which every iteration makes progress.
     """
     shares = materialize(_as_shares(moves).where(F.isnotnull("target")))
     traffic, residual, image = F.col("traffic"), F.col("residual"), F.col("image")

@@ -81,14 +81,18 @@ def clean(
     return apply_modifiers(kept, modifiers)
 
 
-def visitor_timelines(events: DataFrame) -> SortedGroups:
+def visitor_timelines(events: DataFrame, keep_sorted: bool = False) -> SortedGroups:
     """The stored events of known diners, grouped by visitor and put in time order."""
-    return SortedGroups(known_diners(events).where(F.isnotnull(VISITOR)), [VISITOR], timeline_order("row_id"))
+    of_visitors = known_diners(events).where(F.isnotnull(VISITOR))
+    return SortedGroups(of_visitors, [VISITOR], timeline_order("row_id"), keep_sorted)
 
 
-def clean_timelines(events: DataFrame) -> DataFrame:
-    """``clean`` with ``event_no``, which numbers each visitor's events from 1 in time order. One shuffle does both."""
-    candidates = known_diners(events).where(F.isnotnull(VISITOR))
-    numbered = visitor_timelines(events).with_folds(candidates, event_no=row_number(), scanned=group_max(is_scan()))
+def clean_timelines(events: DataFrame, keep_sorted: bool = False) -> DataFrame:
+    """``clean`` with ``event_no``, which numbers each visitor's events from 1 in time order.
+
+    One shuffle does both, and with ``keep_sorted`` it also sorts the result by visitor and ``event_no``.
+    """
+    candidates, timelines = known_diners(events).where(F.isnotnull(VISITOR)), visitor_timelines(events, keep_sorted)
+    numbered = timelines.with_folds(candidates, event_no=row_number(), scanned=group_max(is_scan()))
     others = [name for name in events.columns if name not in ("row_id", "event_no")]
     return apply_modifiers(numbered.where("scanned").select("row_id", "event_no", *others), STANDARD_MODIFIERS)

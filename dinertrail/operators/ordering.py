@@ -111,14 +111,15 @@ class SortedGroups:
         rows: Counted and sampled right away. Pass a stored table or something as cheap.
         keys: The columns that make a group. Without any, the whole table is one.
         order: Ascending sort keys (numbers, text or booleans) that together are unique or nearly so.
+        keep_sorted: Shuffle by range instead of by hash, so that results come sorted by group as well.
 
     Attributes:
         has_large: Whether any group is cut.
         is_large: Whether a row belongs to a group that is cut.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column]):
-        self.keys, self.order = list(keys), list(order)
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column], keep_sorted: bool = False):
+        self.keys, self.order, self._keep_sorted = list(keys), list(order), keep_sorted
         group = F.xxhash64(*keys) if keys else F.lit(0)
         position = F.struct(group.alias("group"), *[key.alias(f"k{index}") for index, key in enumerate(order)])
         positions = rows.select(position.alias("position"))
@@ -137,6 +138,8 @@ class SortedGroups:
         values = {name: fold.value for name, fold in folds.items()}
         own = self.sliced(rows).withColumns({**values, _IS_EXTRA: F.lit(False)})
         extended = stack([own, self._extra_rows(own, folds)]) if self.has_large else own
+        if self._keep_sorted:
+            extended = extended.repartitionByRange(*self.keys, SLICE)
         in_slice = Window.partitionBy(*self.keys, SLICE).orderBy(F.desc(_IS_EXTRA), *self.order)
         return (
             extended.withColumns({name: fold.finish(name, in_slice) for name, fold in folds.items()})
@@ -155,8 +158,11 @@ class SortedGroups:
         )
 
 
-def _cuts_in_large_groups(positions: DataFrame) -> list[dict]:
-    """Space cuts evenly over all rows, and keep those of the groups that get more than one."""
+def _cuts_in_large_groups(positions: DataFrame, refine: bool = True) -> list[dict]:
+    """Space cuts evenly over all rows, and keep those of the groups that get more than one.
+
+    Where ``MAX_SLICES`` makes the slices coarser than wanted, all cuts are then spent on those groups alone.
+    """
     total = positions.count()
     partitions = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = min(total // MIN_ROWS_PER_SLICE, partitions * SLICES_PER_PARTITION, MAX_SLICES)
@@ -167,7 +173,10 @@ def _cuts_in_large_groups(positions: DataFrame) -> list[dict]:
     (text,) = positions.sample(fraction=slices * step / total, seed=0).agg(F.to_json(evenly_spaced)).first()
     cuts = json.loads(text)
     per_group = collections.Counter(cut["group"] for cut in cuts)
-    return [cut for cut in cuts if per_group[cut["group"]] > 1]
+    large = {group for group, n_cuts in per_group.items() if n_cuts > 1}
+    if refine and large and slices == MAX_SLICES:
+        return _cuts_in_large_groups(positions.where(F.col("position.group").isin(sorted(large))), refine=False)
+    return [cut for cut in cuts if cut["group"] in large]
 
 
 def _count_up_to(value: Column, ascending: Column, length: int) -> Column:

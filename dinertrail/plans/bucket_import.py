@@ -23,7 +23,8 @@ def import_bucket(bucket: Bucket, data_dir: str, site: Site = DEFAULT_SITE) -> D
     """
     files, path = bucket.files([ARCHIVE, INBOX, *EXTRACT_FOLDERS]), F.col("object_path")
     exports = Exports(files.where(path.startswith(ARCHIVE) | path.startswith(INBOX)))
-    extracts, dates = Extracts(files, site=site, stored=True), files.select(path, _file_date().alias("snapshot_date"))
+    extracts = Extracts(files, site=site, store=f"{data_dir}/extracts")
+    dates = files.select(path, _file_date().alias("snapshot_date"))
     listings = {"order_status": extracts.orders, "order_sessions": extracts.sessions}
     dated = {name: look_up(rows, dates, ["object_path"], ["order_id"]) for name, rows in listings.items()}
     for name, rows in {"raw_events": _raw_events(exports), **dated}.items():

@@ -53,7 +53,7 @@ def load_inbox(
         files = bucket.files([INBOX, *EXTRACT_FOLDERS])
 
         def read_extracts() -> Extracts:
-            extracts = Extracts(files, site=site, stored=True)
+            extracts = Extracts(files, site=site, store=warehouse.beside("extracts"))
             if check_headers:
                 extracts.require_essential_headers()
                 if lacking := warehouse.report("missing_headers").replace(extracts.missing_headers()).count():
@@ -87,7 +87,9 @@ def load_backup(
         files = bucket.files([INBOX, *EXTRACT_FOLDERS])
         expected = F.col("object_path").rlike(rf"\A{INBOX}(?:{name_pattern})")
         skipped = files.where(_in_inbox() & ~expected).select("object_path", F.lit("skipped").alias("status"))
-        read_extracts = functools.partial(Extracts, files, [".csv"], subfolders=True, site=site, stored=True)
+        read_extracts = functools.partial(
+            Extracts, files, [".csv"], subfolders=True, site=site, store=warehouse.beside("extracts")
+        )
         exports, stored = _store(files.where(expected), read_extracts, warehouse, rules, site)
         report = _store_report(stack([_report(exports, stored), skipped]).fillna(0), warehouse)
         (retire or bucket.archive)(exports.readable())

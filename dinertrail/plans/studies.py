@@ -10,7 +10,7 @@ from dinertrail.analysis.customers import recurring_customers
 from dinertrail.analysis.dashboard import STEP_COLUMNS, dashboard_table
 from dinertrail.analysis.outcomes import visitors_by_status
 from dinertrail.analysis.profile import Profile
-from dinertrail.config import SCROLLING_LABEL, VISITOR
+from dinertrail.config import SCROLLING_LABEL
 from dinertrail.operators.cleaning import clean, clean_timelines
 from dinertrail.schemas import ENRICHED_EVENT
 from dinertrail.session import side_by_side
@@ -21,13 +21,8 @@ from dinertrail.storage.scratch import materialize
 
 def export_clean_events(events: DataFrame, folder: str) -> DataFrame:
     """Clean the warehouse table, export it as CSV in timeline order, and return the cleaned rows."""
-    cleaned = materialize(clean_timelines(events))
-    _export_timelines(cleaned, folder)
-    return cleaned
-
-
-def _export_timelines(cleaned: DataFrame, folder: str) -> str:
-    return export_csv(cleaned.orderBy(VISITOR, "event_no"), folder)
+    export_csv(clean_timelines(events, keep_sorted=True), folder)
+    return clean_timelines(events)
 
 
 def transition_button_study(events: DataFrame, report_folder: str, seed: int = 0) -> DataFrame:
@@ -51,7 +46,7 @@ def transition_button_study(events: DataFrame, report_folder: str, seed: int = 0
     def store(name: str) -> DataFrame:
         return publish(analyses[name](), f"{report_folder}/{name}")
 
-    _export_timelines(cleaned, f"{report_folder}/clean_events")
+    export_csv(clean_timelines(events, keep_sorted=True), f"{report_folder}/clean_events")
     stored = side_by_side(events.sparkSession, store, analyses)
     return publish(_headline(cleaned, dict(zip(analyses, stored))), f"{report_folder}/headline")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,11 +13,13 @@ from dinertrail.functions.documents import file_text, is_sound, strict_json
 from dinertrail.functions.ids import plain_id, whole_number
 from dinertrail.operators.ordering import WHOLE
 from dinertrail.operators.reshape import computed_once, stack
+from dinertrail.operators.skew import keep_groups_in
 from dinertrail.schemas import ORDER_LISTING, SESSION_LISTING
 from dinertrail.sources.bucket import ORDER_FOLDER, SESSION_FOLDER
 from dinertrail.sources.csv_records import read_records
 from dinertrail.sources.json_pieces import find_pieces, read_pieces
 from dinertrail.sources.large_files import by_size, in_file
+from dinertrail.storage.loads import LOAD_ID, LoadFolder
 from dinertrail.storage.scratch import materialize
 
 # Each folder of extracts, with the columns that are expected in it.
@@ -26,6 +29,10 @@ EXTRACT_FOLDERS = tuple(_EXPECTED)
 # Without any of these, no event could reach the analyses with an outcome.
 _ESSENTIAL = ("order_id", "member_type", "session_status")
 
+_IDENTITY = ["object_path", "size_bytes", "modified_sec"]
+_PARSED_FILES = "files"
+_PARSED_FILES_SCHEMA = "object_path string, size_bytes bigint, modified_sec bigint, parsed_in string"
+
 _BY_RECORD, _BY_COLUMN = "array<map<string, variant>>", "map<string, map<string, variant>>"
 
 
@@ -36,7 +43,8 @@ class Extracts:
 
     Args:
         subfolders: Also read the outdated extracts in subfolders.
-        stored: Parse the files now, so that using the result several times does not read them again.
+        store: A folder in which the parsed extracts are kept, so that each is parsed once however often it is used.
+            An extract is parsed anew if its size, its time of upload or the site's headers have changed.
 
     Attributes:
         rows: The records of all files, each with its ``object_path``.
@@ -49,25 +57,38 @@ class Extracts:
         endings: Sequence[str] = (".csv", ".json"),
         subfolders: bool = False,
         site: Site = DEFAULT_SITE,
-        stored: bool = False,
+        store: str | None = None,
     ):
         path, self._headers = F.col("object_path"), dict(site.extract_headers)
         in_order_folder, in_session_folder = (path.startswith(folder) for folder in EXTRACT_FOLDERS)
         is_current = F.regexp_extract(path, "(?s).*/", 0).isin(*EXTRACT_FOLDERS)
         wanted = files.where(in_order_folder | in_session_folder if subfolders else is_current)
-        readers = {".csv": _csv_cells, ".json": _json_cells}
-        cells = stack(readers[ending](wanted.where(path.endswith(ending)), self._headers) for ending in endings)
-        typed = cells.withColumns(
-            {
-                "order_id": whole_number("order_id"),
-                "store_id": plain_id("store_id"),
-                "customer_count": whole_number("customer_count"),
-            }
-        )
-        self._parsed = materialize(typed) if stored else typed
+        wanted = wanted.where(F.regexp_extract(path, r"\.[^.]*\z", 0).isin(*endings))
+        self._parsed = self._parse(wanted, endings) if store is None else self._stored(wanted, endings, store)
         self.rows = self._parsed.where("is_record").select(path, *self._headers)
         self.orders, self.sessions = self.rows.where(in_order_folder), self.rows.where(in_session_folder)
 
+    def _parse(self, files: DataFrame, endings: Sequence[str]) -> DataFrame:
+        readers, path = {".csv": _csv_cells, ".json": _json_cells}, F.col("object_path")
+        cells = stack(readers[ending](files.where(path.endswith(ending)), self._headers) for ending in endings)
+        numbers = {name: whole_number(name) for name in ("order_id", "customer_count")}
+        return cells.withColumns({**numbers, "store_id": plain_id("store_id")})
+
+    def _stored(self, files: DataFrame, endings: Sequence[str], store: str) -> DataFrame:
+        settings = hashlib.sha256(repr(self._headers).encode()).hexdigest()[:16]
+        loads = LoadFolder(files.sparkSession, f"{store}/{settings}")
+        load_id, known = loads.next_id(), loads.read_attachments(_PARSED_FILES, _PARSED_FILES_SCHEMA)
+        new = files if known is None else materialize(files.join(known, _IDENTITY, "left_anti"))
+        if known is None or not new.isEmpty():
+            parsed_files = new.select(*_IDENTITY, F.lit(load_id).alias("parsed_in"))
+            loads.commit(self._parse(new, endings), load_id, {_PARSED_FILES: parsed_files})
+        rows = loads.read(loads.load_ids())
+        if known is None:
+            return rows
+        current = loads.read_attachments(_PARSED_FILES, _PARSED_FILES_SCHEMA).join(files, _IDENTITY, "left_semi")
+        current = materialize(current.withColumnRenamed("parsed_in", LOAD_ID))
+        return materialize(keep_groups_in(rows, current, ["object_path", LOAD_ID], ["order_id"]))
+
     def _found_headers(self) -> DataFrame:
         known = F.array_intersect("header", F.lit(list(self._headers.values())))
         return self._parsed.select("object_path", F.explode_outer(known).alias("header"))

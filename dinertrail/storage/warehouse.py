@@ -92,9 +92,13 @@ class Warehouse:
         """Whether the table has had a load, even an empty one."""
         return bool(self.loads.load_ids())
 
+    def beside(self, purpose: str) -> str:
+        """The path of a folder next to the table's, for what its loads keep apart from the rows."""
+        return f"{self.loads.folder.path}.{purpose}"
+
     def report(self, name: str) -> VersionedTable:
         """A table beside this one, to which each run of a job adds its report as a version."""
-        return VersionedTable(self.spark, f"{self.loads.folder.path}.reports/{name}")
+        return VersionedTable(self.spark, f"{self.beside('reports')}/{name}")
 
     def records(self, name: str) -> DataFrame | None:
         """What all loads together have stored as ``LEDGER`` or as ``REPLACED``; None if none has."""

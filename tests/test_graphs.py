@@ -61,7 +61,7 @@ def test_a_tangled_chain_is_solved_by_iteration(spark, monkeypatch):
     check_walks(spark, [[*"abcacba", True], *endings], dense_states=1)
 
 
-def test_a_large_tangled_chain_with_a_long_loop_takes_tens_of_rounds(spark, monkeypatch):
+def test_a_large_tangled_chain_with_a_long_loop_takes_tens_of_iterations(spark, monkeypatch):
     pick, size = random.Random(3), 2_100
     weights, wins, losses = np.zeros((size, size)), np.arange(size) % 3, np.ones(size)
     for source in range(size):
@@ -75,10 +75,10 @@ def test_a_large_tangled_chain_with_a_long_loop_takes_tens_of_rounds(spark, monk
     rows = [(str(a), str(b), weights[a, b], 0.0) for a, b in zip(*weights.nonzero())]
     rows += [(str(state), None, wins[state] + 1.0, float(wins[state])) for state in range(size)]
     moves = constant_table(spark, rows, "source string, target string, weight double, wins double")
-    one_step, rounds = absorption._one_step, []
-    monkeypatch.setattr(absorption, "_one_step", lambda *tables: rounds.append(1) or one_step(*tables))
+    one_step, iterations = absorption._one_step, []
+    monkeypatch.setattr(absorption, "_one_step", lambda *tables: iterations.append(1) or one_step(*tables))
     assert_rows(absorption.win_probabilities(moves), zip(map(str, range(size)), expected.tolist()))
-    assert len(rounds) < 40
+    assert len(iterations) < 40
 
 
 def test_click_success_probability(spark, data_dir):

@@ -67,6 +67,20 @@ def test_slices_spread_a_group_whose_times_all_tie(shuffling_session, order):
     assert largest_task_share(numbered.where("n > 0")) < 0.08
 
 
+def test_scarce_slices_all_go_to_the_large_groups(spark, order, monkeypatch):
+    monkeypatch.setattr(ordering, "MAX_SLICES", 12)
+    rows = lopsided(spark, 1_200_000).dropna()
+    sliced = ordering.SortedGroups(rows, ["key"], order).sliced(rows)
+    assert sliced.where("key = 'large'").select(ordering.SLICE).distinct().count() >= 12
+
+
+def test_folds_can_keep_sliced_groups_sorted(shuffling_session, split_small_groups, order):
+    rows = lopsided(shuffling_session, 2_000).dropna()
+    groups = ordering.SortedGroups(rows, ["key"], order, keep_sorted=True)
+    numbered = groups.with_folds(rows, n=ordering.row_number()).select("key", "n").collect()
+    assert groups.has_large and numbered == sorted(numbered) and len(numbered) == rows.count()
+
+
 def test_only_large_groups_are_sliced(spark, order):
     rows = lopsided(spark, 600_000).dropna()
     sliced = ordering.SortedGroups(rows, ["key"], order).sliced(rows)

@@ -158,7 +158,7 @@ def test_extracts_are_read_and_checked_by_the_sites_own_headers(spark, tmp_path)
     }
     files = Bucket(spark, write_files(tmp_path, bodies)).files(EXTRACT_FOLDERS)
     site = Site.from_json('{"extract_headers": {"order_id": "Ticket", "member_type": "Guest"}}')
-    extracts = Extracts(files, site=site, stored=True)
+    extracts = Extracts(files, site=site)
     extracts.require_essential_headers()
     assert_rows(extracts.orders.select("order_id", "member_type"), [(1, "Diner"), (2, None), (None, None)])
     assert_rows(extracts.missing_headers(), zip(list(bodies)[1:], ["Guest", "Ticket", "unique_customerId_count"]))
@@ -168,6 +168,18 @@ def test_extracts_are_read_and_checked_by_the_sites_own_headers(spark, tmp_path)
         Site.from_json('{"extract_headers": {"orderId": "Ticket"}}')
 
 
+def test_a_stored_extract_is_parsed_again_only_if_it_has_changed(spark, tmp_path):
+    def order_ids(*names: str, **written: int) -> list[tuple]:
+        bodies = {f"{ORDER_FOLDER}/{name}.csv": f"orderId\n{order}\n" for name, order in written.items()}
+        files = Bucket(spark, write_files(tmp_path, bodies)).files([f"{ORDER_FOLDER}/{name}" for name in names])
+        return sorted(tuples(Extracts(files, [".csv"], store=str(tmp_path / "store")).rows.select("order_id")))
+
+    assert order_ids("kept", "changed", "gone", kept=1, changed=2, gone=3) == [(1,), (2,), (3,)]
+    assert order_ids("kept", "changed", "added", changed=20, added=4) == [(1,), (4,), (20,)]
+    second_load = spark.read.parquet(str(max(tmp_path.glob("store/*/load_id=*"))))
+    assert_rows(second_load.where("is_record").select("order_id"), [(4,), (20,)])
+
+
 def test_an_analysts_csv_is_read_by_header_name(spark, tmp_path):
     def file(names: list[str], *rows: dict) -> str:
         return "\n".join(",".join(row.get(name, "") for name in names) for row in (ANALYST_HEADERS, *rows))
