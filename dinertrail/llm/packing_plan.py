@@ -17,7 +17,7 @@ import numpy as np
 SMALL_PER_SEQUENCE = 16
 
 # Every solution on the way is a valid packing, so these limits can cost a few sequences but never a piece.
-_PRICING_ROUNDS = 400
+_MAX_PRICINGS = 400
 _RELATIVE_GAP = 1e-4
 _EPSILON = 1e-6
 
@@ -124,7 +124,7 @@ def _cheapest_cover(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> tu
     # A tiny unevenness in the demands keeps the method from circling among equal solutions.
     amounts = inverse @ (demands + np.random.default_rng(0).uniform(0, 1e-4, len(sizes)))
     bound = sizes @ demands / capacity
-    for _ in range(_PRICING_ROUNDS):
+    for _ in range(_MAX_PRICINGS):
         prices = inverse.sum(axis=0)
         offers = _richest_patterns(sizes, prices, capacity)
         # Scaled down by the richest pattern's worth, the prices prove a lower bound on the number of sequences.

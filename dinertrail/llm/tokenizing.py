@@ -38,7 +38,7 @@ def shared_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast[
 
 
 class Encoded(NamedTuple):
-    """Texts as references to encoded fragments.
+    """Texts as sequences of fragments, each of which is encoded once.
 
     Attributes:
         fragments: The fragment numbers of all texts; those of text ``i`` start at ``text_offsets[i]``.

@@ -101,8 +101,8 @@ def _capture_record(row: dict, date: str) -> bytes:
     }
     if row["original_uri"] is None:
         return encode_record(RESPONSE, headers, http_head + row["payload"])
-    reference = {"WARC-Refers-To-Target-URI": row["original_uri"], "WARC-Refers-To-Date": date}
-    return encode_record(REVISIT, {"WARC-Profile": REVISIT_PROFILE, **reference, **headers}, http_head)
+    original = {"WARC-Refers-To-Target-URI": row["original_uri"], "WARC-Refers-To-Date": date}
+    return encode_record(REVISIT, {"WARC-Profile": REVISIT_PROFILE, **original, **headers}, http_head)
 
 
 def list_captures(archives: DataFrame, folder: str) -> DataFrame:
