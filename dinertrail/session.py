@@ -37,11 +37,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
-    """The same table or stream in a session of its own, so that the settings affect no other job."""
+    """The same table or stream in a session of its own, so that these SQL settings affect no other job."""
     spark, view = rows.sparkSession, f"moving_{uuid.uuid4().hex}"
     own = spark.newSession()
     for name, value in (spark.conf.getAll | dict(settings)).items() - own.conf.getAll.items():
-        own.conf.set(name, value)
+        if own.conf.isModifiable(name):
+            own.conf.set(name, value)
     rows.createGlobalTempView(view)
     try:
         return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
