@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from dinertrail.operators.reshape import constant_table
 from tests.llm.texts import ODD_DOCUMENTS, documents, edited, prose, token_ids
-from tests.support import records
+from tests.support import assert_rows, records, tuples
 
 ITEM, TEXT = prose("item", 30), prose(1, 120)
 ROWS = [
@@ -60,6 +61,21 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatc
     assert sorted(packed) == sorted(token for ids in token_ids(texts) for token in [*ids, 2])
 
 
+@pytest.mark.parametrize(
+    ("name", "staying"),
+    [
+        ("quality_rules", []),
+        ("near_duplicates", list(dict.fromkeys(ODD_DOCUMENTS))),
+        ("decontamination", ODD_DOCUMENTS),
+        ("secret_redaction", ODD_DOCUMENTS),
+    ],
+)
+def test_a_stage_given_odd_rows_keeps_their_columns(spark, tmp_path, name, staying):
+    stage = dict(corpus_pipeline.STAGES)[name]
+    result = stage(spark, documents(spark, ODD_DOCUMENTS), write_tables(spark, tmp_path, []))
+    assert_rows(result, tuples(documents(spark, staying)))
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     corpus_pipeline.main([write_tables(spark, tmp_path, []), str(tmp_path / "sequences")])
     assert spark.read.parquet(str(tmp_path / "sequences")).isEmpty()
