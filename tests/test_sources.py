@@ -149,6 +149,35 @@ def test_large_extracts_are_read_in_small_pieces_even_with_an_unclosed_quote(spa
         assert pieces.selectExpr("max(end - start)").first()[0] < 4 * 53
 
 
+def test_randomly_damaged_files_read_the_same_whole_and_in_pieces(spark, tmp_path, monkeypatch):
+    pick = random.Random(1)
+
+    def damaged(value) -> str:
+        """Made-up JSON, of which about half is corrupted on purpose."""
+        text = json.dumps(value, indent=pick.choice([None, 0]))
+        cut = pick.randrange(len(text))
+        return pick.choice([text, text[:cut] + pick.choice(["", *',"[]{}\\']) + text[cut + pick.randrange(2) :]])
+
+    bodies = {}
+    for number in range(150):
+        names = pick.choices(["a", "],[", '"', "\\", "},", None], k=pick.randrange(7))
+        members = [("columns", ["x", "event_name"]), ("data", [[[], name] for name in names]), ("i", {"a": 1, "b": 2})]
+        layouts = [[{"login": name, "x": [1, 2]} for name in names], {"login": dict(enumerate(names)), "x": {"9": 1}}]
+        bodies[f"{INBOX}{number}.json"] = damaged(dict(pick.sample(members, 3)))
+        bodies[f"{ORDER_FOLDER}/{number}.json"] = damaged(pick.choice(layouts))
+        bodies[f"{ORDER_FOLDER}/{number}.csv"] = "login,Status\n" + "".join(pick.choices('ab",,\n\n\r', k=60))
+    files = Bucket(spark, write_files(tmp_path, bodies)).files([""])
+
+    def everything() -> list[list[tuple]]:
+        exports = Exports(files.where(f"startswith(object_path, '{INBOX}')"))
+        return [tuples(table) for table in (exports.events, exports.readable(), Extracts(files).rows)]
+
+    whole = everything()
+    monkeypatch.setattr(large_files, "PIECE_BYTES", 7)
+    for in_pieces, expected in zip(everything(), whole):
+        assert expected and sorted(in_pieces, key=repr) == sorted(expected, key=repr)
+
+
 def test_extracts_are_read_and_checked_by_the_sites_own_headers(spark, tmp_path):
     bodies = {
         f"{ORDER_FOLDER}/a.csv": "storeId,login,Guest,Status,customerId,Ticket\n7,,Diner,,,1\n",
