@@ -27,6 +27,9 @@ _RECORDS = {
     REPLACED: "source_file string, replaced_in string",
 }
 
+# Up to this many replaced exports are broadcast to hide their old rows. More are joined with salted keys.
+MAX_BROADCAST_REPLACEMENTS = 100_000
+
 _FORMAT_FILE = "_format"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -45,8 +48,11 @@ def _current(rows: DataFrame, loads: LoadFolder) -> DataFrame:
     if replaced is None:
         return rows
     latest = replaced.groupBy("source_file").agg(F.max("replaced_in").alias("replaced_in"))
-    marked = look_up(rows, latest, ["source_file"], ["row_id"])
-    return marked.where(F.isnull("replaced_in") | (F.col(LOAD_ID) >= F.col("replaced_in"))).drop("replaced_in")
+    if replaced.count() <= MAX_BROADCAST_REPLACEMENTS:
+        marked = rows.join(F.broadcast(latest), "source_file", "left")
+    else:
+        marked = look_up(rows, latest, ["source_file"], ["row_id"])
+    return marked.where(F.isnull("replaced_in") | (F.col(LOAD_ID) >= F.col("replaced_in"))).select(*rows.columns)
 
 
 def stored_events(spark: SparkSession, table_folder: str) -> DataFrame | None:

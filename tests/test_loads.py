@@ -141,7 +141,8 @@ def test_a_load_without_an_essential_header_stores_and_moves_nothing(spark, tmp_
     assert files_under(tmp_path, "") == files and not warehouse.exists()
 
 
-def test_a_backfill_completes_an_export_with_the_totals_of_all_who_share_its_order(spark, lookups):
+def test_a_backfill_completes_an_export_with_the_totals_of_all_who_share_its_order(spark, lookups, monkeypatch):
+    monkeypatch.setattr("dinertrail.storage.warehouse.MAX_BROADCAST_REPLACEMENTS", 0)
     other_guest = [raw_event(visitor="w", order=order, msec=100, source_file="export 2") for order in (1, None)]
     raw = raw_events(spark, *other_guest, raw_event(order=1, msec=1), raw_event(msec=2))
     warehouse = Warehouse.fresh(spark)
