@@ -55,7 +55,12 @@ class Lookups:
 
 def transform(raw: DataFrame, lookups: Lookups, site: Site = DEFAULT_SITE, scope: Sequence[str] = ()) -> DataFrame:
     """Turn raw events into warehouse rows. With ``scope=PER_EXPORT``, each export is transformed by itself."""
-    return lookups.enrich(materialize(prepare_audience(raw, site, scope).select(*AUDIENCE_COLUMNS)), scope)
+    return lookups.enrich(stored_audience(raw, site, scope), scope)
+
+
+def stored_audience(raw: DataFrame, site: Site = DEFAULT_SITE, scope: Sequence[str] = ()) -> DataFrame:
+    """Run the first two stages, which need no lookups, and keep what the third reads of their result."""
+    return materialize(prepare_audience(raw, site, scope).select(*AUDIENCE_COLUMNS))
 
 
 def load_all(raw: DataFrame, lookups: Lookups, warehouse: Warehouse, site: Site = DEFAULT_SITE) -> None:

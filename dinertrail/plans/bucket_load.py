@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import functools
 import logging
+import operator
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,7 @@ from dinertrail.functions.aggregates import total_engagement
 from dinertrail.operators.labelling import ClickRule
 from dinertrail.operators.reshape import stack
 from dinertrail.operators.stitching import PER_EXPORT
-from dinertrail.plans.batch_load import Lookups, transform
+from dinertrail.plans.batch_load import Lookups, stored_audience
 from dinertrail.schemas import ENRICHED_EVENT
 from dinertrail.session import side_by_side
 from dinertrail.sources.bucket import INBOX, Bucket
@@ -108,16 +109,21 @@ def _store(
     site: Site,
 ) -> tuple[Exports, DataFrame]:
     """Parse the exports and append those that the warehouse lacks. Also returns the rows that this added."""
+
+    def first_stages() -> tuple[Exports, ExportLoad, DataFrame | None]:
+        exports = Exports(files)
+        named = exports.readable().select(F.col("object_path").alias("source_file"), F.col("sha256").alias("digest"))
+        load = ExportLoad(warehouse, named, replace=False)
+        audience = stored_audience(load.new_rows(exports.events), site, PER_EXPORT) if load.is_needed else None
+        return exports, load, audience
+
+    # A first load is sure to need the extracts, so it parses them in the meantime.
     extracts = functools.cache(read_extracts)
-    # A first load is sure to need the extracts, so it parses them while it parses the exports.
-    steps = [lambda: Exports(files), *([] if warehouse.exists() else [extracts])]
-    exports, *_ = side_by_side(warehouse.spark, lambda step: step(), steps)
-    named = exports.readable().select(F.col("object_path").alias("source_file"), F.col("sha256").alias("digest"))
-    load = ExportLoad(warehouse, named, replace=False)
-    if not load.is_needed:
+    steps = [first_stages] if warehouse.exists() else [first_stages, extracts]
+    (exports, load, audience), *_ = side_by_side(warehouse.spark, operator.call, steps)
+    if audience is None:
         return exports, warehouse.read().limit(0)
-    lookups = Lookups(extracts().orders, extracts().sessions, rules)
-    enriched = transform(load.new_rows(exports.events), lookups, site, PER_EXPORT)
+    enriched = Lookups(extracts().orders, extracts().sessions, rules).enrich(audience, PER_EXPORT)
     rows = enriched.select("source_file", F.col("event_seq").alias("row_no"), *ENRICHED_EVENT.names)
     return exports, load.append(rows, number_by=["source_file", "row_no", "session_status"])
 

@@ -52,9 +52,10 @@ def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
 
 def side_by_side(spark: SparkSession, job: Callable, arguments: Iterable) -> list:
     """Call ``job`` on a few arguments at once, so that small Spark jobs share the cluster instead of queueing."""
+    arguments = list(arguments)
     with ThreadPoolExecutor() as pool:
         futures = [
             pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(job), argument)
-            for argument in arguments
+            for argument in arguments[1:]
         ]
-        return [future.result() for future in futures]
+        return [*map(job, arguments[:1]), *(future.result() for future in futures)]

@@ -8,12 +8,12 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from dinertrail.operators.reshape import constant_table, stack
-from dinertrail.sources.large_files import by_size, task_file_system, with_sha256
+from dinertrail.sources.large_files import by_size, in_tasks, task_file_system, with_sha256
 from dinertrail.storage.files import Folder
 from dinertrail.storage.scratch import materialize
 
@@ -107,14 +107,14 @@ class Bucket:
         """
         root = self.root
 
-        def visit(rows: Iterator[Row]) -> None:
+        def visit(rows: Iterator[dict]) -> None:
             system, base = task_file_system(root)
-            for name, size, modified in rows:
+            for name, size, modified in map(dict.values, rows):
                 info = system.get_file_info(f"{base}/{name}")
                 if info.is_file and (info.size, _modified_sec(info)) == (size, modified):
                     act(system, base, name)
 
-        files.select(*_LISTING.names).foreachPartition(visit)
+        in_tasks(files.select(*_LISTING.names), visit)
 
 
 def _described(info: fs.FileInfo, base: str) -> dict:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinertrail.config import DEFAULT_SITE, Site
@@ -33,7 +33,8 @@ _IDENTITY = ["object_path", "size_bytes", "modified_sec"]
 _PARSED_FILES = "files"
 _PARSED_FILES_SCHEMA = "object_path string, size_bytes bigint, modified_sec bigint, parsed_in string"
 
-_BY_RECORD, _BY_COLUMN = "array<map<string, variant>>", "map<string, map<string, variant>>"
+# The layouts of a JSON extract, each with its first character and its type.
+_LAYOUTS = {"by_record": ("[", "array<map<string, variant>>"), "by_column": ("{", "map<string, map<string, variant>>")}
 
 
 class Extracts:
@@ -115,21 +116,14 @@ def _csv_cells(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     return read_records(files, headers).withColumns(marked).drop("row_no")
 
 
-def _with_documents(pieces: DataFrame) -> DataFrame:
-    """Replace ``content`` with ``by_record`` or ``by_column``, or with two nulls if it has neither layout."""
-
-    def document(parsed: Column, entries: Column) -> Column:
-        return F.when(is_sound(parsed) & F.forall(entries, F.isnotnull), parsed["document"])
-
-    layouts = {"by_record": ("[", _BY_RECORD), "by_column": ("{", _BY_COLUMN)}
-    attempts = {
-        name: F.when(file_text().rlike(rf"\A\s*+\{opening}"), strict_json(file_text(), shape))
-        for name, (opening, shape) in layouts.items()
-    }
-    documents = {
-        "by_record": document(F.col("by_record"), F.col("by_record.document")),
-        "by_column": document(F.col("by_column"), F.map_values("by_column.document")),
-    }
+def _with_documents(pieces: DataFrame, *layouts: str) -> DataFrame:
+    """Replace ``content`` with a column for each of the layouts, which is null unless the content has that layout."""
+    attempts, documents = {}, {}
+    for layout in layouts:
+        (opening, shape), parsed = _LAYOUTS[layout], F.col(layout)
+        entries = parsed["document"] if opening == "[" else F.map_values(parsed["document"])
+        attempts[layout] = F.when(file_text().rlike(rf"\A\s*+\{opening}"), strict_json(file_text(), shape))
+        documents[layout] = F.when(is_sound(parsed) & F.forall(entries, F.isnotnull), parsed["document"])
     return computed_once(pieces, attempts).withColumns(documents).drop("content")
 
 
@@ -137,20 +131,21 @@ def _json_cells(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     contents, large = by_size(files)
     if large is not None:
         # The pieces are parsed twice, since one broken piece means that none of its file counts.
-        fits = (F.isnotnull("by_record") | F.isnotnull("by_column")).alias("fits")
-        outline = _with_documents(read_pieces(pieces := find_pieces(large))).select(*pieces.columns, fits)
+        pieces, fits = find_pieces(large), (F.isnotnull("by_record") | F.isnotnull("by_column")).alias("fits")
+        outline = _with_documents(read_pieces(pieces), *_LAYOUTS).select(*pieces.columns, fits)
         sound = outline.withColumn("fits", F.bool_and("fits").over(in_file().rowsBetween(*WHOLE))).where("fits")
         contents = stack([contents, read_pieces(materialize(sound))])
-    documents = _with_documents(contents)
 
-    by_record = documents.select("object_path", F.explode("by_record").alias("record")).select(
+    listed = _with_documents(contents, "by_record").select("object_path", F.explode("by_record").alias("record"))
+    by_record = listed.select(
         "object_path",
         F.map_keys("record").alias("header"),
         *[F.col("record")[header].cast("string").alias(name) for name, header in headers.items()],
     )
     under = {name: F.col("key") == header for name, header in headers.items()}
     by_column = (
-        documents.select("object_path", F.explode("by_column").alias("key", "cells"))
+        _with_documents(contents, "by_column")
+        .select("object_path", F.explode("by_column").alias("key", "cells"))
         .select("object_path", "key", F.explode("cells").alias("row_label", "value"))
         .groupBy("object_path", "row_label")
         .agg(

@@ -79,3 +79,13 @@ def read_each(files: DataFrame, added: str, read: Callable[[pa.NativeFile, dict]
     # The rows are few bytes but much work, so they are spread over a set number of tasks however small they are.
     tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return files.repartition(tasks).mapInArrow(read_batches, schema)
+
+
+def in_tasks(rows: DataFrame, act: Callable[[Iterator[dict]], None]) -> None:
+    """Call ``act`` on the rows of each partition. A task may run again, so acting twice must do no harm."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        act(row for batch in batches for row in batch.to_pylist())
+        return iter(())
+
+    rows.mapInArrow(run, "done boolean").collect()

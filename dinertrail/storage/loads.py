@@ -7,7 +7,9 @@ system that renames folders atomically, such as HDFS or an object store with a h
 
 from __future__ import annotations
 
+import functools
 import json
+import operator
 import re
 from collections.abc import Mapping, Sequence
 
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dinertrail.session import side_by_side
 from dinertrail.storage.files import Folder
 from dinertrail.storage.scratch import unique_name
 
@@ -102,9 +105,11 @@ class LoadFolder:
             arranged: Each task already holds the rows of only a few partitions, so they need no rebalancing.
         """
         _check_id(load_id)
-        pending = self._write_hidden(rows, self.partition_by, arranged)
+        pending = unique_name("_pending")
+        writes = [functools.partial(self._write, rows, pending, self.partition_by, arranged)]
         for name, table in (attachments or {}).items():
-            table.write.parquet(self.folder.child(f"{pending}/{_ATTACHMENTS}/{name}"))
+            writes.append(functools.partial(table.write.parquet, self.folder.child(f"{pending}/{_ATTACHMENTS}/{name}")))
+        side_by_side(self.spark, operator.call, writes)
         if note is not None:
             self.folder.write_text(f"{pending}/{_NOTE_FILE}", json.dumps(note))
         self._reveal(pending, rows.schema, load_id)
@@ -112,19 +117,18 @@ class LoadFolder:
     def commit_each(self, rows: DataFrame) -> list[str]:
         """Store several loads, told apart by a ``load_id`` column, in one pass. Returns the ids that were new."""
         new = rows.where(~F.col(LOAD_ID).isin(self.load_ids()))
-        pending = self._write_hidden(new, [LOAD_ID, *self.partition_by])
+        pending = unique_name("_pending")
+        self._write(new, pending, [LOAD_ID, *self.partition_by])
         load_ids = self._load_ids_in(pending)
         for load_id in load_ids:
             _check_id(load_id)
             self._reveal(f"{pending}/{LOAD_ID}={load_id}", rows.drop(LOAD_ID).schema, load_id)
         return load_ids
 
-    def _write_hidden(self, rows: DataFrame, partition_by: list[str], arranged: bool = False) -> str:
-        pending = unique_name("_pending")
+    def _write(self, rows: DataFrame, pending: str, partition_by: list[str], arranged: bool = False) -> None:
         balanced = rows.hint("rebalance", *partition_by) if self._rebalance and not arranged else rows
         writer = balanced.write.options(**FORMATS[self.file_format])
-        writer.save(self.folder.child(pending), self.file_format, partitionBy=partition_by)
-        return pending
+        writer.save(self.folder.child(pending), self.file_format, mode="append", partitionBy=partition_by)
 
     def _reveal(self, pending: str, schema: T.StructType, load_id: str) -> None:
         self.folder.write_text(f"{pending}/{_SCHEMA_FILE}", schema.json())
