@@ -88,6 +88,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, groups: int = 128) -> Data
     """
     spark, length = pieces.sparkSession, F.col("length")
     rows = pieces.drop("sequence_id", "offset")
+    # The length is taken from outside the struct, so that a later filter on it reaches the scan.
+    columns = [length if name == "length" else F.col("row")[name].alias(name) for name in rows.columns]
     stored = materialize(rows.select(F.struct("*").alias("row"), length, F.monotonically_increasing_id().alias("no")))
     checked = F.when(length.between(1, capacity), length).otherwise(0)
     counts = dict(stored.groupBy(checked).count().collect())
@@ -103,13 +105,13 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, groups: int = 128) -> Data
         .join(F.broadcast(slots), "length")
         .where((place >= 0) & (F.col("rank") < F.col("end_rank")))
         .select(
-            "row.*",
+            *columns,
             (F.col("first_sequence") + F.call_function("div", place, F.col("repeats"))).alias("sequence_id"),
             (F.col("first_offset") + place % F.col("repeats") * length).alias("offset"),
         )
     )
     own_sequence = F.col("no") + sequence_count(layouts)
-    return partial.union(stored.where(length == capacity).select("row.*", own_sequence, F.lit(0)))
+    return partial.union(stored.where(length == capacity).select(*columns, own_sequence, F.lit(0)))
 
 
 def _ranked(pieces: DataFrame, counts: Mapping[int, int], capacity: int) -> DataFrame:
