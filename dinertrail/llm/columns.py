@@ -23,7 +23,9 @@ def ascii_lower(text: Column | str) -> Column:
 
 def digest(text: Column | str) -> Column:
     """128 bits of the text's SHA-256, which stand for it in shuffles."""
-    return F.substring(F.unhex(F.sha2(or_empty(text), 256)), 1, _DIGEST_BYTES)
+    own = F.substring(F.unhex(F.sha2(or_empty(text), 256)), 1, _DIGEST_BYTES)
+    # Unless Spark knows that a join key is never null, it computes the key once more to test that.
+    return F.coalesce(own, F.lit(b""))
 
 
 def document_key(text_digest: Column | str, doc_id: str = "doc_id") -> Column:
