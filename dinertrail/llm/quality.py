@@ -6,13 +6,13 @@ over the bits. Changing the policy, or asking what each of its rules costs, need
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dinertrail.llm.columns import or_empty
+from dinertrail.llm.columns import let, or_empty
 from dinertrail.operators.reshape import computed_once
 
 # Each rule with the condition under which it fails. Its place is its bit in stored ledgers, so add rules at the end.
@@ -125,20 +125,14 @@ def ablations(ledger: DataFrame, policies: Sequence[Policy] = POLICIES) -> DataF
 
 def _ledger(docs: DataFrame, row: Column, abusive_words: Sequence[str]) -> DataFrame:
     """Each step names what later steps use more than once, so that Spark computes it once."""
-    text, words = or_empty("text"), F.col("words")
+    text = or_empty("text")
     split = docs.select(
         row.alias("row"),
         text.alias("text"),
         F.regexp_extract_all(text, F.lit(r"\S+"), 0).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")).alias("lines"),
     )
-    # Three-word windows are compared by a 64-bit hash. Sorting brings equal ones together.
-    window_starts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    windows = F.transform(
-        window_starts,
-        lambda word, at: F.struct(F.xxhash64(word, words[at + 1], words[at + 2]).alias("hash"), at.alias("at")),
-    )
-    prepared = split.withColumns({"windows": F.sort_array(windows), "distinct_lines": F.array_distinct("lines")})
+    prepared = split.withColumn("distinct_lines", F.array_distinct("lines"))
     measurements = _measurements(abusive_words)
     measured = prepared.select("row", *[value.cast("bigint").alias(name) for name, value in measurements.items()])
     bits = sum(F.when(F.expr(condition), rule_bit(rule)).otherwise(0) for rule, condition in RULES.items())
@@ -160,7 +154,7 @@ def _measurements(abusive_words: Sequence[str]) -> dict[str, Column]:
         "word_chars": chars("words"),
         "n_symbols": matches(r"[#*$%&|<>]"),
         "n_dup_lines": F.size("lines") - F.size("distinct_lines"),
-        "n_repeat_words": _words_in_repeats(F.col("windows")),
+        "n_repeat_words": _words_in_repeats(F.col("words")),
         "n_lines": F.size("lines"),
         "line_chars": chars("lines"),
         "dup_line_chars": chars("lines") - chars("distinct_lines"),
@@ -171,9 +165,34 @@ def _measurements(abusive_words: Sequence[str]) -> dict[str, Column]:
     }
 
 
-def _words_in_repeats(windows: Column) -> Column:
-    def has_twin(window: Column, index: Column) -> Column:
-        return window["hash"].isin(F.get(windows, index - 1)["hash"], F.get(windows, index + 1)["hash"])
+def _words_in_repeats(words: Column) -> Column:
+    """How many words lie in three-word windows that occur more than once.
+
+    Each window becomes one number, its hash above its place, since numbers sort fast. Only the few windows that share
+    a hash are then compared by their words.
+    """
+
+    def numbered(word: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(word, words[at + 1], words[at + 2]), 32).bitwiseOR(at.cast("bigint"))
+
+    def spelled(number: Column) -> Column:
+        at = number.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", words[at], words[at + 1], words[at + 2]).alias("phrase"), at.alias("at"))
 
-    covered = F.transform(F.filter(windows, has_twin), lambda window: F.sequence(window["at"], window["at"] + 2))
+    starts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
+    suspects = _with_twins(F.transform(starts, numbered), lambda number: F.shiftright(number, 32))
+    repeats = _with_twins(F.transform(suspects, spelled), lambda window: window["phrase"])
+    covered = F.transform(repeats, lambda window: F.sequence(window["at"], window["at"] + 2))
     return F.size(F.array_distinct(F.flatten(covered)))
+
+
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose key another has too. They must sort by that key first."""
+
+    def among(ordered: Column) -> Column:
+        def has_twin(entry: Column, index: Column) -> Column:
+            return key(entry).isin(key(F.get(ordered, index - 1)), key(F.get(ordered, index + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(entries), among)
