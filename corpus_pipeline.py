@@ -18,14 +18,14 @@ from dinertrail.llm.credentials import redact_credentials
 from dinertrail.llm.decontamination import drop_contaminated
 from dinertrail.llm.near_duplicates import drop_near_duplicates
 from dinertrail.llm.quality import keep_passing
-from dinertrail.llm.queries import read_texts
+from dinertrail.llm.queries import abusive_words_for, read_texts
 from dinertrail.session import build_session
 from dinertrail.storage.scratch import materialize_outcome
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the current quality policy rejects, null and empty ones among them. Repeats stay."""
-    return keep_passing(docs)
+    return keep_passing(docs, abusive_words=abusive_words_for(spark, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
-    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("data", help="folder with documents.parquet, benchmark.parquet and perhaps labels.parquet")
     parser.add_argument("out", help="new folder for the sequences")
     args = parser.parse_args(argv)
     run(SparkSession.getActiveSession() or build_session(), args.data).write.parquet(args.out)

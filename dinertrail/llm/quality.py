@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dinertrail.llm.abusive_words import ABUSIVE_WORDS, as_listed
 from dinertrail.llm.columns import let, or_empty
 from dinertrail.operators.reshape import computed_once
 
@@ -28,14 +29,6 @@ RULES = {
     "abuse": "n_abusive_words > 1 AND 200 * n_abusive_words > n_words",
 }
 
-# Common English insults.
-ABUSIVE_WORDS = tuple(
-    """
-    asshole bastard bitch clown cretin disgusting dumbass idiot idiots imbecile jerk loser losers moron morons
-    pathetic scum scumbag stupid trash worthless
-    """.split()
-)
-
 
 class Policy(NamedTuple):
     """A named choice of the rules that reject a document."""
@@ -147,7 +140,7 @@ def _measurements(abusive_words: Sequence[str]) -> dict[str, Column]:
         return F.regexp_count("text", F.lit(pattern))
 
     def is_abusive(word: Column) -> Column:
-        return F.lower(F.btrim(word, F.lit(".,!?;:\"'()"))).isin(list(abusive_words))
+        return as_listed(word).isin(list(abusive_words))
 
     return {
         "n_words": F.size("words"),

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinertrail.llm import packing, quality, warc
+from dinertrail.llm.abusive_words import ABUSIVE_WORDS, learn_abusive_words
 from dinertrail.llm.capture_index import CaptureIndex
 from dinertrail.llm.chats import render_chats
 from dinertrail.llm.credentials import find_credentials
@@ -15,6 +16,7 @@ from dinertrail.llm.minhash import Similarity
 from dinertrail.llm.near_duplicates import duplicate_groups
 from dinertrail.llm.token_counts import length_histogram
 from dinertrail.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, train_url_model
+from dinertrail.storage.files import Folder
 from dinertrail.storage.scratch import fresh_folder, materialize
 
 URL_RULES = (
@@ -27,10 +29,18 @@ URL_RULES = (
 
 
 def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``documents``, ``benchmark``, ``pages`` or ``conversations`` of a data folder."""
+    """The table ``documents``, ``labels``, ``benchmark``, ``pages`` or ``conversations`` of a data folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def abusive_words_for(spark: SparkSession, data_dir: str) -> tuple[str, ...]:
+    """The standard list and, if the folder has ``labels`` for its documents, the words that those teach."""
+    if not Folder(spark, data_dir).has("labels.parquet"):
+        return ABUSIVE_WORDS
+    docs, labels = (read_texts(spark, data_dir, name) for name in ("documents", "labels"))
+    return (*ABUSIVE_WORDS, *learn_abusive_words(docs, labels))
+
+
 def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact histogram of document lengths in tokens, with totals, quantiles and what each limit would keep."""
     return length_histogram(read_texts(spark, data_dir, "documents"))
@@ -91,7 +101,8 @@ def credential_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored quality ledger, with the verdicts of the minimal and the current policy."""
-    ledger = materialize(quality.build_ledger(read_texts(spark, data_dir, "documents")))
+    docs = read_texts(spark, data_dir, "documents")
+    ledger = materialize(quality.build_ledger(docs, abusive_words_for(spark, data_dir)))
     judged = quality.apply_policy(ledger).withColumn("base_failed", quality.MINIMAL.failures() != 0)
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return judged.select(*dict.fromkeys([*first, *judged.columns]))
