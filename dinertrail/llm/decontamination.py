@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from dinertrail.llm.batches import as_lists, by_text_size
 from dinertrail.llm.columns import digest, document_key, let
+from dinertrail.llm.sieve import bitmap_cells, bitmap_size, sift
 from dinertrail.llm.words import Words, split_words
 from dinertrail.operators.skew import salted_join, summarise
 from dinertrail.storage.scratch import materialize, materialize_outcome
@@ -91,11 +92,15 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, percent: int = CONTAMINATED_PERCENT
 ) -> DataFrame:
     """The rows that ``benchmark_overlap`` does not call contaminated, with all their columns."""
-    dropped = materialize_outcome(
-        lambda: benchmark_overlap(docs, benchmark, window_words, percent).where("contaminated").select("document_key")
-    )
-    keyed = docs.select(F.struct("*").alias("row"), document_key(digest("text")).alias("document_key"))
-    return keyed.join(dropped, "document_key", "left_anti").select("row.*")
+
+    def contaminated() -> DataFrame:
+        overlap = benchmark_overlap(docs, benchmark, window_words, percent)
+        return overlap.where("contaminated").select("doc_id", "document_key")
+
+    dropped = materialize_outcome(contaminated)
+    suspects, clean = sift(docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("bigint")), dropped, "doc_id")
+    keyed = suspects.select("row", document_key(digest("row.text")).alias("document_key"))
+    return keyed.join(dropped, "document_key", "left_anti").select("row.*").union(clean.select("row.*"))
 
 
 def winnow(words: Words, guarantee: int) -> tuple[np.ndarray, np.ndarray]:
@@ -148,7 +153,7 @@ def _item_fingerprints(benchmark: DataFrame, window_words: int) -> DataFrame:
 def _scan(docs: DataFrame, marks: DataFrame, window_words: int) -> DataFrame:
     """Each document's word count, and those of its fingerprints that may be the benchmark's."""
     guarantees, total = marks.agg(F.collect_set("guarantee"), F.count("*")).first()
-    sieve_bits = min(1 << (max(total, 1) * _SIEVE_BITS_PER_FINGERPRINT).bit_length(), MAX_SIEVE_BITS)
+    sieve_bits = bitmap_size(total * _SIEVE_BITS_PER_FINGERPRINT, MAX_SIEVE_BITS)
     sieve = docs.sparkSession.sparkContext.broadcast(_sieve(marks, sieve_bits))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,9 +173,7 @@ def _scan(docs: DataFrame, marks: DataFrame, window_words: int) -> DataFrame:
 
 def _sieve(marks: DataFrame, bits: int) -> np.ndarray:
     """A bitmap of the fingerprints' low bits. It keeps nearly all of the corpus's fingerprints out of the shuffle."""
-    cell = F.shiftright(F.col("fingerprint").bitwiseAND(bits - 1), 6)
-    bit = F.expr("shiftleft(1L, int(fingerprint & 63))")
-    cells = marks.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    cells = bitmap_cells(marks, F.col("fingerprint"), bits).toArrow()
     sieve = np.zeros(bits // 64, np.int64)
     sieve[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
     return sieve

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from dinertrail.llm.batches import as_lists, by_text_size, offsets_of
 from dinertrail.llm.columns import digest, document_key, or_empty
 from dinertrail.llm.minhash import Similarity, shingle_sets, signatures, spanning_links
+from dinertrail.llm.sieve import sift
 from dinertrail.operators.components import connected_components
 from dinertrail.operators.reshape import stack
 from dinertrail.operators.skew import GROUP_ROWS, salted_join, summarise
@@ -63,12 +64,12 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     It is the row with the smallest id. Texts that tie go by their digest, and of repeated rows any one stays.
     """
-
-    def keepers() -> DataFrame:
-        return _grouped_texts(docs, similarity).where("is_kept").select(document_key("digest", "first_id").alias("key"))
-
-    keyed = docs.select(F.struct("*").alias("row"), document_key(_text_digest()).alias("key"))
-    return keyed.dropDuplicates(["key"]).join(materialize_outcome(keepers), "key", "left_semi").select("row.*")
+    texts = materialize_outcome(lambda: _grouped_texts(docs, similarity))
+    rows = docs.select(F.struct("*").alias("row"), _text_digest().alias("digest"))
+    doubtful, single = sift(rows, texts.where((F.col(GROUP_ROWS) > 1) | ~F.col("is_kept")), "digest")
+    keepers = texts.where("is_kept").select(document_key("digest", "first_id").alias("key"))
+    keyed = doubtful.select("row", document_key("digest", "row.doc_id").alias("key"))
+    return keyed.dropDuplicates(["key"]).join(keepers, "key", "left_semi").select("row.*").union(single.select("row.*"))
 
 
 def _text_digest() -> Column:
@@ -139,7 +140,8 @@ def _prefix_entries(nodes: DataFrame, min_collisions: int, needed: int) -> DataF
     )
     # The lists of one entry come first in any prefix and hold no collision, so it is enough to know the others.
     lengths = materialize(summarise(postings, ["list"]).where(F.col(GROUP_ROWS) > 1))
-    shared = salted_join(postings, lengths.withColumn("length", F.col(GROUP_ROWS)), ["list"], ["node"], "inner")
+    likely = sift(postings, lengths, "list").candidates
+    shared = salted_join(likely, lengths.withColumn("length", F.col(GROUP_ROWS)), ["list"], ["node"], "inner")
     company = F.aggregate("lists.length", F.lit(0.0), lambda total, length: total + F.log(length))
     prefixes = materialize(
         shared.groupBy("node")
@@ -178,14 +180,16 @@ def _candidate_groups(entries: DataFrame, needed: int) -> DataFrame:
 
 
 def _with_texts(docs: DataFrame, nodes: DataFrame, groups: DataFrame) -> DataFrame:
-    wanted = (
+    wanted = materialize(
         groups.groupBy("node")
         .agg(F.max("is_long").alias("in_long_list"))
         .join(nodes, "node")
-        .select("node", "in_long_list", "signature", document_key("digest", "first_id").alias("key"))
+        .withColumnRenamed("first_id", "doc_id")
+        .select("node", "in_long_list", "signature", "doc_id", document_key("digest").alias("key"))
     )
-    keyed = docs.select(document_key(_text_digest()).alias("key"), "text")
-    return keyed.join(wanted, "key").drop("key").dropDuplicates(["node"])
+    likely = sift(docs.select(F.col("doc_id").cast("bigint"), "text"), wanted, "doc_id").candidates
+    keyed = likely.select(document_key(_text_digest()).alias("key"), "text")
+    return keyed.join(wanted, "key").drop("key", "doc_id").dropDuplicates(["node"])
 
 
 def _able_to_link(groups: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
