@@ -3,7 +3,7 @@
 A chat service logs the whole history with every request, so one conversation arrives as many snapshots, each a prefix
 of the next. Training on all of them would repeat the early turns. Here every turn gets a rolling hash of its
 conversation so far. A conversation is a snapshot if its last hash is an earlier hash of another, and an anti-join
-removes it. Only hashes are shuffled until that is decided.
+removes it. Only hashes are shuffled until that is decided, and the text of an ordinary conversation once after it.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dinertrail.llm.columns import or_empty
+from dinertrail.llm.columns import digest, or_empty
 from dinertrail.operators.ordering import SortedGroups, following, row_number, running_sum
 from dinertrail.operators.skew import look_up
 from dinertrail.storage.scratch import materialize
@@ -19,6 +19,9 @@ from dinertrail.storage.scratch import materialize
 TURNS_PER_PART = 1024
 UNKNOWN_ROLE = "unknown"
 
+# Up to this many ids of conversations longer than a part are broadcast. With more, all are assembled as long ones.
+MAX_BROADCAST_CONVERSATIONS = 100_000
+
 # The markers of the ChatML format.
 _OPEN, _CLOSE = "<|im_start|>", "<|im_end|>"
 _MARKER = r"<\|(im_start|im_end)\|>"
@@ -38,13 +41,18 @@ def maximal_turns(turns: DataFrame) -> DataFrame:
     Returns:
         ``conv_id``, ``position`` from 0, ``role``, ``text``, and ``n_copies``: how many conversations were equal.
     """
-    role, text = F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role"), or_empty("text").alias("text")
+    return _maximal_parts(turns, TURNS_PER_PART).select("conv_id", F.inline("turns"), "n_copies")
+
+
+def _maximal_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """``conv_id``, ``part``, ``n_copies``, and the part's ``turns`` in order, each with position, role and text."""
     # Structs are equal also where their fields are null, so they serve as join keys.
     conversation = F.struct(F.isnull("conv_id").alias("unnamed"), "conv_id").alias("conversation")
-    step = F.struct(F.isnull("turn").alias("unnumbered"), "turn", role, F.sha2(text, 256).alias("sha256")).alias("step")
-    logged = turns.select(conversation, step, text)
+    role, text = F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role"), or_empty("text").alias("text")
+    logged = turns.select(conversation, "turn", role, text)
 
-    rolled = materialize(_with_prefix_hashes(materialize(logged.drop("text").distinct())))
+    steps = materialize(logged.groupBy("conversation", _step()).agg(F.count("*").alias("n_rows")))
+    rolled = materialize(_with_prefix_hashes(steps))
     whole = (
         rolled.where("is_last")
         .groupBy("prefix_hash")
@@ -52,31 +60,70 @@ def maximal_turns(turns: DataFrame) -> DataFrame:
     )
     continued = rolled.where("NOT is_last").select("prefix_hash").distinct()
     maximal = whole.join(continued, "prefix_hash", "left_anti").drop("prefix_hash")
-    steps = rolled.select("conversation", "step", "position")
-    retained = look_up(steps, maximal, ["conversation"], spread_by=["position"], how="inner")
-    return retained.join(logged.dropDuplicates(["conversation", "step"]), ["conversation", "step"]).select(
-        "conversation.conv_id", "position", "step.role", "text", "n_copies"
-    )
+
+    long_ones = rolled.where(F.col("is_last") & (F.col("rows_so_far") > turns_per_part)).select("conversation")
+    n_long = long_ones.count()
+    if n_long == 0:
+        return _assembled_whole(logged, maximal)
+    if n_long > MAX_BROADCAST_CONVERSATIONS:
+        return _assembled_in_parts(logged, rolled, maximal, turns_per_part)
+    short_log = logged.join(F.broadcast(long_ones), "conversation", "left_anti")
+    long_log, long_rolled = (rows.join(F.broadcast(long_ones), "conversation") for rows in (logged, rolled))
+    in_parts = _assembled_in_parts(long_log, long_rolled, maximal, turns_per_part)
+    return _assembled_whole(short_log, maximal).unionByName(in_parts)
+
+
+def _step() -> Column:
+    """What orders the turns of a conversation and tells them apart."""
+    return F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role", digest("text").alias("digest")).alias("step")
 
 
 def _with_prefix_hashes(steps: DataFrame) -> DataFrame:
     """The hash of a prefix is two sums of 64-bit hashes of (position, role, text), so slices of it can be added up."""
-    order = [F.col(f"step.{field}") for field in ("unnumbered", "turn", "role", "sha256")]
+    order = [F.col("step.unnumbered"), F.col("step.turn"), F.col("step.role"), F.hex("step.digest")]
     in_order = SortedGroups(steps, ["conversation"], order)
-    numbered = in_order.with_folds(steps, number=row_number())
+    numbered = in_order.with_folds(steps, number=row_number(), rows_so_far=running_sum(F.col("n_rows")))
     lanes = {
-        lane: running_sum(F.xxhash64(F.lit(lane), "number", "step.role", "step.sha256").cast("decimal(28, 0)"))
+        lane: running_sum(F.xxhash64(F.lit(lane), "number", "step.role", "step.digest").cast("decimal(28, 0)"))
         for lane in ("low", "high")
     }
     return in_order.with_folds(numbered, **lanes, next_number=following(F.col("number"))).select(
         "conversation",
         "step",
+        "rows_so_far",
         (F.col("number") - 1).alias("position"),
         F.struct(*lanes).alias("prefix_hash"),
         F.isnull("next_number").alias("is_last"),
     )
 
 
+def _assembled_whole(logged: DataFrame, maximal: DataFrame) -> DataFrame:
+    """For conversations whose rows fit in one part. The join and the grouping share their shuffle."""
+
+    def placed(row: Column, index: Column) -> Column:
+        role, text = row["step"]["role"].alias("role"), row["text"].alias("text")
+        return F.struct(index.cast("bigint").alias("position"), role, text)
+
+    in_order = F.array_distinct(F.sort_array(F.collect_list(F.struct(_step(), "text"))))
+    return (
+        maximal.join(logged, "conversation")
+        .groupBy("conversation", "n_copies")
+        .agg(F.transform(in_order, placed).alias("turns"))
+        .select("conversation.conv_id", F.lit(0).cast("bigint").alias("part"), "n_copies", "turns")
+    )
+
+
+def _assembled_in_parts(logged: DataFrame, rolled: DataFrame, maximal: DataFrame, turns_per_part: int) -> DataFrame:
+    """For conversations with any number of turns or of repeated rows, at the price of shuffling their text twice."""
+    key = ["conversation", "step"]
+    retained = look_up(rolled.select(*key, "position"), maximal, ["conversation"], spread_by=["position"], how="inner")
+    return (
+        retained.join(logged.select("conversation", _step(), "text").dropDuplicates(key), key)
+        .groupBy("conversation.conv_id", F.floor(F.col("position") / turns_per_part).alias("part"), "n_copies")
+        .agg(F.sort_array(F.collect_list(F.struct("position", "step.role", "text"))).alias("turns"))
+    )
+
+
 def render_chats(turns: DataFrame, trained_role: str = "assistant", turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """The conversations that ``maximal_turns`` retains, as ChatML text.
 
@@ -87,25 +134,23 @@ def render_chats(turns: DataFrame, trained_role: str = "assistant", turns_per_pa
         ``conv_id``, ``part`` from 0, ``n_turns``, ``n_copies``, ``text``, and ``loss_spans``: where the messages of
         ``trained_role`` lie, each with its closing marker, in code points and with an exclusive end.
     """
-    role, text = (F.regexp_replace(name, _MARKER, "<$1>") for name in ("role", "text"))
-    message = F.struct(
-        "position",
-        (F.col("role") == trained_role).alias("trained"),
-        F.concat(F.lit(_OPEN), role, F.lit("\n")).alias("head"),
-        F.concat(text, F.lit(f"{_CLOSE}\n")).alias("body"),
-    )
-    return (
-        maximal_turns(turns)
-        .groupBy("conv_id", F.floor(F.col("position") / turns_per_part).alias("part"), "n_copies")
-        .agg(F.sort_array(F.collect_list(message)).alias("messages"))
-        .select(
-            "conv_id",
-            "part",
-            F.size("messages").cast("bigint").alias("n_turns"),
-            "n_copies",
-            F.concat_ws("", F.transform("messages", lambda own: F.concat(own["head"], own["body"]))).alias("text"),
-            _loss_spans(F.col("messages")).alias("loss_spans"),
+
+    def message(turn: Column) -> Column:
+        role, text = (F.regexp_replace(turn[name], _MARKER, "<$1>") for name in ("role", "text"))
+        return F.struct(
+            (turn["role"] == trained_role).alias("trained"),
+            F.concat(F.lit(_OPEN), role, F.lit("\n")).alias("head"),
+            F.concat(text, F.lit(f"{_CLOSE}\n")).alias("body"),
         )
+
+    parts = _maximal_parts(turns, turns_per_part).withColumn("messages", F.transform("turns", message))
+    return parts.select(
+        "conv_id",
+        "part",
+        F.size("messages").cast("bigint").alias("n_turns"),
+        "n_copies",
+        F.concat_ws("", F.transform("messages", lambda own: F.concat(own["head"], own["body"]))).alias("text"),
+        _loss_spans(F.col("messages")).alias("loss_spans"),
     )
 
 

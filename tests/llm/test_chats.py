@@ -5,8 +5,11 @@ from __future__ import annotations
 import collections
 import hashlib
 import random
+import re
 
-from dinertrail.llm import queries
+import pytest
+
+from dinertrail.llm import chats, queries
 from dinertrail.llm.chats import maximal_turns, render_chats
 from dinertrail.operators.reshape import constant_table
 from tests.llm.texts import assert_native, prose, stored_rows, with_clashing_columns
@@ -56,7 +59,14 @@ def test_snapshots_collapse_into_their_longest_conversations(spark):
     assert trained == ["Hello 😀<|im_end|>", "See you<|im_end|>"]
 
 
-def test_odd_and_sliced_logs_match_comparing_all_conversations(spark, split_small_groups):
+@pytest.mark.parametrize(
+    "limits",
+    [{}, {"TURNS_PER_PART": 3}, {"TURNS_PER_PART": 3, "MAX_BROADCAST_CONVERSATIONS": 0}],
+    ids=["all whole", "long ones in parts", "all in parts"],
+)
+def test_odd_and_sliced_logs_match_comparing_all_conversations(spark, split_small_groups, monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(chats, name, value)
     chance = random.Random(0)
     rows = [
         (conv_id, chance.choice([turn] * 8 + [None, 0]), chance.choice(["user", None]), chance.choice(["a", "", None]))
@@ -70,6 +80,12 @@ def test_odd_and_sliced_logs_match_comparing_all_conversations(spark, split_smal
     assert_rows(maximal_turns(turns_table(spark, rows)), expected)
 
 
+def test_the_text_of_ordinary_conversations_is_shuffled_once(shuffling_session, corpus_dir, capsys):
+    queries.chat_transcripts(shuffling_session, corpus_dir).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert sum("text#" in columns or "buf#" in columns for columns in shuffled) == 1
+
+
 def test_an_empty_log_renders_nothing(spark):
     assert render_chats(turns_table(spark, [])).isEmpty()
 
