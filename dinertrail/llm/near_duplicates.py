@@ -180,16 +180,17 @@ def _candidate_groups(entries: DataFrame, needed: int) -> DataFrame:
 
 
 def _with_texts(docs: DataFrame, nodes: DataFrame, groups: DataFrame) -> DataFrame:
+    """One row per node of ``groups``. Repeated rows are reduced before the one shuffle that the texts go through."""
     wanted = materialize(
         groups.groupBy("node")
         .agg(F.max("is_long").alias("in_long_list"))
-        .join(nodes, "node")
+        .join(sift(nodes, groups, "node").candidates, "node")
         .withColumnRenamed("first_id", "doc_id")
         .select("node", "in_long_list", "signature", "doc_id", document_key("digest").alias("key"))
     )
     likely = sift(docs.select(F.col("doc_id").cast("bigint"), "text"), wanted, "doc_id").candidates
     keyed = likely.select(document_key(_text_digest()).alias("key"), "text")
-    return keyed.join(wanted, "key").drop("key", "doc_id").dropDuplicates(["node"])
+    return keyed.dropDuplicates(["key"]).join(wanted, "key").drop("key", "doc_id")
 
 
 def _able_to_link(groups: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
