@@ -61,6 +61,12 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert_rows(kept, tuples(documents(spark, staying)))
 
 
+def test_near_copies_are_linked_when_their_rows_repeat_and_share_an_id(spark):
+    text = prose("repeated", 200)
+    rows = [(1, text)] * 60 + [(1, edited(text, 0, 1)), (None, edited(text, 1, 1)), (2, prose("other", 200))] * 3
+    assert_rows(duplicate_groups(documents(spark, rows), STRICT), similarity_groups(rows, 3, 85))
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert duplicate_groups(documents(spark, [])).isEmpty()
 
