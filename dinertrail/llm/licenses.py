@@ -1,8 +1,9 @@
 """Recognising licences by the Dice coefficient between sets of word bigrams.
 
-A licence is usually a small part of a document, so templates are compared with segments of several sizes. Two exact
-filters spare nearly all of that work. A segment needs one of a few anchor words to reach the threshold with any
-template, and it can only reach it with the templates of about its own size.
+A licence is usually a small part of a document, so templates are compared with every run of consecutive sentences and
+lines. Three exact filters spare nearly all of that work. A run needs one of a few anchor words to reach the threshold
+with any template. It can only reach it with the templates of about its own size, and only with those of whose bigrams
+the document holds enough.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ MIN_DICE_PERCENT = 85
 
 _NAMES = ("license", "category")
 _TEMPLATES = "array<struct<license: string, category: string, bigrams: array<string>>>"
+_RUNS = "array<struct<first: int, anchored: boolean, bigrams: array<string>>>"
+_MATCH = "struct<common: int, dice: double, license: string, category: string>"
+_FINDS = f"array<struct<dice: double, match: {_MATCH}, brevity: int, first: int, last: int>>"
 
 
 def scan_licenses(
@@ -32,7 +36,9 @@ def scan_licenses(
     """The licences stated in the whole ``text`` of each row, found in one pass and without a shuffle.
 
     Text is normalised to its lower-cased runs of letters and digits, so comment marks, punctuation and line wrapping
-    do not matter. Each segment is matched to its most similar template, if their Dice coefficient reaches ``percent``.
+    do not matter. Each run of sentences and lines, from a single one to the whole text, is matched to its most similar
+    template, if their Dice coefficient reaches ``percent``. Of overlapping matches of like size the closest counts, so
+    that a part of one licence is not taken for a related licence.
 
     Every row gives one row, also if it is repeated or has no id. A null or empty text has no licence, and an empty
     table gives no rows. Ties go to the licence whose name sorts last.
@@ -45,22 +51,18 @@ def scan_licenses(
     anchors = F.from_json(F.lit(json.dumps(_anchors([bigrams for _, bigrams in known], percent))), "array<string>")
     catalogue = [{**template._asdict(), "bigrams": sorted(map(" ".join, bigrams))} for template, bigrams in known]
     constant = F.from_json(F.lit(json.dumps(catalogue)), _TEMPLATES)
+    vocabulary = sorted({bigram for template in catalogue for bigram in template["bigrams"]})
+    text = or_empty("text")
 
-    def has_anchor(segment: Column) -> Column:
-        return F.arrays_overlap(_words(segment), anchors)
+    def matches_with(possible: Column) -> Column:
+        return F.when(F.size(possible) > 0, _closest(_matching_runs(_pieces(text, anchors), possible, percent)))
 
-    def matches_in(segments: Column) -> Column:
-        candidates = F.filter(F.array_distinct(segments), has_anchor)
-        return F.array_compact(F.transform(candidates, lambda segment: _best_match(segment, constant, percent)))
+    def matches_in(words: Column) -> Column:
+        held = F.array_intersect(_bigrams(words), F.from_json(F.lit(json.dumps(vocabulary)), "array<string>"))
+        possible = let(held, lambda bigrams: _within_reach(bigrams, constant, percent))
+        return F.when(F.arrays_overlap(words, anchors), let(possible, matches_with))
 
-    text = or_empty("text")
-    segments = F.concat(
-        F.array(text, let(F.split(text, "\n"), lambda lines: _first_to_last(lines, F.transform(lines, has_anchor)))),
-        F.split(text, r"\n\s*\n"),
-        F.split(text, "\n"),
-        F.split(text, r"\n|(?<=[.!?])\s"),
-    )
-    matched = computed_once(docs.select("doc_id", "text"), {"matches": F.when(has_anchor(text), matches_in(segments))})
+    matched = computed_once(docs.select("doc_id", "text"), {"matches": let(_words(text), matches_in)})
     best = F.array_max("matches")
     return matched.select(
         "doc_id",
@@ -89,42 +91,123 @@ def _anchors(templates: Sequence[set[tuple[str, str]]], percent: int) -> list[st
     return sorted(anchors)
 
 
-def _first_to_last(lines: Column, marked: Column) -> Column:
-    """The stretch between the outermost marked lines, which frames a licence of several paragraphs in a longer text."""
+def _bigrams(words: Column) -> Column:
+    followers = F.slice(words, 2, F.size(words))
+    return F.array_distinct(F.transform(followers, lambda word, index: F.concat(words[index], F.lit(" "), word)))
 
-    def framed(flags: Column) -> Column:
-        before, after = (F.array_position(ordered, True).cast("int") - 1 for ordered in (flags, F.reverse(flags)))
-        return F.concat_ws("\n", F.slice(lines, before + 1, F.size(lines) - before - after))
 
-    return let(marked, framed)
+def _reaches(common: Column, size: Column, template: Column, percent: int) -> Column:
+    """Whether a set of ``size`` bigrams matches a template with which it has so many in ``common``."""
+    return (common > 0) & (200 * common >= percent * (size.cast("bigint") + F.size(template["bigrams"])))
 
 
-def _bigrams(words: Column) -> Column:
-    followers = F.slice(words, 2, F.size(words))
-    return F.array_distinct(F.transform(followers, lambda word, index: F.concat(words[index], F.lit(" "), word)))
+def _within_reach(bigrams: Column, templates: Column, percent: int) -> Column:
+    """The templates that some subset of the bigrams matches. The best subset is what they have in common."""
+
+    def possible(template: Column) -> Column:
+        shared = F.size(F.array_intersect(template["bigrams"], bigrams))
+        return let(shared, lambda common: _reaches(common, common, template, percent))
+
+    return F.filter(templates, possible)
+
+
+def _pieces(text: Column, anchors: Column) -> Column:
+    """The text cut after each sentence and line. A piece's ``joint`` is the bigram that ties it to the one before."""
+
+    def described(pieces: Column) -> Column:
+        return F.transform(
+            pieces,
+            lambda words, no: F.struct(
+                no.alias("no"),
+                F.arrays_overlap(words, anchors).alias("anchored"),
+                _bigrams(words).alias("bigrams"),
+                F.concat_ws(" ", F.element_at(F.get(pieces, no - 1), -1), words[0]).alias("joint"),
+            ),
+        )
+
+    worded = F.transform(F.split(text, r"\n|(?<=[.!?])\s"), _words)
+    return let(F.filter(worded, lambda words: F.size(words) > 0), described)
+
+
+def _runs_up_to(piece: Column, earlier: Column, longest: Column, percent: int) -> Column:
+    """The runs that end with the piece and have not outgrown a template of ``longest`` bigrams, longest first.
+
+    Each holds the bigrams of the next, so two of one size score alike from here on and only the shorter is kept. That
+    bounds their number, also where lines repeat.
+    """
+
+    def run(first: Column, anchored: Column, bigrams: Column) -> Column:
+        return F.struct(first.alias("first"), anchored.alias("anchored"), bigrams.alias("bigrams"))
+
+    def extended(own: Column) -> Column:
+        added = F.concat(piece["bigrams"], F.array(piece["joint"]))
+        return run(own["first"], own["anchored"] | piece["anchored"], F.array_union(own["bigrams"], added))
+
+    def viable(runs: Column) -> Column:
+        def stays(own: Column, index: Column) -> Column:
+            size, shorter = F.size(own["bigrams"]).cast("bigint"), F.get(runs, index + 1)
+            return (200 * longest >= percent * (size + longest)) & ~size.eqNullSafe(F.size(shorter["bigrams"]))
+
+        return F.filter(runs, stays)
+
+    alone = run(piece["no"], piece["anchored"], piece["bigrams"])
+    return let(F.concat(F.transform(earlier, extended), F.array(alone)), viable)
+
+
+def _matching_runs(pieces: Column, templates: Column, percent: int) -> Column:
+    """Each run that matches a template, with its ``first`` and ``last`` piece. Closer and shorter ones sort later."""
+
+    def state(runs: Column, finds: Column) -> Column:
+        return F.struct(runs.alias("runs"), finds.alias("finds"))
+
+    def find(run: Column, last: Column) -> Column:
+        def placed(match: Column) -> Column:
+            place = ((run["first"] - last).alias("brevity"), run["first"].alias("first"), last.alias("last"))
+            return F.when(match.isNotNull(), F.struct(match["dice"].alias("dice"), match.alias("match"), *place))
+
+        return F.when(run["anchored"], let(_best_match(run["bigrams"], templates, percent), placed))
+
+    def sweep(longest: Column) -> Column:
+        def step(before: Column, piece: Column) -> Column:
+            def scored(runs: Column) -> Column:
+                new = F.filter(F.transform(runs, lambda run: find(run, piece["no"])), F.isnotnull)
+                return state(runs, F.concat(before["finds"], new))
+
+            return let(_runs_up_to(piece, before["runs"], longest, percent), scored)
+
+        return F.aggregate(pieces, state(F.array().cast(_RUNS), F.array().cast(_FINDS)), step)["finds"]
+
+    return let(F.array_max(F.transform(templates, lambda template: F.size(template["bigrams"]))), sweep)
+
+
+def _closest(finds: Column) -> Column:
+    """The matches that no closer one displaces. A short notice and a long text around it do not compete."""
+
+    def compete(one: Column, other: Column) -> Column:
+        commons = one["match"]["common"], other["match"]["common"]
+        overlap = (one["first"] <= other["last"]) & (other["first"] <= one["last"])
+        return overlap & (2 * F.least(*commons) > F.greatest(*commons))
 
+    def step(kept: Column, find: Column) -> Column:
+        return F.when(F.exists(kept, lambda other: compete(find, other)), kept).otherwise(F.concat(kept, F.array(find)))
 
-def _best_match(segment: Column, templates: Column, percent: int) -> Column:
-    def closest(bigrams: Column) -> Column:
-        def total_size(template: Column) -> Column:
-            return F.size(bigrams).cast("bigint") + F.size(template["bigrams"])
+    return F.aggregate(F.sort_array(finds, asc=False), F.array().cast(_FINDS), step)["match"]
 
-        def reaches(common: Column, template: Column) -> Column:
-            return (common > 0) & (200 * common >= percent * total_size(template))
 
-        def may_reach(template: Column) -> Column:
-            """Two sets have at most the smaller one in common."""
-            return reaches(F.least(F.size(bigrams), F.size(template["bigrams"])), template)
+def _best_match(bigrams: Column, templates: Column, percent: int) -> Column:
+    size = F.size(bigrams)
 
-        def scored(template: Column, common: Column) -> Column:
-            dice = (2 * common / total_size(template)).alias("dice")
-            match = F.struct(common.alias("common"), dice, *[template[name].alias(name) for name in _NAMES])
-            return F.when(reaches(common, template), F.struct(dice, match.alias("match")))
+    def may_reach(template: Column) -> Column:
+        """Two sets have at most the smaller one in common."""
+        return _reaches(F.least(size, F.size(template["bigrams"])), size, template, percent)
 
-        def best_of(candidates: Column) -> Column:
-            commons = F.transform(candidates, lambda template: F.size(F.array_intersect(template["bigrams"], bigrams)))
-            return F.array_max(F.zip_with(candidates, commons, scored))["match"]
+    def scored(template: Column, common: Column) -> Column:
+        dice = (2 * common / (size + F.size(template["bigrams"]))).alias("dice")
+        match = F.struct(common.alias("common"), dice, *[template[name].alias(name) for name in _NAMES])
+        return F.when(_reaches(common, size, template, percent), F.struct(dice, match.alias("match")))
 
-        return let(F.filter(templates, may_reach), best_of)
+    def best_of(candidates: Column) -> Column:
+        commons = F.transform(candidates, lambda template: F.size(F.array_intersect(template["bigrams"], bigrams)))
+        return F.array_max(F.zip_with(candidates, commons, scored))["match"]
 
-    return let(let(_words(segment), _bigrams), closest)
+    return let(F.filter(templates, may_reach), best_of)

@@ -12,6 +12,7 @@ from tests.support import assert_rows
 
 TEMPLATES = standard_templates()
 LONGEST = {template.license: template.text for template in sorted(TEMPLATES, key=lambda template: len(template.text))}
+WHOLE_TEXTS = {name: text for name, text in LONGEST.items() if "\n" in text}
 
 
 def bigrams(text: str) -> set[tuple[str, str]]:
@@ -24,6 +25,60 @@ def test_every_template_is_recognised_inside_other_text(spark):
     assert_rows(found, [(number, own.license, own.category) for number, own in enumerate(TEMPLATES)])
 
 
+def test_a_distant_anchor_word_hides_no_licence(spark):
+    layouts = ["{text}\n{prose}\n{aside}", "{aside}\n{prose}\n{text}{prose}\n{aside}"]
+    layouts += ["{aside} {prose}. {flat} {prose}"]
+    around = {"prose": prose(0, 109), "aside": "Version 2 was released and distributed in May."}
+    cases = [
+        (name, layout.format(text=text, flat=" ".join(text.split()), **around))
+        for (name, text), layout in itertools.product(WHOLE_TEXTS.items(), layouts)
+    ]
+    found = scan_licenses(documents(spark, enumerate(text for _, text in cases))).drop("category")
+    assert_rows(found, [(number, name, 1.0, [name]) for number, (name, _) in enumerate(cases)])
+
+
+def test_two_licences_in_one_text_are_both_found_and_no_third(spark):
+    cases = list(itertools.product(itertools.permutations(WHOLE_TEXTS, 2), ["", f"\n{prose(0, 109)}\n\n"]))
+    texts = [between.join(WHOLE_TEXTS[name] for name in pair) for pair, between in cases]
+    found = scan_licenses(documents(spark, enumerate(texts))).select("doc_id", "dice", "licenses")
+    assert_rows(found, [(number, 1.0, sorted(pair)) for number, (pair, _) in enumerate(cases)])
+
+
+def test_a_licence_may_span_any_number_of_lines_and_enclose_a_notice(spark):
+    # The licence texts are altered on purpose; these wordings are made up for the test.
+    opening, rest = LONGEST["MIT"].split("\n\n", 1)
+    renamed = LONGEST["BSD-2-Clause"].replace("COPYRIGHT HOLDER", "AUTHOR")
+    cases = {
+        "\n\n".join(LONGEST["GPL-2.0"].split()): ["GPL-2.0"],
+        "\n".join([opening, *["page break"] * 2000, rest]): ["MIT"],
+        f"{opening}\nAll rights reserved.\n{rest}": ["LicenseRef-All-Rights-Reserved", "MIT"],
+        renamed + LONGEST["BSD-3-Clause"]: ["BSD-2-Clause", "BSD-3-Clause"],
+        "This work is licensed under CC BY-\nNC-SA 4.0.": ["CC-BY-NC-SA-4.0"],
+    }
+    texts = [f"It was released.\n{prose(0, 300)}\n{text}\n{prose(1, 300)}" for text in cases]
+    found = scan_licenses(documents(spark, enumerate(texts))).select("doc_id", "licenses")
+    assert_rows(found, list(enumerate(cases.values())))
+
+
+def test_the_closest_of_all_runs_of_lines_is_found(spark):
+    # The licence texts are damaged on purpose; these wordings are made up for the test.
+    chance, known = random.Random(0), [bigrams(text) for text in WHOLE_TEXTS.values()]
+    texts = [
+        f"It was released.\n{prose(0, 9)}\n{edited(text, number, chance.randint(0, len(text) // 40))}\n{prose(1, 5)}"
+        for number, text in enumerate([*WHOLE_TEXTS.values()] * 4)
+    ]
+
+    def closest(lines: list[str]) -> float:
+        runs = (bigrams(" ".join(lines[start:end])) for start, end in itertools.combinations(range(len(lines) + 1), 2))
+        return max(2 * len(own & other) / (len(own) + len(other)) for own in runs for other in known)
+
+    best = [closest(re.split(r"\n|(?<=[.!?])\s", text)) for text in texts]
+    assert 10 < sum(dice >= 0.85 for dice in best) < 35
+    templates = [Template(name, "any", text) for name, text in WHOLE_TEXTS.items()]
+    found = scan_licenses(documents(spark, enumerate(texts)), templates).select("doc_id", "dice")
+    assert_rows(found, [(number, dice if dice >= 0.85 else None) for number, dice in enumerate(best)])
+
+
 def test_notices_headers_and_odd_texts(spark):
     header = "\n".join(f" * {line}" for line in LONGEST["BSD-3-Clause"].splitlines())
     cases = {
