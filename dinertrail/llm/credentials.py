@@ -46,7 +46,7 @@ def _assigned(name: str, role: str, strong: bool, keys: str, value: str, min_len
 
 _SERVICES = r"postgres(?:ql)?|mysql|mongodb(?:\+srv)?|rediss?|amqps?|s?ftp|ssh|s3"
 _KEY_CHARACTER = r"[\w+/-]"
-_MIXED = "".join(rf"(?={_KEY_CHARACTER}{{0,127}}[{needed}])" for needed in ("0-9", "A-Z", "a-z"))
+_MIXED = "".join(rf"(?={_KEY_CHARACTER}*[{needed}])" for needed in ("0-9", "A-Z", "a-z"))
 
 KINDS = (
     _assigned("assign", SECRET, True, "password|passwd|secret|token|api_?key", r"[A-Za-z0-9+/_.=-]", 8),
@@ -57,7 +57,7 @@ KINDS = (
         "random_key",
         SECRET,
         False,
-        rf"(?<!{_KEY_CHARACTER})(?={_KEY_CHARACTER}{{20}}){_MIXED}({_KEY_CHARACTER}{{20,128}}+)(?!{_KEY_CHARACTER})",
+        rf"(?<!{_KEY_CHARACTER})(?={_KEY_CHARACTER}{{20}}){_MIXED}({_KEY_CHARACTER}{{20,}}+)",
         needs=tuple("0123456789"),
     ),
     _assigned("password", SECRET, False, r"pass(?:word|wd|phrase)?|pwd", r"""[^\s"',;]""", 4),

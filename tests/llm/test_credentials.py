@@ -43,6 +43,18 @@ def test_weak_parts_are_reported_only_beside_a_complement(spark):
     assert [span["linked"] for _, text in (ROWS[0], ROWS[2]) for span in spans[text]] == [True, True, False]
 
 
+def test_a_random_key_of_any_length_is_reported_and_redacted(spark):
+    # The keys are made up for the test. The last one is mixed only at its very end.
+    keys = [*[(KEY * 3000)[:length] for length in (128, 129, 300, 100_000)], "x" * 298 + "Y7"]
+    alone = (len(keys), f"alone, {keys[2]} means nothing")
+    docs = documents(spark, [*enumerate(f"{ACCESS} {key} end" for key in keys), alone])
+    found = find_credentials(docs).select("doc_id", "spans.kind", "spans.end")
+    ends = [[len(ACCESS), len(f"{ACCESS} {key}")] for key in keys]
+    assert_rows(found, [*[(no, ["access", "random_key"], own) for no, own in enumerate(ends)], (alone[0], [], [])])
+    redacted = redact_credentials(docs).select("doc_id", "text")
+    assert_rows(redacted, [*[(no, "[REDACTED] [REDACTED] end") for no in range(len(keys))], alone])
+
+
 def test_basic_spans_and_redaction_match_brute_force_on_odd_texts(spark):
     chance = random.Random(0)
     bits = ["token", "PassWord", "api_key", "=", ": ", '"', " ", "\n", "\n\n", "😀é"]
