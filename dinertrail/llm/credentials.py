@@ -76,7 +76,8 @@ def find_credentials(docs: DataFrame, link_distance: int = LINK_DISTANCE) -> Dat
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and is ``linked`` if a complementary
     part lies within ``link_distance`` of it: a secret complements an identifier or an endpoint. The matches of one
     kind are leftmost and do not overlap. Those of different kinds may, but a weak one inside a strong one is left out.
-    Spans are sorted by start, and ties as in ``KINDS``.
+    Spans are sorted by start, and ties as in ``KINDS``. ``match_start`` is where the whole match begins, with what
+    introduces the part, such as ``password=``.
 
     A null or empty text has no spans, a null id stays null, and an empty table gives no rows.
     """
@@ -124,7 +125,8 @@ def _with_spans(docs: DataFrame, link_distance: int) -> DataFrame:
     reported = _reported(materialize(_parts(suspects)), link_distance)
 
     earlier = Window.partitionBy("no").orderBy("start", "kind_no").rowsBetween(Window.unboundedPreceding, -1)
-    entry = F.struct("start", "kind_no", F.struct("kind", "start", "end", "linked").alias("span"), "covered_to")
+    span = F.struct("kind", "start", "end", "linked", "match_start").alias("span")
+    entry = F.struct("start", "kind_no", span, "covered_to")
     per_row = (
         reported.withColumn("covered_to", F.max("end").over(earlier))
         .groupBy("no")
@@ -149,6 +151,7 @@ def _parts(suspects: DataFrame) -> DataFrame:
                 index.alias("index"),
                 (F.length(match["gap"]) + F.length(match["whole"])).alias("advance"),
                 F.length(match["part"]).alias("length"),
+                F.length(match["whole"]).alias("match_length"),
             ),
         )
 
@@ -167,7 +170,8 @@ def _parts(suspects: DataFrame) -> DataFrame:
         .withColumns({"start": F.col("end") - F.col("length"), "kind": name, "role": role, "strong": strong})
         .withColumn("scope", F.count_if(F.col("kind") == _SCOPE_BREAK.name).over(in_text))
         .where(F.col("kind") != _SCOPE_BREAK.name)
-        .select("no", "scope", "kind_no", "kind", "role", "strong", "start", "end")
+        .withColumn("match_start", F.col("end") - F.col("match_length"))
+        .select("no", "scope", "kind_no", "kind", "role", "strong", "start", "end", "match_start")
     )
 
 

@@ -62,10 +62,10 @@ def similarity_groups(rows: Sequence[tuple], shingle_words: int, percent: int) -
     ]
 
 
-def basic_credentials(text: str | None) -> list[tuple[str, int, int]]:
-    """The kind, start and end of the basic credentials in a text."""
+def basic_credentials(text: str | None, whole_matches: bool = False) -> list[tuple[str, int, int]]:
+    """The kind, start and end of the basic credentials in a text, or of the whole matches that hold them."""
     spans = [
-        (kind, *match.span(match.lastindex))
+        (kind, *match.span(0 if whole_matches else match.lastindex))
         for kind, (pattern, least) in _BASIC_CREDENTIALS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[match.lastindex]) >= least

@@ -90,9 +90,26 @@ def test_an_empty_table_stays_empty(spark):
 def test_query_matches_brute_force(spark, corpus_dir):
     expected = []
     for doc_id, text in stored_rows(corpus_dir, "documents", "doc_id", "text"):
-        spans = basic_credentials(text)
+        spans = basic_credentials(text, whole_matches=True)
         counts = [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
         listed = ",".join(":".join(map(str, span)) for span in spans)
         expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
     assert any(row[-1] for row in expected)
     assert_rows(queries.credential_findings(spark, corpus_dir).drop("n_linked"), expected)
+
+
+def test_the_query_lists_whole_matches_in_the_order_of_their_starts(spark, tmp_path):
+    chance = random.Random(1)
+    bits = ["token", "PassWd", "APIKEY", "secret", "ſecret", "toKen", "=", " : ", "'", '"', " ", "\t", "\r\n"]
+    bits += ["\n\n", "\0", " ", "é", "😀", "abcdef1", HEX, HEX[1:], ACCESS, "AKIA", KEY, "user=", "s3://", "@"]
+    texts = [f"😀 token={HEX}", f"user=bob secret: {ACCESS}", None, ""]
+    texts += ["".join(chance.choices(bits, k=60)) for _ in range(500)]
+    documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    found = records(queries.credential_findings(spark, str(tmp_path)).orderBy("doc_id"))
+    assert [row["spans"] for row in found[:2]] == ["assign:2:40,hex:8:40", "account:5:8,assign:9:35,access:17:35"]
+    for text, row in zip(texts, found, strict=True):
+        listed = [":".join(map(str, span)) for span in basic_credentials(text, whole_matches=True)]
+        for kind in ("assign", "access", "hex"):
+            assert row[f"n_{kind}"] == sum(span.startswith(kind) for span in listed)
+        assert row["base_sha256"] == hashlib.sha256(",".join(listed).encode()).hexdigest()
+        assert set(listed) <= set(row["spans"].split(","))
