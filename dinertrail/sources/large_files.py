@@ -14,8 +14,13 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.window import WindowSpec
 
+from dinertrail.session import with_settings
+
 PIECE_BYTES = 16 * 2**20
 
+# About this much of its input is in a Python worker's hands at a time, however much the task has to work through.
+BLOCK_BYTES = 2**20
+
 
 def task_file_system(path: str) -> tuple[fs.FileSystem, str]:
     """Open a qualified Hadoop path from Python code in a task. Returns the file system and the path within it."""
@@ -82,10 +87,14 @@ def read_each(files: DataFrame, added: str, read: Callable[[pa.NativeFile, dict]
 
 
 def in_tasks(rows: DataFrame, act: Callable[[Iterator[dict]], None]) -> None:
-    """Call ``act`` on the rows of each partition. A task may run again, so acting twice must do no harm."""
+    """Call ``act`` on the rows of each partition. A task may run again, so acting twice must do no harm.
+
+    The rows reach Python in batches that end with the row that fills ``BLOCK_BYTES``.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         act(row for batch in batches for row in batch.to_pylist())
         return iter(())
 
-    rows.mapInArrow(run, "done boolean").collect()
+    in_blocks = with_settings(rows, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BLOCK_BYTES)})
+    in_blocks.mapInArrow(run, "done boolean").collect()
