@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinertrail.operators.ordering import EARLIER
-from dinertrail.sources.large_files import in_file, read_each, stretches
+from dinertrail.sources.large_files import BLOCK_BYTES, in_file, read_each, stretches
 
 _LANDMARKS = ("top", "key_start", "key_end", "bracket")
 
@@ -80,22 +80,39 @@ def _structure(stream: pa.NativeFile, stretch: dict) -> tuple[np.ndarray, np.nda
     return codes, np.logical_xor.accumulate(codes == ord('"')), steps[codes]
 
 
+def _blocks(stream: pa.NativeFile, stretch: dict) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """A stretch's ``_structure`` in blocks, each with its start. Working on it takes some twenty bytes per byte."""
+    odd_so_far = False
+    for start in range(stretch["start"], stretch["end"], BLOCK_BYTES):
+        codes, flipped, steps = _structure(stream, {"start": start, "end": min(start + BLOCK_BYTES, stretch["end"])})
+        flipped ^= odd_so_far
+        odd_so_far = flipped[-1]
+        yield start, codes, flipped, steps
+
+
 def _measure(stream: pa.NativeFile, stretch: dict) -> Iterator[dict]:
-    _, flipped, steps = _structure(stream, stretch)
-    yield {
-        "quotes": int(flipped[-1]),
-        "if_unquoted": int(steps[~flipped].sum()),
-        "if_quoted": int(steps[flipped].sum()),
-    }
+    totals = {"quotes": 0, "if_unquoted": 0, "if_quoted": 0}
+    for _, _, flipped, steps in _blocks(stream, stretch):
+        totals["quotes"] = int(flipped[-1])
+        totals["if_unquoted"] += int(steps[~flipped].sum())
+        totals["if_quoted"] += int(steps[flipped].sum())
+    yield totals
 
 
 def _find_cuts(stream: pa.NativeFile, stretch: dict) -> Iterator[dict]:
     """The stretch's last comma at either level, and where the last member's key starts and its value opens."""
-    codes, flipped, steps = _structure(stream, stretch)
-    is_structure = flipped == stretch["quoted"]
-    depths = stretch["depth"] + np.cumsum(steps * is_structure, dtype=np.int32)
-    opens, commas = is_structure & (steps == 1), is_structure & (codes == ord(","))
-
+    found, depth = {}, stretch["depth"]
+    for start, codes, flipped, steps in _blocks(stream, stretch):
+        is_structure = flipped == stretch["quoted"]
+        depths = depth + np.cumsum(steps * is_structure, dtype=np.int32)
+        opens, commas = is_structure & (steps == 1), is_structure & (codes == ord(","))
+        own = _cuts_in_block(start, codes, depths, opens, commas)
+        found |= {name: value for name, value in own.items() if value is not None}
+        depth = int(depths[-1])
+    yield found
+
+
+def _cuts_in_block(start: int, codes: np.ndarray, depths: np.ndarray, opens: np.ndarray, commas: np.ndarray) -> dict:
     # A cut drops its comma, which must therefore be seen to stand between two values, as in valid JSON.
     visible = codes > ord(" ")
     signs, between_values = codes[visible], np.zeros(len(codes), np.bool_)
@@ -103,12 +120,12 @@ def _find_cuts(stream: pa.NativeFile, stretch: dict) -> Iterator[dict]:
         between_values[visible] = np.pad(~np.isin(signs[:-2], list(b"[{,")) & ~np.isin(signs[2:], list(b"]},")), 1)
 
     def last(marked: np.ndarray, plus: int = 0) -> int | None:
-        return stretch["start"] + int(np.flatnonzero(marked)[-1]) + plus if marked.any() else None
+        return start + int(np.flatnonzero(marked)[-1]) + plus if marked.any() else None
 
     def last_bracket(depth: int) -> str | None:
         return codes[opens & (depths == depth)][-1:].tobytes().decode() or None
 
-    yield {
+    return {
         "top": last_bracket(1),
         "bracket": last_bracket(2),
         "key_start": last((opens | commas) & (depths == 1), plus=1),

@@ -4,7 +4,14 @@ from __future__ import annotations
 
 import tracemalloc
 
+import pyarrow as pa
+
+from dinertrail.sources import json_pieces, large_files
+from dinertrail.sources.bucket import INBOX, Bucket
+from dinertrail.sources.exports import Exports
 from dinertrail.sources.large_files import in_tasks
+from tests.bucket_files import ALL_FILES, write_files
+from tests.support import assert_rows, tuples
 
 
 def test_a_task_holds_only_a_little_of_its_rows_at_a_time(spark):
@@ -16,3 +23,23 @@ def test_a_task_holds_only_a_little_of_its_rows_at_a_time(spark):
             raise ValueError(f"{peak} of {total} bytes were held at once")
 
     in_tasks(spark.range(500, numPartitions=1).selectExpr("repeat(string(id % 10), 100000) AS text"), consume)
+
+
+def test_looking_for_a_cut_takes_little_more_memory_than_the_stretch_has_bytes():
+    content = b'{"data":[' + b'["a,]",1],' * 1_600_000 + b"[]]}"
+    stream, stretch = pa.BufferReader(content), {"start": 0, "end": len(content), "quoted": False, "depth": 0}
+    tracemalloc.start()
+    (found,), (_, peak) = list(json_pieces._find_cuts(stream, stretch)), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (found["top"], found["key_end"], found["inner_cut"]) == ("{", 9, len(content) - 5)
+    assert peak < 3 * len(content)
+
+
+def test_exports_read_the_same_wherever_their_blocks_end(spark, tmp_path, monkeypatch):
+    files = Bucket(spark, write_files(tmp_path / "bucket", ALL_FILES)).files([INBOX])
+    whole = Exports(files)
+    monkeypatch.setattr(large_files, "PIECE_BYTES", 31)
+    monkeypatch.setattr(json_pieces, "BLOCK_BYTES", 7)
+    in_blocks = Exports(files)
+    assert_rows(in_blocks.events, tuples(whole.events))
+    assert_rows(in_blocks.readable(), tuples(whole.readable()))
