@@ -23,6 +23,9 @@ MAX_SALTS = 65_536
 # is joined like a small one.
 MAX_SALTED_GROUPS = 10_000
 
+# A stored list of up to this many wanted groups is sent to every task.
+MAX_BROADCAST_GROUPS = 100_000
+
 
 def summarise(rows: DataFrame, keys: Sequence[str], **facts: Column) -> DataFrame:
     """One row per group with no null key: the aggregates ``facts``, and the group's size as ``group_rows``."""
@@ -83,3 +86,10 @@ def keep_groups_with(rows: DataFrame, keys: Sequence[str], condition: Column, sp
 def keep_groups_in(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
     """All rows whose key occurs in ``wanted``."""
     return look_up(rows, wanted.select(*keys).distinct(), keys, spread_by, "left_semi")
+
+
+def keep_listed_groups(rows: DataFrame, listed: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """``keep_groups_in`` for a stored list, which is counted right away. If it is short, no row is shuffled."""
+    if listed.count() > MAX_BROADCAST_GROUPS:
+        return keep_groups_in(rows, listed, keys, spread_by)
+    return rows.join(F.broadcast(listed.select(*keys)), list(keys), "left_semi").select(*rows.columns)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinertrail.analysis.funnel import audience_progress, count_lines
@@ -60,7 +60,11 @@ def transform(raw: DataFrame, lookups: Lookups, site: Site = DEFAULT_SITE, scope
 
 def stored_audience(raw: DataFrame, site: Site = DEFAULT_SITE, scope: Sequence[str] = ()) -> DataFrame:
     """Run the first two stages, which need no lookups, and keep what the third reads of their result."""
-    return materialize(prepare_audience(raw, site, scope).select(*AUDIENCE_COLUMNS))
+    return _stored(prepare_audience(raw, site, scope))
+
+
+def _stored(audience: DataFrame) -> DataFrame:
+    return materialize(audience.select(*AUDIENCE_COLUMNS), compression="zstd")
 
 
 def load_all(raw: DataFrame, lookups: Lookups, warehouse: Warehouse, site: Site = DEFAULT_SITE) -> None:
@@ -72,14 +76,14 @@ def load_all(raw: DataFrame, lookups: Lookups, warehouse: Warehouse, site: Site
     """
     require_columns(raw, _RAW_COLUMNS, "the raw event table")
     with intermediates_released():
-        load = ExportLoad(warehouse, _digests(raw.select("source_file", row_hash(_RAW_COLUMNS).alias("row_hash"))))
+        load = ExportLoad(warehouse, _digests(raw, row_hash(_RAW_COLUMNS)))
         if load.is_needed:
             events = _bearing_on(load.new_rows(raw), raw, site) if load.has_unchanged else raw
             load.append(load.new_rows(transform(events, lookups, site)), _ROW_ORDER)
 
 
-def _digests(events: DataFrame) -> DataFrame:
-    return events.groupBy("source_file").agg(content_digest(F.col("row_hash")).alias("digest"))
+def _digests(events: DataFrame, row_hashes: Column) -> DataFrame:
+    return events.groupBy("source_file").agg(content_digest(row_hashes).alias("digest"))
 
 
 def _bearing_on(new: DataFrame, raw: DataFrame, site: Site) -> DataFrame:
@@ -94,10 +98,14 @@ def _bearing_on(new: DataFrame, raw: DataFrame, site: Site) -> DataFrame:
 def load_each(raw: DataFrame, lookups: Lookups, warehouse: Warehouse, site: Site = DEFAULT_SITE) -> DataFrame:
     """Transform each export by itself and store them as one load. One that has changed replaces its stored rows.
 
-    Returns each export's ``fate``, which is also stored as the warehouse's report ``fates``.
+    Returns each export's ``fate``, which is also stored as the warehouse's report ``fates``. ``raw`` is read more than
+    once instead of being copied, so pass a stored table.
     """
+    require_columns(raw, _RAW_COLUMNS, "the raw event table")
     with intermediates_released():
-        load = load_flat_exports(materialize(flatten_for_load(raw, site)), lambda: lookups, warehouse, site)
+        load = ExportLoad(warehouse, _digests(raw, row_hash(_RAW_COLUMNS)))
+        if load.is_needed:
+            load.append(transform(load.new_rows(raw), lookups, site, PER_EXPORT), _ROW_ORDER)
         return warehouse.report("fates").replace(load.fates)
 
 
@@ -110,10 +118,10 @@ def flatten_for_load(raw: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
 
 def load_flat_exports(flat: DataFrame, lookups: Callable[[], Lookups], warehouse: Warehouse, site: Site) -> ExportLoad:
     """The work of ``load_each`` on a stored result of ``flatten_for_load``. ``lookups`` is called only if needed."""
-    load = ExportLoad(warehouse, _digests(flat))
+    load = ExportLoad(warehouse, _digests(flat, F.col("row_hash")))
     if load.is_needed:
         audience = stitch_flat_events(load.new_rows(flat), site, PER_EXPORT).where("in_audience")
-        load.append(lookups().enrich(materialize(audience.select(*AUDIENCE_COLUMNS)), PER_EXPORT), _ROW_ORDER)
+        load.append(lookups().enrich(_stored(audience), PER_EXPORT), _ROW_ORDER)
     return load
 
 

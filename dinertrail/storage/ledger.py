@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dinertrail.operators.skew import keep_groups_in
+from dinertrail.operators.skew import keep_listed_groups
 from dinertrail.storage.loads import LOAD_ID
 from dinertrail.storage.scratch import materialize
 from dinertrail.storage.warehouse import LEDGER, REPLACED, Warehouse
@@ -46,7 +46,7 @@ class ExportLoad:
 
     def new_rows(self, events: DataFrame) -> DataFrame:
         """The events of the exports that are to be stored. Usually that is all of them, and then it costs nothing."""
-        return keep_groups_in(events, self._taken, ["source_file"], ["event_seq"]) if self.has_unchanged else events
+        return keep_listed_groups(events, self._taken, ["source_file"], ["event_seq"]) if self.has_unchanged else events
 
     def append(self, events: DataFrame, number_by: Sequence[str] = ()) -> DataFrame:
         """In one step, store the events, enter their exports in the ledger and supersede what they replace.

@@ -54,7 +54,8 @@ class LoadFolder:
     """A folder of named, immutable loads.
 
     With ``rebalance``, rows are shuffled by their partition columns before a write. That gives each partition a
-    few full files instead of one per task, and still splits an outsized partition between tasks.
+    few full files instead of one per task, and still splits an outsized partition between tasks. ``compression`` names
+    the codec of new files; readers find it out by themselves.
     """
 
     def __init__(
@@ -64,10 +65,12 @@ class LoadFolder:
         partition_by: Sequence[str] = (),
         rebalance: bool = True,
         file_format: str = "parquet",
+        compression: str | None = None,
     ):
         if file_format not in FORMATS:
             raise ValueError(f"the file format must be one of {', '.join(FORMATS)}, not {file_format!r}")
         self._rebalance = rebalance and bool(partition_by)
+        self._codec = {"compression": compression} if compression else {}
         self.file_format = file_format
         self.spark = spark
         self.folder = Folder(spark, path)
@@ -127,7 +130,7 @@ class LoadFolder:
 
     def _write(self, rows: DataFrame, pending: str, partition_by: list[str], arranged: bool = False) -> None:
         balanced = rows.hint("rebalance", *partition_by) if self._rebalance and not arranged else rows
-        writer = balanced.write.options(**FORMATS[self.file_format])
+        writer = balanced.write.options(**FORMATS[self.file_format], **self._codec)
         writer.save(self.folder.child(pending), self.file_format, mode="append", partitionBy=partition_by)
 
     def _reveal(self, pending: str, schema: T.StructType, load_id: str) -> None:

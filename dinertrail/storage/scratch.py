@@ -54,7 +54,7 @@ def intermediates_released() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = (), compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into shared storage and return a frame that reads them from there.
 
     The copy survives the loss of executors. Being Parquet, it also lets each later reader take only the
@@ -66,7 +66,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         if application not in folders:
             folders[application] = TemporaryFolder(spark, shared_folder(spark))
     path = folders[application].child(unique_name("rows"))
-    rows.write.parquet(path, partitionBy=list(partition_by))
+    rows.write.parquet(path, partitionBy=list(partition_by), compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -70,10 +70,17 @@ class Warehouse:
 
     Args:
         file_format: ``parquet``, ``orc`` or ``json``. By default that of the stored table, or Parquet for a new one.
+        compression: The codec of the files to be written. By default Zstandard, but none for JSON.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, dataset: str, table: str = EVENT_TABLE, file_format: str | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        dataset: str,
+        table: str = EVENT_TABLE,
+        file_format: str | None = None,
+        compression: str | None = None,
     ):
         for name in (dataset, table):
             if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_]*", name):
@@ -86,7 +93,10 @@ class Warehouse:
         stored = _stored_format(Folder(spark, path))
         if stored and file_format and stored != file_format:
             raise ValueError(f"table {self.name} is stored as {stored}; migrate it to have it as {file_format}")
-        self.loads = LoadFolder(spark, path, [EVENT_DATE], file_format=stored or file_format or "parquet")
+        file_format = stored or file_format or "parquet"
+        compression = compression or (None if file_format == "json" else "zstd")
+        self._files = {"file_format": file_format, "compression": compression}
+        self.loads = LoadFolder(spark, path, [EVENT_DATE], **self._files)
         self._in_catalog = False
 
     @classmethod

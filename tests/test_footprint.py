@@ -10,8 +10,12 @@ from dinertrail.sources import json_pieces, large_files
 from dinertrail.sources.bucket import INBOX, Bucket
 from dinertrail.sources.exports import Exports
 from dinertrail.sources.large_files import in_tasks
+from dinertrail.storage.ledger import ExportLoad
+from dinertrail.storage.warehouse import Warehouse
 from tests.bucket_files import ALL_FILES, write_files
+from tests.builders import raw_event, raw_events, stored_event, stored_events
 from tests.support import assert_rows, tuples
+from tests.test_plans import explained
 
 
 def test_a_task_holds_only_a_little_of_its_rows_at_a_time(spark):
@@ -43,3 +47,15 @@ def test_exports_read_the_same_wherever_their_blocks_end(spark, tmp_path, monkey
     in_blocks = Exports(files)
     assert_rows(in_blocks.events, tuples(whole.events))
     assert_rows(in_blocks.readable(), tuples(whole.readable()))
+
+
+def test_unchanged_exports_are_left_out_without_shuffling_the_events(shuffling_session):
+    spark, columns = shuffling_session, "source_file string, digest string"
+    warehouse = Warehouse.fresh(spark)
+    ExportLoad(warehouse, spark.createDataFrame([("a", "1")], columns)).append(stored_events(spark, stored_event()))
+    load = ExportLoad(warehouse, spark.createDataFrame([("a", "1"), ("b", "2")], columns))
+    events = raw_events(spark, *[raw_event(source_file=name) for name in "abb"])
+    new = load.new_rows(events)
+    assert "Exchange hashpartitioning" not in explained(new)
+    assert_rows(new, tuples(events.where("source_file = 'b'")))
+    assert {path.split(".")[-2] for path in warehouse.read().inputFiles()} == {"zstd"}
