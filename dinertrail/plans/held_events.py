@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dinertrail.config import DEFAULT_SITE, Site
 from dinertrail.operators.reshape import stack
-from dinertrail.operators.skew import keep_groups_in, salted_join, summarise
+from dinertrail.operators.skew import keep_listed_groups, salted_join, summarise
 from dinertrail.operators.stitching import PER_EXPORT, PREPARED_COLUMNS, prepare_audience
 from dinertrail.schemas import ORDER_LISTING
 from dinertrail.storage.loads import LOAD_ID, LoadFolder
@@ -40,7 +40,7 @@ class WaitingRoom:
         arrives = F.col("export_date").between(since.isoformat(), up_to.isoformat())
         with intermediates_released():
             exports = materialize(raw.where(arrives).select("source_file").distinct())
-            arrived = keep_groups_in(raw, exports, ["source_file"], ["event_seq"])
+            arrived = keep_listed_groups(raw, exports, ["source_file"], ["event_seq"])
             audience = prepare_audience(arrived, self._site, PER_EXPORT, also=["export_date"]).where(arrives)
             waiting = materialize(stack([audience, *([self.held()] if last_run else [])]))
             matched = _with_listing(waiting, orders.where(F.col("snapshot_date") <= up_to.isoformat()))

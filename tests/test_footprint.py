@@ -5,7 +5,10 @@ from __future__ import annotations
 import tracemalloc
 
 import pyarrow as pa
+import pytest
 
+from dinertrail.operators import skew
+from dinertrail.plans import held_events
 from dinertrail.sources import json_pieces, large_files
 from dinertrail.sources.bucket import INBOX, Bucket
 from dinertrail.sources.exports import Exports
@@ -13,7 +16,7 @@ from dinertrail.sources.large_files import in_tasks
 from dinertrail.storage.ledger import ExportLoad
 from dinertrail.storage.warehouse import Warehouse
 from tests.bucket_files import ALL_FILES, write_files
-from tests.builders import raw_event, raw_events, stored_event, stored_events
+from tests.builders import DAY, order_listings, raw_event, raw_events, stored_event, stored_events
 from tests.support import assert_rows, tuples
 from tests.test_plans import explained
 
@@ -59,3 +62,20 @@ def test_unchanged_exports_are_left_out_without_shuffling_the_events(shuffling_s
     assert "Exchange hashpartitioning" not in explained(new)
     assert_rows(new, tuples(events.where("source_file = 'b'")))
     assert {path.split(".")[-2] for path in warehouse.read().inputFiles()} == {"zstd"}
+
+
+@pytest.mark.parametrize("many_exports", [False, True])
+def test_arrived_exports_are_picked_without_a_shuffle_unless_many(spark, tmp_path, monkeypatch, many_exports):
+    def inspect(arrived, *_, **__):
+        assert ("Exchange hashpartitioning" in explained(arrived)) == many_exports
+        assert_rows(arrived, tuples(raw.where("source_file = 'a'")))
+        raise InterruptedError
+
+    later = DAY.replace(year=DAY.year + 1)
+    arrivals = [("a", DAY), ("a", later), ("b", later)]
+    raw = raw_events(spark, *[raw_event(source_file=name, export_date=day) for name, day in arrivals])
+    monkeypatch.setattr(held_events, "prepare_audience", inspect)
+    if many_exports:
+        monkeypatch.setattr(skew, "MAX_BROADCAST_GROUPS", 0)
+    with pytest.raises(InterruptedError):
+        held_events.WaitingRoom(spark, str(tmp_path)).run(raw, order_listings(spark), DAY)
