@@ -29,6 +29,8 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+MAX_OPEN_FILES = 64
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -50,6 +52,15 @@ def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
         spark.catalog.dropGlobalTempView(view)
 
 
+def written_unsorted(rows: DataFrame) -> DataFrame:
+    """The same table or stream, set up so that a task that writes it keeps a file open for each partition.
+
+    Spark would otherwise sort the task's rows by partition, and one input split of wide rows is enough to make that
+    spill. A task that meets ``MAX_OPEN_FILES`` partitions does sort the rest.
+    """
+    return with_settings(rows, {"spark.sql.maxConcurrentOutputFileWriters": str(MAX_OPEN_FILES)})
+
+
 def side_by_side(spark: SparkSession, job: Callable, arguments: Iterable) -> list:
     """Call ``job`` on a few arguments at once, so that small Spark jobs share the cluster instead of queueing."""
     arguments = list(arguments)

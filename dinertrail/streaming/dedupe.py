@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinertrail.config import DEFAULT_SITE, Site
+from dinertrail.config import DEFAULT_SITE, VISITOR, Site
 from dinertrail.functions.ids import event_fingerprint
 from dinertrail.functions.times import utc_date, week_start
+from dinertrail.operators.reshape import stack
 from dinertrail.schemas import EVENT
+from dinertrail.session import written_unsorted
 from dinertrail.storage.loads import LoadFolder, in_partitions_of, numbered
+from dinertrail.storage.scratch import materialize
 from dinertrail.streaming.runner import StreamJob
 
+# Bounds the broadcast bitmap of suspects, in words of 64 bits. The fuller it is, the more events are compared in full.
+BITMAP_WORDS = 2**19
+
 
 class DistinctEvents(StreamJob):
     """Appends the raw events that it has not seen before, with their parameters, to a table.
 
     The table itself is the memory of what was seen, so no state grows in the executors. Copies share their time,
-    so a batch is compared only with the fingerprints stored for the weeks it touches.
+    so a batch is compared only with the fingerprints stored for the weeks it touches. An event that shares its time,
+    name and visitor with no other cannot be a copy, and is stored without being shuffled or sorted.
     """
 
     def __init__(self, spark: SparkSession, folder: str, site: Site = DEFAULT_SITE):
@@ -26,16 +33,50 @@ class DistinctEvents(StreamJob):
 
     def changes(self, raw: DataFrame) -> DataFrame:
         week = week_start(utc_date(F.timestamp_micros("event_timestamp")))
-        return raw.select(*EVENT.names, week.alias("week"))
+        return written_unsorted(raw).select(*EVENT.names, week.alias("week"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self._table.has(numbered(batch_id)):
             return
+        earlier = self._table.load_ids()
+        stored = [in_partitions_of(batch, self._table.read(earlier), "week")] if earlier else []
+        bitmap = materialize(_suspect_bitmap(batch, *stored))
+        suspects, singles = _divided(batch.withColumn("fingerprint", event_fingerprint()), bitmap)
         # Each task drops its own copies before the shuffle, and the join below reuses that shuffle.
-        new = batch.withColumn("fingerprint", event_fingerprint()).dropDuplicates(["fingerprint"])
-        if earlier := self._table.load_ids():
-            new = new.join(in_partitions_of(batch, self._table.read(earlier), "week"), "fingerprint", "left_anti")
-        self._table.commit(new, numbered(batch_id))
+        new = suspects.dropDuplicates(["fingerprint"])
+        for known in stored:
+            new = new.join(_divided(known, bitmap)[0], "fingerprint", "left_anti")
+        self._table.commit(stack([singles, new]), numbered(batch_id))
 
     def read(self) -> DataFrame:
         return self._table.read(self._table.load_ids()).select(*EVENT.names)
+
+
+def _outline() -> Column:
+    """A hash that all copies of an event share, and that needs none of its parameters."""
+    return F.xxhash64("event_timestamp", "event_name", VISITOR)
+
+
+def _word_and_bit(outline: Column) -> tuple[Column, Column]:
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), outline.bitwiseAND(63).cast("int"))
+    return F.pmod(F.shiftright(outline, 6), F.lit(BITMAP_WORDS)), bit
+
+
+def _suspect_bitmap(batch: DataFrame, *stored: DataFrame) -> DataFrame:
+    """The ``bits`` of each ``word``, with one set for every outline of the batch that occurs more than once."""
+    events, (word, bit) = stack([batch.withColumn("arrived", F.lit(True)), *stored]), _word_and_bit(F.col("outline"))
+    return (
+        events.groupBy(_outline().alias("outline"))
+        .agg(F.count("*").alias("events"), F.bool_or("arrived").alias("arrived"))
+        .where("arrived AND events > 1")
+        .groupBy(word.alias("word"))
+        .agg(F.bit_or(bit).alias("bits"))
+    )
+
+
+def _divided(events: DataFrame, bitmap: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The events that may have a copy, and those that have none."""
+    word, bit = _word_and_bit(_outline())
+    marked = events.join(F.broadcast(bitmap), word == F.col("word"), "left")
+    is_suspect = F.zeroifnull("bits").bitwiseAND(bit) != 0
+    return marked.where(is_suspect).select(*events.columns), marked.where(~is_suspect).select(*events.columns)

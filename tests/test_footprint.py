@@ -15,10 +15,12 @@ from dinertrail.sources.exports import Exports
 from dinertrail.sources.large_files import in_tasks
 from dinertrail.storage.ledger import ExportLoad
 from dinertrail.storage.warehouse import Warehouse
+from dinertrail.streaming import dedupe
 from tests.bucket_files import ALL_FILES, write_files
 from tests.builders import DAY, order_listings, raw_event, raw_events, stored_event, stored_events
 from tests.support import assert_rows, tuples
 from tests.test_plans import explained
+from tests.test_streaming import Feed
 
 
 def test_a_task_holds_only_a_little_of_its_rows_at_a_time(spark):
@@ -79,3 +81,18 @@ def test_arrived_exports_are_picked_without_a_shuffle_unless_many(spark, tmp_pat
         monkeypatch.setattr(skew, "MAX_BROADCAST_GROUPS", 0)
     with pytest.raises(InterruptedError):
         held_events.WaitingRoom(spark, str(tmp_path)).run(raw, order_listings(spark), DAY)
+
+
+@pytest.mark.parametrize("full_bitmap", [False, True])
+def test_only_events_that_may_have_a_copy_are_compared_in_full(spark, tmp_path, monkeypatch, full_bitmap):
+    frame, compared = type(spark.range(0)), []
+    drop = frame.dropDuplicates
+    monkeypatch.setattr(frame, "dropDuplicates", lambda rows, keys: compared.append(rows.count()) or drop(rows, keys))
+    if full_bitmap:
+        monkeypatch.setattr(dedupe, "BITMAP_WORDS", 1)
+    events, lookalike = [raw_event(second=second) for second in range(400)], raw_event(second=1, page="tab")
+    feed = Feed(spark, tmp_path, dedupe.DistinctEvents, "raw_events")
+    assert feed.deliver([*events[:200], events[0]]).count() == 200
+    stored = feed.deliver([*events[198:], lookalike])
+    assert stored.count() == stored.distinct().count() == 401
+    assert sum(compared) > 5 if full_bitmap else compared == [2, 3]
