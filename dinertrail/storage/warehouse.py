@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from dinertrail.functions.ids import content_digest, row_hash
 from dinertrail.functions.times import utc_date
 from dinertrail.operators.skew import look_up
+from dinertrail.session import written_unsorted
 from dinertrail.storage.files import Folder
 from dinertrail.storage.loads import FORMATS, LOAD_ID, LoadFolder, VersionedTable
 from dinertrail.storage.scratch import shared_folder, unique_name
@@ -100,9 +101,9 @@ class Warehouse:
         self._in_catalog = False
 
     @classmethod
-    def fresh(cls, spark: SparkSession, file_format: str | None = None) -> Warehouse:
+    def fresh(cls, spark: SparkSession, file_format: str | None = None, compression: str | None = None) -> Warehouse:
         """A table in a dataset that does not exist yet, in the cluster's shared folder."""
-        return cls(spark, shared_folder(spark), unique_name("warehouse"), file_format=file_format)
+        return cls(spark, shared_folder(spark), unique_name("warehouse"), EVENT_TABLE, file_format, compression)
 
     def exists(self) -> bool:
         """Whether the table has had a load, even an empty one."""
@@ -214,14 +215,15 @@ class Warehouse:
         """Copy the table to a new one, which may have another format. This table stays as it is.
 
         The copy keeps the loads and their ledger, so that loading can go on there without repeats. It stays hidden
-        until it is complete and has been found to hold the same values.
+        until it is complete and has been found to hold the same values. The files are already divided as the copy's
+        will be, so the rows go from file to file without a shuffle.
         """
         if target.loads.folder.has():
             raise FileExistsError(f"the target {target.name} already exists")
         dataset, pending = Folder(self.spark, target._dataset_path), unique_name("pending")
-        copy = LoadFolder(self.spark, dataset.child(pending), [EVENT_DATE], file_format=target.loads.file_format)
+        copy = LoadFolder(self.spark, dataset.child(pending), [EVENT_DATE], rebalance=False, **target._files)
         rows = self.read(with_load_id=True)
-        copy.commit_each(rows)
+        copy.commit_each(written_unsorted(rows))
         records = {name: table for name in _RECORDS if (table := self.records(name)) is not None}
         copy.commit(rows.drop(LOAD_ID).limit(0), self.loads.next_id(), records)
         copy.folder.write_text(_FORMAT_FILE, copy.file_format)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import gzip
+import json
 import tracemalloc
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from dinertrail.operators import skew
 from dinertrail.plans import held_events
@@ -14,6 +17,7 @@ from dinertrail.sources.bucket import INBOX, Bucket
 from dinertrail.sources.exports import Exports
 from dinertrail.sources.large_files import in_tasks
 from dinertrail.storage.ledger import ExportLoad
+from dinertrail.storage.scratch import unique_name
 from dinertrail.storage.warehouse import Warehouse
 from dinertrail.streaming import dedupe
 from tests.bucket_files import ALL_FILES, write_files
@@ -96,3 +100,20 @@ def test_only_events_that_may_have_a_copy_are_compared_in_full(spark, tmp_path,
     stored = feed.deliver([*events[198:], lookalike])
     assert stored.count() == stored.distinct().count() == 401
     assert sum(compared) > 5 if full_bitmap else compared == [2, 3]
+
+
+def test_a_migration_shuffles_no_row_and_writes_with_the_targets_codec(spark, tmp_path, monkeypatch):
+    source, dataset, plans, save = Warehouse.fresh(spark), unique_name("test"), [], DataFrameWriter.save
+    source.append(stored_events(spark, stored_event(second=0.000_001, label=""), stored_event(second=None)), "first")
+
+    def explain_and_save(writer, *arguments, **options):
+        plans.append(explained(writer._df))
+        save(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", explain_and_save)
+    source.migrate(Warehouse(spark, str(tmp_path), dataset, file_format="json", compression="gzip"))
+    assert plans and not any("Exchange" in plan for plan in plans)
+    assert_rows(Warehouse(spark, str(tmp_path), dataset).read(), tuples(source.read()))
+    files = tmp_path.glob("*/events/load_id=first/event_date=*/*.json.gz")
+    lines = [line for path in files for line in gzip.decompress(path.read_bytes()).splitlines()]
+    assert sorted(json.loads(line)["row_id"] for line in lines) == [0, 1]
