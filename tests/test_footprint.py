@@ -12,6 +12,7 @@ from pyspark.sql import DataFrameWriter
 
 from dinertrail.operators import skew
 from dinertrail.plans import held_events
+from dinertrail.session import written_unsorted
 from dinertrail.sources import json_pieces, large_files
 from dinertrail.sources.bucket import INBOX, Bucket
 from dinertrail.sources.exports import Exports
@@ -117,3 +118,15 @@ def test_a_migration_shuffles_no_row_and_writes_with_the_targets_codec(spark, tm
     files = tmp_path.glob("*/events/load_id=first/event_date=*/*.json.gz")
     lines = [line for path in files for line in gzip.decompress(path.read_bytes()).splitlines()]
     assert sorted(json.loads(line)["row_id"] for line in lines) == [0, 1]
+
+
+def test_a_few_partitions_are_written_without_a_sort_and_other_jobs_are_unaffected(spark):
+    rows, table = spark.range(10).selectExpr("id", "id % 2 AS part"), unique_name("test")
+    spark.sql(f"CREATE TABLE {table} (id bigint) USING parquet PARTITIONED BY (part bigint)")
+
+    def is_sorted(frame) -> bool:
+        (plan,) = frame.sparkSession.sql(f"EXPLAIN INSERT INTO {table} SELECT * FROM {{rows}}", rows=frame).first()
+        assert "WriteFiles" in plan
+        return "Sort [" in plan
+
+    assert not is_sorted(written_unsorted(rows)) and is_sorted(rows)
